@@ -1,4 +1,4 @@
-"""Features as plain values: declared once, expanded over value lists, computed in one aggregation.
+"""Features as plain values: declared once, expanded over value lists, computed in one pass.
 
     sales = Feature("sales", "net_paid", filters=["net_paid > 0"], fallback=0, aggregate="sum")
     grid = sales.multiply("category", ["Music", "Home"]).multiply("month_id", [200011, 200012])
@@ -13,9 +13,10 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import row_max, row_mean, row_min, row_stdev
-from tallyhouse.functions.sql import Value, exprs, identifier, literal
+from tallyhouse.functions.sql import Value, identifier, literal
 
 COUNT_DISTINCT = "count_distinct"
 ROW_STATS = {"min": row_min, "max": row_max, "avg": row_mean, "stdev": row_stdev}
@@ -26,8 +27,8 @@ class Feature:
     """A recipe for one column.
 
     A row contributes the SQL expression ``value`` if it passes all ``filters``, else ``fallback``.
-    ``aggregate`` combines the rows of a group: it is the name of a SQL aggregate, ``count_distinct``,
-    or a template such as ``"percentile({}, 0.9)"``. Without it, the feature is derived row by row
+    ``aggregate`` combines a group's rows: it is the name of a SQL aggregate, ``count_distinct``, or
+    a template such as ``"percentile({}, 0.9)"``. Without it, the feature is derived row by row
     after the aggregation, and may use the features declared before it by name.
     """
 
@@ -114,7 +115,7 @@ class FeatureSet:
         return FeatureSet(each for feature in self for each in feature.multiply(column, values))
 
     def stats(self, prefix: str, kinds: Iterable[str] = tuple(ROW_STATS)) -> FeatureSet:
-        """Derived features with the min, max, avg or stdev across these features' non-null values."""
+        """Derived features: the min, max, avg or stdev across these features' non-null values."""
         columns = [identifier(name) for name in self.names]
         return FeatureSet(Feature(f"{prefix}_{kind}", ROW_STATS[kind](columns)) for kind in kinds)
 
@@ -145,7 +146,7 @@ def compute_features(
     derived = [feature for feature in features if not feature.aggregate]
     if aggregated:
         groups = [key.column if isinstance(key, Feature) else identifier(key) for key in keys]
-        rows = rows.groupBy(*exprs(*groups)).agg(*exprs(*aggregated))
+        rows = rows.groupBy(*map(F.expr, groups)).agg(*map(F.expr, aggregated))
     if not derived:
         return rows
     replaced = {feature.name for feature in derived}

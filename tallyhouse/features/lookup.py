@@ -14,7 +14,7 @@ from tallyhouse.functions.sql import identifier
 
 @dataclass(frozen=True)
 class FeatureLookup:
-    """Take ``features`` from the row of ``table`` whose key equals the input's ``keys`` columns."""
+    """Take ``features`` from the row of ``table`` whose key equals the input columns ``keys``."""
 
     table: str
     features: Sequence[str]
@@ -23,7 +23,7 @@ class FeatureLookup:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """How a model's input is assembled. Saved with the model, it lets scoring repeat the lookups."""
+    """How a model's input is assembled. Saved with the model, it lets scoring do the same."""
 
     lookups: Sequence[FeatureLookup]
     label: str
@@ -32,8 +32,8 @@ class TrainingSet:
     def look_up(self, store: FeatureStore, rows: DataFrame) -> DataFrame:
         """``rows`` with all features added. A null or unknown key gives null features.
 
-        Lookups with the same table and keys share a join. Keys are unique in a feature table, so no
-        row multiplies, and ``rows`` is the side of an outer join that Spark can split at a hot key.
+        Lookups with the same table and keys share a join. Keys are unique in a feature table, so
+        no row multiplies, and ``rows`` is the side of the join that Spark can split at a hot key.
         """
         wanted = defaultdict(list)
         for lookup in self.lookups:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.sql import exprs, identifier
+from tallyhouse.functions.sql import identifier, named
 from tallyhouse.session import cached
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse, ddl
@@ -34,7 +34,7 @@ class FeatureStore:
         partition_by: str | None = None,
         description: str = "",
     ) -> None:
-        """Create a table, in place of any older one. ``partition_by`` must follow from the keys."""
+        """Create a table in place of any older one. ``partition_by`` must follow from the keys."""
         self._table(name).create(
             rows, keys, partition_by, description, check=lambda written: check_keys(written, keys)
         )
@@ -56,7 +56,7 @@ class FeatureStore:
         self._table(name).replace(rows, check=lambda written: check_keys(written, keys))
 
     def merge(self, name: str, rows: DataFrame) -> None:
-        """Insert new keys and replace existing ones. Partitions without any of them are not read."""
+        """Insert new keys and replace existing ones. Partitions without any are not read."""
         with cached(rows):
             check_keys(rows, self.keys(name))
             self._table(name).upsert(rows)
@@ -92,7 +92,7 @@ def check_keys(rows: DataFrame, keys: Sequence[str]) -> None:
     faults = " OR ".join(["_rows > 1", *(f"{column} IS NULL" for column in columns)])
     bad_keys, example = (
         rows.groupBy(*columns)
-        .agg(*exprs("count(*) AS _rows"))
+        .agg(*named(_rows="count(*)"))
         .where(faults)
         .selectExpr("count(*)", f"any_value(struct({', '.join(columns)}))")
         .first()

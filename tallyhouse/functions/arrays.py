@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-SCAN_BLOCK = 32
+SHORTEST_BLOCK = 32
 
 
 def row_min(values: Sequence[str]) -> str:
@@ -44,17 +44,16 @@ def scan(items: str, start: str, step: str) -> str:
     ``step`` gives the next state from ``{state}`` and ``item``. Spark's arrays are immutable, so
     adding a state copies the earlier ones; working in short blocks keeps those copies short.
     """
+    length = f"greatest({SHORTEST_BLOCK}, int(sqrt(size({items}))))"
     next_state = step.replace("{state}", "element_at(states, -1)")
-    block = f"""slice(
-        aggregate(
-            slice({items}, block * {SCAN_BLOCK} + 1, {SCAN_BLOCK}),
-            array(element_at(element_at(blocks, -1), -1)),
-            (states, item) -> concat(states, array({next_state}))),
-        2, {SCAN_BLOCK})"""
+    block_states = f"""aggregate(
+        slice({items}, block * {length} + 1, {length}),
+        array(element_at(element_at(blocks, -1), -1)),
+        (states, item) -> concat(states, array({next_state})))"""
     return f"""flatten(aggregate(
-        sequence(0, int((size({items}) - 1) DIV {SCAN_BLOCK})),
+        sequence(0, int((size({items}) - 1) DIV {length})),
         array(array({start})),
-        (blocks, block) -> concat(blocks, array({block}))))"""
+        (blocks, block) -> concat(blocks, array(slice({block_states}, 2, {length})))))"""
 
 
 def _row_count(values: Sequence[str]) -> str:

@@ -1,18 +1,23 @@
-"""Quoting of names and values, and the small expressions that most jobs share."""
+"""Columns from SQL text, quoting, and the small expressions that most jobs share."""
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Value = str | bool | int | float | date | datetime | None
+Value = str | bool | int | float | date | datetime | timedelta | None
 
 
-def exprs(*expressions: str) -> list[Column]:
-    """Columns for the methods that take no SQL text, such as ``agg`` and ``orderBy``."""
-    return [F.expr(expression) for expression in expressions]
+def exprs(**expressions: str) -> dict[str, Column]:
+    """SQL text for ``withColumns``. An expression may use the columns that are added before it."""
+    return {name: F.expr(sql) for name, sql in expressions.items()}
+
+
+def named(**expressions: str) -> list[Column]:
+    """SQL text as named columns, for ``select``, ``groupBy`` and ``agg``."""
+    return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]
 
 
 def identifier(name: str) -> str:
@@ -33,6 +38,8 @@ def literal(value: Value) -> str:
         return f"TIMESTAMP_NTZ '{in_utc.isoformat()}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
+    if isinstance(value, timedelta):
+        return f"INTERVAL '{value.total_seconds():.6f}' SECOND"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     raise TypeError(f"No SQL literal for a value of type {type(value).__name__}")
@@ -54,5 +61,9 @@ def is_finite(number: str) -> str:
 
 
 def nearest_whole(number: str) -> str:
-    """The nearest whole number, halves away from zero, without a detour through decimals."""
-    return f"bigint(({number}) + signum({number}) * 0.5D)"
+    """The nearest whole number, halves away from zero.
+
+    Doubling is exact and a cast cuts towards zero, so this equals ``round`` without its slow detour
+    through decimals.
+    """
+    return f"(bigint(2 * ({number})) - bigint({number}))"

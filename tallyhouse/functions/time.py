@@ -10,10 +10,10 @@ from tallyhouse.functions.sql import literal
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 MICROSECOND = "INTERVAL '0.000001' SECOND"
 
-# An ISO 8601 time in three groups: date with hour and minute, optional seconds, optional offset.
-ISO_TIME = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
-# The form nearly every sender uses, which needs no completing.
-ISO_TIME_IN_UTC = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?Z\z"
+# ISO 8601 times, with optional seconds: in UTC, or with an offset from it.
+WALL_CLOCK = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+IN_UTC = WALL_CLOCK + r"Z?\z"
+WITH_OFFSET = WALL_CLOCK + r"[+-]\d\d(?::?\d\d)?\z"
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,12 @@ class TimeRange:
     start: datetime | None = None
     end: datetime | None = None
 
+    @classmethod
+    def parse(cls, text: str) -> TimeRange:
+        """Read a range like ``2016-01-01..2016-02-01``. Either side of the dots may be empty."""
+        start, end = (datetime.fromisoformat(side) if side else None for side in text.split(".."))
+        return cls(start, end)
+
     def holds(self, time: str) -> str:
         """The condition that ``time`` is known and in the range, in a form that scans can use."""
         tests = [f"{time} IS NOT NULL"]
@@ -67,15 +73,13 @@ def whole_seconds(time: str) -> str:
 
 def parse_iso_time(text: str) -> str:
     """The UTC time that ISO 8601 text names, or null. Text without an offset is taken as UTC."""
-    minute, seconds, offset = (
-        f"regexp_extract({text}, {literal(ISO_TIME)}, {group})" for group in (1, 2, 3)
-    )
-    completed = (
-        f"CASE WHEN {text} RLIKE {literal(ISO_TIME_IN_UTC)} THEN {text} "
-        f"WHEN {text} RLIKE {literal(ISO_TIME)} THEN concat({minute}, "
-        f"coalesce(nullif({seconds}, ''), ':00'), coalesce(nullif({offset}, ''), 'Z')) END"
-    )
-    return from_epoch_micros(f"unix_micros(try_cast({completed} AS timestamp_ltz))")
+    # Spark reads a zone only behind the seconds.
+    with_seconds = f"if(substr({text}, 17, 1) = ':', {text}, overlay({text}, ':00', 17, 0))"
+    shifted = from_epoch_micros(f"unix_micros(try_cast({with_seconds} AS timestamp_ltz))")
+    return f"""CASE
+        WHEN {text} RLIKE {literal(IN_UTC)} THEN try_cast(btrim({text}, 'Z') AS timestamp_ntz)
+        WHEN {text} RLIKE {literal(WITH_OFFSET)} THEN {shifted}
+    END"""
 
 
 def month_number(day: str) -> str:

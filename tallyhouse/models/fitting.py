@@ -21,19 +21,18 @@ def training_rows(
 ) -> Iterator[DataFrame]:
     """``rows`` cached in even partitions, in an order fixed by their unique ``keys``.
 
-    Learners seed their sampling per partition, so a fixed layout makes a fit repeatable, also when a
-    lost partition is recomputed. Small inputs get few partitions, since every pass pays per task.
+    Learners seed their sampling per partition, so a fixed layout makes a fit repeatable, also when
+    a lost partition is recomputed. Small inputs get few partitions, since every pass pays per task.
     """
-    with cached(rows):
-        count = rows.count()
-        if count == 0:
-            raise ValueError("There are no rows to fit a model to")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(math.ceil(count / fewest_per_task), cores), math.ceil(count / MOST_ROWS_PER_TASK)
-        )
-        with cached(rows.repartition(tasks, *keys).sortWithinPartitions(*keys)) as laid_out:
-            yield laid_out
+    count = rows.count()
+    if count == 0:
+        raise ValueError("There are no rows to fit a model to")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(
+        min(math.ceil(count / fewest_per_task), cores), math.ceil(count / MOST_ROWS_PER_TASK)
+    )
+    with cached(rows.repartition(tasks, *keys).sortWithinPartitions(*keys)) as laid_out:
+        yield laid_out
 
 
 def positive_probability(probabilities: str = "probability") -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import literal
 
@@ -14,13 +15,15 @@ def parse_json(text: str, schema: str) -> str:
     return f"from_json({text}, {literal(schema)}, {STRICT_JSON})"
 
 
-def with_json_object(rows: DataFrame, text: str, struct_type: str, name: str) -> DataFrame:
-    """Add ``text`` parsed as the struct ``name``, which is null unless it is one valid JSON object.
+def with_json_object(rows: DataFrame, text: str, fields: str, name: str) -> DataFrame:
+    """Add the ``fields`` of ``text`` as the struct ``name``, or null unless it is one JSON object.
 
     Spark stops reading after the first value and cannot tell ``{}`` from broken text. So the text
-    is read as a list together with a closing ``{}``: only one whole object makes that two entries.
-    The struct comes out of a generator, which keeps later filters from parsing the text again.
+    is read as a list that ends in a seal with the text's own hash: only one whole object puts that
+    seal second. The struct comes out of a generator, so later filters don't parse the text again.
     """
-    entries = parse_json(f"concat('[', {text}, ',{{}}]')", f"array<{struct_type}>")
-    document = f"transform(array({entries}), list -> if(size(list) = 2, list[0], NULL))"
-    return rows.selectExpr("*", f"explode({document}) AS {name}")
+    sealed = f"""concat('[', {text}, ',{{"_seal":', hash({text}), '}}]')"""
+    entries = parse_json(sealed, f"array<struct<{fields}, _seal: int>>")
+    first_if_sealed = f"list -> if(get(list, 1)._seal = hash({text}), list[0], NULL)"
+    document = f"explode(transform(array({entries}), {first_if_sealed}))"
+    return rows.withColumn(name, F.expr(document)).withColumn(name, F.col(name).dropFields("_seal"))

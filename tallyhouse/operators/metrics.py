@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs, identifier, literal, ratio_or_zero
+from tallyhouse.functions.sql import exprs, identifier, literal, named, ratio_or_zero
 
 # The cells of a confusion matrix, each with its (label, prediction).
 CONFUSION_CELLS = {
@@ -16,6 +15,7 @@ CONFUSION_CELLS = {
     "false_negatives": (1, 0),
     "true_positives": (1, 1),
 }
+ACCURACY = ratio_or_zero("true_negatives + true_positives", " + ".join(CONFUSION_CELLS))
 SMALLEST_PROBABILITY = 1e-15
 ROC_STEPS = 10_000
 
@@ -24,66 +24,53 @@ def confusion_matrices(rows: DataFrame, label: str, predictors: Sequence[str]) -
     """The four cell counts of each 0/1 prediction column, from one pass over the rows."""
 
     def matrix(predictor: str) -> str:
-        cells = (
-            f"count_if({label} = {actual} AND {identifier(predictor)} = {predicted}) AS {cell}"
-            for cell, (actual, predicted) in CONFUSION_CELLS.items()
-        )
+        cells = (f"{count} AS {cell}" for cell, count in _cell_counts(label, predictor).items())
         return f"struct({literal(predictor)} AS predictor, {', '.join(cells)})"
 
-    matrices = rows.selectExpr(f"array({', '.join(map(matrix, predictors))}) AS matrices")
+    matrices = rows.select(*named(matrices=f"array({', '.join(map(matrix, predictors))})"))
     return matrices.selectExpr("inline(matrices)")
 
 
-def class_scores(positive_class: int) -> dict[str, str]:
-    """SQL for the precision, recall and F1 of one class, over a confusion matrix's columns."""
-    hits, false_alarms, misses = (
-        ("true_positives", "false_positives", "false_negatives")
-        if positive_class == 1
-        else ("true_negatives", "false_negatives", "false_positives")
-    )
-    return {
-        "precision": ratio_or_zero(hits, f"{hits} + {false_alarms}"),
-        "recall": ratio_or_zero(hits, f"{hits} + {misses}"),
-        "f1": ratio_or_zero(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
-    }
-
-
-def accuracy() -> str:
-    """SQL for the share of right predictions, over a confusion matrix's columns."""
-    return ratio_or_zero("true_negatives + true_positives", " + ".join(CONFUSION_CELLS))
-
-
 def classification_report(rows: DataFrame, label: str, predictors: Sequence[str]) -> DataFrame:
-    """Per predictor: the confusion matrix, accuracy, and precision, recall and F1 as plain means
-    over both classes. A ratio without a divisor counts as 0.
+    """Per predictor: the confusion matrix, accuracy, and macro precision, recall and F1.
+
+    A macro score is the plain mean over both classes. A ratio without a divisor counts as 0.
     """
-    negative, positive = class_scores(0), class_scores(1)
-    means = (f"({negative[score]} + {positive[score]}) / 2 AS macro_{score}" for score in positive)
+    negative = _class_scores("true_negatives", "false_negatives", "false_positives")
+    positive = _class_scores("true_positives", "false_positives", "false_negatives")
+    means = {f"macro_{score}": f"({negative[score]} + {positive[score]}) / 2" for score in positive}
     matrices = confusion_matrices(rows, label, predictors)
-    return matrices.selectExpr("*", f"{accuracy()} AS accuracy", *means)
+    return matrices.withColumns(exprs(accuracy=ACCURACY, **means))
 
 
 def binary_scores(rows: DataFrame, label: str, prediction: str, probability: str) -> DataFrame:
-    """One row with F1, precision and recall of class 1, accuracy, and the area under the ROC curve.
+    """One row with precision, recall and F1 of class 1, accuracy, and the area under the ROC curve.
 
     The curve is drawn through a fixed number of probability steps, so the rows need no sorting and
     only that many counts meet in one task.
     """
-    cells = [
-        f"count_if({label} = {actual} AND {prediction} = {predicted}) AS {cell}"
-        for cell, (actual, predicted) in CONFUSION_CELLS.items()
-    ]
-    steps = rows.groupBy(*exprs(f"int({probability} * {ROC_STEPS}) AS step")).agg(*exprs(*cells))
-    negatives, positives = "(true_negatives + false_positives)", "(true_positives + false_negatives)"
-    negatives_below = f"sum({negatives}) OVER (ORDER BY step) - {negatives} / 2"
-    totals = steps.selectExpr("*", f"{positives} * ({negatives_below}) AS pairs_in_order").selectExpr(
-        *(f"coalesce(sum({name}), 0) AS {name}" for name in (*CONFUSION_CELLS, "pairs_in_order"))
+    steps = (
+        rows.groupBy(*named(step=f"int({probability} * {ROC_STEPS})"))
+        .agg(*named(**_cell_counts(label, prediction)))
+        .withColumns(
+            exprs(
+                negatives="double(true_negatives + false_positives)",
+                positives="double(true_positives + false_negatives)",
+            )
+        )
     )
-    scores = class_scores(1)
-    return totals.selectExpr(
-        *(f"{scores[name]} AS {name}" for name in ("f1", "precision", "recall")),
-        f"{accuracy()} AS accuracy",
-        f"coalesce(try_divide(pairs_in_order, double({positives}) * {negatives}), 0.5) AS roc_auc",
+    # A positive outranks the negatives of lower steps, and half of those in its own.
+    in_order = "positives * (sum(negatives) OVER (ORDER BY step) - negatives / 2)"
+    summed = (*CONFUSION_CELLS, "negatives", "positives", "pairs_in_order")
+    totals = steps.withColumns(exprs(pairs_in_order=in_order)).select(
+        *named(**{name: f"sum({name})" for name in summed})
+    )
+    return totals.select(
+        *named(
+            **_class_scores("true_positives", "false_positives", "false_negatives"),
+            accuracy=ACCURACY,
+            roc_auc="coalesce(try_divide(pairs_in_order, positives * negatives), 0.5D)",
+        )
     )
 
 
@@ -107,16 +94,34 @@ def average_precisions(
     scores 0. ``single_item_precision`` is the score when only the lowest relevant item counts.
     """
     placed = relevant.join(ranked.where(f"{rank} <= {k}"), [*keys, item], "left")
+    # Only listed items have a rank, so ``hits`` never holds more than ``k`` of them.
     lists = placed.groupBy(*keys).agg(
-        F.count("*").alias("relevant_items"),
-        *exprs(
-            f"sort_array(collect_list({rank})) AS hits",
-            f"min_by({rank}, {item}) AS rank_of_lowest",
-        ),
+        *named(
+            relevant_items="count(*)",
+            hits=f"sort_array(collect_list({rank}))",
+            rank_of_lowest=f"min_by({rank}, {item})",
+        )
     )
     precisions = "aggregate(transform(hits, (at, i) -> (i + 1) / at), 0D, (a, b) -> a + b)"
-    return lists.selectExpr(
+    return lists.select(
         *keys,
-        f"{precisions} / least(relevant_items, {k}) AS average_precision",
-        "coalesce(1 / rank_of_lowest, 0D) AS single_item_precision",
+        *named(
+            average_precision=f"{precisions} / least(relevant_items, {k})",
+            single_item_precision="coalesce(1 / rank_of_lowest, 0D)",
+        ),
     )
+
+
+def _cell_counts(label: str, prediction: str) -> dict[str, str]:
+    return {
+        cell: f"count_if({identifier(label)} = {actual} AND {identifier(prediction)} = {predicted})"
+        for cell, (actual, predicted) in CONFUSION_CELLS.items()
+    }
+
+
+def _class_scores(hits: str, false_alarms: str, misses: str) -> dict[str, str]:
+    return {
+        "precision": ratio_or_zero(hits, f"{hits} + {false_alarms}"),
+        "recall": ratio_or_zero(hits, f"{hits} + {misses}"),
+        "f1": ratio_or_zero(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
+    }

@@ -1,41 +1,40 @@
 """Top rows per key, top rows overall, and positions in a total order.
 
-``order`` arguments are ``ORDER BY`` text. They should leave no ties between rows that differ, so
-that a retried task picks the same rows.
+An ``order`` lists SQL expressions, each optionally followed by ``DESC``; null is the lowest value.
+It should leave no ties between rows that differ, so that a retried task picks the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import identifier
+from tallyhouse.functions.sql import exprs, identifier, named
 from tallyhouse.session import checkpointed
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, k: int, rank: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, rank: str
+) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in the column ``rank``.
 
     Spark applies the limit before the shuffle too, so a hot key costs ``k`` rows per input task.
     """
-    window = f"PARTITION BY {', '.join(map(identifier, keys))} ORDER BY {order}"
-    return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {k}")
+    window = f"PARTITION BY {', '.join(map(identifier, keys))} ORDER BY {', '.join(order)}"
+    return rows.withColumn(rank, F.expr(f"row_number() OVER ({window})")).where(f"{rank} <= {k}")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the first in ``order``."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def top_overall(rows: DataFrame, order: str, k: int, rank: str) -> DataFrame:
-    """The first ``k`` rows of the whole frame, numbered from 1. No task holds more than ``k``."""
-    return rows.sparkSession.sql(
-        f"""SELECT row_number() OVER (ORDER BY {order}) AS {rank}, *
-        FROM (SELECT * FROM {{rows}} ORDER BY {order} LIMIT {k})""",
-        rows=rows,
-    )
+def top_overall(rows: DataFrame, order: Sequence[str], k: int, rank: str) -> DataFrame:
+    """The first ``k`` rows of the whole frame, numbered from 1. Each task keeps only its best."""
+    best = rows.orderBy(*map(_sort_column, order)).limit(k)
+    return best.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS {rank}", "*")
 
 
 def with_position(rows: DataFrame, group: str, value: str, position: str) -> DataFrame:
@@ -47,16 +46,18 @@ def with_position(rows: DataFrame, group: str, value: str, position: str) -> Dat
     ranges = checkpointed(
         rows.repartitionByRange(group, value)
         .sortWithinPartitions(group, value)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
+        .withColumns(exprs(_range="spark_partition_id()", _id="monotonically_increasing_id()"))
     )
-    shifts = (
+    earlier_rows = f"sum(_size) OVER (PARTITION BY {group} ORDER BY _range) - _size"
+    starts = (
         ranges.groupBy(group, "_range")
-        .agg(F.count("*").alias("_size"), F.min("_id").alias("_first"))
-        .selectExpr(
-            group,
-            "_range",
-            f"sum(_size) OVER (PARTITION BY {group} ORDER BY _range) - _size - _first AS _shift",
-        )
+        .agg(*named(_size="count(*)", _first_id="min(_id)"))
+        .withColumns(exprs(_earlier_rows=earlier_rows))
     )
-    numbered = ranges.join(shifts, [group, "_range"])
-    return numbered.selectExpr(*rows.columns, f"_id + _shift AS {position}")
+    numbered = ranges.join(starts, [group, "_range"])
+    return numbered.selectExpr(*rows.columns, f"_earlier_rows + _id - _first_id AS {position}")
+
+
+def _sort_column(term: str) -> Column:
+    value = F.expr(term.removesuffix(" DESC"))
+    return value.desc() if term.endswith(" DESC") else value

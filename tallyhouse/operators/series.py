@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import scan
+from tallyhouse.functions.sql import exprs, named
 
 SEQUENCE_BLOCK = 4096
 
@@ -19,9 +19,9 @@ def gather_days(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     This is for panels with one row per key and day: the calendar bounds the array, whatever the
     size of the table.
     """
-    others = [name for name in rows.columns if name not in (*keys, day)]
-    packed = f"sort_array(collect_list(struct({', '.join([day, *others])}))) AS series"
-    return rows.groupBy(*keys).agg(F.expr(packed))
+    fields = [day, *(name for name in rows.columns if name not in (*keys, day))]
+    packed = f"sort_array(collect_list(struct({', '.join(fields)})))"
+    return rows.groupBy(*keys).agg(*named(series=packed))
 
 
 def with_daily_state(
@@ -41,10 +41,11 @@ def with_daily_state(
     """
     first = {"before": 1, "after": 2}[taken]
     states = f"slice({scan('series', start, step)}, {first}, size(series))"
+    unpacked = [column if column in keys else f"_day.{column}" for column in rows.columns]
     return (
         gather_days(rows, keys, day)
         .selectExpr(*keys, f"inline(arrays_zip(series, {states})) AS (_day, {name})")
-        .selectExpr(*(c if c in keys else f"_day.{c} AS {c}" for c in rows.columns), name)
+        .selectExpr(*unpacked, name)
     )
 
 
@@ -56,19 +57,18 @@ def with_later_sum(
     A window never spans more than ``block`` sequence numbers, so a very long history is shared
     among tasks. Each block then adds the totals of the key's later blocks.
     """
-    blocked = rows.selectExpr("*", f"{sequence} DIV {block} AS _block")
     later = "DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_block = f"sum({value}) OVER (PARTITION BY {key}, _block ORDER BY {sequence} {later})"
+    in_later_blocks = f"sum(_total) OVER (PARTITION BY {key} ORDER BY _block {later})"
+    blocked = rows.withColumns(exprs(_block=f"{sequence} DIV {block}"))
     later_blocks = (
         blocked.groupBy(key, "_block")
-        .agg(F.expr(f"sum({value}) AS _total"))
-        .selectExpr(
-            key, "_block", f"sum(_total) OVER (PARTITION BY {key} ORDER BY _block {later}) AS _rest"
-        )
-        .where("_rest IS NOT NULL")
+        .agg(*named(_total=f"sum({value})"))
+        .select(key, "_block", *named(_beyond=in_later_blocks))
+        .where("_beyond IS NOT NULL")
     )
-    within = f"sum({value}) OVER (PARTITION BY {key}, _block ORDER BY {sequence} {later})"
     return (
-        blocked.selectExpr("*", f"{within} AS _within")
+        blocked.withColumns(exprs(_within=in_block))
         .join(later_blocks, [key, "_block"], "left")
-        .selectExpr(*rows.columns, f"coalesce(_within + _rest, _within, _rest) AS {name}")
+        .selectExpr(*rows.columns, f"coalesce(_within + _beyond, _within, _beyond) AS {name}")
     )

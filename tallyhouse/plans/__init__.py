@@ -1,6 +1,13 @@
 """The jobs, one package per subject.
 
-In each package, ``queries`` holds ready-made entry points of the form ``(spark, data_dir)``. Those
-that save something also take a ``warehouse``, and use a fresh one in the cluster's shared folder if
-given none. ``expected_sql`` restates results in plain DuckDB SQL, for the tests to compare with.
+Each package has modules that work on frames, and up to three that wire them to data:
+
+``queries``
+    Entry points of the form ``(spark, data_dir)`` that read a folder of Parquet tables. Those that
+    save something also take a ``warehouse``, and use a fresh one in the shared folder without it.
+``feeds``
+    Entry points of the form ``(warehouse, ...)`` that read files as they are delivered. Those that
+    stream take what has arrived and stop, or keep running on the timer ``every``.
+``expected_sql``
+    The results restated in plain DuckDB SQL, for the tests to compare with.
 """

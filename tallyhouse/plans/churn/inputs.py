@@ -49,12 +49,13 @@ def fit_encoder(train: DataFrame) -> PipelineModel:
         f"if({is_finite(name)}, {name}, {literal(round(mean or 0.0, 6))}) AS {name}_filled"
         for name, mean in zip(NUMBERS, means, strict=True)
     ]
+    numbers = [f"{name}_filled" for name in NUMBERS]
     indexes = [f"{name}_index" for name in CATEGORIES]
     flags = [f"{name}_flags" for name in CATEGORIES]
     stages = [
         SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
         StringIndexer(inputCols=list(CATEGORIES), outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=flags),
-        VectorAssembler(inputCols=[*(f"{n}_filled" for n in NUMBERS), *flags], outputCol="features"),
+        VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
     ]
     return Pipeline(stages=stages).fit(train)

@@ -65,10 +65,14 @@ def ensemble_evaluation(
 def ensemble_inference(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Package the four tree models as one saved ensemble, load it, and score by strict majority."""
+    """Score every subscriber by the strict majority of the latest saved ensemble.
+
+    In a warehouse without one, the search runs first and its four tree models are packaged.
+    """
     warehouse = warehouse or Warehouse.scratch(spark, "churn")
     models = ModelStore(warehouse)
-    _search(warehouse, data_dir).majority_of(TREE_FAMILIES).save(models, PACKAGED_ENSEMBLE)
+    if not models.versions(PACKAGED_ENSEMBLE):
+        _search(warehouse, data_dir).majority_of(TREE_FAMILIES).save(models, PACKAGED_ENSEMBLE)
     unlabeled = _subscribers(spark, data_dir, spread=True).drop("churn_string")
     scored = Ensemble.load(models, PACKAGED_ENSEMBLE).predict(unlabeled)
     return scored.selectExpr(KEY, *TREE_FAMILIES, "prediction")

@@ -30,9 +30,10 @@ from tallyhouse.sources.warehouse import Warehouse
 
 RUNS_TABLE = "churn_runs"
 BEST_MODELS = "churn_best_models"
-RUN_SCHEMA = """
-    trial_no int, family string, settings string, val_f1 double, val_precision double,
-    val_recall double, val_accuracy double, val_roc_auc double"""
+SCORES = ("f1", "precision", "recall", "accuracy", "roc_auc")
+RUN_SCHEMA = "trial_no int, family string, settings string, " + ", ".join(
+    f"val_{score} double" for score in SCORES
+)
 
 VALIDATION_SHARES = {"fit": 0.8, "validate": 0.2}
 
@@ -42,7 +43,9 @@ LEARNERS = {
     "decision_tree": partial(DecisionTreeClassifier, seed=SEED, minInstancesPerNode=20),
     "logistic_regression": partial(LogisticRegression, family="binomial", maxIter=25),
     "random_forest": partial(RandomForestClassifier, seed=SEED, minInstancesPerNode=10),
-    "boosted_a": partial(GBTClassifier, seed=SEED, minInstancesPerNode=20, featureSubsetStrategy="0.5"),
+    "boosted_a": partial(
+        GBTClassifier, seed=SEED, minInstancesPerNode=20, featureSubsetStrategy="0.5"
+    ),
     "boosted_b": partial(GBTClassifier, seed=SEED, subsamplingRate=0.8),
 }
 
@@ -70,12 +73,12 @@ SearchSpace = Mapping[str, Sequence[Mapping[str, float]]]
 
 @dataclass(frozen=True)
 class Trial:
-    """One fitted model with its validation scores, in the order of ``RUN_SCHEMA``."""
+    """One fitted model with its validation scores."""
 
     family: str
     settings: Mapping[str, float]
     model: ClassificationModel
-    scores: Sequence[float]
+    scores: Mapping[str, float]
 
 
 def search_models(
@@ -94,7 +97,7 @@ def search_models(
     encoder = fit_encoder(divided.where(f"{SPLIT_COLUMN} = 'fit'"))
     trials = _run_trials(encoder.transform(divided), space, parallelism)
     rows = [
-        (number, trial.family, json.dumps(trial.settings), *trial.scores)
+        (number, trial.family, json.dumps(trial.settings), *map(trial.scores.get, SCORES))
         for number, trial in enumerate(trials, start=1)
     ]
     runs = small_frame(warehouse.spark, rows, RUN_SCHEMA).coalesce(1)
@@ -110,8 +113,8 @@ def search_models(
 def best_runs(runs: DataFrame) -> DataFrame:
     """Each family's run with the highest validation F1, and which of those is the best of all."""
     counted = runs.selectExpr("*", "int(count(*) OVER (PARTITION BY family)) AS trial_count")
-    winners = first_per_key(counted, ["family"], "val_f1 DESC, trial_no")
-    ranked = top_overall(winners, "val_f1 DESC, family", len(LEARNERS), "place")
+    winners = first_per_key(counted, ["family"], ["val_f1 DESC", "trial_no"])
+    ranked = top_overall(winners, ["val_f1 DESC", "family"], len(LEARNERS), "place")
     return ranked.selectExpr(
         "family",
         "trial_count",
@@ -136,7 +139,7 @@ def _run_trials(encoded: DataFrame, space: SearchSpace, parallelism: int) -> lis
             model = learner.fit(fitted_on)
             scored = model.transform(validate).withColumn("probability", positive_probability())
             scores = binary_scores(scored, LABEL, "prediction", "probability").first()
-            return Trial(family, settings, model, scores)
+            return Trial(family, settings, model, scores.asDict())
 
         trials = [partial(run_trial, family, each) for family in space for each in space[family]]
         return side_by_side(encoded.sparkSession, trials, parallelism)

@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sketches import minhash_signature, minhash_similarity
-from tallyhouse.functions.sql import exprs
+from tallyhouse.functions.sql import named
 from tallyhouse.operators.candidates import offer_candidates
+from tallyhouse.sources.warehouse import Warehouse
+
+SIGNATURE_TABLE = "aisle_signatures"
 
 
 def buyer_signatures(purchases: DataFrame) -> DataFrame:
     """One MinHash ``signature`` of each aisle's set of buyers."""
     placed = purchases.where("aisle_id IS NOT NULL")
-    return placed.groupBy("aisle_id").agg(*exprs(f"{minhash_signature('user_id')} AS signature"))
+    return placed.groupBy("aisle_id").agg(*named(signature=minhash_signature("user_id")))
+
+
+def save_signatures(warehouse: Warehouse, purchases: DataFrame) -> DataFrame:
+    """Replace the table ``aisle_signatures``, so that no comparison reads the purchases again."""
+    return warehouse.replace_table(SIGNATURE_TABLE, buyer_signatures(purchases))
 
 
 def similarity_matrix(signatures: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Counts over the recent order history: in all, per product and per user.
 
-History is the ``prior`` orders. A horizon holds the lines that lie at most so many days before their
-user's last order. Horizons are nested, so a value is in one exactly if its most recent line is. Each
-count therefore reduces to one row per value with its recency, and the number of horizons costs
-nothing. The value is part of the shuffle key, which also spreads a hot product or user.
+History is the ``prior`` orders. A horizon holds the lines that lie at most so many days before
+their user's last order. Horizons are nested, so a value is in one exactly if its most recent line
+is. Each count therefore reduces to one row per value with its recency, and the number of horizons
+costs nothing. The value is part of the shuffle key, which also spreads a hot product or user.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import exprs
+from tallyhouse.functions.sql import named
 
 HORIZONS = (30, 180, 360)
 HISTORY = "eval_set = 'prior'"
@@ -28,7 +28,7 @@ REACH_SKETCH_BITS = 13
 def global_metrics(details: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """One row with the distinct orders, users, products, departments and aisles of each horizon."""
     counts = _distinct_counts("global", GLOBAL_COUNTS, horizons)
-    return _recency(details, [[]], GLOBAL_COUNTS).selectExpr(*counts)
+    return _recency(details, [[]], GLOBAL_COUNTS).select(*named(**counts))
 
 
 def product_metrics(
@@ -39,30 +39,29 @@ def product_metrics(
     ``with_total`` adds, from the same pass, a row for all products together. Its id is null.
     """
     key_sets = [["product_id"], []] if with_total else [["product_id"]]
-    place = [f"max({column}) AS {column}" for column in ("aisle_id", "department_id")]
-    measures = _distinct_counts("product", PRODUCT_COUNTS, horizons) + _sums("product", horizons)
-    recent = _recency(details, key_sets, PRODUCT_COUNTS, *place)
-    return recent.groupBy("product_id").agg(*exprs(*measures, *place))
+    place = {"aisle_id": "max(aisle_id)", "department_id": "max(department_id)"}
+    counts = _distinct_counts("product", PRODUCT_COUNTS, horizons)
+    recent = _recency(details, key_sets, PRODUCT_COUNTS, **place)
+    return recent.groupBy("product_id").agg(*named(**counts, **_sums("product", horizons), **place))
 
 
 def user_metrics(details: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Each user's distinct counts, reorders and lines per horizon, and medians over all orders.
 
-    The medians are exact, the lower middle value of an even number. Spark keeps a count per distinct
-    value for them, and there are few distinct order sizes and gaps.
+    The medians are exact, the lower middle value of an even number. Spark keeps a count per
+    distinct value for them, and there are few distinct order sizes and gaps.
     """
-    gap = "max(days_since_prior_order) AS gap"
-    median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY if(order_id IS NULL, NULL, {}))".format
-    return (
-        _recency(details, [["user_id"]], USER_COUNTS, gap)
-        .groupBy("user_id")
-        .agg(
-            *exprs(
-                *_distinct_counts("user", USER_COUNTS, horizons),
-                *_sums("user", horizons),
-                f"bigint({median('line_count')}) AS user_med_lines_per_order",
-                f"float({median('gap')}) AS user_med_days_since_prior_order",
-            )
+
+    def median_of_orders(value: str) -> str:
+        return f"percentile_disc(0.5) WITHIN GROUP (ORDER BY nvl2(order_id, {value}, NULL))"
+
+    recent = _recency(details, [["user_id"]], USER_COUNTS, gap="max(days_since_prior_order)")
+    return recent.groupBy("user_id").agg(
+        *named(
+            **_distinct_counts("user", USER_COUNTS, horizons),
+            **_sums("user", horizons),
+            user_med_lines_per_order=f"bigint({median_of_orders('line_count')})",
+            user_med_days_since_prior_order=f"float({median_of_orders('gap')})",
         )
     )
 
@@ -73,58 +72,58 @@ def estimated_product_reach(details: DataFrame, horizons: Sequence[int] = HORIZO
     Only sketches are shuffled, never ids. A line enters the sketch of its narrowest horizon, and
     wider horizons are merged from those.
     """
+
+    def estimate(sketch: str, days: int) -> str:
+        return f"hll_sketch_estimate(hll_union_agg(if(horizon <= {days}, {sketch}, NULL), true))"
+
     narrowest = " ".join(f"WHEN days_prior_to_last_order <= {n} THEN {n}" for n in sorted(horizons))
-    sketched = {"users": "user_id", "orders": "order_id"}
-    sketches = (f"hll_sketch_agg({c}, {REACH_SKETCH_BITS}) AS {name}" for name, c in sketched.items())
-    estimates = (
-        f"""hll_sketch_estimate(hll_union_agg(if(horizon <= {days}, {name}, NULL), true))
-            AS {name}_last_{days}_days"""
-        for name in sketched
-        for days in horizons
-    )
+    sketches = {
+        "users": f"hll_sketch_agg(user_id, {REACH_SKETCH_BITS})",
+        "orders": f"hll_sketch_agg(order_id, {REACH_SKETCH_BITS})",
+    }
+    estimates = {f"{name}_last_{n}_days": estimate(name, n) for name in sketches for n in horizons}
     return (
         details.where(HISTORY)
-        .groupBy("product_id", *exprs(f"CASE {narrowest} END AS horizon"))
-        .agg(*exprs(*sketches))
+        .groupBy("product_id", *named(horizon=f"CASE {narrowest} END"))
+        .agg(*named(**sketches))
         .groupBy("product_id")
-        .agg(*exprs(*estimates))
+        .agg(*named(**estimates))
     )
 
 
 def _recency(
-    details: DataFrame, key_sets: Sequence[Sequence[str]], counted: Sequence[str], *carried: str
+    details: DataFrame, key_sets: Sequence[Sequence[str]], counted: Sequence[str], **carried: str
 ) -> DataFrame:
     """One row per key and value of each ``counted`` column; the other counted columns are null."""
     keys = dict.fromkeys(key for keys in key_sets for key in keys)
     sets = [[*keys, column] for keys in key_sets for column in counted]
-    return (
-        details.where(HISTORY)
-        .groupingSets(sets, *keys, *counted)
-        .agg(
-            *exprs(
-                "min(days_prior_to_last_order) AS recency",
-                "count(*) AS line_count",
-                "sum(reordered) AS reorders",
-                *carried,
-            )
-        )
+    measures = named(
+        recency="min(days_prior_to_last_order)",
+        line_count="count(*)",
+        reorders="sum(reordered)",
+        **carried,
     )
+    return details.where(HISTORY).groupingSets(sets, *keys, *counted).agg(*measures)
 
 
-def _distinct_counts(prefix: str, counted: Sequence[str], horizons: Sequence[int]) -> list[str]:
-    return [
-        f"""count(if(recency <= {days}, {column}, NULL))
-            AS {prefix}_cnt_distinct_{column}_last_{days}_days"""
+def _distinct_counts(
+    prefix: str, counted: Sequence[str], horizons: Sequence[int]
+) -> dict[str, str]:
+    return {
+        f"{prefix}_cnt_distinct_{column}_last_{days}_days": (
+            f"count({column}) FILTER (WHERE recency <= {days})"
+        )
         for column in counted
         for days in horizons
-    ]
+    }
 
 
-def _sums(prefix: str, horizons: Sequence[int]) -> list[str]:
+def _sums(prefix: str, horizons: Sequence[int]) -> dict[str, str]:
     """Sums over lines, taken from the rows per order: all lines of an order are equally recent."""
-    return [
-        f"""sum(if(order_id IS NOT NULL AND recency <= {days}, {column}, NULL))
-            AS {prefix}_sum_{name}_last_{days}_days"""
+    return {
+        f"{prefix}_sum_{name}_last_{days}_days": (
+            f"sum({column}) FILTER (WHERE order_id IS NOT NULL AND recency <= {days})"
+        )
         for name, column in {"reordered": "reorders", "1": "line_count"}.items()
         for days in horizons
-    ]
+    }

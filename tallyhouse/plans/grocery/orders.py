@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.sql import exprs
 from tallyhouse.operators.series import with_later_sum
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.files import read_csv
@@ -25,12 +26,22 @@ CATALOG_SCHEMAS = {
     "aisles": "aisle_id bigint, aisle string",
     "departments": "department_id bigint, department string",
 }
-
-DETAILS_QUERY = """
-    SELECT eval_set, user_id, order_number, order_id, order_dow, order_hour_of_day,
-        days_since_prior_order, days_prior_to_last_order,
-        product_id, aisle_id, department_id, reordered
-    FROM {order_products} JOIN {orders} USING (order_id) JOIN {products} USING (product_id)"""
+SOURCE_SCHEMAS = ORDER_SCHEMAS | CATALOG_SCHEMAS
+
+DETAIL_COLUMNS = (
+    "eval_set",
+    "user_id",
+    "order_number",
+    "order_id",
+    "order_dow",
+    "order_hour_of_day",
+    "days_since_prior_order",
+    "days_prior_to_last_order",
+    "product_id",
+    "aisle_id",
+    "department_id",
+    "reordered",
+)
 
 
 def with_days_to_last_order(orders: DataFrame) -> DataFrame:
@@ -39,33 +50,24 @@ def with_days_to_last_order(orders: DataFrame) -> DataFrame:
     Without any known later gap it is 0, or null if the order's own gap is unknown too.
     """
     summed = with_later_sum(orders, "user_id", "order_number", "days_since_prior_order", "_later")
-    return summed.selectExpr(
-        "* EXCEPT (_later)",
-        """coalesce(_later, if(days_since_prior_order IS NULL, NULL, 0D))
-            AS days_prior_to_last_order""",
-    )
+    days = "coalesce(_later, if(days_since_prior_order IS NULL, NULL, 0D))"
+    return summed.withColumns(exprs(days_prior_to_last_order=days)).drop("_later")
 
 
-def order_details(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Every line that has a known order and product, with the facts of both."""
-    return orders.sparkSession.sql(
-        DETAILS_QUERY,
-        orders=with_days_to_last_order(orders),
-        order_products=lines,
-        products=products,
-    )
+def purchases(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every line that has a known order and product, with its order and its product's place."""
+    placed = products.select("product_id", "aisle_id", "department_id")
+    return lines.join(orders, "order_id").join(placed, "product_id")
 
 
-def purchases(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The same lines for jobs that only ask who bought what, which need no order of orders."""
-    buyers = orders.selectExpr("order_id", "user_id", "eval_set")
-    placed = products.selectExpr("product_id", "aisle_id", "department_id")
-    return lines.join(buyers, "order_id").join(placed, "product_id")
+def order_details(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The purchases, each with the days from its order to its user's last one."""
+    return purchases(with_days_to_last_order(orders), lines, products).select(*DETAIL_COLUMNS)
 
 
 def load_source(warehouse: Warehouse, table: str, csv_path: str) -> DataFrame:
     """Replace one of the five tables with the content of its CSV files."""
-    schema = (ORDER_SCHEMAS | CATALOG_SCHEMAS)[table]
+    schema = SOURCE_SCHEMAS[table]
     rows = read_csv(warehouse.spark, csv_path, schema, line_breaks=table in CATALOG_SCHEMAS)
     if table == "orders":
         rows = with_days_to_last_order(rows)
@@ -76,5 +78,12 @@ def prepare_history(warehouse: Warehouse, csv_paths: Mapping[str, str]) -> DataF
     """Load the tables named in ``csv_paths`` and replace the view ``order_details`` over them."""
     loads = [partial(load_source, warehouse, table, path) for table, path in csv_paths.items()]
     side_by_side(warehouse.spark, loads)
-    tables = {name: warehouse.qualified(name) for name in ("orders", "order_products", "products")}
-    return warehouse.replace_view(DETAILS_VIEW, DETAILS_QUERY.format(**tables))
+    return warehouse.replace_view(
+        DETAILS_VIEW,
+        f"""
+        SELECT {", ".join(DETAIL_COLUMNS)}
+        FROM {warehouse.qualified("order_products")}
+        JOIN {warehouse.qualified("orders")} USING (order_id)
+        JOIN {warehouse.qualified("products")} USING (product_id)
+        """,
+    )

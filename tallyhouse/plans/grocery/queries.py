@@ -88,9 +88,12 @@ def key_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.key_vocabularies(model_pairs(spark, data_dir).join(places, "product_id"))
 
 
-def aisle_buyer_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def aisle_buyer_similarity(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """How alike the buyers of any two aisles are, estimated from short signatures."""
-    return aisles.similarity_matrix(aisles.buyer_signatures(purchases(spark, data_dir)))
+    warehouse = warehouse or Warehouse.scratch(spark, "grocery")
+    return aisles.similarity_matrix(aisles.save_signatures(warehouse, purchases(spark, data_dir)))
 
 
 def _history(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -14,8 +14,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 JPEG_SIGNATURE = b"\xff\xd8"
 
-# JPEG marker codes: those that open a frame header, those without a length, and those after which no
-# header follows (start of scan, end of image).
+# JPEG marker codes: those that open a frame header, those without a length, and those after which
+# no header follows (start of scan, end of image).
 FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 BARE_MARKERS = frozenset([0x01, *range(0xD0, 0xD9)])
 FINAL_MARKERS = frozenset([0xD9, 0xDA])

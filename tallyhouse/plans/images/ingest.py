@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import literal
 from tallyhouse.plans.images.headers import size_column
+from tallyhouse.session import session_settings
 from tallyhouse.sources.storage import Location
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runs import stream_writer, wait_for
@@ -36,7 +37,7 @@ def photo_stream(
 
 
 def describe_photos(files: DataFrame, label_parent: str = LABEL_PARENT) -> DataFrame:
-    """The non-empty photos, each with its size and, as label, its folder under ``label_parent``."""
+    """The non-empty photos, each with its size and, as label, its folder in ``label_parent``."""
     label = f"regexp_extract(file_path, {literal(re.escape(label_parent) + '/([^/]*)')}, 1)"
     photos = files.where(f"endswith(file_path, {literal(SUFFIX)}) AND length(file_content) > 0")
     return photos.select(
@@ -47,12 +48,32 @@ def describe_photos(files: DataFrame, label_parent: str = LABEL_PARENT) -> DataF
     )
 
 
-def ingest_photos(files: DataFrame, table_path: str, progress_path: str) -> DataFrame:
-    """Append the photos of a stream that no earlier run took, then stop. Returns the whole table."""
+def ingest_photos(
+    warehouse: Warehouse,
+    files: DataFrame,
+    table_path: str | None = None,
+    progress_path: str | None = None,
+) -> DataFrame:
+    """Append the photos of a stream that no earlier run took to the table ``photos``, then stop.
+
+    The table's files and the record of what was taken lie in the warehouse unless paths are given.
+    """
+    spark = warehouse.spark
+    folder = Location(spark, table_path).absolute() if table_path else warehouse.folder(PHOTO_TABLE)
     photos = describe_photos(files)
-    writer = stream_writer(photos, progress_path, every=None)
-    wait_for(writer.format("parquet").option("compression", CODEC).start(table_path))
-    return files.sparkSession.read.schema(photos.schema).parquet(table_path)
+    writer = stream_writer(photos, progress_path or warehouse.progress_path(PHOTO_TABLE), None)
+    # Spark's defaults suit large files: they would spend a task on looking up each photo, and
+    # write a Parquet file for every 32 photos.
+    many_small_files = {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            2 * spark.sparkContext.defaultParallelism
+        ),
+    }
+    with session_settings(spark, many_small_files):
+        wait_for(writer.format("parquet").option("compression", CODEC).start(folder.path))
+    warehouse.register_table(PHOTO_TABLE, folder, photos.schema)
+    return warehouse.table(PHOTO_TABLE)
 
 
 def save_photos(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -73,7 +94,7 @@ def photo_manifest(photos: DataFrame) -> DataFrame:
 
 
 def label_counts(warehouse: Warehouse, large_pixels: int = LARGE_PIXELS) -> DataFrame:
-    """Photos and large photos per label, through the view ``photo_sizes``, which reads no content."""
+    """Photos and large photos per label, from the view ``photo_sizes``, which reads no content."""
     warehouse.replace_view(
         SIZE_VIEW, f"SELECT file_path, label, size.* FROM {warehouse.qualified(PHOTO_TABLE)}"
     )

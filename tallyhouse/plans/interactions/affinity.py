@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.hashing import uniform_draw
-from tallyhouse.functions.sql import flag, literal
+from tallyhouse.functions.sql import exprs, flag, literal, named
 from tallyhouse.plans.interactions.datasets import PAIR, SEED
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.warehouse import Warehouse
 
 USER_TABLE = "user_profile"
 ITEM_TABLE = "item_profile"
+PROFILE_COLUMNS = ("user_age", "user_topic", "item_age", "item_topic")
 
 # The ages at which a new band starts, and the topics that count as related.
 AGE_BAND_STARTS = (18, 35)
@@ -35,16 +36,18 @@ def save_profiles(warehouse: Warehouse, users: DataFrame, items: DataFrame) -> l
 def with_affinity(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Each pair with both profiles and the chance that either age or topic makes it interact."""
     same_band = " AND ".join(f"(user_age < {age}) = (item_age < {age})" for age in AGE_BAND_STARTS)
-    related = " OR ".join(f"user_topic IN {group} AND item_topic IN {group}" for group in TOPIC_GROUPS)
-    misses = [
-        f"if({alike}, {literal(chances[0])}, {literal(chances[1])})"
-        for alike, chances in ((same_band, AGE_MISS), (related, TOPIC_MISS))
-    ]
-    profiles = ("user_age", "user_topic", "item_age", "item_topic")
+    same_group = " OR ".join(
+        f"user_topic IN {topics} AND item_topic IN {topics}" for topics in TOPIC_GROUPS
+    )
+    affinity = f"1 - {_either(same_band, *AGE_MISS)} * {_either(same_group, *TOPIC_MISS)}"
     enriched = pairs.join(users, "user_id").join(items, "product_id")
-    return enriched.selectExpr(*PAIR, *profiles, f"1 - {' * '.join(misses)} AS affinity")
+    return enriched.select(*PAIR, *PROFILE_COLUMNS, *named(affinity=affinity))
 
 
 def with_drawn_label(affinities: DataFrame, seed: int = SEED) -> DataFrame:
     """Add a label that is 1 with the chance ``affinity``: training data whose truth is known."""
-    return affinities.selectExpr("*", f"{flag(f'{uniform_draw(seed, *PAIR)} < affinity')} AS label")
+    return affinities.withColumns(exprs(label=flag(f"{uniform_draw(seed, *PAIR)} < affinity")))
+
+
+def _either(alike: str, if_alike: float, if_not: float) -> str:
+    return f"if({alike}, {literal(if_alike)}, {literal(if_not)})"

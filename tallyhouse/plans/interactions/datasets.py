@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import exprs, flag, literal
+from tallyhouse.functions.sql import flag, literal, named
 from tallyhouse.operators.splits import SPLIT_COLUMN, number_copies, with_split
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -20,21 +20,19 @@ SEED = 42
 
 def order_interactions(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One interaction per order line with a product. Its label is 1 if the line is a reorder."""
-    labeled = lines.where("product_id IS NOT NULL").selectExpr(
-        "order_id", "product_id", f"{flag('reordered = 1')} AS label"
-    )
-    return labeled.join(orders, "order_id").selectExpr(*PAIR, "label")
+    bought = lines.where("product_id IS NOT NULL").join(orders, "order_id")
+    return bought.select(*PAIR, *named(label=flag("reordered = 1")))
 
 
 def split_interactions(interactions: DataFrame, seed: int = SEED) -> DataFrame:
     """Give every interaction a split. Equal rows are drawn one by one, so they can part.
 
-    Interactions have no id. They are counted per pair and laid out again with a running number, and
-    the draw uses the pair and that number. How many of a pair go where never depends on the labels.
+    Interactions have no id. They are counted per pair and laid out again with a running number,
+    and the draw uses the pair and that number. How many of a pair go where ignores the labels.
     """
-    counted = interactions.groupBy(*PAIR).agg(*exprs("count(*) AS times", "sum(label) AS positives"))
+    counted = interactions.groupBy(*PAIR).agg(*named(times="count(*)", positives="sum(label)"))
     drawn = with_split(number_copies(counted, "times", "nth"), [*PAIR, "nth"], SHARES, seed)
-    return drawn.selectExpr(*PAIR, f"{flag('nth <= positives')} AS label", SPLIT_COLUMN)
+    return drawn.select(*PAIR, *named(label=flag("nth <= positives")), SPLIT_COLUMN)
 
 
 def save_splits(warehouse: Warehouse, interactions: DataFrame, seed: int = SEED) -> DataFrame:
@@ -57,21 +55,25 @@ def save_splits(warehouse: Warehouse, interactions: DataFrame, seed: int = SEED)
 def describe_labels(interactions: DataFrame) -> DataFrame:
     """The distribution of positive labels per user and per pair, with exact quartiles.
 
-    The sums are small whole numbers, so the counts per distinct value behind the quartiles stay tiny.
+    The sums are small whole numbers, so the quartiles need only a few counts per distinct value.
     """
-    per_pair = interactions.groupBy(*PAIR).agg(*exprs("sum(label) AS positives"))
-    per_user = per_pair.groupBy("user_id").agg(*exprs("sum(positives) AS positives"))
+    per_pair = interactions.groupBy(*PAIR).agg(*named(positives="sum(label)"))
+    per_user = per_pair.groupBy("user_id").agg(*named(positives="sum(positives)"))
+    quartiles = "percentile(positives, array(0.25, 0.5, 0.75))"
 
     def describe(sums: DataFrame, grain: str) -> DataFrame:
-        quartiles = "percentile(positives, array(0.25, 0.5, 0.75))"
-        return sums.selectExpr(
-            f"{literal(grain)} AS grain",
-            "count(*) AS group_count",
-            "avg(positives) AS label_mean",
-            "stddev_samp(positives) AS label_std",
-            "min(positives) AS label_min",
-            *(f"{quartiles}[{at}] AS label_q{25 * (at + 1)}" for at in range(3)),
-            "max(positives) AS label_max",
+        return sums.select(
+            *named(
+                grain=literal(grain),
+                group_count="count(*)",
+                label_mean="avg(positives)",
+                label_std="stddev_samp(positives)",
+                label_min="min(positives)",
+                label_q25=f"{quartiles}[0]",
+                label_q50=f"{quartiles}[1]",
+                label_q75=f"{quartiles}[2]",
+                label_max="max(positives)",
+            )
         )
 
     return describe(per_user, "user").union(describe(per_pair, "pair"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.hashing import hash_bucket
-from tallyhouse.functions.sql import exprs
+from tallyhouse.functions.sql import exprs, named
 from tallyhouse.functions.time import parse_iso_time, whole_seconds
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.sources.files import read_csv
@@ -28,7 +28,9 @@ COUNT_COLUMNS = ("item_id", "employee_id", "store_id", "date_time", "quantity")
 STORE_ITEM = ("store_id", "item_id")
 
 # Of two counts with the same time, the one that arrived later is the correction.
-NEWEST_FIRST = "date_time DESC, arrived_at DESC, row_no DESC, quantity DESC, employee_id DESC"
+NEWEST_FIRST = [
+    f"{column} DESC" for column in ("date_time", "arrived_at", "row_no", "quantity", "employee_id")
+]
 IDENTIFIED = "store_id IS NOT NULL AND item_id IS NOT NULL AND date_time IS NOT NULL"
 STORE_GROUPS = 8
 
@@ -48,13 +50,13 @@ def stream_counts(
 def count_times(counts: DataFrame) -> DataFrame:
     """When each store was counted, to the second, with the rows and distinct items counted then."""
     return (
-        counts.groupBy("store_id", *exprs(f"{whole_seconds('date_time')} AS date_time"), "item_id")
+        counts.groupBy("store_id", *named(date_time=whole_seconds("date_time")), "item_id")
         .count()
         .groupBy("store_id", "date_time")
         .agg(
-            *exprs(
-                "sum(if(date_time IS NOT NULL, count, 0)) AS counted_rows",
-                "count(item_id) AS counted_items",
+            *named(
+                counted_rows="sum(if(date_time IS NOT NULL, count, 0))",
+                counted_items="count(item_id)",
             )
         )
         # Testing the sum, not the time, keeps Spark from parsing every time again in a filter.
@@ -78,7 +80,7 @@ def start_count_history(
     warehouse: Warehouse, counts: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Append every count, as often as it arrives, to the table ``inventory_snapshot``."""
-    rows = counts.withColumn("date_time", *exprs(whole_seconds("date_time"))).select(*COUNT_COLUMNS)
+    rows = counts.withColumns(exprs(date_time=whole_seconds("date_time"))).select(*COUNT_COLUMNS)
     folder = warehouse.folder(HISTORY_TABLE)
     folder.make_folder()
     if not warehouse.has_table(HISTORY_TABLE):
@@ -98,7 +100,7 @@ class LatestCounts:
 
     Rows keep their arrival, so the newest wins in whatever order and however often batches come.
     Stores are hashed into ``store_groups`` folders, and a batch rewrites only those of its stores.
-    The number is fixed when the table is created; choose it so that a folder stays a few gigabytes.
+    The number is fixed when the table is created; choose it so that a folder holds a few gigabytes.
     """
 
     def __init__(self, warehouse: Warehouse, store_groups: int = STORE_GROUPS) -> None:
@@ -127,5 +129,6 @@ class LatestCounts:
 
 
 def _with_times(rows: DataFrame) -> DataFrame:
-    times = ("date_time", "arrived_at")
-    return rows.withColumns(dict(zip(times, exprs(*map(parse_iso_time, times)), strict=True)))
+    return rows.withColumns(
+        exprs(date_time=parse_iso_time("date_time"), arrived_at=parse_iso_time("arrived_at"))
+    )

@@ -36,7 +36,8 @@ GROUP BY ALL
 
 CHANGE_LINES = f"""
 WITH listed AS (
-    SELECT *, json_extract(doc, '$.items[*]') AS items FROM ({CHECKED_MESSAGES}) WHERE fault IS NULL),
+    SELECT *, json_extract(doc, '$.items[*]') AS items
+    FROM ({CHECKED_MESSAGES}) WHERE fault IS NULL),
 entries AS (
     SELECT trans_id, date_time, enqueued_time, message_id,
         {_integer("doc", "$.store_id", "BIGINT")} AS store_id,
@@ -69,7 +70,8 @@ SELECT c.store_id, c.item_id, c.quantity AS snapshot_quantity,
     (c.quantity + coalesce(sum(m.quantity), 0))::BIGINT AS current_quantity,
     greatest(c.date_time, max(m.date_time)) AS date_time
 FROM ({LATEST_COUNTS}) c
-LEFT JOIN moves m ON m.store_id = c.store_id AND m.item_id = c.item_id AND m.date_time >= c.date_time
+LEFT JOIN moves m
+    ON m.store_id = c.store_id AND m.item_id = c.item_id AND m.date_time >= c.date_time
 GROUP BY c.store_id, c.item_id, c.quantity, c.date_time
 """
 

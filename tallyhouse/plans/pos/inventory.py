@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import exprs
+from tallyhouse.functions.sql import named
 from tallyhouse.operators.ranking import top_overall
 from tallyhouse.plans.pos.counts import STORE_ITEM
 
@@ -16,14 +16,14 @@ STOCK_SCHEMA = """
 def physical_changes(changes: DataFrame, stores: DataFrame, change_types: DataFrame) -> DataFrame:
     """The changes of listed stores and known types that really move stock.
 
-    A pick-up order is reported by both the web shop and the store that hands it over. It counts only
-    for a store that is known not to be the web shop.
+    A pick-up order is reported by both the web shop and the store that hands it over. It counts
+    only for a store that is known not to be the web shop.
     """
     return (
         changes.join(stores, "store_id")
         .join(change_types, "change_type_id")
         .where("change_type != 'bopis' OR store_name != 'online'")
-        .selectExpr(*STORE_ITEM, "date_time", "quantity")
+        .select(*STORE_ITEM, "date_time", "quantity")
     )
 
 
@@ -45,11 +45,11 @@ def movements_since_count(counts: DataFrame, changes: DataFrame) -> DataFrame:
 def total_stock(movements: DataFrame) -> DataFrame:
     """Add up movements, or earlier totals and movements, to one row per store and item."""
     return movements.groupBy(*STORE_ITEM).agg(
-        *exprs(
-            "max(snapshot_quantity) AS snapshot_quantity",
-            "coalesce(sum(change_quantity), 0) AS change_quantity",
-            "max(snapshot_quantity) + coalesce(sum(change_quantity), 0) AS current_quantity",
-            "max(date_time) AS date_time",
+        *named(
+            snapshot_quantity="max(snapshot_quantity)",
+            change_quantity="coalesce(sum(change_quantity), 0)",
+            current_quantity="max(snapshot_quantity) + coalesce(sum(change_quantity), 0)",
+            date_time="max(date_time)",
         )
     )
 
@@ -59,8 +59,8 @@ def current_stock(
 ) -> DataFrame:
     """The stock of every counted store item. ``counts`` holds the latest count of each.
 
-    Counts join the sum as movements of 0. An outer join would do the same, but Spark could not split
-    its side of changes when one item holds a large share of them.
+    Counts join the sum as movements of 0. An outer join would do the same, but Spark could not
+    split its side of changes when one item holds a large share of them.
     """
     opening = counts.selectExpr(
         *STORE_ITEM, "quantity AS snapshot_quantity", "0L AS change_quantity", "date_time"
@@ -88,8 +88,8 @@ def lowest_stock(stock: DataFrame, top: int) -> DataFrame:
     """The ``top`` store items with the least stock; among equals, the most recently changed."""
     known = stock.where("current_quantity IS NOT NULL")
     return top_overall(
-        known.selectExpr(*STORE_ITEM, "current_quantity", "date_time"),
-        "current_quantity, date_time DESC, store_id, item_id",
+        known.select(*STORE_ITEM, "current_quantity", "date_time"),
+        ["current_quantity", "date_time DESC", *STORE_ITEM],
         top,
         "stock_rank",
     )

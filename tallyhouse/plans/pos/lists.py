@@ -43,6 +43,12 @@ def load_lists(warehouse: Warehouse, csv_paths: Mapping[str, str]) -> None:
     side_by_side(warehouse.spark, [partial(load, table) for table in csv_paths])
 
 
+def save_stock_lists(warehouse: Warehouse, stores: DataFrame) -> None:
+    """Save the two lists that the stock calculation needs: the stores and the standard types."""
+    warehouse.replace_table(STORE_TABLE, stores)
+    warehouse.replace_table(CHANGE_TYPE_TABLE, change_types(warehouse.spark).coalesce(1))
+
+
 def list_entries(warehouse: Warehouse) -> DataFrame:
     """Every entry of the three saved lists, in one shape."""
     return warehouse.spark.sql(

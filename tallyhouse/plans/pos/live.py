@@ -1,7 +1,7 @@
 """Keeping the table ``inventory_current`` up to date. Use one of the two classes per warehouse.
 
-Both expect the saved ``store`` and ``inventory_change_type`` lists, and both publish whole versions,
-so a reader never sees a half-written table.
+Both expect the saved ``store`` and ``inventory_change_type`` lists, and both publish whole
+versions, so a reader never sees a half-written table.
 """
 
 from __future__ import annotations
@@ -45,11 +45,12 @@ class LiveInventory:
         return self.table.read()
 
     def _add(self, counts: DataFrame, batch_id: int) -> None:
+        writes = [
+            lambda: self.latest.add(counts),
+            lambda: self.ledger.add_markers(counts, batch_id),
+        ]
         with cached(counts):
-            side_by_side(
-                self.warehouse.spark,
-                [lambda: self.latest.add(counts), lambda: self.ledger.add_markers(counts, batch_id)],
-            )
+            side_by_side(self.warehouse.spark, writes)
 
 
 class RunningInventory:
@@ -57,22 +58,30 @@ class RunningInventory:
 
     Each batch is added to the published totals, so no change is read twice. The table records the
     last batch it holds and ignores a retry of it. Items enter with their marker in the ledger.
+    Totals belong to one version of the counts: a start after newer counts sums the ledger anew.
     """
 
-    def __init__(self, warehouse: Warehouse, latest_counts: DataFrame) -> None:
+    def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self.latest_counts = latest_counts
         self.table = _current_table(warehouse)
+        latest = LatestCounts(warehouse)
+        self._counts = latest.read()
+        self._stream_name = f"{CURRENT_TABLE}_on_counts_{latest.table.version.number}"
 
     def start(self, changes: DataFrame, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
-        return start_batches(changes, self.add, self.warehouse.progress_path(CURRENT_TABLE), every)
+        progress = self.warehouse.progress_path(self._stream_name)
+        return start_batches(changes, self.add, progress, every)
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch of changes to the totals. Batch 0 starts them."""
         stores, types = self.warehouse.table(STORE_TABLE), self.warehouse.table(CHANGE_TYPE_TABLE)
         physical = inventory.physical_changes(changes, stores, types)
-        movements = inventory.movements_since_count(self.latest_counts, physical)
-        so_far = self.table.read().drop("current_quantity")
-        self.table.replace(inventory.total_stock(so_far.unionByName(movements)), batch_id)
+        movements = inventory.movements_since_count(self._counts, physical)
+        if batch_id == 0:
+            self.table.create(inventory.total_stock(movements), STORE_ITEM)
+        else:
+            so_far = self.table.read().drop("current_quantity")
+            self.table.replace(inventory.total_stock(so_far.unionByName(movements)), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -4,25 +4,47 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs, literal
-from tallyhouse.functions.time import parse_iso_time
+from tallyhouse.functions.sql import exprs, literal, named
+from tallyhouse.functions.time import from_epoch_micros, parse_iso_time
 from tallyhouse.operators.documents import parse_json, with_json_object
 from tallyhouse.operators.ranking import first_per_key
+from tallyhouse.streaming.sources import FILES_PER_BATCH, parquet_stream
 
 MESSAGE_SCHEMA = "message_id bigint, device_id string, enqueued_time timestamp_ntz, body binary"
 ITEM_TYPE = "struct<item_id: bigint, quantity: int>"
-BODY_TYPE = (
-    "struct<trans_id: string, store_id: bigint, date_time: string, change_type_id: int, "
-    f"items: array<{ITEM_TYPE}>>"
-)
+BODY_FIELDS = f"""
+    trans_id: string, store_id: bigint, date_time: string,
+    change_type_id: int, items: array<{ITEM_TYPE}>"""
 LINE_KEY = ("trans_id", "item_id")
+LINE_COLUMNS = ("trans_id", "store_id", "date_time", "change_type_id", "item_id", "quantity")
+MOST_BUS_PARTITIONS = 65_536
 
 # How long after its transaction a message may arrive and still count.
 MAX_DELAY = timedelta(hours=1)
 
 
+def stream_messages(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The messages that a bus has saved to a folder of Parquet files, as a stream."""
+    return parquet_stream(spark, folder, MESSAGE_SCHEMA, files_per_batch)
+
+
+def from_bus_records(records: DataFrame) -> DataFrame:
+    """Messages from Kafka records that are keyed by their sender and stamped on arrival."""
+    return records.select(
+        *named(
+            message_id=f"offset * {MOST_BUS_PARTITIONS} + partition",
+            device_id="string(key)",
+            enqueued_time=from_epoch_micros("unix_micros(timestamp)"),
+            body="value",
+        )
+    )
+
+
 def parse_messages(messages: DataFrame, max_delay: timedelta = MAX_DELAY) -> DataFrame:
     """Read each message's body, and name in ``fault`` the first reason not to use it, if any.
 
@@ -31,10 +53,17 @@ def parse_messages(messages: DataFrame, max_delay: timedelta = MAX_DELAY) -> Dat
     """
     # One entry that is not an object makes the whole list null. Then entries are read one by one.
     entries = parse_json("string(body)", "items array<string>") + ".items"
-    items = f"coalesce(document.items, transform({entries}, e -> {parse_json('e', ITEM_TYPE)}))"
-    delay = f"INTERVAL {int(max_delay.total_seconds())} SECOND"
+    one_by_one = f"transform({entries}, entry -> {parse_json('entry', ITEM_TYPE)})"
+    items = f"coalesce(document.items, {one_by_one})"
+    time = parse_iso_time("document.date_time")
+    fault = f"""CASE
+        WHEN unreadable THEN 'unreadable'
+        WHEN trans_id IS NULL OR date_time IS NULL THEN 'incomplete'
+        WHEN items IS NULL OR size(items) = 0 THEN 'no_items'
+        WHEN enqueued_time > date_time + {literal(max_delay)} THEN 'late'
+    END"""
     return (
-        with_json_object(messages, "string(body)", BODY_TYPE, "document")
+        with_json_object(messages, "string(body)", BODY_FIELDS, "document")
         .selectExpr(
             "message_id",
             "device_id",
@@ -43,18 +72,11 @@ def parse_messages(messages: DataFrame, max_delay: timedelta = MAX_DELAY) -> Dat
             "document.trans_id",
             "document.store_id",
             "document.change_type_id",
-            f"""inline(array(struct({parse_iso_time("document.date_time")}, {items})))
-                AS (date_time, items)""",
-        )
-        .selectExpr(
-            "* EXCEPT (unreadable)",
-            f"""CASE
-                WHEN unreadable THEN 'unreadable'
-                WHEN trans_id IS NULL OR date_time IS NULL THEN 'incomplete'
-                WHEN items IS NULL OR size(items) = 0 THEN 'no_items'
-                WHEN enqueued_time > date_time + {delay} THEN 'late'
-            END AS fault""",
+            # A generator keeps the filters that follow from working these two out again.
+            f"inline(array(struct({time}, {items}))) AS (date_time, items)",
         )
+        .withColumns(exprs(fault=fault))
+        .drop("unreadable")
     )
 
 
@@ -67,58 +89,51 @@ def change_lines(messages: DataFrame, max_delay: timedelta = MAX_DELAY) -> DataF
         .selectExpr("* EXCEPT (entry)", "entry.*")
         .where("item_id IS NOT NULL")
     )
-    return first_per_key(entries, LINE_KEY, "enqueued_time, message_id, position").selectExpr(
-        "trans_id", "store_id", "date_time", "change_type_id", "item_id", "quantity"
-    )
+    first = first_per_key(entries, LINE_KEY, ["enqueued_time", "message_id", "position"])
+    return first.select(*LINE_COLUMNS)
 
 
 def audit_messages(messages: DataFrame, max_delay: timedelta = MAX_DELAY) -> DataFrame:
     """Per sender, how many messages are accepted, repeat an earlier transaction, or are faulty.
 
     Messages are counted per transaction and sender before they are compared, so a flood of one
-    transaction arrives at its window as one row per sender.
+    transaction arrives at its window as one row per sender. Faulty messages lose their transaction
+    and are kept apart by sender, so they don't gather in one window either.
     """
     first_sender = "row_number() OVER (PARTITION BY trans_id, faulty_sender ORDER BY arrival) = 1"
+    outcomes = "stack(2, 'accepted', accepted, coalesce(fault, 'repeat'), sent - accepted)"
     return (
         parse_messages(messages, max_delay)
-        .groupBy("device_id", "fault", *exprs("if(fault IS NULL, trans_id, NULL) AS trans_id"))
-        .agg(*exprs("count(*) AS sent", "min(struct(enqueued_time, message_id)) AS arrival"))
-        .selectExpr("*", "if(fault IS NULL, NULL, device_id) AS faulty_sender")
-        .selectExpr("*", f"bigint(fault IS NULL AND {first_sender}) AS accepted")
-        .selectExpr(
-            "device_id",
-            """stack(2, 'accepted', accepted, coalesce(fault, 'repeat'), sent - accepted)
-                AS (outcome, messages)""",
-        )
+        .groupBy("device_id", "fault", *named(trans_id="if(fault IS NULL, trans_id, NULL)"))
+        .agg(*named(sent="count(*)", arrival="min(struct(enqueued_time, message_id))"))
+        .withColumns(exprs(faulty_sender="if(fault IS NULL, NULL, device_id)"))
+        .withColumns(exprs(accepted=f"bigint(fault IS NULL AND {first_sender})"))
+        .selectExpr("device_id", f"{outcomes} AS (outcome, messages)")
         .where("messages > 0")
         .groupBy("device_id", "outcome")
-        .agg(*exprs("sum(messages) AS messages"))
+        .agg(*named(messages="sum(messages)"))
     )
 
 
 def transaction_documents(lines: DataFrame) -> DataFrame:
     """Regroup change lines into one JSON document per transaction, for sending on.
 
-    Braces around an id are dropped. Lines are unique per id and item, so a document is never larger
-    than the catalog, however often its transaction was sent.
+    Braces around an id are dropped. Lines are unique per id and item, so the catalog bounds a
+    document's size, however often its transaction was sent.
     """
-    bare_id = """if(startswith(trans_id, '{') AND endswith(trans_id, '}'),
-        substring(trans_id, 2, length(trans_id) - 2), trans_id) AS trans_id"""
-    time_format = literal("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    bare_id = "if(trans_id LIKE '{%}', substring(trans_id, 2, length(trans_id) - 2), trans_id)"
     header = ("date_time", "trans_id", "store_id", "change_type_id")
+    options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "ignoreNullFields": "true"}
     return (
-        lines.groupBy("date_time", *exprs(bare_id))
+        lines.groupBy("date_time", *named(trans_id=bare_id))
         .agg(
-            *exprs(
-                "min(store_id) AS store_id",
-                "min(change_type_id) AS change_type_id",
-                "sort_array(collect_list(struct(item_id, quantity))) AS items",
+            *named(
+                store_id="min(store_id)",
+                change_type_id="min(change_type_id)",
+                item_count="count(*)",
+                items="sort_array(collect_list(struct(item_id, quantity)))",
             )
         )
-        .selectExpr(
-            *header,
-            "bigint(size(items)) AS item_count",
-            f"""to_json(struct({", ".join(header)}, items),
-                map('timestampNTZFormat', {time_format}, 'ignoreNullFields', 'true')) AS document""",
-        )
+        .withColumn("document", F.to_json(F.struct(*header, "items"), options))
+        .drop("items")
     )

@@ -12,13 +12,6 @@ from tallyhouse.sources.tables import load_table
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def save_lists(warehouse: Warehouse, data_dir: str) -> None:
-    """Save the two lists that the stock calculation needs: stores and change types."""
-    spark = warehouse.spark
-    warehouse.replace_table(lists.STORE_TABLE, load_table(spark, data_dir, "stores"))
-    warehouse.replace_table(lists.CHANGE_TYPE_TABLE, lists.change_types(spark).coalesce(1))
-
-
 def current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all messages and counts into a new warehouse, and work out the stock from its tables."""
     warehouse = Warehouse.scratch(spark, "pos")
@@ -28,7 +21,7 @@ def current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         [
             lambda: ledger.add_messages(_messages(spark, data_dir), batch_id=0),
             lambda: latest.add(load_table(spark, data_dir, "stock_counts")),
-            lambda: save_lists(warehouse, data_dir),
+            lambda: lists.save_stock_lists(warehouse, load_table(spark, data_dir, "stores")),
         ],
     )
     return saved_stock(ledger, latest)

@@ -1,4 +1,4 @@
-"""The text results in plain DuckDB SQL. The tests fill the table ``stop_words`` from Spark's list."""
+"""The text results in plain DuckDB SQL. The table ``stop_words`` holds Spark's English list."""
 
 POSTS = """
 WITH documents AS MATERIALIZED (
@@ -10,23 +10,25 @@ FROM documents WHERE json_type(doc, '$.id') IN ('BIGINT', 'UBIGINT') AND post_id
 QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY line_id) = 1
 """
 
-POST_TOKENS = rf"""
-SELECT * FROM (
-    SELECT post_id, unnest(words) AS term, generate_subscripts(words, 1) AS place
-    FROM (SELECT post_id, regexp_split_to_array(lower(post_text), '[ \t\n\v\f\r]') AS words
-        FROM ({POSTS})))
-WHERE term <> '' AND term NOT IN (SELECT word FROM stop_words)
+# Defines ``posts``, ``tokens``, ``vocabulary`` and ``weights`` for the statement that follows it.
+WITH_TERMS = rf"""
+WITH posts AS MATERIALIZED ({POSTS}),
+words AS (
+    SELECT post_id, regexp_split_to_array(lower(post_text), '[ \t\n\v\f\r]') AS parts FROM posts),
+tokens AS MATERIALIZED (
+    SELECT *
+    FROM (SELECT post_id, unnest(parts) AS term, generate_subscripts(parts, 1) AS place FROM words)
+    WHERE term <> '' AND term NOT IN (SELECT word FROM stop_words)),
+vocabulary AS MATERIALIZED (
+    SELECT term, (row_number() OVER (ORDER BY total_count DESC, term) - 1)::INT AS term_index,
+        total_count, doc_count, ln(((SELECT count(*) FROM posts) + 1) / (doc_count + 1)) AS idf
+    FROM (SELECT term, count(*) AS total_count, count(DISTINCT post_id) AS doc_count
+        FROM tokens GROUP BY term HAVING doc_count >= 10)
+    QUALIFY term_index < 5000),
+weights AS (
+    SELECT post_id, term, term_index, count(*)::INT AS term_count, count(*) * idf AS tf_idf
+    FROM tokens JOIN vocabulary USING (term) GROUP BY post_id, term, term_index, idf)
 """
 
-VOCABULARY = f"""
-SELECT term, (row_number() OVER (ORDER BY total_count DESC, term) - 1)::INT AS term_index,
-    total_count, doc_count, ln(((SELECT count(*) FROM ({POSTS})) + 1) / (doc_count + 1)) AS idf
-FROM (SELECT term, count(*) AS total_count, count(DISTINCT post_id) AS doc_count
-    FROM ({POST_TOKENS}) GROUP BY term HAVING doc_count >= 10)
-QUALIFY term_index < 5000
-"""
-
-TERM_WEIGHTS = f"""
-SELECT post_id, term, term_index, count(*)::INT AS term_count, count(*) * idf AS tf_idf
-FROM ({POST_TOKENS}) JOIN ({VOCABULARY}) USING (term) GROUP BY post_id, term, term_index, idf
-"""
+VOCABULARY = f"{WITH_TERMS} SELECT * FROM vocabulary"
+TERM_WEIGHTS = f"{WITH_TERMS} SELECT * FROM weights"

@@ -8,7 +8,7 @@ from tallyhouse.operators.documents import with_json_object
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.sources.files import read_lines
 
-POST_TYPE = "struct<id: bigint, full_text: string, user: struct<screen_name: string>>"
+POST_FIELDS = "id: bigint, full_text: string, user: struct<screen_name: string>"
 
 
 def extract_posts(lines: DataFrame, text: str, order: str) -> DataFrame:
@@ -16,13 +16,13 @@ def extract_posts(lines: DataFrame, text: str, order: str) -> DataFrame:
 
     Lines that are not one JSON object with a whole-number id, such as notices, give no row.
     """
-    posts = with_json_object(lines, text, POST_TYPE, "post").selectExpr(
+    posts = with_json_object(lines, text, POST_FIELDS, "post").selectExpr(
         "post.id AS post_id",
         "post.user.screen_name AS screen_name",
         "post.full_text AS post_text",
         f"{order} AS _order",
     )
-    return first_per_key(posts.where("post_id IS NOT NULL"), ["post_id"], "_order").drop("_order")
+    return first_per_key(posts.where("post_id IS NOT NULL"), ["post_id"], ["_order"]).drop("_order")
 
 
 def read_posts(spark: SparkSession, pattern: str) -> DataFrame:

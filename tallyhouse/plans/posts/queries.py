@@ -32,7 +32,9 @@ def term_weights(
     return terms.term_weights(features.read(), features.vocabulary())
 
 
-def topic_terms(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def topic_terms(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Ten topics learned from the saved features, each described by its heaviest words."""
     features = _saved(spark, data_dir, warehouse)
     return topics.describe_topics(features, _ten_topics(features))

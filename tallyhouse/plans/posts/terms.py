@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.sql import exprs, literal
+from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.ranking import top_overall
 
 VOCABULARY_SIZE = 5000
@@ -45,22 +45,24 @@ def build_vocabulary(
     aggregation of plain sums counts occurrences, posts per term and all posts: sorting a post's
     tokens shows which occurrence is a term's first, so no distinct count is needed.
     """
-    most_frequent = f"term = {EVERY_POST} DESC, total_count DESC, term"
+    most_frequent = [f"term = {EVERY_POST} DESC", "total_count DESC", "term"]
     marked = "transform(terms, (term, i) -> struct(term, NOT term <=> get(terms, i - 1)))"
     counts = (
         tokenized.selectExpr(f"sort_array(array_append(tokens, {EVERY_POST})) AS terms")
         .selectExpr(f"inline({marked}) AS (term, is_first)")
         .groupBy("term")
-        .agg(*exprs("count(*) AS total_count", "count_if(is_first) AS doc_count"))
+        .agg(*named(total_count="count(*)", doc_count="count_if(is_first)"))
         .where(f"doc_count >= {min_posts}")
     )
-    return top_overall(counts, most_frequent, size + 1, "place").selectExpr(
+    # The row of all posts takes the first place, lends its count to the idf, and is then dropped.
+    weighted = top_overall(counts, most_frequent, size + 1, "place").selectExpr(
         "term",
         "place - 2 AS term_index",
         "total_count",
         "doc_count",
         "ln((max(doc_count) OVER () + 1) / (doc_count + 1)) AS idf",
-    ).where("term_index >= 0")
+    )
+    return weighted.where("term_index >= 0")
 
 
 def with_term_counts(tokenized: DataFrame, terms: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import named
 from tallyhouse.models.fitting import training_rows
 from tallyhouse.plans.posts.features import PostFeatures
 from tallyhouse.plans.posts.terms import with_count_vectors
@@ -26,9 +27,12 @@ TERMS_SCHEMA = "topic int, term_rank int, term string, term_weight double"
 TOPIC_COUNT = 10
 ITERATIONS = 20
 SEED = 42
-# Spark's defaults suit thousands of small steps. With few iterations, each has to see all posts and
-# move the topics far.
-LEARNING = {"subsamplingRate": 1.0, "learningOffset": 1.0, "learningDecay": 0.51}
+# Spark's learning rates suit thousands of steps. With few, each has to move the topics far.
+LEARNING_RATES = {"learningOffset": 1.0, "learningDecay": 0.51}
+# Each step of the online learner draws a fresh mini-batch from all posts: Spark's usual twentieth,
+# or more where a twentieth would be too few posts to learn from.
+SMALLEST_BATCH_SHARE = 0.05
+FEWEST_POSTS_PER_BATCH = 4000
 # Inference iterates per post, so even a few posts are worth a task.
 FEWEST_POSTS_PER_TASK = 250
 
@@ -55,16 +59,12 @@ def fit_topic_models(
     terms, tokens = features.vocabulary().selectExpr("count(*)", "sum(total_count)").first()
     models = {}
     if terms:
-        vectors = with_count_vectors(features.read()).selectExpr("post_id", "counts")
+        vectors = with_count_vectors(features.read()).select("post_id", "counts")
         with training_rows(vectors, ["post_id"], FEWEST_POSTS_PER_TASK) as corpus:
-
-            def fit(k: int) -> TopicModel:
-                learner = LDA(featuresCol="counts", k=k, maxIter=iterations, seed=seed, **LEARNING)
-                lda = learner.fit(corpus)
-                return TopicModel(lda, lda.logLikelihood(corpus))
-
-            fitted = side_by_side(spark, [partial(fit, k) for k in topic_counts])
-            models = dict(zip(topic_counts, fitted, strict=True))
+            share = min(1.0, max(SMALLEST_BATCH_SHARE, FEWEST_POSTS_PER_BATCH / corpus.count()))
+            settings = {"maxIter": iterations, "seed": seed, "subsamplingRate": share}
+            fits = [partial(_fit, corpus, k=k, **settings) for k in topic_counts]
+            models = dict(zip(topic_counts, side_by_side(spark, fits), strict=True))
     best = min(models, key=lambda k: (-models[k].log_likelihood, k), default=None)
     report = [
         (k, terms, tokens, model.log_likelihood, -model.log_likelihood / tokens, k == best)
@@ -91,12 +91,19 @@ def topic_mixtures(features: PostFeatures, model: TopicModel | None) -> DataFram
     """Each post's shares of the topics and its main topic; null for a post without any term."""
     posts = with_count_vectors(features.read())
     if model is None:
-        mixed = posts.withColumn("shares", F.lit(None).cast("array<double>"))
+        shares = F.lit(None).cast("array<double>")
     else:
-        mixed = model.lda.transform(posts).withColumn("shares", vector_to_array("topicDistribution"))
-    return mixed.selectExpr(
+        posts, shares = model.lda.transform(posts), vector_to_array("topicDistribution")
+    return posts.withColumn("shares", shares).select(
         "post_id",
         "token_count",
-        "if(token_count > 0, shares, NULL) AS topic_distribution",
-        "int(array_position(topic_distribution, array_max(topic_distribution)) - 1) AS top_topic",
+        *named(
+            topic_distribution="if(token_count > 0, shares, NULL)",
+            top_topic="int(array_position(topic_distribution, array_max(topic_distribution)) - 1)",
+        ),
     )
+
+
+def _fit(corpus: DataFrame, **settings: float) -> TopicModel:
+    lda = LDA(featuresCol="counts", optimizer="online", **LEARNING_RATES, **settings).fit(corpus)
+    return TopicModel(lda, lda.logLikelihood(corpus))

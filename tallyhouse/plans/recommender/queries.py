@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.models.store import ModelStore
 from tallyhouse.plans.grocery import queries as grocery
 from tallyhouse.plans.grocery.labels import PAIR
 from tallyhouse.plans.recommender import baseline, pages, training
-from tallyhouse.plans.recommender.model import wide_buckets
+from tallyhouse.plans.recommender.model import MODEL_NAME, wide_buckets
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -51,16 +52,20 @@ def evaluation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
 def tuning(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, trials: int = 4
 ) -> DataFrame:
-    """Try several settings of the purchase model and mark the one with the least validation loss."""
+    """Try several settings of the purchase model; mark the one with the least validation loss."""
     return training.tune(_with_features(spark, data_dir, warehouse), training.search_space(trials))
 
 
 def aisle_ranking(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, aisle_id: int = 32
 ) -> DataFrame:
-    """Train and save the purchase model, then order one aisle's products for every user with it."""
-    warehouse = _with_features(spark, data_dir, warehouse)
-    training.train(warehouse)
+    """Order one aisle's products for every user with the latest saved purchase model.
+
+    A warehouse without one gets its features built and a model trained first.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark, "recommender")
+    if not ModelStore(warehouse).versions(MODEL_NAME):
+        training.train(_with_features(spark, data_dir, warehouse))
     return pages.rank_aisle(warehouse, aisle_id)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import exprs
+from tallyhouse.functions.sql import named
 from tallyhouse.functions.time import is_weekend, month_number
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -15,7 +15,7 @@ CODEC = "snappy"
 
 
 def sales_lines(line_items: DataFrame, orders: DataFrame, parts: DataFrame) -> DataFrame:
-    """One row per line that has a dated order and a known product. Returns have a negative amount."""
+    """One row per line with a dated order and a known product. Returns have a negative amount."""
     dated = orders.where("o_orderdate IS NOT NULL").selectExpr(
         "o_orderkey AS l_orderkey", "o_custkey AS customer_id", "date(o_orderdate) AS sale_date"
     )
@@ -57,10 +57,10 @@ def reload_months(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
 def monthly_sales(sales: DataFrame) -> DataFrame:
     """Lines, returns and takings per month."""
     return sales.groupBy(MONTH).agg(
-        *exprs(
-            "count(*) AS line_count",
-            "count_if(net_paid < 0) AS return_lines",
-            "sum(if(net_paid > 0, net_paid, 0)) AS total_sales",
+        *named(
+            line_count="count(*)",
+            return_lines="count_if(net_paid < 0)",
+            total_sales="sum(if(net_paid > 0, net_paid, 0))",
         )
     )
 
@@ -75,7 +75,7 @@ def export_by_month(
 ) -> DataFrame:
     """Write a fact table to one folder per month of ``time`` and register it as an external table.
 
-    Rows without a time are dropped. Rebalancing gives a small month one file and splits a large one.
+    Rows without a time are dropped. Rebalancing gives a small month one file, a large one many.
     """
     rows = facts.where(f"{time} IS NOT NULL").selectExpr("*", f"{month_number(time)} AS {MONTH}")
     return warehouse.replace_table(
@@ -90,20 +90,21 @@ def export_by_month(
 def monthly_shipments(line_items: DataFrame) -> DataFrame:
     """Lines, orders, quantity and the first and last day of each month of exported line items."""
     return line_items.groupBy(MONTH).agg(
-        *exprs(
-            "count(*) AS line_count",
-            "count(DISTINCT l_orderkey) AS order_count",
-            "sum(l_quantity) AS total_quantity",
-            "date(min(l_shipdate)) AS first_day",
-            "date(max(l_shipdate)) AS last_day",
+        *named(
+            line_count="count(*)",
+            order_count="count(DISTINCT l_orderkey)",
+            total_quantity="sum(l_quantity)",
+            first_day="date(min(l_shipdate))",
+            last_day="date(max(l_shipdate))",
         )
     )
 
 
 def _clustered(sales: DataFrame) -> DataFrame:
-    """Give each file a narrow range of dates and categories, so that its statistics exclude it often.
+    """Give each file a narrow range of dates and categories, so that readers can often skip it.
 
     The ticket and amount come last in the range key so that one busy day can span several tasks.
     """
     order = (MONTH, "sale_date", "category")
-    return sales.repartitionByRange(*order, "ticket_number", "net_paid").sortWithinPartitions(*order)
+    ranges = sales.repartitionByRange(*order, "ticket_number", "net_paid")
+    return ranges.sortWithinPartitions(*order)

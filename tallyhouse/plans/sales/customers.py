@@ -48,7 +48,7 @@ def monthly_stats(sales: DataFrame, months: Sequence[int]) -> DataFrame:
     """Statistics across each customer's monthly takings. A month without sales counts as 0."""
     monthly = CATALOG["total_sales"].multiply("month_id", months)
     stats = monthly.stats("total_sales")
-    return per_customer(sales, monthly + stats).selectExpr(CUSTOMER, *stats.names)
+    return per_customer(sales, monthly + stats).select(CUSTOMER, *stats.names)
 
 
 def category_stats(sales: DataFrame, categories: Sequence[str], months: Sequence[int]) -> DataFrame:

@@ -18,7 +18,7 @@ SKETCH_CONDITIONS = {"promo_trans": customers.PROMO, "month_trans": "month_id =
 
 
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line items with their customer, date and category, not saved."""
+    """Line items with their customer, date and category, without saving them."""
     tables = (load_table(spark, data_dir, name) for name in ("lineitem", "orders", "part"))
     return base.sales_lines(*tables)
 

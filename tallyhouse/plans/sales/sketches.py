@@ -7,13 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallyhouse.features import Feature, FeatureSet, compute_features
-from tallyhouse.functions.sql import exprs
+from tallyhouse.functions.sql import named
 from tallyhouse.plans.sales.customers import CUSTOMER, TRANSACTION, per_customer
 from tallyhouse.sources.warehouse import Warehouse
 
 SKETCH_TABLE = "transaction_sketches"
 
-# A theta sketch keeps the 2**12 smallest hashes. It is exact up to that many and can be intersected.
+# A theta sketch keeps the 2**12 smallest hashes, is exact up to that many, and can be intersected.
 THETA_SKETCH = Feature("sketch", f"xxhash64({TRANSACTION})", aggregate="theta_sketch_agg({}, 12)")
 # A HyperLogLog sketch of 2**14 registers errs by under 1% and can only be merged.
 HLL_SKETCH = Feature("sketch", f"xxhash64({TRANSACTION})", aggregate="hll_sketch_agg({}, 14)")
@@ -38,7 +38,7 @@ def estimate_overlap(sketches: DataFrame, first: str, second: str, name: str) ->
 
 
 def save_month_sketches(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    """Replace the table ``transaction_sketches``: a line count and sketch per month and category."""
+    """Replace the table ``transaction_sketches``: lines and a sketch per month and category."""
     keys = ["month_id", Feature("category", "coalesce(category, '')")]
     features = FeatureSet([Feature("line_count", "1", aggregate="count"), HLL_SKETCH])
     return warehouse.replace_table(SKETCH_TABLE, compute_features(sales, keys, features))
@@ -48,9 +48,9 @@ def roll_up(month_sketches: DataFrame) -> DataFrame:
     """Lines and estimated transactions per month, per category and in all, by merging sketches."""
     levels = month_sketches.groupingSets([["month_id"], ["category"], []], "month_id", "category")
     return levels.agg(
-        *exprs(
-            "sum(line_count) AS line_count",
-            "hll_sketch_estimate(hll_union_agg(sketch)) AS transactions",
+        *named(
+            line_count="sum(line_count)",
+            transactions="hll_sketch_estimate(hll_union_agg(sketch))",
         )
     ).selectExpr(
         """CASE WHEN month_id IS NOT NULL THEN 'month' WHEN category IS NOT NULL THEN 'category'

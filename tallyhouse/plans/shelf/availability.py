@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import exprs, flag, literal, ratio_or_zero
+from tallyhouse.functions.sql import exprs, flag, literal, named, ratio_or_zero
 from tallyhouse.functions.time import month_number
 from tallyhouse.plans.shelf.forecast import ALPHA, sales_and_forecast
 from tallyhouse.plans.shelf.out_of_stock import flag_inventory
@@ -31,31 +33,28 @@ def with_off_sales_alerts(forecast: DataFrame, max_deviation: float = MAX_DEVIAT
 
     That pattern suggests goods that are in the store but not on the shelf.
     """
-    misses = [f"lag(units_difference, {back}) OVER {BY_DATE}" for back in range(1, TREND_DAYS)]
-    steps = zip(["units_difference", *misses], misses, strict=False)
-    growing = " AND ".join(f"{later} > {earlier}" for later, earlier in steps)
-    deviation = ratio_or_zero("predictions_4day_avg - sales_4day_avg", "predictions_4day_avg + 1")
-    alert = f"deviation > {literal(max_deviation)} AND osa_alert_inc_deviation = 1"
-    return (
-        forecast.selectExpr(
-            "*",
-            "coalesce(double(predicted_sales_units) - total_sales_units, 0D) AS units_difference",
+    miss = "coalesce(double(predicted_sales_units) - total_sales_units, 0D)"
+    earlier = [f"lag(units_difference, {back}) OVER {BY_DATE}" for back in range(1, TREND_DAYS)]
+    growing = (f"{day} > {before}" for day, before in pairwise(["units_difference", *earlier]))
+    too_far = f"deviation > {literal(max_deviation)}"
+    return forecast.withColumns(exprs(units_difference=miss)).withColumns(
+        exprs(
+            osa_alert_inc_deviation=flag(" AND ".join(growing)),
+            sales_4day_avg=f"avg(total_sales_units) OVER {last_rows(TREND_DAYS)}",
+            predictions_4day_avg=f"avg(predicted_sales_units) OVER {last_rows(TREND_DAYS)}",
+            deviation=ratio_or_zero(
+                "predictions_4day_avg - sales_4day_avg", "predictions_4day_avg + 1"
+            ),
+            off_sales_alert=flag(f"{too_far} AND osa_alert_inc_deviation = 1"),
         )
-        .selectExpr(
-            "*",
-            f"{flag(growing)} AS osa_alert_inc_deviation",
-            f"avg(total_sales_units) OVER {last_rows(TREND_DAYS)} AS sales_4day_avg",
-            f"avg(predicted_sales_units) OVER {last_rows(TREND_DAYS)} AS predictions_4day_avg",
-        )
-        .selectExpr("*", f"{deviation} AS deviation", f"{flag(alert)} AS off_sales_alert")
     )
 
 
 def summarize_alerts(alerts: DataFrame) -> DataFrame:
     """Alert days and alerted skus per store, category and month.
 
-    Counting per sku first stays within the series' partitions and replaces a distinct count, so even
-    a huge store sends only a few partial sums to its final group.
+    Counting per sku first stays within the series' partitions and replaces a distinct count, so
+    even a huge store sends only a few partial sums to its final group.
     """
     group = ("store_id", "product_category", "month_id")
     counts = {
@@ -63,15 +62,13 @@ def summarize_alerts(alerts: DataFrame) -> DataFrame:
         **{name: f"count_if({alert} = 1)" for alert, name in ALERT_COUNTS.items()},
         "alert_days": f"count_if({' + '.join(ALERT_COUNTS)} > 0)",
     }
+    totals = {name: f"sum({name})" for name in counts}
     return (
-        alerts.selectExpr("*", f"{month_number('stock_date')} AS month_id")
+        alerts.withColumns(exprs(month_id=month_number("stock_date")))
         .groupBy(*group, "sku")
-        .agg(*exprs(*(f"{count} AS {name}" for name, count in counts.items())))
+        .agg(*named(**counts))
         .groupBy(*group)
-        .agg(
-            *exprs(*(f"sum({name}) AS {name}" for name in counts)),
-            *exprs("count_if(alert_days > 0) AS alerted_skus"),
-        )
+        .agg(*named(**totals, alerted_skus="count_if(alert_days > 0)"))
     )
 
 
@@ -95,11 +92,9 @@ def availability_report(warehouse: Warehouse) -> DataFrame:
     flags = warehouse.table(FLAG_TABLE).drop("product_category", "daily_sales_units")
     stacked = flags.unionByName(warehouse.table(FORECAST_TABLE), allowMissingColumns=True)
     same_day = "(PARTITION BY store_id, sku ORDER BY stock_date RANGE CURRENT ROW)"
-    days = stacked.selectExpr(
-        "* EXCEPT (predicted_sales_units)",
-        f"max(predicted_sales_units) OVER {same_day} AS predicted_sales_units",
-    ).where("oos_alert IS NOT NULL")
-    return with_off_sales_alerts(days).selectExpr(
+    predicted = exprs(predicted_sales_units=f"max(predicted_sales_units) OVER {same_day}")
+    days = stacked.withColumns(predicted).where("oos_alert IS NOT NULL")
+    return with_off_sales_alerts(days).select(
         *DAY_KEY,
         "predicted_sales_units",
         "off_sales_alert",

@@ -1,8 +1,8 @@
 """Expected daily sales by simple exponential smoothing.
 
-A series' observations are its non-null sales. The level starts at the intercept of the least-squares
-line through the first ten of them, or at the first one if there are fewer. A day's forecast is the
-level before that day, rounded to whole units; the level itself is never rounded.
+A series' observations are its non-null sales. The level starts at the intercept of the
+least-squares line through the first ten of them, or at the first one if there are fewer. A day's
+forecast is the level before that day, rounded to whole units; the level itself is never rounded.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import exprs, literal, nearest_whole
+from tallyhouse.functions.sql import exprs, literal, named, nearest_whole
 from tallyhouse.operators.metrics import mean_squared_error
 from tallyhouse.operators.series import gather_days, with_daily_state
-from tallyhouse.plans.shelf.alpha_search import FIT_TYPE, fit_udf
+from tallyhouse.plans.shelf.alpha_search import fit_udf
 from tallyhouse.plans.shelf.panel import BY_DATE, DAY, DAY_KEY, SERIES, WHOLE_SERIES
 
 ALPHA = 0.8
@@ -25,9 +25,11 @@ OBSERVATIONS = "array_compact(series.total_sales_units)"
 
 def start_level(observations: str) -> str:
     """SQL for the level before the first of an array of observations; null for an empty one."""
-    weighted = f"transform(slice({observations}, 1, {START_OBSERVATIONS}), (y, i) -> y * (6L - i))"
-    return f"""if(size({observations}) >= {START_OBSERVATIONS},
-        aggregate({weighted}, 0L, (a, b) -> a + b) / 15, double(get({observations}, 0)))"""
+    first_ten = f"slice({observations}, 1, {START_OBSERVATIONS})"
+    # The intercept weighs the ten observations by 6/15, 5/15, and so on down to -3/15.
+    weighted = f"transform({first_ten}, (y, i) -> y * (6L - i))"
+    intercept = f"aggregate({weighted}, 0L, (total, y) -> total + y) / 15"
+    return f"if(size({observations}) >= {START_OBSERVATIONS}, {intercept}, get({observations}, 0))"
 
 
 def next_level(level: str, sales: str, alpha: float) -> str:
@@ -38,6 +40,11 @@ def next_level(level: str, sales: str, alpha: float) -> str:
     return f"coalesce({new} * {sales} + {old} * {level}, {level})"
 
 
+def whole_units(level: str) -> str:
+    """SQL for the forecast that a level stands for."""
+    return f"float({nearest_whole(level)})"
+
+
 def with_sales_forecast(days: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Add ``predicted_sales_units``, which is null for a series without any observation."""
     levels = with_daily_state(
@@ -49,36 +56,35 @@ def with_sales_forecast(days: DataFrame, alpha: float = ALPHA) -> DataFrame:
         step=next_level("{state}", "item.total_sales_units", alpha),
         taken="before",
     )
-    return levels.selectExpr(
-        "* EXCEPT (_level)", f"float({nearest_whole('_level')}) AS predicted_sales_units"
-    )
+    predicted = exprs(predicted_sales_units=whole_units("_level"))
+    return levels.withColumns(predicted).drop("_level")
 
 
 def sales_and_forecast(days: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Each day's actual and predicted sales, without the panel's other columns."""
-    return with_sales_forecast(days.selectExpr(*DAY_KEY, "total_sales_units"), alpha)
+    return with_sales_forecast(days.select(*DAY_KEY, "total_sales_units"), alpha)
 
 
 def forecast_errors(forecast: DataFrame) -> DataFrame:
-    """Per series, the mean squared and mean signed error. A positive one is a forecast too high."""
+    """Per series, the mean squared error and the mean error, which is positive if too high."""
     predicted = "double(predicted_sales_units)"
     return forecast.groupBy(*SERIES).agg(
-        *exprs(
-            "count(total_sales_units) AS scored_days",
-            f"{mean_squared_error('total_sales_units', predicted)} AS mse",
-            f"avg({predicted} - total_sales_units) AS mean_error",
+        *named(
+            scored_days="count(total_sales_units)",
+            mse=mean_squared_error("total_sales_units", predicted),
+            mean_error=f"avg({predicted} - total_sales_units)",
         )
     )
 
 
 def fit_smoothing_factors(days: DataFrame, default_alpha: float = ALPHA) -> DataFrame:
     """Per series, the factor with the least one-step error, and the error of the default factor."""
-    series = gather_days(days.selectExpr(*DAY_KEY, "total_sales_units"), SERIES, DAY).selectExpr(
-        *SERIES, f"{OBSERVATIONS} AS sales", f"{start_level('sales')} AS start"
+    return (
+        gather_days(days.select(*DAY_KEY, "total_sales_units"), SERIES, DAY)
+        .withColumns(exprs(sales=OBSERVATIONS, start=start_level("sales")))
+        .withColumn("fit", fit_udf(default_alpha)("sales", "start"))
+        .select(*SERIES, *named(observations="bigint(size(sales))"), "fit.*")
     )
-    fitted = series.withColumn("fit", fit_udf(default_alpha)("sales", "start"))
-    found = (f"fit.{name} AS {name}" for name in FIT_TYPE.names)
-    return fitted.selectExpr(*SERIES, "bigint(size(sales)) AS observations", *found)
 
 
 def days_around(
@@ -89,20 +95,17 @@ def days_around(
     A series with fewer than ``least_rows`` rows there shows its last ``least_rows`` rows instead,
     of which the last ``reach`` play the future.
     """
-    near = f"abs(datediff(stock_date, {literal(report_date)})) <= {reach}"
+    today = literal(report_date)
+    near = f"abs(datediff(stock_date, {today})) <= {reach}"
     return (
-        forecast.selectExpr(
-            "*",
-            f"count_if({near}) OVER {WHOLE_SERIES} < {least_rows} AS used_fallback",
-            f"count(*) OVER {WHOLE_SERIES} - row_number() OVER {BY_DATE} AS later_rows",
+        forecast.withColumns(
+            exprs(
+                used_fallback=f"count_if({near}) OVER {WHOLE_SERIES} < {least_rows}",
+                later_rows=f"count(*) OVER {WHOLE_SERIES} - row_number() OVER {BY_DATE}",
+                is_past=f"if(used_fallback, later_rows >= {reach}, stock_date <= {today})",
+                actual_sales_units="if(is_past, total_sales_units, NULL)",
+            )
         )
         .where(f"if(used_fallback, later_rows < {least_rows}, {near})")
-        .selectExpr(
-            *DAY_KEY,
-            "used_fallback",
-            f"""if(used_fallback, later_rows >= {reach}, stock_date <= {literal(report_date)})
-                AS is_past""",
-            "predicted_sales_units",
-            "if(is_past, total_sales_units, NULL) AS actual_sales_units",
-        )
+        .select(*DAY_KEY, "used_fallback", "is_past", "predicted_sales_units", "actual_sales_units")
     )

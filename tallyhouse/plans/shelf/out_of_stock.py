@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import exprs, flag, literal, ratio_or_zero
+from tallyhouse.functions.sql import exprs, flag, literal, named, ratio_or_zero
 from tallyhouse.operators.series import with_daily_state
-from tallyhouse.plans.shelf.panel import BY_DATE, DAY, DAY_KEY, SERIES, TO_DATE, WHOLE_SERIES
+from tallyhouse.plans.shelf.panel import (
+    BEFORE_DATE,
+    BY_DATE,
+    DAY,
+    DAY_KEY,
+    SERIES,
+    TO_DATE,
+    WHOLE_SERIES,
+)
 
 PHANTOM_SALES_MULTIPLE = 5
 SPAN_ROWS = 91
@@ -20,7 +28,7 @@ STOCK_COLUMNS = (
     "replenishment_units",
     "replenishment_flag",
 )
-INBOUND_UNITS = "bigint(units_on_order) + units_in_transit + units_in_dc AS inbound_units"
+LEAD_TIMES = ("lead_time_in_dc", "lead_time_in_transit", "lead_time_on_order")
 
 
 def with_phantom_stock(
@@ -31,21 +39,20 @@ def with_phantom_stock(
 ) -> DataFrame:
     """Add the units that left or joined the books without a sale or delivery to explain them.
 
-    ``phantom_inventory_ind`` marks gaps of more than ``sales_multiple`` days of mean sales. A caller
-    that holds only the newest days says how to get ``previous_stock`` and ``mean_sales``.
+    ``phantom_inventory_ind`` marks gaps of more than ``sales_multiple`` days of mean sales. A
+    caller that holds only the newest days says how to get ``previous_stock`` and ``mean_sales``.
     """
-    expected_start = "bigint(on_hand_inventory_units) + total_sales_units - replenishment_units"
+    implied_start = "bigint(on_hand_inventory_units) + total_sales_units - replenishment_units"
+    expected_end = "start_on_hand_units + replenishment_units - total_sales_units"
     large = f"abs(phantom_inventory) > {literal(sales_multiple)} * mean_sales_to_date"
-    return days.selectExpr(
-        "*",
-        f"{mean_sales} AS mean_sales_to_date",
-        f"coalesce({previous_stock}, {expected_start}) AS start_on_hand_units",
-        "coalesce(on_hand_inventory_units, 0) AS end_on_hand_units",
-    ).selectExpr(
-        "*",
-        """start_on_hand_units + replenishment_units - total_sales_units - end_on_hand_units
-            AS phantom_inventory""",
-        f"{flag(f'phantom_inventory != 0 AND {large}')} AS phantom_inventory_ind",
+    return days.withColumns(
+        exprs(
+            mean_sales_to_date=mean_sales,
+            start_on_hand_units=f"coalesce({previous_stock}, {implied_start})",
+            end_on_hand_units="coalesce(on_hand_inventory_units, 0)",
+            phantom_inventory=f"{expected_end} - end_on_hand_units",
+            phantom_inventory_ind=flag(f"phantom_inventory != 0 AND {large}"),
+        )
     )
 
 
@@ -55,17 +62,18 @@ def with_stock_estimate(days: DataFrame) -> DataFrame:
     The estimate is 0 on a series' first day. It then moves by deliveries, sales and phantom stock,
     but never below 0 or above ``book_stock``. Deliveries count only where they are flagged.
     """
+    net_units = "delivered_units - coalesce(phantom_inventory, 0) - coalesce(total_sales_units, 0)"
     movements = (
-        with_phantom_stock(days)
-        .drop("mean_sales_to_date", "start_on_hand_units", "end_on_hand_units")
-        .selectExpr(
-            "* EXCEPT (on_hand_inventory_units, replenishment_units)",
-            "if(on_hand_inventory_units < 0, 0, on_hand_inventory_units) AS book_stock",
-            "if(replenishment_flag = 1, coalesce(replenishment_units, 0), 0) AS delivered_units",
-            f"""if(row_number() OVER {BY_DATE} = 1, 0L,
-                bigint(delivered_units) - coalesce(total_sales_units, 0)
-                    - coalesce(phantom_inventory, 0)) AS net_units""",
+        with_phantom_stock(days.withColumns(exprs(_nth_day=f"row_number() OVER {BY_DATE}")))
+        .withColumns(
+            exprs(
+                book_stock="if(on_hand_inventory_units < 0, 0, on_hand_inventory_units)",
+                delivered_units="if(replenishment_flag = 1, coalesce(replenishment_units, 0), 0)",
+                net_units=f"if(_nth_day = 1, 0, {net_units})",
+            )
         )
+        .drop("_nth_day", "on_hand_inventory_units", "replenishment_units")
+        .drop("mean_sales_to_date", "start_on_hand_units", "end_on_hand_units")
     )
     return with_daily_state(
         movements,
@@ -84,67 +92,78 @@ def with_replenishment_metrics(estimated: DataFrame, span: int = SPAN_ROWS) -> D
     Both keep their last known value through stretches that say nothing about them. A span's sum is
     the difference of two running totals, so the work per row does not grow with ``span``.
     """
-    totals = {
-        "stock_before": "sum(prior_inventory)",
-        "deliveries": "sum(coalesce(replenishment_flag, 0))",
-        "sales": "sum(coalesce(total_sales_units, 0))",
-        "sales_days": "count(total_sales_units)",
-    }
-    in_span = {name: f"(_{name} - lag(_{name}, {span}, 0) OVER {BY_DATE})" for name in totals}
-    stock_at_delivery = ratio_or_zero(in_span["stock_before"], f"1 + {in_span['deliveries']}")
+
+    def in_span(total: str) -> str:
+        return f"({total} - lag({total}, {span}, 0) OVER {BY_DATE})"
+
+    def last_known(value: str) -> str:
+        return f"coalesce(last({value}) IGNORE NULLS OVER {TO_DATE}, 0D)"
+
+    day_before = f"lag(estimated_on_hand_inventory, 1, 0) OVER {BY_DATE}"
+    totals = exprs(
+        _stock=f"sum(prior_inventory) OVER {TO_DATE}",
+        _deliveries=f"sum(coalesce(replenishment_flag, 0)) OVER {TO_DATE}",
+        _sales=f"sum(coalesce(total_sales_units, 0)) OVER {TO_DATE}",
+        _sales_days=f"count(total_sales_units) OVER {TO_DATE}",
+    )
+    stock_at_delivery = ratio_or_zero(in_span("_stock"), f"1 + {in_span('_deliveries')}")
     return (
-        estimated.selectExpr(
-            "*",
-            f"""if(replenishment_flag = 1, lag(estimated_on_hand_inventory, 1, 0) OVER {BY_DATE}, 0)
-                AS prior_inventory""",
-        )
-        .selectExpr("*", *(f"{total} OVER {TO_DATE} AS _{name}" for name, total in totals.items()))
-        .selectExpr(
-            f"* EXCEPT ({', '.join(f'_{name}' for name in totals)})",
-            f"if(replenishment_flag != 1, 0D, {stock_at_delivery}) AS rolling_min_expected_stock",
-            f"try_divide({in_span['sales']}, {in_span['sales_days']}) AS _sales_rate",
+        estimated.withColumns(exprs(prior_inventory=f"if(replenishment_flag = 1, {day_before}, 0)"))
+        .withColumns(totals)
+        .withColumns(
+            exprs(
+                rolling_min_expected_stock=f"if(replenishment_flag != 1, 0D, {stock_at_delivery})",
+                _sales_rate=f"try_divide({in_span('_sales')}, {in_span('_sales_days')})",
+            )
         )
-        .selectExpr(
-            "* EXCEPT (_sales_rate)",
-            f"{_last_known('nullif(rolling_min_expected_stock, 0)')} AS min_expected_stock",
-            f"{_last_known('_sales_rate')} AS daily_sales_units",
+        .withColumns(
+            exprs(
+                min_expected_stock=last_known("nullif(rolling_min_expected_stock, 0)"),
+                daily_sales_units=last_known("_sales_rate"),
+            )
         )
+        .drop(*totals, "_sales_rate")
     )
 
 
 def supplier_terms(lead_times: DataFrame) -> DataFrame:
     """The shortest and longest known lead time of each series. Repeated rows count once."""
-    times = ("lead_time_in_dc", "lead_time_in_transit", "lead_time_on_order")
+    known = ", ".join(LEAD_TIMES)
+    or_zero = ", ".join(f"coalesce({time}, 0)" for time in LEAD_TIMES)
     return lead_times.groupBy(*SERIES).agg(
-        *exprs(
-            f"min(least({', '.join(times)})) AS min_lead_time",
-            f"max(greatest({', '.join(f'coalesce({time}, 0)' for time in times)})) AS max_lead_time",
-        )
+        *named(min_lead_time=f"min(least({known}))", max_lead_time=f"max(greatest({or_zero}))")
     )
 
 
 def with_safety_stock(metrics: DataFrame, lead_times: DataFrame) -> DataFrame:
-    """Add ``safety_stock``: the usual stock before a delivery, which on delivery days is lowered to
-    what would sell during the shortest lead time, unless that is 0 or unknown.
+    """Add ``safety_stock``: the usual stock before a delivery.
+
+    On delivery days it is lowered to what would sell during the shortest lead time, unless that is
+    0 or unknown.
     """
-    return metrics.join(supplier_terms(lead_times), list(SERIES), "left").selectExpr(
-        "*",
-        "daily_sales_units * min_lead_time AS ss_sales_velocity",
-        """if(coalesce(replenishment_flag, 1) = 1 AND ss_sales_velocity != 0,
-            least(min_expected_stock, ss_sales_velocity), min_expected_stock) AS safety_stock""",
+    return metrics.join(supplier_terms(lead_times), list(SERIES), "left").withColumns(
+        exprs(
+            ss_sales_velocity="daily_sales_units * min_lead_time",
+            safety_stock="""CASE
+                WHEN coalesce(replenishment_flag, 1) = 1 AND ss_sales_velocity != 0
+                THEN least(min_expected_stock, ss_sales_velocity)
+                ELSE min_expected_stock
+            END""",
+        )
     )
 
 
 def with_safety_stock_alerts(levels: DataFrame) -> DataFrame:
     """Flag stock at or below the safety level, and ``inbound_units`` too few to close the gap."""
     low = "estimated_on_hand_inventory <= safety_stock"
-    awaited = f"{low} AND inbound_units != 0"
+    awaiting_goods = f"{low} AND inbound_units != 0"
     gap = "safety_stock - estimated_on_hand_inventory"
-    return levels.selectExpr(
-        "*",
-        f"{flag(low)} AS on_hand_less_than_safety_stock",
-        f"{flag(f'{awaited} AND inbound_units < {gap}')} AS insufficient_inbound_units",
-        f"{awaited} AND inbound_units >= {gap} AS inbound_closes_gap",
+    return levels.withColumns(
+        exprs(
+            on_hand_less_than_safety_stock=flag(low),
+            insufficient_inbound_units=flag(f"{awaiting_goods} AND inbound_units < {gap}"),
+            inbound_closes_gap=f"{awaiting_goods} AND inbound_units >= {gap}",
+        )
     )
 
 
@@ -154,19 +173,14 @@ def with_lead_time_alerts(alerts: DataFrame) -> DataFrame:
     A day with enough inbound goods grants them a ``lead_time``. They are overdue once the longest
     lead time granted so far has passed since the last such day.
     """
-    earlier = """(PARTITION BY store_id, sku ORDER BY stock_date
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    granted = "if(inbound_closes_gap, coalesce(max_lead_time, 0) + 1, NULL)"
     overdue = "lead_time IS NULL AND datediff(stock_date, lead_date) >= prev_lead_time"
-    return (
-        alerts.selectExpr(
-            "*", "if(inbound_closes_gap, coalesce(max_lead_time, 0) + 1, NULL) AS lead_time"
+    return alerts.withColumns(exprs(lead_time=granted)).withColumns(
+        exprs(
+            lead_date=f"max(if(inbound_closes_gap, stock_date, NULL)) OVER {BEFORE_DATE}",
+            prev_lead_time=f"max(lead_time) OVER {BEFORE_DATE}",
+            insufficient_lead_time=flag(overdue),
         )
-        .selectExpr(
-            "*",
-            f"max(if(lead_time IS NULL, NULL, stock_date)) OVER {earlier} AS lead_date",
-            f"max(lead_time) OVER {earlier} AS prev_lead_time",
-        )
-        .selectExpr("*", f"{flag(overdue)} AS insufficient_lead_time")
     )
 
 
@@ -177,19 +191,18 @@ def with_zero_sales_alerts(days: DataFrame, chance: float = ZERO_SALES_CHANCE) -
     """
     zeros_at_last_sale = f"max(if(total_sales_units != 0, _zeros, 0)) OVER {TO_DATE}"
     return (
-        days.selectExpr("*", f"count_if(total_sales_units = 0) OVER {TO_DATE} AS _zeros")
-        .selectExpr(
-            "* EXCEPT (_zeros)",
-            f"_zeros - {zeros_at_last_sale} AS total_days_wo_sales",
-            f"count(*) OVER {WHOLE_SERIES} AS total_days",
-            f"max(_zeros) OVER {WHOLE_SERIES} AS total_zero_sales_days",
-        )
-        .selectExpr(
-            "*",
-            "total_zero_sales_days / total_days AS zero_sales_day_probability",
-            "pow(zero_sales_day_probability, total_days_wo_sales) AS zero_sales_probability",
-            f"{flag(f'zero_sales_probability < {literal(chance)}')} AS no_sales_flag",
+        days.withColumns(exprs(_zeros=f"count_if(total_sales_units = 0) OVER {TO_DATE}"))
+        .withColumns(
+            exprs(
+                total_days_wo_sales=f"_zeros - {zeros_at_last_sale}",
+                total_days=f"count(*) OVER {WHOLE_SERIES}",
+                total_zero_sales_days=f"max(_zeros) OVER {WHOLE_SERIES}",
+                zero_sales_day_probability="total_zero_sales_days / total_days",
+                zero_sales_probability="pow(zero_sales_day_probability, total_days_wo_sales)",
+                no_sales_flag=flag(f"zero_sales_probability < {literal(chance)}"),
+            )
         )
+        .drop("_zeros")
     )
 
 
@@ -198,26 +211,23 @@ def stock_alerts(days: DataFrame, lead_times: DataFrame, *kept: str) -> DataFram
 
     ``kept`` names further columns of the panel to carry along.
     """
-    estimated = with_stock_estimate(days.selectExpr(*STOCK_COLUMNS, INBOUND_UNITS, *kept))
+    inbound = named(inbound_units="bigint(units_on_order) + units_in_transit + units_in_dc")
+    estimated = with_stock_estimate(days.select(*STOCK_COLUMNS, *inbound, *kept))
     levels = with_safety_stock(with_replenishment_metrics(estimated), lead_times)
     return with_lead_time_alerts(with_safety_stock_alerts(levels))
 
 
 def flag_inventory(days: DataFrame, lead_times: DataFrame) -> DataFrame:
     """The three alerts of each day: out of stock, unlikely zero sales and phantom stock."""
-    out_of_stock = """on_hand_less_than_safety_stock = 1
-        AND (insufficient_inbound_units = 1 OR insufficient_lead_time = 1)"""
+    no_relief = "insufficient_inbound_units = 1 OR insufficient_lead_time = 1"
+    out_of_stock = flag(f"on_hand_less_than_safety_stock = 1 AND ({no_relief})")
     return with_zero_sales_alerts(stock_alerts(days, lead_times, "product_category")).selectExpr(
         *DAY_KEY,
         "product_category",
         "total_sales_units",
-        f"{flag(out_of_stock)} AS oos_alert",
+        f"{out_of_stock} AS oos_alert",
         "daily_sales_units",
         "no_sales_flag AS zero_sales_flag",
         "phantom_inventory",
         "phantom_inventory_ind",
     )
-
-
-def _last_known(value: str) -> str:
-    return f"coalesce(last({value}, true) OVER {TO_DATE}, 0D)"

@@ -17,6 +17,8 @@ DAY_KEY = (DAY, *SERIES)
 WHOLE_SERIES = "(PARTITION BY store_id, sku)"
 BY_DATE = "(PARTITION BY store_id, sku ORDER BY stock_date)"
 TO_DATE = "(PARTITION BY store_id, sku ORDER BY stock_date ROWS UNBOUNDED PRECEDING)"
+BEFORE_DATE = """(PARTITION BY store_id, sku ORDER BY stock_date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
 def last_rows(count: int) -> str:

@@ -1,8 +1,8 @@
 """Shelf jobs that keep up with the panel as its days land, oldest first.
 
 What a series must remember is one row of a keyed table, not a state-store entry handled in Python:
-a day touches nearly every series, so joining the two in the JVM is the cheap way. That row holds the
-series' last day, and older days are ignored, which makes a retried batch harmless.
+a day touches nearly every series, so joining the two in the JVM is the cheap way. That row holds
+the series' last day, and older days are ignored, which makes a retried batch harmless.
 """
 
 from __future__ import annotations
@@ -10,9 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.sql import exprs, nearest_whole
+from tallyhouse.functions.sql import exprs, named
 from tallyhouse.operators.series import gather_days
-from tallyhouse.plans.shelf.forecast import ALPHA, START_OBSERVATIONS, next_level, start_level
+from tallyhouse.plans.shelf.forecast import (
+    ALPHA,
+    START_OBSERVATIONS,
+    next_level,
+    start_level,
+    whole_units,
+)
 from tallyhouse.plans.shelf.out_of_stock import STOCK_COLUMNS, with_phantom_stock
 from tallyhouse.plans.shelf.panel import BY_DATE, DAY, DAY_KEY, SERIES, TO_DATE
 from tallyhouse.session import cached
@@ -47,7 +53,7 @@ class PhantomAlerts:
         if batch_id <= self.memory.version.last_batch:
             return
         memory = self.memory.read()
-        with cached(days.selectExpr(*STOCK_COLUMNS)) as batch:
+        with cached(days.select(*STOCK_COLUMNS)) as batch:
             fresh = batch.join(memory, list(SERIES), "left").where(
                 "last_date IS NULL OR stock_date > last_date"
             )
@@ -83,11 +89,11 @@ class PhantomAlerts:
             memory.unionByName(single_days)
             .groupBy(*SERIES)
             .agg(
-                *exprs(
-                    "max(last_date) AS last_date",
-                    "max_by(last_stock, last_date) AS last_stock",
-                    "sum(sales_total) AS sales_total",
-                    "sum(sales_days) AS sales_days",
+                *named(
+                    last_date="max(last_date)",
+                    last_stock="max_by(last_stock, last_date)",
+                    sales_total="sum(sales_total)",
+                    sales_days="sum(sales_days)",
                 )
             )
         )
@@ -114,29 +120,31 @@ class SalesLevels:
 
     def add(self, days: DataFrame, batch_id: int) -> None:
         """Insert new series, advance known ones, and keep those that are silent."""
-        new = gather_days(days.selectExpr(*DAY_KEY, "total_sales_units"), SERIES, DAY)
-        settled = f"observations >= {START_OBSERVATIONS}"
+        new = gather_days(days.select(*DAY_KEY, "total_sales_units"), SERIES, DAY)
+        is_fresh = "day -> last_date IS NULL OR day.stock_date > last_date"
+        start = f"if(observations >= {START_OBSERVATIONS}, level, {start_level('sales')})"
         smooth = f"(state, y) -> {next_level('state', 'y', self.alpha)}"
         advanced = (
             self.table.read()
             .join(new, list(SERIES), "full")
-            .selectExpr(
-                "*",
-                """filter(coalesce(series, array()),
-                    day -> last_date IS NULL OR day.stock_date > last_date) AS fresh""",
-                "array_compact(fresh.total_sales_units) AS new_sales",
-                "concat(coalesce(early_sales, array()), new_sales) AS sales",
-                f"if({settled}, level, {start_level('sales')}) AS start",
-                "coalesce(observations, 0L) + size(new_sales) AS seen",
-                f"aggregate(sales, start, {smooth}) AS smoothed",
+            .withColumns(
+                exprs(
+                    fresh=f"filter(coalesce(series, array()), {is_fresh})",
+                    new_sales="array_compact(fresh.total_sales_units)",
+                    sales="concat(coalesce(early_sales, array()), new_sales)",
+                    seen="coalesce(observations, 0L) + size(new_sales)",
+                    smoothed=f"aggregate(sales, {start}, {smooth})",
+                )
             )
-            .selectExpr(
+            .select(
                 *SERIES,
-                "greatest(last_date, array_max(fresh.stock_date)) AS last_date",
-                "seen AS observations",
-                f"if(seen < {START_OBSERVATIONS}, sales, NULL) AS early_sales",
-                "smoothed AS level",
-                f"float({nearest_whole('smoothed')}) AS next_sales_units",
+                *named(
+                    last_date="greatest(last_date, array_max(fresh.stock_date))",
+                    observations="seen",
+                    early_sales=f"if(seen < {START_OBSERVATIONS}, sales, NULL)",
+                    level="smoothed",
+                    next_sales_units=whole_units("smoothed"),
+                ),
             )
         )
         self.table.replace(advanced, batch_id)

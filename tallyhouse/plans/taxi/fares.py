@@ -1,23 +1,29 @@
-"""Fare models: boosted trees on looked-up features, and a random forest validated on later dates."""
+"""Fare models: boosted trees on looked-up features, and a random forest validated by date."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.features import FeatureLookup, FeatureStore, TrainingSet
-from tallyhouse.functions.sql import is_finite, literal
+from tallyhouse.functions.sql import exprs, is_finite, literal
 from tallyhouse.functions.time import TimeRange, ceil_epoch
 from tallyhouse.models.fitting import training_rows
 from tallyhouse.models.store import ModelStore
 from tallyhouse.operators.metrics import mean_squared_error
 from tallyhouse.operators.splits import with_split
-from tallyhouse.plans.taxi import windows
 from tallyhouse.plans.taxi.tables import DROPOFF_TABLE, PICKUP_TABLE
+from tallyhouse.plans.taxi.windows import (
+    DROPOFF_STEP_MINUTES,
+    DROPOFF_TIME,
+    PICKUP_STEP_MINUTES,
+    PICKUP_TIME,
+)
 from tallyhouse.sources.warehouse import Warehouse
 
 BOOSTED_MODEL = "fare_boosted_trees"
@@ -58,10 +64,11 @@ MISSING = -1e9
 
 def with_lookup_times(trips: DataFrame) -> DataFrame:
     """Replace the two raw times by the end of the feature window that each falls in or closes."""
-    pickup = ceil_epoch(windows.PICKUP_TIME, windows.PICKUP_STEP_MINUTES * 60)
-    dropoff = ceil_epoch(windows.DROPOFF_TIME, windows.DROPOFF_STEP_MINUTES * 60)
-    keyed = trips.selectExpr("*", f"{pickup} AS {LOOKUP_TIMES[0]}", f"{dropoff} AS {LOOKUP_TIMES[1]}")
-    return keyed.drop(windows.PICKUP_TIME, windows.DROPOFF_TIME, "received_at")
+    rounded = exprs(
+        rounded_pickup_datetime=ceil_epoch(PICKUP_TIME, PICKUP_STEP_MINUTES * 60),
+        rounded_dropoff_datetime=ceil_epoch(DROPOFF_TIME, DROPOFF_STEP_MINUTES * 60),
+    )
+    return trips.withColumns(rounded).drop(PICKUP_TIME, DROPOFF_TIME, "received_at")
 
 
 def training_set(store: FeatureStore, trips: DataFrame) -> DataFrame:
@@ -87,7 +94,7 @@ def train_boosted_model(
 
 
 def score_trips(warehouse: Warehouse, trips: DataFrame, version: int | None = None) -> DataFrame:
-    """Estimate the fare of raw trips, to the cent. The saved model knows which features to fetch."""
+    """Estimate the fare of raw trips, to the cent. The saved model knows what to look up."""
     model = ModelStore(warehouse).load(BOOSTED_MODEL, version)
     lookups = TrainingSet.from_dict(model.details["training_set"])
     rows = lookups.look_up(FeatureStore(warehouse), with_lookup_times(trips))
@@ -109,7 +116,7 @@ def validate_forest_by_date(
     """
     settings = FOREST | settings
     rows = _with_vector(trips.where(is_finite(LABEL)), TRIP_INPUTS)
-    earlier, later = (rows.where(part.holds(windows.PICKUP_TIME)) for part in (train, validate))
+    earlier, later = (rows.where(part.holds(PICKUP_TIME)) for part in (train, validate))
     forest, train_rows = _fit(RandomForestRegressor(seed=seed, **settings), earlier)
     predictions = warehouse.replace_table(
         HOLDOUT_TABLE, forest.transform(later).selectExpr("trip_id", LABEL, "prediction")
@@ -129,9 +136,11 @@ def validate_forest_by_date(
 def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     values = (f"if({is_finite(name)}, double({name}), {literal(MISSING)})" for name in inputs)
     vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
-    return rows.select("*", vector.alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}}))
+    size = {"ml_attr": {"num_attrs": len(inputs)}}
+    return rows.select("*", vector.alias("features", metadata=size))
 
 
-def _fit(learner, rows: DataFrame):
-    with training_rows(rows.selectExpr("trip_id", LABEL, "features"), ["trip_id"]) as laid_out:
+def _fit(learner: Estimator, rows: DataFrame) -> tuple[Model, int]:
+    """The fitted model and the number of rows it learned from."""
+    with training_rows(rows.select("trip_id", LABEL, "features"), ["trip_id"]) as laid_out:
         return learner.setLabelCol(LABEL).fit(laid_out), laid_out.count()

@@ -9,8 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.features import FeatureStore
 from tallyhouse.functions.time import TimeRange
+from tallyhouse.models.store import ModelStore
 from tallyhouse.plans.taxi import fares
-from tallyhouse.plans.taxi.tables import DROPOFF_TABLE, PICKUP_TABLE, TripFeatureTable, weekend_rides
+from tallyhouse.plans.taxi.tables import (
+    DROPOFF_TABLE,
+    PICKUP_TABLE,
+    TripFeatureTable,
+    weekend_rides,
+)
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import load_table
 from tallyhouse.sources.warehouse import Warehouse
@@ -61,9 +67,13 @@ def fare_model_train(
 def fare_batch_scoring(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Train and save the boosted fare model, then load it and score all raw trips."""
+    """Score all raw trips with the latest saved fare model, which fetches its own features.
+
+    A warehouse without one gets its feature tables built and a model trained first.
+    """
     warehouse = warehouse or Warehouse.scratch(spark, "taxi")
-    fare_model_train(spark, data_dir, warehouse)
+    if not ModelStore(warehouse).versions(fares.BOOSTED_MODEL):
+        fare_model_train(spark, data_dir, warehouse)
     return fares.score_trips(warehouse, _trips(spark, data_dir, spread=True)).selectExpr(
         "trip_id",
         "predicted_fare_amount",

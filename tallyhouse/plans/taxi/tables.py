@@ -49,8 +49,8 @@ class TripFeatureTable:
     ) -> StreamingQuery:
         """Keep the table current from a stream of trips.
 
-        Every trip counts, however late, so Spark keeps one small state row per zip and window. That
-        grows with the calendar, not with the trips. To bound it, pass a stream with a watermark.
+        Every trip counts, however late, so Spark keeps one small state row per zip and window.
+        That grows with the calendar, not with the trips.
         """
         rows = self.compute(trips, TimeRange())
         store.declare(self.name, rows.schema, KEYS, MONTH, self.description)

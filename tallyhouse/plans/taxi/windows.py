@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import exprs, flag
+from tallyhouse.functions.sql import flag, named
 from tallyhouse.functions.time import TimeRange, floor_epoch, is_weekend, month_text
 
 TRIP_SCHEMA = """
@@ -37,10 +37,9 @@ def pickup_features(trips: DataFrame, time_range: TimeRange = TimeRange()) -> Da
     windows, not every trip. A stream that updates its results may aggregate only once.
     """
     step = f"{PICKUP_STEP_MINUTES} minutes"
-    sums = exprs(*(f"sum({name}) AS {name}" for name in ("trips", "fares", "fare_total")))
-    rows = _located(trips, "pickup_zip", PICKUP_TIME, time_range).selectExpr(
-        "zip", "at", "1 AS trips", "int(fare_amount IS NOT NULL) AS fares", "fare_amount AS fare_total"
-    )
+    sums = named(trips="sum(trips)", fares="sum(fares)", fare_total="sum(fare_total)")
+    single_trip = named(trips="1", fares="int(fare_amount IS NOT NULL)", fare_total="fare_amount")
+    rows = _located(trips, "pickup_zip", PICKUP_TIME, time_range).select("zip", "at", *single_trip)
     if not trips.isStreaming:
         quarters = rows.groupBy("zip", F.window("at", step)).agg(*sums)
         rows = quarters.selectExpr("* EXCEPT (window)", "window.start AS at")

@@ -15,6 +15,21 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For sessions that the library starts itself.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Streams and searches repeat their plans. These two keep the generated code compiled meanwhile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+# For any session that runs a job. None of them changes a result.
+PLAN_SETTINGS = {
+    # Split a hot join key even when the next step would have reused the join's partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let that split, and the merging of small partitions, also happen under a cached frame.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def build_session(
     app_name: str = "tallyhouse",
@@ -22,28 +37,37 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
     apply_defaults(spark)
     return spark
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Fill in the settings that the jobs' plans count on. A value the user chose is kept.
-
-    None of them changes a result.
-    """
-    defaults = {
-        # Split a hot join key even when the next step would have reused the join's partitioning.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    }
-    for key, value in defaults.items():
+    """Fill in the settings that the jobs' plans count on. A value the user chose is kept."""
+    for key, value in PLAN_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 
@@ -82,7 +106,7 @@ def side_by_side(
     spark: SparkSession, jobs: Iterable[Callable[[], T]], parallelism: int = 8
 ) -> list[T]:
     """Submit independent Spark jobs at the same time and return their results in order."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(parallelism) as pool:
-        futures = [pool.submit(inherit(job)) for job in jobs]
+        # Each job gets a copy of its own of this thread's job group and other local properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

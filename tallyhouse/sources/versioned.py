@@ -12,22 +12,24 @@ from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.sql import identifier, literal
+from tallyhouse.functions.sql import identifier
 from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.session import cached
-from tallyhouse.sources.storage import OwnFolder
+from tallyhouse.sources.catalog import (
+    NULL_PARTITION,
+    WHOLE_TABLE,
+    CatalogEntry,
+    TableShape,
+    partition_value,
+)
+from tallyhouse.sources.storage import Location, OwnFolder
 from tallyhouse.sources.tables import small_frame
 from tallyhouse.sources.warehouse import Warehouse, ddl
 
-# The partition value of an unpartitioned table, and Spark's folder name for a null value.
-WHOLE_TABLE = ""
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 Check = Callable[[DataFrame], object]
 
 
@@ -43,21 +45,24 @@ class Version:
     last_batch: int = -1
     folders: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def shape(self) -> TableShape:
+        return TableShape(self.schema, self.partition_by, self.description)
+
 
 class VersionedTable:
     """A keyed table with all-or-nothing ``replace`` and ``upsert``, also readable by name in SQL.
 
-    A writer removes folders that it wrote itself once ``kept_versions`` newer versions exist, which
-    gives running readers time to finish.
+    A writer removes folders that it wrote itself once ``kept_versions`` newer versions exist,
+    which gives running readers time to finish.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, kept_versions: int = 10) -> None:
-        self.warehouse = warehouse
         self.name = name
         self._spark = warehouse.spark
         self._root = warehouse.folder(name)
+        self._entry = CatalogEntry(warehouse, name)
         self._version: Version | None = None
-        self._in_catalog: Version | None = None
         self._written: list[OwnFolder] = []
         self._recent: deque[Version] = deque(maxlen=kept_versions)
 
@@ -80,8 +85,8 @@ class VersionedTable:
         description: str = "",
     ) -> VersionedTable:
         """Start an empty table, or take up the one on storage and bring the catalog in line."""
-        if self.exists():
-            self._update_catalog(self.version)
+        if version := self._latest():
+            self._entry.point_at(version.shape, version.folders)
         else:
             columns = ddl(StructType.fromDDL(schema))
             self._publish(Version(columns, list(keys), partition_by, description))
@@ -118,24 +123,23 @@ class VersionedTable:
             version = replace(version, last_batch=batch_id)
         self._write(rows, replace(version, schema=ddl(rows.schema), folders={}), check)
 
-    def upsert(self, rows: DataFrame, prefer: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, prefer: Sequence[str] = ()) -> None:
         """Insert new keys and replace existing ones, rewriting only the partitions in ``rows``.
 
-        Without ``prefer``, ``rows`` has one row per key and wins. With it, the row that sorts first
-        by that ``ORDER BY`` text wins, old or new. A key must always fall in the same partition.
+        Without ``prefer``, ``rows`` has one row per key and wins. With it, the row that comes first
+        in that order wins, old or new. A key must always fall in the same partition.
         """
         version = self.version
         columns = StructType.fromDDL(version.schema)
         if sorted(rows.dtypes) != sorted((f.name, f.dataType.simpleString()) for f in columns):
             raise ValueError(f"{self.name} has columns {version.schema}, not {ddl(rows.schema)}")
         keys = list(version.keys)
-        with cached(rows):
-            current = self.read(self._partitions_in(rows, version))
-            if prefer:
-                merged = first_per_key(current.unionByName(rows), keys, prefer)
-            else:
-                merged = current.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
-            self._write(merged.select(*map(identifier, columns.names)), version)
+        if version.partition_by and version.folders:
+            with cached(rows):
+                current = self.read(_partitions_in(rows, version.partition_by))
+                self._write(_merged(current, rows, keys, prefer), version)
+        else:
+            self._write(_merged(self.read(), rows, keys, prefer), version)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The newest version, or some partitions of it. Later writes don't change the frame."""
@@ -157,17 +161,11 @@ class VersionedTable:
         names = StructType.fromDDL(version.schema).names
         return reduce(DataFrame.union, scans).selectExpr(*map(identifier, names))
 
-    def _partitions_in(self, rows: DataFrame, version: Version) -> set[str] | None:
-        if not (version.partition_by and version.folders):
-            return None
-        values = rows.selectExpr(f"string({identifier(version.partition_by)})").distinct()
-        return {value or NULL_PARTITION for (value,) in values.collect()}
-
     def _write(self, rows: DataFrame, base: Version, check: Check | None = None) -> None:
         """Publish ``base`` with the partitions of ``rows`` in place of its own."""
         target = self._root.new_child(f"v{base.number + 1}")
         try:
-            folders = self._write_folders(rows, base.partition_by, target)
+            folders = _write_folders(rows, base.partition_by, target)
             if check:
                 check(self._read(replace(base, folders=folders)))
         except Exception:
@@ -175,21 +173,15 @@ class VersionedTable:
             raise
         self._written.append(target)
         self._publish(replace(base, number=base.number + 1, folders=base.folders | folders))
-
-    @staticmethod
-    def _write_folders(rows: DataFrame, column: str | None, target: OwnFolder) -> dict[str, str]:
-        if column is None:
-            rows.write.parquet(target.path)
-            return {WHOLE_TABLE: target.name}
-        # Rebalancing gathers a small partition in one file and still splits a large one.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(target.path)
-        return {unquote(name.partition("=")[2]): f"{target.name}/{name}" for name in target.names()}
+        self._remove_superseded()
 
     def _publish(self, version: Version) -> None:
         self._version_file(version.number).create_text(json.dumps(asdict(version)))
         self._version = version
-        self._update_catalog(version)
         self._recent.append(version)
+        self._entry.point_at(version.shape, version.folders)
+
+    def _remove_superseded(self) -> None:
         in_use = {path.partition("/")[0] for kept in self._recent for path in kept.folders.values()}
         for folder in [folder for folder in self._written if folder.name not in in_use]:
             folder.remove()
@@ -203,63 +195,25 @@ class VersionedTable:
                 self._version = Version(**json.loads(text))
         return self._version
 
-    def _version_file(self, number: int):
+    def _version_file(self, number: int) -> Location:
         return self._root / "_versions" / f"{number:012d}.json"
 
-    def _update_catalog(self, version: Version) -> None:
-        """Point the catalog's entry at a version, without dropping it unless its columns changed."""
-        location = self._root / version.folders.get(WHOLE_TABLE, "empty")
-        if not self._catalog_fits(version):
-            location.make_folder()
-            self.warehouse.register_table(
-                self.name,
-                location,
-                StructType.fromDDL(version.schema),
-                [version.partition_by] if version.partition_by else [],
-                version.description,
-            )
-            self._in_catalog = replace(version, folders={})
-        elif not version.partition_by:
-            self._alter(f"SET LOCATION {literal(location.path)}")
-        if version.partition_by:
-            self._point_partitions(version)
-        self._in_catalog = version
-
-    def _catalog_fits(self, version: Version) -> bool:
-        if self._in_catalog:
-            shape = ("schema", "partition_by", "description")
-            return all(getattr(self._in_catalog, part) == getattr(version, part) for part in shape)
-        if not self.warehouse.has_table(self.name):
-            return False
-        table = self.warehouse.qualified(self.name)
-        found = {(c.name, c.dataType, c.isPartition) for c in self._spark.catalog.listColumns(table)}
-        wanted = {
-            (f.name, f.dataType.simpleString(), f.name == version.partition_by)
-            for f in StructType.fromDDL(version.schema)
-        }
-        description = self._spark.catalog.getTable(table).description or ""
-        return found == wanted and description == version.description
-
-    def _point_partitions(self, version: Version) -> None:
-        def partition(value: str) -> str:
-            spec = literal(None if value == NULL_PARTITION else value)
-            return f"PARTITION ({identifier(version.partition_by)} = {spec})"
-
-        def location(value: str) -> str:
-            return f"LOCATION {literal((self._root / version.folders[value]).path)}"
-
-        if self._in_catalog:
-            known = self._in_catalog.folders
-        else:
-            shown = self._spark.sql(f"SHOW PARTITIONS {self.warehouse.qualified(self.name)}")
-            known = {unquote(name.partition("=")[2]): None for (name,) in shown.collect()}
-        if added := version.folders.keys() - known.keys():
-            self._alter("ADD " + " ".join(f"{partition(v)} {location(v)}" for v in added))
-        if dropped := known.keys() - version.folders.keys():
-            self._alter("DROP " + ", ".join(map(partition, dropped)))
-        for value in known.keys() & version.folders.keys():
-            if known[value] != version.folders[value]:
-                self._alter(f"{partition(value)} SET {location(value)}")
-
-    def _alter(self, change: str) -> None:
-        self._spark.sql(f"ALTER TABLE {self.warehouse.qualified(self.name)} {change}")
+
+def _merged(old: DataFrame, new: DataFrame, keys: list[str], prefer: Sequence[str]) -> DataFrame:
+    if prefer:
+        return first_per_key(old.unionByName(new), keys, prefer)
+    return old.join(new.select(*keys), keys, "left_anti").unionByName(new)
+
+
+def _partitions_in(rows: DataFrame, column: str) -> set[str]:
+    values = rows.selectExpr(f"string({identifier(column)})").distinct()
+    return {value or NULL_PARTITION for (value,) in values.collect()}
+
+
+def _write_folders(rows: DataFrame, column: str | None, target: OwnFolder) -> dict[str, str]:
+    if column is None:
+        rows.write.parquet(target.path)
+        return {WHOLE_TABLE: target.name}
+    # Rebalancing gathers a small partition in one file and still splits a large one.
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(target.path)
+    return {partition_value(name): f"{target.name}/{name}" for name in target.names()}

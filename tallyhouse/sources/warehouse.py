@@ -42,7 +42,7 @@ class Warehouse:
         return self.root / name
 
     def progress_path(self, stream_name: str) -> str:
-        """The checkpoint of a stream. It lies beside the tables, whose batch numbers it explains."""
+        """The checkpoint of a stream. It belongs with the tables, which hold its batch numbers."""
         return (self.root / "_progress" / stream_name).path
 
     def table(self, name: str) -> DataFrame:
@@ -66,7 +66,7 @@ class Warehouse:
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: Sequence[str]
     ) -> DataFrame:
-        """Replace the partitions that occur in ``rows``. The files of all others stay as they are."""
+        """Replace the partitions that occur in ``rows``. All other files stay as they are."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).parquet(self.folder(name).path)
         self.spark.catalog.recoverPartitions(self.qualified(name))

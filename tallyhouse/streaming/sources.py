@@ -1,4 +1,4 @@
-"""Folders read as streams. Files that are already there count, and the oldest come first."""
+"""Folders and topics read as streams. What is already there counts, and the oldest comes first."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.files import CSV_DIALECT
 
 FILES_PER_BATCH = 1000
+RECORDS_PER_BATCH = 10_000_000
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
@@ -41,6 +42,19 @@ def binary_stream(
     )
 
 
+def kafka_stream(
+    spark: SparkSession, brokers: str, topic: str, records_per_batch: int = RECORDS_PER_BATCH
+) -> DataFrame:
+    """The records of a Kafka topic. The session needs Spark's ``spark-sql-kafka`` package."""
+    options = {
+        "kafka.bootstrap.servers": brokers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": records_per_batch,
+    }
+    return spark.readStream.format("kafka").options(**options).load()
+
+
 def _folder_stream(
     spark: SparkSession, file_format: str, folder: str, schema: str, **options: str | int
 ) -> DataFrame:

@@ -1,15 +1,18 @@
-"""Comparing Spark results with DuckDB and with rows written out by hand."""
+"""Comparing results with DuckDB and with rows written out by hand, and feeding streams."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import time
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from tallyhouse.sources.warehouse import Warehouse
 
 SPARK_TYPE_OF = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -64,20 +67,33 @@ def final_plan(rows: DataFrame) -> str:
     return plan.rpartition("+- == Initial Plan ==")[0] or plan
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def land(folder: Path, rows: DataFrame) -> None:
+    """Add the rows to a folder as one Parquet file, newer than those already there."""
+    pq.write_table(rows.toArrow(), _next_file(folder, "parquet"))
+
+
+def land_text(folder: Path, lines: Sequence[str], suffix: str = "csv") -> None:
+    """Add the lines to a folder as one file, newer than those already there."""
+    _next_file(folder, suffix).write_text("\n".join(lines) + "\n", encoding="utf-8")
+
+
+def forget_last_commits(warehouse: Warehouse) -> None:
+    """Make each stream repeat its last batch, as after a crash just before Spark's own commit."""
+    progress = Path(warehouse.progress_path("").removeprefix("file:"))
+    folders = list(progress.glob("*/commits"))
+    assert folders
+    for commits in folders:
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def _next_file(folder: Path, suffix: str) -> Path:
+    folder.mkdir(parents=True, exist_ok=True)
+    earlier = sorted(folder.iterdir())
+    # Streams order files by the millisecond of their last change.
+    time.sleep(0.02 if earlier else 0)
+    return folder / f"{len(earlier):04d}.{suffix}"
 
 
 def _same(left, right, tolerance: float) -> bool:
