@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.plans.posts import topics
 from tallyhouse.plans.posts.extract import read_posts
 from tallyhouse.plans.posts.features import PostFeatures
 from tallyhouse.sources.warehouse import Warehouse
@@ -13,3 +14,15 @@ def build_features(warehouse: Warehouse, pattern: str) -> DataFrame:
     """Save the vocabulary and the text features, with authors, of all files matching a pattern."""
     posts = read_posts(warehouse.spark, pattern)
     return PostFeatures(warehouse).build(posts, with_authors=True).read()
+
+
+def learn_topics(warehouse: Warehouse, topic_count: int = topics.TOPIC_COUNT) -> DataFrame:
+    """Fit one topic model to the saved features, save what it says, and report its likelihood.
+
+    The tables ``topic_terms`` and ``post_topics`` are replaced together, so their topics match.
+    """
+    features = PostFeatures(warehouse)
+    (model,) = topics.fit_topic_models(features, [topic_count])
+    warehouse.replace_table("topic_terms", topics.describe_topics(features, model))
+    warehouse.replace_table("post_topics", topics.topic_mixtures(features, model))
+    return topics.compare_models(features, [model])

@@ -35,9 +35,14 @@ def term_weights(
 def topic_terms(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Ten topics learned from the saved features, each described by its heaviest words."""
+    """Ten topics of the saved features, each described by its heaviest words.
+
+    The model's likelihood and perplexity go to the table ``topic_models``.
+    """
     features = _saved(spark, data_dir, warehouse)
-    return topics.describe_topics(features, _ten_topics(features))
+    (model,) = topics.fit_topic_models(features, [topics.TOPIC_COUNT])
+    topics.compare_models(features, [model])
+    return topics.describe_topics(features, model)
 
 
 def topic_mixtures(
@@ -45,7 +50,8 @@ def topic_mixtures(
 ) -> DataFrame:
     """Every post's mixture of the same ten topics, and its main topic."""
     features = _saved(spark, data_dir, warehouse)
-    return topics.topic_mixtures(features, _ten_topics(features))
+    (model,) = topics.fit_topic_models(features, [topics.TOPIC_COUNT])
+    return topics.topic_mixtures(features, model)
 
 
 def topic_count_search(
@@ -56,14 +62,9 @@ def topic_count_search(
 ) -> DataFrame:
     """Topic models of several sizes on the same features, compared by likelihood and perplexity."""
     features = _saved(spark, data_dir, warehouse)
-    topics.fit_topic_models(features, topic_counts)
-    return features.warehouse.table(topics.REPORT_TABLE)
+    return topics.compare_models(features, topics.fit_topic_models(features, topic_counts))
 
 
 def _saved(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> PostFeatures:
     warehouse = warehouse or Warehouse.scratch(spark, "posts")
     return PostFeatures(warehouse).build(extract(spark, data_dir))
-
-
-def _ten_topics(features: PostFeatures) -> topics.TopicModel | None:
-    return topics.fit_topic_models(features).get(topics.TOPIC_COUNT)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.sql import literal, named
+from tallyhouse.functions.sql import exprs, literal, named
 from tallyhouse.operators.ranking import top_overall
 
 VOCABULARY_SIZE = 5000
@@ -21,7 +21,7 @@ EVERY_POST = "''"
 ASCII_WHITESPACE = r"[ \t\n\x0B\f\r]+"
 
 # The parts of a text like (5000,[3,17],[1.0,2.0]): size, term indexes, counts.
-COUNTS_TEXT = r"^\((\d+),(\[[^\]]*\]),(\[[^\]]*\])\)$"
+COUNTS_TEXT = r"^\((\d+),\[([^\]]*)\],\[([^\]]*)\]\)$"
 
 
 def with_tokens(posts: DataFrame, stop_words: Sequence[str] | None = None) -> DataFrame:
@@ -77,27 +77,33 @@ def with_term_counts(tokenized: DataFrame, terms: Sequence[str]) -> DataFrame:
     return counted.selectExpr("* EXCEPT (_counts)", "string(_counts) AS string_features")
 
 
+def with_count_arrays(features: DataFrame) -> DataFrame:
+    """Add the two lists of ``string_features`` as ``term_indexes`` and ``term_counts``."""
+
+    def numbers(group: int, element_type: str) -> str:
+        text = f"regexp_extract(string_features, {literal(COUNTS_TEXT)}, {group})"
+        return f"cast(array_remove(split({text}, ','), '') AS array<{element_type}>)"
+
+    return features.withColumns(
+        exprs(term_indexes=numbers(2, "int"), term_counts=numbers(3, "double"))
+    )
+
+
 def with_count_vectors(features: DataFrame) -> DataFrame:
-    """Add the counts of ``string_features`` as the vector ``counts``, and their sum."""
-    sparse = literal('{"counts":{"type":0,"size":$1,"indices":$2,"values":$3}}')
+    """Add the two lists of ``string_features``, and both together as the vector ``counts``."""
+    sparse = literal('{"counts":{"type":0,"size":$1,"indices":[$2],"values":[$3]}}')
     as_json = F.expr(f"regexp_replace(string_features, {literal(COUNTS_TEXT)}, {sparse})")
     vector = F.from_json(as_json, StructType().add("counts", VectorUDT()))["counts"]
-    total = f"int(aggregate({_counts_part(3, 'double')}, 0D, (a, b) -> a + b)) AS token_count"
-    return features.select("*", vector.alias("counts"), F.expr(total))
+    return with_count_arrays(features).withColumn("counts", vector)
 
 
 def term_weights(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per post and vocabulary term in it, with its count and its count times idf."""
-    pairs = f"arrays_zip({_counts_part(2, 'int')}, {_counts_part(3, 'double')})"
+    pairs = "inline(arrays_zip(term_indexes, term_counts)) AS (term_index, times)"
+    weights = named(term_count="int(times)", tf_idf="times * idf")
     return (
-        features.selectExpr("post_id", f"inline({pairs}) AS (term_index, times)")
+        with_count_arrays(features)
+        .selectExpr("post_id", pairs)
         .join(vocabulary, "term_index")
-        .selectExpr(
-            "post_id", "term", "term_index", "int(times) AS term_count", "times * idf AS tf_idf"
-        )
+        .select("post_id", "term", "term_index", *weights)
     )
-
-
-def _counts_part(group: int, element_type: str) -> str:
-    text = f"regexp_extract(string_features, {literal(COUNTS_TEXT)}, {group})"
-    return f"from_json({text}, 'array<{element_type}>')"

@@ -1,9 +1,11 @@
-"""Topics of the saved posts, by latent Dirichlet allocation on their raw term counts."""
+"""Topics of the saved posts, by latent Dirichlet allocation on their raw term counts.
+
+Without a vocabulary there is nothing to learn. The model is then ``None``, which has no topics.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import named
 from tallyhouse.models.fitting import training_rows
 from tallyhouse.plans.posts.features import PostFeatures
+from tallyhouse.plans.posts.likelihood import likelihood_bound
 from tallyhouse.plans.posts.terms import with_count_vectors
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import small_frame
@@ -37,49 +40,58 @@ FEWEST_POSTS_PER_BATCH = 4000
 FEWEST_POSTS_PER_TASK = 250
 
 
-@dataclass(frozen=True)
-class TopicModel:
-    """A fitted model with its lower bound on the log likelihood of all posts."""
-
-    lda: LocalLDAModel
-    log_likelihood: float
-
-
 def fit_topic_models(
     features: PostFeatures,
-    topic_counts: Sequence[int] = (TOPIC_COUNT,),
+    topic_counts: Sequence[int],
     iterations: int = ITERATIONS,
     seed: int = SEED,
-) -> dict[int, TopicModel]:
-    """Fit one model per topic count, side by side, and replace the report table ``topic_models``.
+) -> list[LocalLDAModel | None]:
+    """One model per topic count, fitted side by side."""
+    if features.vocabulary().isEmpty():
+        return [None for _ in topic_counts]
+    vectors = with_count_vectors(features.read()).select("post_id", "counts")
+    with training_rows(vectors, ["post_id"], FEWEST_POSTS_PER_TASK) as corpus:
+        share = min(1.0, max(SMALLEST_BATCH_SHARE, FEWEST_POSTS_PER_BATCH / corpus.count()))
+        settings = {"maxIter": iterations, "seed": seed, "subsamplingRate": share, **LEARNING_RATES}
+
+        def fit(k: int) -> LocalLDAModel:
+            return LDA(featuresCol="counts", k=k, topicConcentration=1 / k, **settings).fit(corpus)
+
+        return side_by_side(corpus.sparkSession, [partial(fit, k) for k in topic_counts])
+
+
+def compare_models(features: PostFeatures, models: Sequence[LocalLDAModel | None]) -> DataFrame:
+    """Replace the table ``topic_models``: each model's likelihood and perplexity on all posts.
 
-    The report marks the model with the lowest perplexity. An empty vocabulary gives no models.
+    The model with the lowest perplexity is marked; a tie goes to fewer topics.
     """
     spark = features.warehouse.spark
     terms, tokens = features.vocabulary().selectExpr("count(*)", "sum(total_count)").first()
-    models = {}
-    if terms:
-        vectors = with_count_vectors(features.read()).select("post_id", "counts")
-        with training_rows(vectors, ["post_id"], FEWEST_POSTS_PER_TASK) as corpus:
-            share = min(1.0, max(SMALLEST_BATCH_SHARE, FEWEST_POSTS_PER_BATCH / corpus.count()))
-            settings = {"maxIter": iterations, "seed": seed, "subsamplingRate": share}
-            fits = [partial(_fit, corpus, k=k, **settings) for k in topic_counts]
-            models = dict(zip(topic_counts, side_by_side(spark, fits), strict=True))
-    best = min(models, key=lambda k: (-models[k].log_likelihood, k), default=None)
-    report = [
-        (k, terms, tokens, model.log_likelihood, -model.log_likelihood / tokens, k == best)
-        for k, model in models.items()
-    ]
+    jobs = {model.getK(): partial(log_likelihood, features, model) for model in models if model}
+    bounds = dict(zip(jobs, side_by_side(spark, jobs.values()), strict=True))
+    best = max(sorted(bounds), key=bounds.get, default=None)
+    report = [(k, terms, tokens, bound, -bound / tokens, k == best) for k, bound in bounds.items()]
     rows = small_frame(spark, report, REPORT_SCHEMA).coalesce(1)
-    features.warehouse.replace_table(REPORT_TABLE, rows)
-    return models
+    return features.warehouse.replace_table(REPORT_TABLE, rows)
 
 
-def describe_topics(features: PostFeatures, model: TopicModel | None, top: int = 10) -> DataFrame:
+def log_likelihood(features: PostFeatures, model: LocalLDAModel) -> float:
+    """The model's lower bound on the natural log likelihood of all posts."""
+    return likelihood_bound(
+        _with_shares(features, model),
+        topics=model.topicsMatrix().toArray().T,
+        share_prior=model.estimatedDocConcentration().toArray(),
+        term_prior=model.getTopicConcentration(),
+    )
+
+
+def describe_topics(
+    features: PostFeatures, model: LocalLDAModel | None, top: int = 10
+) -> DataFrame:
     """The ``top`` heaviest words of each topic, with their probability in it."""
     if model is None:
         return small_frame(features.warehouse.spark, [], TERMS_SCHEMA)
-    heaviest = model.lda.describeTopics(top).selectExpr(
+    heaviest = model.describeTopics(top).selectExpr(
         "topic", "termWeights", "posexplode(termIndices) AS (place, term_index)"
     )
     return heaviest.join(features.vocabulary(), "term_index").selectExpr(
@@ -87,23 +99,20 @@ def describe_topics(features: PostFeatures, model: TopicModel | None, top: int =
     )
 
 
-def topic_mixtures(features: PostFeatures, model: TopicModel | None) -> DataFrame:
+def topic_mixtures(features: PostFeatures, model: LocalLDAModel | None) -> DataFrame:
     """Each post's shares of the topics and its main topic; null for a post without any term."""
-    posts = with_count_vectors(features.read())
-    if model is None:
-        shares = F.lit(None).cast("array<double>")
-    else:
-        posts, shares = model.lda.transform(posts), vector_to_array("topicDistribution")
-    return posts.withColumn("shares", shares).select(
+    return _with_shares(features, model).select(
         "post_id",
-        "token_count",
         *named(
+            token_count="int(aggregate(term_counts, 0D, (total, times) -> total + times))",
             topic_distribution="if(token_count > 0, shares, NULL)",
             top_topic="int(array_position(topic_distribution, array_max(topic_distribution)) - 1)",
         ),
     )
 
 
-def _fit(corpus: DataFrame, **settings: float) -> TopicModel:
-    lda = LDA(featuresCol="counts", optimizer="online", **LEARNING_RATES, **settings).fit(corpus)
-    return TopicModel(lda, lda.logLikelihood(corpus))
+def _with_shares(features: PostFeatures, model: LocalLDAModel | None) -> DataFrame:
+    posts = with_count_vectors(features.read())
+    if model is None:
+        return posts.withColumn("shares", F.lit(None).cast("array<double>"))
+    return model.transform(posts).withColumn("shares", vector_to_array("topicDistribution"))

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.features import FeatureLookup, FeatureStore, TrainingSet
 from tallyhouse.functions.sql import exprs, is_finite, literal
 from tallyhouse.functions.time import TimeRange, ceil_epoch
-from tallyhouse.models.fitting import training_rows
 from tallyhouse.models.store import ModelStore
+from tallyhouse.models.trees import BinnedTrees
 from tallyhouse.operators.metrics import mean_squared_error
 from tallyhouse.operators.splits import with_split
 from tallyhouse.plans.taxi.tables import DROPOFF_TABLE, PICKUP_TABLE
@@ -58,9 +53,6 @@ SEED = 123
 BOOSTING = {"maxIter": 100, "maxDepth": 5, "lossType": "squared", "maxBins": 64}
 FOREST = {"numTrees": 300, "maxDepth": 5, "featureSubsetStrategy": "all", "maxBins": 64}
 
-# Trees only compare values, so one far below all real ones gives "missing" a branch of its own.
-MISSING = -1e9
-
 
 def with_lookup_times(trips: DataFrame) -> DataFrame:
     """Replace the two raw times by the end of the feature window that each falls in or closes."""
@@ -84,21 +76,22 @@ def train_boosted_model(
     ``settings`` override those of ``BOOSTING``. Returns every priced trip's split and prediction.
     """
     settings = BOOSTING | settings
-    inputs = [*TRIP_INPUTS, *LOOKED_UP]
     priced = training_set(store, trips.where(is_finite(LABEL)))
-    rows = _with_vector(with_split(priced, ["trip_id"], SHARES, seed), inputs)
-    trees, _ = _fit(GBTRegressor(seed=seed, **settings), rows.where("split_name = 'train'"))
-    details = {"settings": settings, "inputs": inputs, "training_set": TRAINING_SET.to_dict()}
-    ModelStore(store.warehouse).save(BOOSTED_MODEL, {"trees": trees}, details)
-    return trees.transform(rows).selectExpr("trip_id", LABEL, "split_name", "prediction")
+    rows = with_split(priced, ["trip_id"], SHARES, seed)
+    learner = GBTRegressor(seed=seed, **settings)
+    inputs = [*TRIP_INPUTS, *LOOKED_UP]
+    model = BinnedTrees.fit(learner, rows.where("split_name = 'train'"), inputs, LABEL)
+    lookups = TRAINING_SET.to_dict()
+    model.save(ModelStore(store.warehouse), BOOSTED_MODEL, settings=settings, training_set=lookups)
+    return model.predict(rows).select("trip_id", LABEL, "split_name", "prediction")
 
 
 def score_trips(warehouse: Warehouse, trips: DataFrame, version: int | None = None) -> DataFrame:
     """Estimate the fare of raw trips, to the cent. The saved model knows what to look up."""
-    model = ModelStore(warehouse).load(BOOSTED_MODEL, version)
-    lookups = TrainingSet.from_dict(model.details["training_set"])
+    saved = ModelStore(warehouse).load(BOOSTED_MODEL, version)
+    lookups = TrainingSet.from_dict(saved.details["training_set"])
     rows = lookups.look_up(FeatureStore(warehouse), with_lookup_times(trips))
-    scored = model.parts["trees"].transform(_with_vector(rows, model.details["inputs"]))
+    scored = BinnedTrees.from_saved(saved).predict(rows)
     return scored.selectExpr(*rows.columns, "round(prediction, 2) AS predicted_fare_amount")
 
 
@@ -115,32 +108,19 @@ def validate_forest_by_date(
     The model is saved with its settings and that error. Returns the validation trips' predictions.
     """
     settings = FOREST | settings
-    rows = _with_vector(trips.where(is_finite(LABEL)), TRIP_INPUTS)
-    earlier, later = (rows.where(part.holds(PICKUP_TIME)) for part in (train, validate))
-    forest, train_rows = _fit(RandomForestRegressor(seed=seed, **settings), earlier)
+    priced = trips.where(is_finite(LABEL))
+    earlier, later = (priced.where(part.holds(PICKUP_TIME)) for part in (train, validate))
+    learner = RandomForestRegressor(seed=seed, **settings)
+    forest = BinnedTrees.fit(learner, earlier, TRIP_INPUTS, LABEL)
     predictions = warehouse.replace_table(
-        HOLDOUT_TABLE, forest.transform(later).selectExpr("trip_id", LABEL, "prediction")
+        HOLDOUT_TABLE, forest.predict(later).select("trip_id", LABEL, "prediction")
     )
     (error,) = predictions.selectExpr(mean_squared_error(LABEL, "prediction")).first()
-    details = {"settings": settings, "inputs": TRIP_INPUTS, "validation_mse": error}
-    ModelStore(warehouse).save(FOREST_MODEL, {"trees": forest}, details)
+    forest.save(ModelStore(warehouse), FOREST_MODEL, settings=settings, validation_mse=error)
     return predictions.selectExpr(
         "trip_id",
         LABEL,
-        f"bigint({train_rows}) AS train_rows",
+        f"bigint({earlier.count()}) AS train_rows",
         "prediction",
         f"double({literal(error)}) AS validation_mse",
     )
-
-
-def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    values = (f"if({is_finite(name)}, double({name}), {literal(MISSING)})" for name in inputs)
-    vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
-    size = {"ml_attr": {"num_attrs": len(inputs)}}
-    return rows.select("*", vector.alias("features", metadata=size))
-
-
-def _fit(learner: Estimator, rows: DataFrame) -> tuple[Model, int]:
-    """The fitted model and the number of rows it learned from."""
-    with training_rows(rows.select("trip_id", LABEL, "features"), ["trip_id"]) as laid_out:
-        return learner.setLabelCol(LABEL).fit(laid_out), laid_out.count()

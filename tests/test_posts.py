@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.posts import expected_sql, feeds, queries, terms, topics
-from tallyhouse.plans.posts.features import PostFeatures
+from tallyhouse.plans.posts.features import FEATURE_TABLE, PostFeatures
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, column, land_text, sql_rows
 
@@ -54,7 +55,7 @@ def test_counts_survive_their_text_form(posts):
     assert column(counted, "string_features", order="post_id") == texts
     rebuilt = terms.with_count_vectors(counted)
     assert [str(vector) for vector in column(rebuilt, "counts", order="post_id")] == texts
-    assert column(rebuilt, "token_count", order="post_id") == [3, 0, 0]
+    assert column(rebuilt, "term_indexes", order="post_id") == [[0, 2], [], []]
 
 
 def test_the_first_line_of_each_post_counts_across_files(warehouse, tmp_path):
@@ -64,19 +65,32 @@ def test_the_first_line_of_each_post_counts_across_files(warehouse, tmp_path):
     land_text(tmp_path, ["", '{"id": 9, "full_te', '{"limit": 1}', json.dumps(first)], "txt")
     again = json.dumps({"id": big, "full_text": "edited"})
     land_text(tmp_path, [again, json.dumps(repost), '{"id": "4"}', '{"id": 5.5}'], "txt")
+    land_text(tmp_path, ['{"user": [{"screen_name": "x"}], "id": 6, "full_text": ""}'], "txt")
     feeds.build_features(warehouse, f"{tmp_path}/*.txt")
     assert_rows(
         warehouse.table("post_features"),
-        [(big, "ann", "Café and\nTea", "café,tea", "(0,[],[])"), (2, None, None, "", "(0,[],[])")],
+        [
+            (big, "ann", "Café and\nTea", "café,tea", "(0,[],[])"),
+            (2, None, None, "", "(0,[],[])"),
+            (6, None, "", "", "(0,[],[])"),
+        ],
     )
 
 
 def test_an_empty_vocabulary_gives_no_topics(warehouse, posts):
-    features = PostFeatures(warehouse).build(posts("too few posts"))
-    assert topics.fit_topic_models(features) == {}
-    assert_rows(warehouse.table(topics.REPORT_TABLE), [])
-    assert_rows(topics.describe_topics(features, None), [])
-    assert_rows(topics.topic_mixtures(features, None), [(0, 0, None, None)])
+    PostFeatures(warehouse).build(posts("too few posts"))
+    assert_rows(feeds.learn_topics(warehouse), [])
+    assert_rows(warehouse.table("topic_terms"), [])
+    assert_rows(warehouse.table("post_topics"), [(0, 0, None, None)])
+
+
+@pytest.mark.models
+def test_two_plain_themes_become_two_topics(warehouse, posts):
+    PostFeatures(warehouse).build(posts(*["tea milk tea", "ball goal goal"] * 20, "the"))
+    assert feeds.learn_topics(warehouse, topic_count=2).first()[:3] == (2, 4, 120)
+    heads = dict(warehouse.table("topic_terms").where("term_rank = 1")["topic", "term"].collect())
+    main_topics = column(warehouse.table("post_topics"), "top_topic", order="post_id")
+    assert [heads.get(topic) for topic in main_topics] == ["tea", "goal"] * 20 + [None]
 
 
 @pytest.fixture(scope="module", params=["tables", "large_tables"])
@@ -88,7 +102,7 @@ def fitted(request, spark):
     weights = terms.term_weights(features.read(), features.vocabulary())
     for post_id, term in weights.select("post_id", "term").collect():
         holders[term].add(post_id)
-    return features, topics.fit_topic_models(features)[10], holders
+    return features, topics.fit_topic_models(features, [10])[0], holders
 
 
 @pytest.mark.models
@@ -104,6 +118,20 @@ class TestTopics:
         by_chance = sum(len(holders[a.term]) * len(holders[b.term]) for a, b in pairs)
         assert together >= 1.3 * by_chance / features.read().count()
 
+    def test_the_bound_of_a_single_post_is_the_one_of_spark(self, fitted, warehouse):
+        features, model, _ = fitted
+        single = PostFeatures(warehouse)
+        longest = features.read().orderBy(F.length("coltext").desc()).limit(1)
+        single.store.create(FEATURE_TABLE, longest, ["post_id"])
+        slow_bound = model.logLikelihood(terms.with_count_vectors(single.read()))
+        assert topics.log_likelihood(single, model) == pytest.approx(slow_bound, rel=1e-7)
+
+    def test_the_bound_of_all_posts_is_the_one_of_spark(self, fitted):
+        features, model, _ = fitted
+        slow_bound = model.logLikelihood(terms.with_count_vectors(features.read()))
+        # Spark seeds each post by its position, so its own bound moves this much with row order.
+        assert topics.log_likelihood(features, model) == pytest.approx(slow_bound, rel=2e-4)
+
     def test_posts_with_one_main_topic_share_more_terms(self, fitted):
         features, model, holders = fitted
         main_topic = {}
