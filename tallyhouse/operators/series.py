@@ -58,7 +58,7 @@ def with_later_sum(
     among tasks. Each block then adds the totals of the key's later blocks.
     """
     later = "DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    in_block = f"sum({value}) OVER (PARTITION BY {key}, _block ORDER BY {sequence} {later})"
+    in_block = f"sum({value}) OVER (PARTITION BY {key}, _block ORDER BY bigint({sequence}) {later})"
     in_later_blocks = f"sum(_total) OVER (PARTITION BY {key} ORDER BY _block {later})"
     blocked = rows.withColumns(exprs(_block=f"{sequence} DIV {block}"))
     later_blocks = (

@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import flag, is_finite, literal
+from tallyhouse.functions.sql import flag, is_finite, literal, named
 from tallyhouse.operators.splits import with_split
 
 KEY = "customer_id"
@@ -42,19 +42,22 @@ def labeled_split(subscribers: DataFrame, seed: int = SEED) -> DataFrame:
 def fit_encoder(train: DataFrame) -> PipelineModel:
     """Learn how to turn a subscriber into the vector ``features``, so that every row can be scored.
 
-    A missing number becomes the training mean. A missing or unseen category sets none of its flags.
+    A missing number becomes the training mean. A missing or unseen category sets none of its flags,
+    and a column without any value in ``train`` has none.
     """
-    means = train.selectExpr(*(f"avg(if({is_finite(n)}, {n}, NULL))" for n in NUMBERS)).first()
+    means = {name: f"avg({name}) FILTER (WHERE {is_finite(name)})" for name in NUMBERS}
+    known = train.select(*named(**means, **{name: f"count({name})" for name in CATEGORIES})).first()
     filled = [
-        f"if({is_finite(name)}, {name}, {literal(round(mean or 0.0, 6))}) AS {name}_filled"
-        for name, mean in zip(NUMBERS, means, strict=True)
+        f"if({is_finite(name)}, {name}, {literal(round(known[name] or 0.0, 6))}) AS {name}_filled"
+        for name in NUMBERS
     ]
     numbers = [f"{name}_filled" for name in NUMBERS]
-    indexes = [f"{name}_index" for name in CATEGORIES]
-    flags = [f"{name}_flags" for name in CATEGORIES]
+    categories = [name for name in CATEGORIES if known[name]]
+    indexes = [f"{name}_index" for name in categories]
+    flags = [f"{name}_flags" for name in categories]
     stages = [
         SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
-        StringIndexer(inputCols=list(CATEGORIES), outputCols=indexes, handleInvalid="keep"),
+        StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=flags),
         VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
     ]

@@ -29,7 +29,10 @@ CODEC = "uncompressed"
 def photo_stream(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The photo files of a folder tree: ``file_path`` below the folder, and ``file_content``."""
+    """The photo files of a folder tree: ``file_path`` below the folder, and ``file_content``.
+
+    Spark takes names that start with a dot or an underscore as hidden, and skips them.
+    """
     root = Location(spark, folder).absolute().path
     return binary_stream(spark, root, f"*{SUFFIX}", files_per_batch).selectExpr(
         f"substring(path, {len(root) + 2}) AS file_path", "content AS file_content"

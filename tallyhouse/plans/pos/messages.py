@@ -118,8 +118,8 @@ def audit_messages(messages: DataFrame, max_delay: timedelta = MAX_DELAY) -> Dat
 def transaction_documents(lines: DataFrame) -> DataFrame:
     """Regroup change lines into one JSON document per transaction, for sending on.
 
-    Braces around an id are dropped. Lines are unique per id and item, so the catalog bounds a
-    document's size, however often its transaction was sent.
+    Braces around an id are dropped. Lines are unique per id and item, so a document holds each
+    item once per spelling of its id, however often the transaction was sent.
     """
     bare_id = "if(trans_id LIKE '{%}', substring(trans_id, 2, length(trans_id) - 2), trans_id)"
     header = ("date_time", "trans_id", "store_id", "change_type_id")

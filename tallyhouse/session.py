@@ -26,6 +26,8 @@ START_SETTINGS = {
 PLAN_SETTINGS = {
     # Split a hot join key even when the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Among few partitions, even a key with a third of all rows stays under Spark's factor of 5.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Let that split, and the merging of small partitions, also happen under a cached frame.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

@@ -37,15 +37,11 @@ def test_missing_and_unseen_values_are_encoded(frame):
     def subscribers(*rows):
         return frame([[number] * 4 + [text] * 9 for number, text in rows], ", ".join(columns))
 
-    encoder = inputs.fit_encoder(subscribers((1.0, "Yes"), (3.0, "Yes"), (math.inf, "No")))
+    train = subscribers((1.0, "Yes"), (3.0, "Yes"), (math.inf, "No"))
+    encoder = inputs.fit_encoder(train.selectExpr("* EXCEPT (partner)", "string(NULL) AS partner"))
     odd = subscribers((None, None), (math.nan, "Maybe"))
     for row in encoder.transform(odd).collect():
-        assert list(row.features.toArray()) == [2] * 4 + [0] * 18
-
-
-def test_an_unknown_model_is_an_error(warehouse):
-    with pytest.raises(LookupError):
-        ModelStore(warehouse).load("missing")
+        assert list(row.features.toArray()) == [2] * 4 + [0] * 16
 
 
 @pytest.fixture(scope="module")

@@ -17,7 +17,7 @@ SOURCES = {
         (19, 1, "prior", 1, 0, 8, None),
         (12, 1, "prior", 2, None, None, 1.0),
         (15, 1, "prior", 5, 1, 9, None),
-        (11, 1, "train", 9000, 2, 9, 30.0),
+        (11, 1, "train", 2**31 - 1, 2, 9, 30.0),
         (21, 2, "train", 1, 3, 7, None),
         (31, 3, "prior", 1, 3, 7, None),
         (41, 4, "prior", 1, 3, 7, None),
