@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 SHORTEST_BLOCK = 32
 
@@ -38,6 +38,12 @@ def row_stdev(values: Sequence[str]) -> str:
         seen -> if(seen.size > 1, sqrt(seen.squares / (seen.size - 1)), NULL))"""
 
 
+def number_array(numbers: Iterable[float]) -> str:
+    """A constant array of doubles. It is one literal to the planner, however long it is."""
+    listed = ",".join(repr(float(number)) for number in numbers)
+    return f"cast(split('{listed}', ',') AS array<double>)"
+
+
 def scan(items: str, start: str, step: str) -> str:
     """Every state of a fold over an array: ``start``, then the state after each item.
 

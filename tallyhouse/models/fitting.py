@@ -6,8 +6,9 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.session import cached
 
@@ -31,10 +32,22 @@ def training_rows(
     tasks = max(
         min(math.ceil(count / fewest_per_task), cores), math.ceil(count / MOST_ROWS_PER_TASK)
     )
-    with cached(rows.repartition(tasks, *keys).sortWithinPartitions(*keys)) as laid_out:
+    laid_out = rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    with cached(laid_out, now=True):
         yield laid_out
 
 
+def dense_vector(values: Sequence[str], name: str) -> Column:
+    """SQL expressions as a vector whose size is declared, which spares a learner a job."""
+    vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": len(values)}})
+
+
+def as_category(index: Column, name: str, size: int) -> Column:
+    """Declare that a column lies from 0 to ``size - 1``, which spares a pass to find that out."""
+    return index.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
+
+
 def positive_probability(probabilities: str = "probability") -> Column:
     """The probability of class 1, out of a classifier's vector column."""
     return vector_to_array(probabilities)[1]

@@ -13,13 +13,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor, RegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import exprs, identifier, is_finite, named
-from tallyhouse.models.fitting import training_rows
+from tallyhouse.models.fitting import FEWEST_ROWS_PER_TASK, dense_vector, training_rows
 from tallyhouse.models.store import ModelStore, SavedModel
 from tallyhouse.session import cached
 
@@ -27,6 +25,7 @@ Edges = Mapping[str, Sequence[float]]
 
 # Edges are placed among values cut to this many binary digits, which tells five-digit codes apart.
 EDGE_BITS = 17
+FEWEST_FOREST_CELLS_PER_TASK = 2000
 
 
 @dataclass(frozen=True)
@@ -49,9 +48,12 @@ class BinnedTrees:
         cell = _bin_columns(edges)
         # Single precision hides the order in which tasks added up the labels.
         summary = named(label=f"double(float(avg({identifier(label)})))", weight="count(*)")
+        # A forest grows all its trees in the same passes, so far fewer cells fill a task.
+        is_forest = isinstance(learner, RandomForestRegressor)
+        per_task = FEWEST_FOREST_CELLS_PER_TASK if is_forest else FEWEST_ROWS_PER_TASK
         with (
             cached(_with_bins(rows, edges).groupBy(*cell).agg(*summary)) as cells,
-            training_rows(_with_vector(cells, edges), cell) as laid_out,
+            training_rows(_with_vector(cells, edges), cell, per_task) as laid_out,
         ):
             return cls(edges, learner.fit(laid_out, {learner.weightCol: "weight"}))
 
@@ -107,9 +109,7 @@ def _with_bins(rows: DataFrame, edges: Edges) -> DataFrame:
 
 
 def _with_vector(binned: DataFrame, edges: Edges) -> DataFrame:
-    vector = array_to_vector(F.array(*_bin_columns(edges)))
-    size = {"ml_attr": {"num_attrs": len(edges)}}
-    return binned.select("*", vector.alias("features", metadata=size))
+    return binned.select("*", dense_vector(_bin_columns(edges), "features"))
 
 
 def _bin_columns(edges: Edges) -> list[str]:

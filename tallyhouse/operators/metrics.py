@@ -76,7 +76,7 @@ def binary_scores(rows: DataFrame, label: str, prediction: str, probability: str
 
 def log_loss(label: str, probability: str) -> str:
     """Aggregate SQL for the mean log loss. It stays finite for a confident wrong answer."""
-    of_outcome = f"if({label} = 1, {probability}, 1 - {probability})"
+    of_outcome = f"abs(1 - {label} - {probability})"
     return f"avg(-ln(greatest({of_outcome}, {literal(SMALLEST_PROBABILITY)})))"
 
 

@@ -15,9 +15,10 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.voting import VotingRule
-from tallyhouse.models.fitting import positive_probability, training_rows
+from tallyhouse.models.fitting import as_category, positive_probability, training_rows
 from tallyhouse.models.store import ModelStore
 from tallyhouse.operators.metrics import binary_scores
 from tallyhouse.operators.ranking import first_per_key, top_overall
@@ -124,13 +125,12 @@ def best_runs(runs: DataFrame) -> DataFrame:
 
 
 def _run_trials(encoded: DataFrame, space: SearchSpace, parallelism: int) -> list[Trial]:
+    label = as_category(F.col(LABEL), LABEL, 2)
     fit, validate = (
-        encoded.where(f"{SPLIT_COLUMN} = '{part}'").selectExpr(KEY, LABEL, "features")
+        encoded.where(f"{SPLIT_COLUMN} = '{part}'").select(KEY, label, "features")
         for part in VALIDATION_SHARES
     )
-    # Declaring two classes spares each learner a pass to count them.
-    fit = fit.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}})
-    with training_rows(fit, [KEY]) as fitted_on, cached(validate):
+    with training_rows(fit, [KEY]) as fitted_on, cached(validate, now=True):
 
         def run_trial(family: str, settings: Mapping[str, float]) -> Trial:
             own = dict(settings)

@@ -49,7 +49,7 @@ class LiveInventory:
             lambda: self.latest.add(counts),
             lambda: self.ledger.add_markers(counts, batch_id),
         ]
-        with cached(counts):
+        with cached(counts, now=True):
             side_by_side(self.warehouse.spark, writes)
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.sql import named
 from tallyhouse.models.store import ModelStore
 from tallyhouse.plans.grocery import queries as grocery
 from tallyhouse.plans.grocery.labels import PAIR
 from tallyhouse.plans.recommender import baseline, pages, training
-from tallyhouse.plans.recommender.model import MODEL_NAME, wide_buckets
+from tallyhouse.plans.recommender.model import MODEL_NAME, WIDE_INPUTS
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -25,7 +26,8 @@ def buy_again_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets of the model's wide side for every pair of the model input."""
-    return grocery.model_pairs(spark, data_dir).selectExpr(*PAIR, *wide_buckets())
+    buckets = named(**{name: slots.sql for name, slots in WIDE_INPUTS.items()})
+    return grocery.model_pairs(spark, data_dir).select(*PAIR, *buckets)
 
 
 def stratified_split(

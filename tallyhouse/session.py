@@ -93,13 +93,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""
+def cached(rows: DataFrame, now: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed.
+
+    ``now`` computes them first. Jobs that start together would otherwise each do that work.
+    """
     if rows.is_cached:
         yield rows
         return
     try:
-        yield rows.persist()
+        rows.persist()
+        if now:
+            rows.count()
+        yield rows
     finally:
         rows.unpersist()
 
