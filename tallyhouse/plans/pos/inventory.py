@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import named
@@ -9,8 +11,8 @@ from tallyhouse.operators.ranking import top_overall
 from tallyhouse.plans.pos.counts import STORE_ITEM
 
 STOCK_SCHEMA = """
-    store_id bigint, item_id bigint, snapshot_quantity int,
-    change_quantity bigint, current_quantity bigint, date_time timestamp_ntz"""
+    store_id bigint, item_id bigint, snapshot_quantity int, change_quantity bigint,
+    current_quantity bigint, date_time timestamp_ntz, counted_at timestamp_ntz"""
 
 
 def physical_changes(changes: DataFrame, stores: DataFrame, change_types: DataFrame) -> DataFrame:
@@ -23,50 +25,57 @@ def physical_changes(changes: DataFrame, stores: DataFrame, change_types: DataFr
         changes.join(stores, "store_id")
         .join(change_types, "change_type_id")
         .where("change_type != 'bopis' OR store_name != 'online'")
-        .select(*STORE_ITEM, "date_time", "quantity")
+        .selectExpr(*STORE_ITEM, "date_time", "bigint(quantity) AS change_quantity")
     )
 
 
-def movements_since_count(counts: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changes dated at or after their item's count, each beside that count's quantity."""
-    counted = counts.selectExpr(*STORE_ITEM, "quantity AS counted", "date_time AS counted_at")
-    return (
-        changes.join(counted, list(STORE_ITEM))
-        .where("date_time >= counted_at")
-        .selectExpr(
-            *STORE_ITEM,
-            "counted AS snapshot_quantity",
-            "bigint(quantity) AS change_quantity",
-            "date_time",
-        )
+def opening_stock(counts: DataFrame) -> DataFrame:
+    """The stock at the moment of each count, before any change."""
+    return counts.selectExpr(
+        *STORE_ITEM,
+        "quantity AS snapshot_quantity",
+        "0L AS change_quantity",
+        "date_time",
+        "date_time AS counted_at",
     )
 
 
-def total_stock(movements: DataFrame) -> DataFrame:
-    """Add up movements, or earlier totals and movements, to one row per store and item."""
-    return movements.groupBy(*STORE_ITEM).agg(
+def movements_since_count(stock: DataFrame, changes: DataFrame) -> DataFrame:
+    """The physical changes dated at or after the count that their item's stock starts from."""
+    counts = stock.select(*STORE_ITEM, "snapshot_quantity", "counted_at")
+    return changes.join(counts, list(STORE_ITEM)).where("date_time >= counted_at")
+
+
+def total_stock(*parts: DataFrame) -> DataFrame:
+    """Add up frames of stock and of movements to one row per store and item."""
+    summed = (*STORE_ITEM, "snapshot_quantity", "change_quantity", "date_time", "counted_at")
+    rows = reduce(DataFrame.union, (part.select(*summed) for part in parts))
+    return rows.groupBy(*STORE_ITEM).agg(
         *named(
             snapshot_quantity="max(snapshot_quantity)",
             change_quantity="coalesce(sum(change_quantity), 0)",
             current_quantity="max(snapshot_quantity) + coalesce(sum(change_quantity), 0)",
             date_time="max(date_time)",
+            counted_at="max(counted_at)",
         )
     )
 
 
+def stock_after(stock: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stock after physical changes that it does not hold yet.
+
+    The stock joins the sum as one more row per item. An outer join would do the same, but Spark
+    could not split its side of changes when one item holds a large share of them.
+    """
+    return total_stock(stock, movements_since_count(stock, changes))
+
+
 def current_stock(
     counts: DataFrame, changes: DataFrame, stores: DataFrame, change_types: DataFrame
 ) -> DataFrame:
-    """The stock of every counted store item. ``counts`` holds the latest count of each.
-
-    Counts join the sum as movements of 0. An outer join would do the same, but Spark could not
-    split its side of changes when one item holds a large share of them.
-    """
-    opening = counts.selectExpr(
-        *STORE_ITEM, "quantity AS snapshot_quantity", "0L AS change_quantity", "date_time"
-    )
-    movements = movements_since_count(counts, physical_changes(changes, stores, change_types))
-    return total_stock(opening.unionByName(movements))
+    """The stock of every counted store item. ``counts`` holds the latest count of each."""
+    physical = physical_changes(changes, stores, change_types)
+    return stock_after(opening_stock(counts), physical).drop("counted_at")
 
 
 def below_safety_stock(stock: DataFrame, items: DataFrame) -> DataFrame:

@@ -44,30 +44,35 @@ class ChangeLedger:
         self.max_delay = max_delay
         self.repeat_memory = repeat_memory
         self.table = AppendTable(warehouse, LEDGER_TABLE, LEDGER_SCHEMA)
+        # Batches are known by their numbers, so each feed has one checkpoint, whoever runs it.
+        self.message_progress = warehouse.progress_path("ledger_messages")
+        self.count_progress = warehouse.progress_path("ledger_markers")
 
     def start_messages(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Feed the ledger from a stream of till messages."""
-        progress = self.warehouse.progress_path("ledger_messages")
-        return start_batches(messages, self.add_messages, progress, every)
+        return start_batches(messages, self.add_messages, self.message_progress, every)
 
     def start_feeds(
         self, messages: DataFrame, counts: DataFrame, every: str | None = None
     ) -> list[StreamingQuery]:
         """Feed the ledger from a stream of till messages and a stream of counts."""
-        progress = self.warehouse.progress_path("ledger_markers")
         return [
             self.start_messages(messages, every),
-            start_batches(counts, self.add_markers, progress, every),
+            start_batches(counts, self.add_markers, self.count_progress, every),
         ]
 
-    def add_messages(self, messages: DataFrame, batch_id: int) -> None:
-        """Append the lines of a batch of messages that the ledger does not have yet."""
+    def add_messages(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """Append the lines of a batch of messages that the ledger does not have yet.
+
+        Returns those lines, and the same ones again if the batch is retried.
+        """
         with cached(change_lines(messages, self.max_delay)) as lines:
             oldest, newest = lines.selectExpr("min(date_time)", "max(date_time)").first()
-            if oldest is not None:
-                known = self.changes_since(oldest - self.repeat_memory)
-                fresh = lines.join(known, list(LINE_KEY), "left_anti")
-                self.table.append(fresh, f"messages/{_hour(newest)}", batch_id)
+            if oldest is None:
+                return self.table.read(groups=[])
+            known = self.changes_since(oldest - self.repeat_memory)
+            fresh = lines.join(known, list(LINE_KEY), "left_anti")
+            return self.table.append(fresh, f"messages/{_hour(newest)}", batch_id)
 
     def add_markers(self, counts: DataFrame, batch_id: int) -> None:
         """Append a line of quantity 0 per count, so that items that never move have a line too."""

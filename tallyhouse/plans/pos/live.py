@@ -1,7 +1,8 @@
 """Keeping the table ``inventory_current`` up to date. Use one of the two classes per warehouse.
 
-Both expect the saved ``store`` and ``inventory_change_type`` lists, and both publish whole
-versions, so a reader never sees a half-written table.
+Both add each batch of changes to the published totals, judging it by the saved ``store`` and
+``inventory_change_type`` lists of that moment. The table records the last batch that it holds and
+ignores a retry of it. Versions are published whole, so a reader never sees a half-written table.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.pos import inventory
@@ -27,8 +29,9 @@ REFRESH_INTERVAL = "15 minutes"
 class LiveInventory:
     """The whole job, from raw messages and counts to the published stock.
 
-    A new count restarts its item's sum, so the stock is worked out from the saved tables after each
-    cycle. That reads the ledger only as far back as the oldest count that is still the latest.
+    A new count restarts its item's sum. Only such items go back to the ledger, and only as far as
+    their counts, so a cycle's cost does not grow with the length of the ledger. The job feeds the
+    ledger and the latest counts itself; no other feed may write to them.
     """
 
     def __init__(self, warehouse: Warehouse, store_groups: int = STORE_GROUPS) -> None:
@@ -39,12 +42,19 @@ class LiveInventory:
 
     def run_cycle(self, messages: DataFrame, counts: DataFrame) -> DataFrame:
         """Take in what both streams have received since the last cycle, and publish the stock."""
-        progress = self.warehouse.progress_path("live_counts")
-        wait_for(self.ledger.start_messages(messages), start_batches(counts, self._add, progress))
-        self.table.replace(saved_stock(self.ledger, self.latest))
-        return self.table.read()
-
-    def _add(self, counts: DataFrame, batch_id: int) -> None:
+        wait_for(
+            start_batches(messages, self._add_messages, self.ledger.message_progress),
+            start_batches(counts, self._add_counts, self.ledger.count_progress),
+        )
+        # Only now is every batch of the ledger also in the totals, so none can be counted twice.
+        self._restart_recounted_items()
+        return self.table.read().drop("counted_at")
+
+    def _add_messages(self, messages: DataFrame, batch_id: int) -> None:
+        changes = _physical(self.warehouse, self.ledger.add_messages(messages, batch_id))
+        self.table.replace(inventory.stock_after(self.table.read(), changes), batch_id)
+
+    def _add_counts(self, counts: DataFrame, batch_id: int) -> None:
         writes = [
             lambda: self.latest.add(counts),
             lambda: self.ledger.add_markers(counts, batch_id),
@@ -52,20 +62,29 @@ class LiveInventory:
         with cached(counts, now=True):
             side_by_side(self.warehouse.spark, writes)
 
+    def _restart_recounted_items(self) -> None:
+        count_columns = (*STORE_ITEM, "counted_at", "snapshot_quantity")
+        same_count = " AND ".join(f"latest.{name} <=> stock.{name}" for name in count_columns)
+        latest = inventory.opening_stock(self.latest.read()).alias("latest")
+        stock = self.table.read().alias("stock")
+        recounted = latest.join(stock, F.expr(same_count), "left_anti")
+        with cached(recounted):
+            others = stock.join(recounted, list(STORE_ITEM), "left_anti")
+            self.table.replace(others.unionByName(stock_from_ledger(self.ledger, recounted)))
+
 
 class RunningInventory:
     """Stock between two counts: the ledger streams in while the latest counts stay as they are.
 
-    Each batch is added to the published totals, so no change is read twice. The table records the
-    last batch it holds and ignores a retry of it. Items enter with their marker in the ledger.
-    Totals belong to one version of the counts: a start after newer counts sums the ledger anew.
+    Items enter with their marker in the ledger. Totals belong to one version of the counts: a start
+    after newer counts sums the ledger anew.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.table = _current_table(warehouse)
         latest = LatestCounts(warehouse)
-        self._counts = latest.read()
+        self._opening = inventory.opening_stock(latest.read())
         self._stream_name = f"{CURRENT_TABLE}_on_counts_{latest.table.version.number}"
 
     def start(self, changes: DataFrame, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
@@ -74,29 +93,27 @@ class RunningInventory:
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Add a batch of changes to the totals. Batch 0 starts them."""
-        stores, types = self.warehouse.table(STORE_TABLE), self.warehouse.table(CHANGE_TYPE_TABLE)
-        physical = inventory.physical_changes(changes, stores, types)
-        movements = inventory.movements_since_count(self._counts, physical)
+        physical = _physical(self.warehouse, changes)
+        movements = inventory.movements_since_count(self._opening, physical)
         if batch_id == 0:
             self.table.create(inventory.total_stock(movements), STORE_ITEM)
         else:
-            so_far = self.table.read().drop("current_quantity")
-            self.table.replace(inventory.total_stock(so_far.unionByName(movements)), batch_id)
+            self.table.replace(inventory.total_stock(self.table.read(), movements), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-
-def saved_stock(ledger: ChangeLedger, latest: LatestCounts) -> DataFrame:
-    """The current stock according to the saved ledger, latest counts and lists."""
-    counts = latest.read()
-    (oldest_count,) = counts.selectExpr("min(date_time)").first()
-    return inventory.current_stock(
-        counts,
-        ledger.changes_since(oldest_count or datetime.max),
-        ledger.warehouse.table(STORE_TABLE),
-        ledger.warehouse.table(CHANGE_TYPE_TABLE),
-    )
+        return self.table.read().drop("counted_at")
+
+
+def stock_from_ledger(ledger: ChangeLedger, opening: DataFrame) -> DataFrame:
+    """Bring opening stock up to date, reading the saved ledger back to its oldest count only."""
+    (oldest_count,) = opening.selectExpr("min(counted_at)").first()
+    changes = ledger.changes_since(oldest_count or datetime.max)
+    return inventory.stock_after(opening, _physical(ledger.warehouse, changes))
+
+
+def _physical(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    stores, change_types = warehouse.table(STORE_TABLE), warehouse.table(CHANGE_TYPE_TABLE)
+    return inventory.physical_changes(changes, stores, change_types)
 
 
 def _current_table(warehouse: Warehouse) -> VersionedTable:

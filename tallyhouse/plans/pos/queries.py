@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.pos import counts, inventory, lists, messages
 from tallyhouse.plans.pos.ledger import ChangeLedger
-from tallyhouse.plans.pos.live import saved_stock
+from tallyhouse.plans.pos.live import stock_from_ledger
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import load_table
 from tallyhouse.sources.warehouse import Warehouse
@@ -24,7 +24,7 @@ def current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: lists.save_stock_lists(warehouse, load_table(spark, data_dir, "stores")),
         ],
     )
-    return saved_stock(ledger, latest)
+    return stock_from_ledger(ledger, inventory.opening_stock(latest.read())).drop("counted_at")
 
 
 def below_safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:

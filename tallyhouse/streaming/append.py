@@ -31,9 +31,10 @@ class AppendTable:
             options = {"recursiveFileLookup": "true"}
             warehouse.register_table(name, self.root, self._fields, options=options)
 
-    def append(self, rows: DataFrame, group: str, batch_id: int) -> None:
-        """Add a batch to the subfolder ``group``, unless it is there already."""
-        target = self.root / group / f"{batch_id:012d}"
+    def append(self, rows: DataFrame, group: str, batch_id: int) -> DataFrame:
+        """Add a batch to the subfolder ``group`` unless it is there, and return its saved rows."""
+        batch = f"{group}/{batch_id:012d}"
+        target = self.root / batch
         if not target.exists():
             draft = self.root.new_child("_draft")
             try:
@@ -43,6 +44,7 @@ class AppendTable:
                 draft.remove()
                 raise
         self.warehouse.spark.catalog.refreshTable(self.warehouse.qualified(self.name))
+        return self.read([batch])
 
     def read(self, groups: Sequence[str] | None = None) -> DataFrame:
         """The rows appended so far, in all subfolders or only in ``groups``."""

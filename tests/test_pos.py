@@ -241,6 +241,21 @@ def test_each_new_count_restarts_the_live_stock(with_stores, sent, inbox):
     later = [count_line(3, 20, 50), count_line(3, -60, 7), count_line(4, 0, 10)]
     land_text(inbox / "counts", [COUNT_HEADER, *later])
     assert stock() == {3: 46, 4: 8}
+    land(inbox / "messages", sent((40, body("before the count", 15, [(3, -9), (4, -1)]))))
+    land_text(inbox / "counts", [COUNT_HEADER, count_line(4, 0, 12, arrived=40)])
+    assert stock() == {3: 46, 4: 9}
+
+
+def test_a_crash_between_the_ledger_and_the_stock_loses_nothing(with_stores, sent, inbox):
+    folders = str(inbox / "messages"), str(inbox / "counts")
+    land_text(inbox / "counts", [COUNT_HEADER, count_line(3, 0, 100)])
+    feeds.refresh_inventory(with_stores, *folders)
+    sale = sent((10, body("a", 10, [(3, -1), (4, -2)])))
+    land(inbox / "messages", sale)
+    land_text(inbox / "counts", [COUNT_HEADER, count_line(4, 0, 10)])
+    ChangeLedger(with_stores).add_messages(sale, batch_id=0)
+    stock = feeds.refresh_inventory(with_stores, *folders)
+    assert_rows(stock.select("item_id", "current_quantity"), [(3, 99), (4, 8)])
 
 
 def test_the_running_stock_counts_each_change_once(with_stores, sent, inbox):
