@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ClassificationModel
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.voting import VotingRule
 from tallyhouse.models.store import ModelStore
+from tallyhouse.plans.churn.inputs import Encoder
 
 BOOSTED = ("boosted_a", "boosted_b")
 TREE_FAMILIES = ("decision_tree", "random_forest", *BOOSTED)
@@ -34,7 +34,7 @@ def with_votes(predictions: DataFrame, rules: Mapping[str, VotingRule]) -> DataF
 class Ensemble:
     """An encoder, classifiers by name, and voting rules by name. It is saved and loaded as one."""
 
-    encoder: PipelineModel
+    encoder: Encoder
     members: Mapping[str, ClassificationModel]
     rules: Mapping[str, VotingRule]
 
@@ -45,7 +45,7 @@ class Ensemble:
 
     def predict(self, subscribers: DataFrame) -> DataFrame:
         """Add a 0/1 column for each member and each rule. Rows are encoded once for all members."""
-        rows = self.encoder.transform(subscribers).selectExpr(*subscribers.columns, "features")
+        rows = self.encoder.transform(subscribers)
         for name, model in self.members.items():
             columns = {
                 model.predictionCol: name,
@@ -58,14 +58,13 @@ class Ensemble:
 
     def save(self, models: ModelStore, name: str) -> None:
         rules = {column: asdict(rule) for column, rule in self.rules.items()}
-        models.save(name, {"encoder": self.encoder, **self.members}, {"rules": rules})
+        models.save(name, self.members, {"encoder": asdict(self.encoder), "rules": rules})
 
     @classmethod
     def load(cls, models: ModelStore, name: str, version: int | None = None) -> Ensemble:
         saved = models.load(name, version)
-        members = dict(saved.parts)
         rules = {
             column: VotingRule(tuple(rule["voters"]), rule["needed"])
             for column, rule in saved.details["rules"].items()
         }
-        return cls(members.pop("encoder"), members, rules)
+        return cls(Encoder(**saved.details["encoder"]), saved.parts, rules)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import flag, is_finite, literal, named
+from tallyhouse.functions.sql import flag, is_finite, literal
+from tallyhouse.models.fitting import dense_vector
 from tallyhouse.operators.splits import with_split
 
 KEY = "customer_id"
@@ -23,6 +25,8 @@ CATEGORIES = (
     "paperless_billing",
     "payment_method",
 )
+# A value is rare below one in this many rows, so no column can have more categories than this.
+MOST_CATEGORIES = 1000
 
 SHARES = {"train": 0.9, "test": 0.1}
 SEED = 42
@@ -39,26 +43,43 @@ def labeled_split(subscribers: DataFrame, seed: int = SEED) -> DataFrame:
     return with_split(with_label(subscribers), [KEY], SHARES, seed)
 
 
-def fit_encoder(train: DataFrame) -> PipelineModel:
-    """Learn how to turn a subscriber into the vector ``features``, so that every row can be scored.
+@dataclass(frozen=True)
+class Encoder:
+    """Turns any subscriber into numbers that every family of classifiers can take.
 
-    A missing number becomes the training mean. A missing or unseen category sets none of its flags,
-    and a column without any value in ``train`` has none.
+    A missing number becomes its column's mean. Each of a column's ``categories`` gets a 0/1 flag,
+    and a missing, rare or unseen value sets none.
     """
-    means = {name: f"avg({name}) FILTER (WHERE {is_finite(name)})" for name in NUMBERS}
-    known = train.select(*named(**means, **{name: f"count({name})" for name in CATEGORIES})).first()
-    filled = [
-        f"if({is_finite(name)}, {name}, {literal(round(known[name] or 0.0, 6))}) AS {name}_filled"
-        for name in NUMBERS
-    ]
-    numbers = [f"{name}_filled" for name in NUMBERS]
-    categories = [name for name in CATEGORIES if known[name]]
-    indexes = [f"{name}_index" for name in categories]
-    flags = [f"{name}_flags" for name in categories]
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__"),
-        StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexes, outputCols=flags),
-        VectorAssembler(inputCols=[*numbers, *flags], outputCol="features"),
-    ]
-    return Pipeline(stages=stages).fit(train)
+
+    means: Mapping[str, float]
+    categories: Mapping[str, Sequence[str]]
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> Encoder:
+        """Learn the means and the categories."""
+        averages = (f"avg({name}) FILTER (WHERE {is_finite(name)})" for name in NUMBERS)
+        rows, *means = train.selectExpr("count(*)", *averages).first()
+        common = (
+            train.unpivot([], list(CATEGORIES), "name", "value")
+            .groupBy("name", "value")
+            .count()
+            .where(f"value IS NOT NULL AND count * {MOST_CATEGORIES} >= {rows}")
+            .collect()
+        )
+        # Rounding hides the order in which tasks added up the values.
+        return cls(
+            {name: round(mean or 0.0, 6) for name, mean in zip(NUMBERS, means, strict=True)},
+            {name: sorted(row.value for row in common if row.name == name) for name in CATEGORIES},
+        )
+
+    def transform(self, subscribers: DataFrame) -> DataFrame:
+        """Add the vector ``features``."""
+        numbers = [
+            f"if({is_finite(name)}, {name}, {literal(mean)})" for name, mean in self.means.items()
+        ]
+        flags = [
+            flag(f"{name} = {literal(value)}")
+            for name, values in self.categories.items()
+            for value in values
+        ]
+        return subscribers.select("*", dense_vector([*numbers, *flags], "features"))

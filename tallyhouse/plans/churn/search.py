@@ -24,7 +24,7 @@ from tallyhouse.operators.metrics import binary_scores
 from tallyhouse.operators.ranking import first_per_key, top_overall
 from tallyhouse.operators.splits import SPLIT_COLUMN, with_split
 from tallyhouse.plans.churn.ensemble import VOTING_RULES, Ensemble
-from tallyhouse.plans.churn.inputs import KEY, LABEL, SEED, fit_encoder
+from tallyhouse.plans.churn.inputs import KEY, LABEL, SEED, Encoder
 from tallyhouse.session import cached, side_by_side
 from tallyhouse.sources.tables import small_frame
 from tallyhouse.sources.warehouse import Warehouse
@@ -95,7 +95,7 @@ def search_models(
     best family alone; it also has each standard voting rule whose families were searched.
     """
     divided = with_split(train.drop(SPLIT_COLUMN), [KEY], VALIDATION_SHARES, seed + 1)
-    encoder = fit_encoder(divided.where(f"{SPLIT_COLUMN} = 'fit'"))
+    encoder = Encoder.fit(divided.where(f"{SPLIT_COLUMN} = 'fit'"))
     trials = _run_trials(encoder.transform(divided), space, parallelism)
     rows = [
         (number, trial.family, json.dumps(trial.settings), *map(trial.scores.get, SCORES))

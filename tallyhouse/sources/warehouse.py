@@ -46,6 +46,13 @@ class Warehouse:
         return (self.root / "_progress" / stream_name).path
 
     def table(self, name: str) -> DataFrame:
+        """A table or view.
+
+        Without a metastore the catalog ends with its session. What an earlier session saved with
+        ``replace_table`` is then read from its folder.
+        """
+        if not self.has_table(name) and (self.folder(name) / "_SUCCESS").exists():
+            return self.spark.read.parquet(self.folder(name).path)
         return self.spark.table(self.qualified(name))
 
     def replace_table(

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,10 +55,23 @@ def tables(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(params=["tables", "odd_tables"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """In turn the test tables and the ``odd_tables`` that the test's module builds."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
-def large_tables(data_root: Path) -> str:
-    """For models whose quality only shows with more rows."""
-    return str(data_root / "sf0.1")
+def write_tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Saves frames, given by table name, as a new data folder."""
+
+    def write(**frames: DataFrame) -> str:
+        folder = tmp_path_factory.mktemp("tables")
+        for name, rows in frames.items():
+            pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+        return str(folder)
+
+    return write
 
 
 def pytest_make_parametrize_id(argname: str) -> str | None:

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 import pytest
 
@@ -13,9 +14,37 @@ from tallyhouse.sources.tables import load_table
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, column
 
+FEATURE_SCHEMA = ", ".join(
+    [f"{name} double" for name in inputs.NUMBERS] + [f"{name} string" for name in inputs.CATEGORIES]
+)
 
-def test_one_hot_matches_sql(spark, tables):
-    assert_matches_sql(queries.payment_one_hot(spark, tables), tables, expected_sql.PAYMENT_ONE_HOT)
+
+@pytest.fixture(scope="module")
+def odd_tables(frame, write_tables) -> str:
+    """Subscribers who mostly leave if they are new and pay monthly, with some unusable values."""
+    draw = random.Random(7)
+    choices = {
+        **dict.fromkeys(inputs.CATEGORIES, ["Yes", "No"]),
+        "contract_type": ["Monthly", "Monthly", "Annual"],
+        "payment_method": [*queries.PAYMENT_METHODS, "card", "Card "],
+    }
+    rows = []
+    for n in range(2000):
+        row = {name: float(draw.randrange(60)) for name in inputs.NUMBERS}
+        row |= {name: draw.choice(values) for name, values in choices.items()}
+        at_risk = row["tenure"] < 30 and row["contract_type"] == "Monthly"
+        label = "Yes" if draw.random() < (0.9 if at_risk else 0.05) else draw.choice(["No", None])
+        if draw.random() < 0.1:
+            row[draw.choice(inputs.NUMBERS)] = draw.choice([None, math.nan, math.inf])
+            row[draw.choice(inputs.CATEGORIES)] = draw.choice([None] * 8 + ["", f"only {n}"])
+        rows.append((f"c{n}", *row.values(), label))
+    schema = f"customer_id string, {FEATURE_SCHEMA}, churn_string string"
+    return write_tables(subscribers=frame(rows, schema))
+
+
+def test_one_hot_matches_sql(spark, data_dir):
+    flags = queries.payment_one_hot(spark, data_dir)
+    assert_matches_sql(flags, data_dir, expected_sql.PAYMENT_ONE_HOT)
 
 
 def test_only_an_exact_yes_is_churn(frame):
@@ -23,31 +52,29 @@ def test_only_an_exact_yes_is_churn(frame):
     assert column(inputs.with_label(answers), "churn", order="id") == [1, 0, 0, 0, 0]
 
 
-def test_a_tenth_of_the_subscribers_is_held_out(spark, large_tables):
-    split = queries.train_test_split(spark, large_tables)
+def test_a_tenth_of_the_subscribers_is_held_out(spark, odd_tables):
+    split = queries.train_test_split(spark, odd_tables)
     sizes = dict(split.groupBy("split_name").count().collect())
-    total = load_table(spark, large_tables, "subscribers").count()
+    total = load_table(spark, odd_tables, "subscribers").count()
     assert sum(sizes.values()) == total
     assert sizes["test"] == pytest.approx(total / 10, abs=total**0.5)
 
 
 def test_missing_and_unseen_values_are_encoded(frame):
-    columns = [f"{n} double" for n in inputs.NUMBERS] + [f"{c} string" for c in inputs.CATEGORIES]
-
     def subscribers(*rows):
-        return frame([[number] * 4 + [text] * 9 for number, text in rows], ", ".join(columns))
+        return frame([[number] * 4 + [text] * 9 for number, text in rows], FEATURE_SCHEMA)
 
     train = subscribers((1.0, "Yes"), (3.0, "Yes"), (math.inf, "No"))
-    encoder = inputs.fit_encoder(train.selectExpr("* EXCEPT (partner)", "string(NULL) AS partner"))
+    encoder = inputs.Encoder.fit(train.selectExpr("* EXCEPT (partner)", "string(NULL) AS partner"))
     odd = subscribers((None, None), (math.nan, "Maybe"))
     for row in encoder.transform(odd).collect():
         assert list(row.features.toArray()) == [2] * 4 + [0] * 16
 
 
 @pytest.fixture(scope="module")
-def searched(spark, large_tables):
+def searched(spark, odd_tables):
     warehouse = Warehouse.scratch(spark, "test")
-    votes = queries.ensemble_votes(spark, large_tables, warehouse)
+    votes = queries.ensemble_votes(spark, odd_tables, warehouse)
     return warehouse, warehouse.replace_table("votes", votes)
 
 
@@ -81,7 +108,7 @@ class TestSearch:
         report = classification_report(held_out, "churn", [*ALL_FAMILIES, *queries.PREDICTORS])
         assert min(row.macro_f1 for row in report.collect()) > 0.65
 
-    def test_a_packaged_ensemble_predicts_as_its_members_did(self, spark, searched, large_tables):
+    def test_a_packaged_ensemble_predicts_as_its_members_did(self, spark, searched, odd_tables):
         warehouse, votes = searched
         models = ModelStore(warehouse)
         best = Ensemble.load(models, search.BEST_MODELS)
@@ -90,6 +117,18 @@ class TestSearch:
         assert models.versions(queries.PACKAGED_ENSEMBLE) == [1, 2]
         before = votes.select("customer_id", *TREE_FAMILIES).collect()
         assert_rows(
-            queries.ensemble_inference(spark, large_tables, warehouse),
+            queries.ensemble_inference(spark, odd_tables, warehouse),
             [(*row, int(sum(row[1:]) >= 3)) for row in before],
         )
+
+
+@pytest.mark.models
+def test_the_evaluation_counts_only_held_out_subscribers(spark, odd_tables):
+    held_out = queries.train_test_split(spark, odd_tables).where("split_name = 'test'")
+    by_label = dict(held_out.groupBy("churn").count().collect())
+    report = queries.ensemble_evaluation(spark, odd_tables).collect()
+    assert [row.predictor for row in report] == list(queries.PREDICTORS)
+    for row in report:
+        assert row.true_negatives + row.false_positives == by_label[0]
+        assert row.true_positives + row.false_negatives == by_label[1]
+        assert row.macro_f1 > 0.8

@@ -55,7 +55,6 @@ def odd_tables(frame, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("data", ["tables", "odd_tables"])
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -72,14 +71,13 @@ def odd_tables(frame, tmp_path_factory) -> str:
         (recommender.buy_again_ranking_quality, baseline_sql.BUY_AGAIN_QUALITY),
     ],
 )
-def test_query_matches_sql(request, spark, query, sql, data):
-    data_dir = request.getfixturevalue(data)
+def test_query_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
-def test_labels_match_sql_and_have_unique_ids(spark, tables):
-    labels = queries.purchase_labels(spark, tables)
-    assert_matches_sql(labels.drop("id"), tables, expected_sql.PURCHASE_LABELS)
+def test_labels_match_sql_and_have_unique_ids(spark, data_dir):
+    labels = queries.purchase_labels(spark, data_dir)
+    assert_matches_sql(labels.drop("id"), data_dir, expected_sql.PURCHASE_LABELS)
     assert labels.select("id").dropna().distinct().count() == labels.count()
 
 
@@ -102,9 +100,9 @@ def test_positives_of_new_users_and_products_have_no_features(spark, odd_tables)
     assert_rows(queries.label_balance(spark, odd_tables), [(6, 2, 100 / 3, 2)])
 
 
-def test_estimated_reach_comes_close_to_the_exact_counts(spark, large_tables):
-    exact = {row.product_id: row for row in queries.product_metrics(spark, large_tables).collect()}
-    estimates = queries.product_reach(spark, large_tables).collect()
+def test_estimated_reach_comes_close_to_the_exact_counts(spark, data_dir):
+    exact = {row.product_id: row for row in queries.product_metrics(spark, data_dir).collect()}
+    estimates = queries.product_reach(spark, data_dir).collect()
     assert {row.product_id for row in estimates} == exact.keys()
     for name, counted in {"users": "user_id", "orders": "order_id"}.items():
         for last in ("last_30_days", "last_180_days", "last_360_days"):
@@ -113,9 +111,9 @@ def test_estimated_reach_comes_close_to_the_exact_counts(spark, large_tables):
                 assert abs(row[f"{name}_{last}"] - true) <= 0.04 * true
 
 
-def test_aisle_similarity_comes_close_to_the_jaccard_index(spark, tables):
-    found = sorted(queries.aisle_buyer_similarity(spark, tables).collect())
-    wanted = sorted(sql_rows(tables, expected_sql.TRUE_AISLE_SIMILARITY))
+def test_aisle_similarity_comes_close_to_the_jaccard_index(spark, data_dir):
+    found = sorted(queries.aisle_buyer_similarity(spark, data_dir).collect())
+    wanted = sorted(sql_rows(data_dir, expected_sql.TRUE_AISLE_SIMILARITY))
     assert [row[:2] for row in found] == [row[:2] for row in wanted]
     pairs = [(a[2], b[2]) for a, b in zip(found, wanted, strict=True)]
     assert all(estimate == true for estimate, true in pairs if true in (0, 1))

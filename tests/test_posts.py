@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -21,6 +22,20 @@ def posts(frame):
     return lambda *texts: frame([(n, "a", text) for n, text in enumerate(texts)], POST_SCHEMA)
 
 
+@pytest.fixture(scope="module")
+def odd_tables(frame, write_tables) -> str:
+    """More posts on ten themes than fit a mini-batch, with blank, edited and cut lines."""
+    draw = random.Random(17)
+    lines = []
+    for post_id in range(topics.FEWEST_POSTS_PER_BATCH + 1000):
+        theme = draw.choice("ABCDEFGHIÜ")
+        words = [f"{theme}{draw.randrange(12)}" for _ in range(draw.randrange(7))]
+        text = draw.choice([" ", "\t", " The  "]).join(words) if draw.random() < 0.98 else None
+        lines.append(json.dumps({"id": post_id, "full_text": text}))
+    lines += ["", lines[0][:-3], json.dumps({"id": 1, "full_text": "edited"})]
+    return write_tables(post_lines=frame(enumerate(lines), "line_id bigint, json_line string"))
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -29,8 +44,8 @@ def posts(frame):
         (queries.term_weights, expected_sql.TERM_WEIGHTS),
     ],
 )
-def test_query_matches_sql(spark, tables, query, sql):
-    assert_matches_sql(query(spark, tables), tables, sql)
+def test_query_matches_sql(spark, data_dir, query, sql):
+    assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
 def test_tokens_split_only_at_ascii_white_space(posts):
@@ -93,7 +108,7 @@ def test_two_plain_themes_become_two_topics(warehouse, posts):
     assert [heads.get(topic) for topic in main_topics] == ["tea", "goal"] * 20 + [None]
 
 
-@pytest.fixture(scope="module", params=["tables", "large_tables"])
+@pytest.fixture(scope="module", params=["tables", "odd_tables"])
 def fitted(request, spark):
     """The saved features, their ten-topic model, and the posts that hold each term."""
     extracted = queries.extract(spark, request.getfixturevalue(request.param))

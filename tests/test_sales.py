@@ -11,7 +11,7 @@ from tests.support import assert_matches_sql, assert_rows, sql_rows
 
 
 @pytest.fixture(scope="module")
-def odd_tables(frame, tmp_path_factory) -> str:
+def odd_tables(frame, write_tables) -> str:
     """Returns, repeated lines, nulls, and lines without an order, a date or a product."""
     november, december = datetime(2000, 11, 30, 23, 59), datetime(2000, 12, 2)
     orders = [(1, 10, december), (2, 10, november), (3, None, december), (4, 11, None)]
@@ -22,18 +22,13 @@ def odd_tables(frame, tmp_path_factory) -> str:
     lines += [(1, None, 9.0, 0.0, "N")]
     line_schema = """l_orderkey bigint, l_partkey bigint, l_extendedprice double, l_discount double,
         l_returnflag string, l_suppkey bigint, l_quantity double"""
-    frames = {
-        "orders": frame(orders, "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz"),
-        "part": frame([(1, "PROMO"), (2, "promo "), (3, None)], "p_partkey bigint, p_type string"),
-        "lineitem": frame([(*line, None, 1.0) for line in lines], line_schema),
-    }
-    folder = tmp_path_factory.mktemp("odd")
-    for name, rows in frames.items():
-        rows.write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
-@pytest.mark.parametrize("data", ["tables", "odd_tables"])
+    return write_tables(
+        orders=frame(orders, "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz"),
+        part=frame([(1, "PROMO"), (2, "promo "), (3, None)], "p_partkey bigint, p_type string"),
+        lineitem=frame([(*line, None, 1.0) for line in lines], line_schema),
+    )
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -46,8 +41,7 @@ def odd_tables(frame, tmp_path_factory) -> str:
         (queries.customer_overlap, expected_sql.TRUE_CUSTOMER_OVERLAP),
     ],
 )
-def test_query_matches_sql(request, spark, query, sql, data):
-    data_dir = request.getfixturevalue(data)
+def test_query_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
@@ -86,9 +80,7 @@ def test_a_reload_touches_only_the_months_of_the_extract(spark, warehouse, odd_t
     assert_rows(base.monthly_sales(sales), wanted)
 
 
-@pytest.mark.parametrize("data", ["tables", "odd_tables"])
-def test_merged_sketches_come_close_to_the_true_counts(request, spark, data):
-    data_dir = request.getfixturevalue(data)
+def test_merged_sketches_come_close_to_the_true_counts(spark, data_dir):
     found = sorted(queries.transaction_rollup(spark, data_dir).collect())
     wanted = sorted(sql_rows(data_dir, expected_sql.TRUE_TRANSACTION_ROLLUP))
     assert [row[:3] for row in found] == [row[:3] for row in wanted]

@@ -47,7 +47,7 @@ def series(frame):
 
 
 @pytest.fixture(scope="module")
-def odd_tables(frame, tmp_path_factory) -> str:
+def odd_tables(frame, write_tables) -> str:
     """Series of very different lengths, full of gaps, nulls and values that make no sense."""
     draw = random.Random(5)
 
@@ -65,13 +65,11 @@ def odd_tables(frame, tmp_path_factory) -> str:
         for day in draw.sample(range(181), size)
     ]
     terms = [(sku % 2, sku, units(0, 2), units(1, 5), units(3)) for sku in range(3, 14)]
-    folder = tmp_path_factory.mktemp("odd")
-    frame(days, PANEL_SCHEMA).write.parquet(f"{folder}/shelf_days.parquet")
-    frame(terms * 2, TERMS_SCHEMA).write.parquet(f"{folder}/lead_times.parquet")
-    return str(folder)
+    return write_tables(
+        shelf_days=frame(days, PANEL_SCHEMA), lead_times=frame(terms * 2, TERMS_SCHEMA)
+    )
 
 
-@pytest.mark.parametrize("data", ["tables", "odd_tables"])
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -91,8 +89,7 @@ def odd_tables(frame, tmp_path_factory) -> str:
         (queries.forecast_recent_window, expected_sql.RECENT_WINDOW),
     ],
 )
-def test_query_matches_sql(request, spark, query, sql, data):
-    data_dir = request.getfixturevalue(data)
+def test_query_matches_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 

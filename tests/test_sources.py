@@ -1,6 +1,7 @@
 """Files, warehouse tables, and tables that change while they are read."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyhouse.sources.files import read_csv, read_lines, write_csv
 from tallyhouse.sources.versioned import VersionedTable
@@ -46,6 +47,14 @@ def test_replacing_a_table_replaces_its_schema(warehouse, frame):
     assert warehouse.spark.catalog.getTable(warehouse.qualified("facts")).tableType == "EXTERNAL"
 
 
+def test_a_saved_table_outlives_its_catalog_entry(warehouse, frame):
+    warehouse.replace_table("facts", frame(FIRST_ROWS, SCHEMA))
+    warehouse.spark.sql(f"DROP TABLE {warehouse.qualified('facts')}")
+    assert_rows(warehouse.table("facts"), FIRST_ROWS)
+    with pytest.raises(AnalysisException, match="never_saved"):
+        warehouse.table("never_saved")
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b"])
 def test_a_table_name_cannot_leave_the_warehouse(warehouse, name):
     with pytest.raises(ValueError, match="table name"):

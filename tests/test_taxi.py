@@ -1,6 +1,7 @@
 """Trip feature tables, lookups from them, and the fare models."""
 
 import math
+import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -34,6 +35,24 @@ def epoch(minutes):
     return int(MIDNIGHT.replace(tzinfo=timezone.utc).timestamp()) + minutes * 60
 
 
+@pytest.fixture(scope="module")
+def odd_tables(frame, write_tables) -> str:
+    """Trips around the turn of the month, on and just past quarter hours, priced by distance."""
+    draw = random.Random(13)
+    trips = []
+    for n in range(1500):
+        start = MIDNIGHT + timedelta(minutes=5 * draw.randint(-900, 600), microseconds=n % 2)
+        miles, zips = draw.uniform(0, 12), draw.choices([20001, 20002, 20003], k=2)
+        fare = 3 + 2.5 * miles + 4 * (20002 in zips) + draw.gauss(0, 1)
+        row = [n, start, start + timedelta(minutes=draw.choice([-5, 10, 30])), miles, fare, *zips]
+        if draw.random() < 0.06:
+            row[draw.randint(1, 6)] = None
+        elif draw.random() < 0.02:
+            row[draw.randint(3, 4)] = draw.choice([math.nan, math.inf, -1.0])
+        trips.append([*row, start])
+    return write_tables(taxi_trips=frame(trips, windows.TRIP_SCHEMA))
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -43,8 +62,8 @@ def epoch(minutes):
         (queries.fare_training_set, expected_sql.FARE_TRAINING_SET),
     ],
 )
-def test_query_matches_sql(spark, tables, query, sql):
-    assert_matches_sql(query(spark, tables), tables, sql)
+def test_query_matches_sql(spark, data_dir, query, sql):
+    assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
 def test_a_trip_is_in_four_windows_named_by_their_end(frame):
@@ -92,16 +111,16 @@ def test_streams_count_late_trips_once(spark, warehouse, tables, tmp_path, feed,
 
 
 @pytest.fixture(scope="module")
-def trained(spark, tables):
+def trained(spark, odd_tables):
     warehouse = Warehouse.scratch(spark, "test")
-    return warehouse, queries.fare_model_train(spark, tables, warehouse)
+    return warehouse, queries.fare_model_train(spark, odd_tables, warehouse)
 
 
 @pytest.mark.models
 class TestBoostedModel:
-    def test_it_predicts_held_out_fares(self, trained, tables):
+    def test_it_predicts_held_out_fares(self, trained, odd_tables):
         _, rows = trained
-        priced = sql_rows(tables, "SELECT trip_id FROM taxi_trips WHERE isfinite(fare_amount)")
+        priced = sql_rows(odd_tables, "SELECT trip_id FROM taxi_trips WHERE isfinite(fare_amount)")
         assert_rows(rows.select("trip_id"), priced)
         held_out = rows.where("split_name = 'test'")
         assert held_out.count() == pytest.approx(len(priced) / 4, abs=2 * len(priced) ** 0.5)
@@ -113,11 +132,12 @@ class TestBoostedModel:
         looked_up = [lookup["table"] for lookup in saved.details["training_set"]["lookups"]]
         assert looked_up == ["trip_pickup_features", "trip_dropoff_features"]
 
-    def test_scoring_repeats_the_predictions_to_the_cent(self, spark, trained, tables):
+    def test_scoring_repeats_the_predictions_to_the_cent(self, spark, trained, odd_tables):
         warehouse, rows = trained
-        scored = queries.fare_batch_scoring(spark, tables, warehouse)
+        scored = queries.fare_batch_scoring(spark, odd_tables, warehouse)
         assert ModelStore(warehouse).versions(fares.BOOSTED_MODEL) == [1]
-        assert_rows(scored.select("trip_id"), sql_rows(tables, "SELECT trip_id FROM taxi_trips"))
+        every_trip = sql_rows(odd_tables, "SELECT trip_id FROM taxi_trips")
+        assert_rows(scored.select("trip_id"), every_trip)
         cents = dict(scored.select("trip_id", "predicted_fare_amount").collect())
         assert all(abs(cents[row.trip_id] - row.prediction) <= 0.00501 for row in rows.collect())
 
@@ -129,11 +149,11 @@ class TestBoostedModel:
 
 
 @pytest.mark.models
-def test_the_forest_is_validated_on_the_next_month(spark, tables, warehouse):
-    rows = queries.fare_model_date_holdout(spark, tables, warehouse)
+def test_the_forest_is_validated_on_the_next_month(spark, odd_tables, warehouse):
+    rows = queries.fare_model_date_holdout(spark, odd_tables, warehouse)
     by_month = """SELECT month(tpep_pickup_datetime), count(*) FROM taxi_trips
         WHERE isfinite(fare_amount) GROUP BY 1"""
-    trips = dict(sql_rows(tables, by_month))
+    trips = dict(sql_rows(odd_tables, by_month))
     measures = ["count(*)", "avg(pow(prediction - fare_amount, 2))", "var_samp(fare_amount)"]
     count, error, variance = rows.selectExpr(*measures).first()
     assert count == trips[2]
