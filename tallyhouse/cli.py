@@ -35,6 +35,7 @@ OPTION_TYPES = {
     "TimeRange": {"type": TimeRange.parse, "metavar": "START..END"},
     "Sequence[str]": {"type": str, "nargs": "+"},
     "Sequence[int]": {"type": int, "nargs": "+"},
+    "Sequence[TimeRange]": {"type": TimeRange.parse, "metavar": "START..END", "nargs": "+"},
 }
 
 

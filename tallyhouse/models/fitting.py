@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import cached
+from tallyhouse.session import checkpointed
 
 FEWEST_ROWS_PER_TASK = 20_000
 MOST_ROWS_PER_TASK = 1_000_000
 
 
-@contextmanager
 def training_rows(
-    rows: DataFrame, keys: Sequence[str], fewest_per_task: int = FEWEST_ROWS_PER_TASK
-) -> Iterator[DataFrame]:
-    """``rows`` cached in even partitions, in an order fixed by their unique ``keys``.
-
-    Learners seed their sampling per partition, so a fixed layout makes a fit repeatable, also when
-    a lost partition is recomputed. Small inputs get few partitions, since every pass pays per task.
+    rows: DataFrame,
+    keys: Sequence[str],
+    encode: Callable[[DataFrame], DataFrame],
+    fewest_per_task: int = FEWEST_ROWS_PER_TASK,
+) -> DataFrame:
+    """``rows`` dealt out evenly, ordered by their unique ``keys``, encoded and checkpointed.
+
+    Learners seed their sampling per partition, so a fixed layout makes a fit repeatable. The
+    checkpoint keeps the plan behind the rows out of every pass's tasks, and a lost executor from
+    running that plan again. Small inputs get few partitions, since every pass pays per task.
     """
     count = rows.count()
     if count == 0:
@@ -32,15 +34,17 @@ def training_rows(
     tasks = max(
         min(math.ceil(count / fewest_per_task), cores), math.ceil(count / MOST_ROWS_PER_TASK)
     )
-    laid_out = rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
-    with cached(laid_out, now=True):
-        yield laid_out
+    return checkpointed(encode(rows.repartition(tasks, *keys).sortWithinPartitions(*keys)))
 
 
 def dense_vector(values: Sequence[str], name: str) -> Column:
-    """SQL expressions as a vector whose size is declared, which spares a learner a job."""
-    vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
-    return vector.alias(name, metadata={"ml_attr": {"num_attrs": len(values)}})
+    """SQL expressions as a vector."""
+    return as_vector(array_to_vector(F.expr(f"array({', '.join(values)})")), name, len(values))
+
+
+def as_vector(vector: Column, name: str, size: int) -> Column:
+    """Declare a vector's size and nothing else, which spares a learner a job to find it out."""
+    return vector.alias(name, metadata={"ml_attr": {"num_attrs": size}})
 
 
 def as_category(index: Column, name: str, size: int) -> Column:

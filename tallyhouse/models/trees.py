@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor, RegressionModel
@@ -51,11 +52,9 @@ class BinnedTrees:
         # A forest grows all its trees in the same passes, so far fewer cells fill a task.
         is_forest = isinstance(learner, RandomForestRegressor)
         per_task = FEWEST_FOREST_CELLS_PER_TASK if is_forest else FEWEST_ROWS_PER_TASK
-        with (
-            cached(_with_bins(rows, edges).groupBy(*cell).agg(*summary)) as cells,
-            training_rows(_with_vector(cells, edges), cell, per_task) as laid_out,
-        ):
-            return cls(edges, learner.fit(laid_out, {learner.weightCol: "weight"}))
+        with cached(_with_bins(rows, edges).groupBy(*cell).agg(*summary)) as cells:
+            laid_out = training_rows(cells, cell, partial(_with_vector, edges=edges), per_task)
+        return cls(edges, learner.fit(laid_out, {learner.weightCol: "weight"}))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``. Missing inputs have a bin of their own, so every row gets one."""

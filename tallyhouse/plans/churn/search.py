@@ -25,7 +25,7 @@ from tallyhouse.operators.ranking import first_per_key, top_overall
 from tallyhouse.operators.splits import SPLIT_COLUMN, with_split
 from tallyhouse.plans.churn.ensemble import VOTING_RULES, Ensemble
 from tallyhouse.plans.churn.inputs import KEY, LABEL, SEED, Encoder
-from tallyhouse.session import cached, side_by_side
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import small_frame
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -96,7 +96,7 @@ def search_models(
     """
     divided = with_split(train.drop(SPLIT_COLUMN), [KEY], VALIDATION_SHARES, seed + 1)
     encoder = Encoder.fit(divided.where(f"{SPLIT_COLUMN} = 'fit'"))
-    trials = _run_trials(encoder.transform(divided), space, parallelism)
+    trials = _run_trials(divided, encoder, space, parallelism)
     rows = [
         (number, trial.family, json.dumps(trial.settings), *map(trial.scores.get, SCORES))
         for number, trial in enumerate(trials, start=1)
@@ -124,22 +124,25 @@ def best_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def _run_trials(encoded: DataFrame, space: SearchSpace, parallelism: int) -> list[Trial]:
-    label = as_category(F.col(LABEL), LABEL, 2)
-    fit, validate = (
-        encoded.where(f"{SPLIT_COLUMN} = '{part}'").select(KEY, label, "features")
+def _run_trials(
+    divided: DataFrame, encoder: Encoder, space: SearchSpace, parallelism: int
+) -> list[Trial]:
+    def encode(rows: DataFrame) -> DataFrame:
+        return encoder.transform(rows).select(as_category(F.col(LABEL), LABEL, 2), "features")
+
+    fitted_on, judged_on = (
+        training_rows(divided.where(f"{SPLIT_COLUMN} = '{part}'"), [KEY], encode)
         for part in VALIDATION_SHARES
     )
-    with training_rows(fit, [KEY]) as fitted_on, cached(validate, now=True):
-
-        def run_trial(family: str, settings: Mapping[str, float]) -> Trial:
-            own = dict(settings)
-            cutoff = own.pop("cutoff", 0.5)
-            learner = LEARNERS[family](labelCol=LABEL, **own).setThresholds([1 - cutoff, cutoff])
-            model = learner.fit(fitted_on)
-            scored = model.transform(validate).withColumn("probability", positive_probability())
-            scores = binary_scores(scored, LABEL, "prediction", "probability").first()
-            return Trial(family, settings, model, scores.asDict())
-
-        trials = [partial(run_trial, family, each) for family in space for each in space[family]]
-        return side_by_side(encoded.sparkSession, trials, parallelism)
+
+    def run_trial(family: str, settings: Mapping[str, float]) -> Trial:
+        own = dict(settings)
+        cutoff = own.pop("cutoff", 0.5)
+        learner = LEARNERS[family](labelCol=LABEL, **own).setThresholds([1 - cutoff, cutoff])
+        model = learner.fit(fitted_on)
+        scored = model.transform(judged_on).withColumn("probability", positive_probability())
+        scores = binary_scores(scored, LABEL, "prediction", "probability").first()
+        return Trial(family, settings, model, scores.asDict())
+
+    trials = [partial(run_trial, family, each) for family in space for each in space[family]]
+    return side_by_side(divided.sparkSession, trials, parallelism)

@@ -49,15 +49,14 @@ def fit_topic_models(
     """One model per topic count, fitted side by side."""
     if features.vocabulary().isEmpty():
         return [None for _ in topic_counts]
-    vectors = with_count_vectors(features.read()).select("post_id", "counts")
-    with training_rows(vectors, ["post_id"], FEWEST_POSTS_PER_TASK) as corpus:
-        share = min(1.0, max(SMALLEST_BATCH_SHARE, FEWEST_POSTS_PER_BATCH / corpus.count()))
-        settings = {"maxIter": iterations, "seed": seed, "subsamplingRate": share, **LEARNING_RATES}
+    corpus = training_rows(features.read(), ["post_id"], _count_vectors, FEWEST_POSTS_PER_TASK)
+    share = min(1.0, max(SMALLEST_BATCH_SHARE, FEWEST_POSTS_PER_BATCH / corpus.count()))
+    settings = {"maxIter": iterations, "seed": seed, "subsamplingRate": share, **LEARNING_RATES}
 
-        def fit(k: int) -> LocalLDAModel:
-            return LDA(featuresCol="counts", k=k, topicConcentration=1 / k, **settings).fit(corpus)
+    def fit(k: int) -> LocalLDAModel:
+        return LDA(featuresCol="counts", k=k, topicConcentration=1 / k, **settings).fit(corpus)
 
-        return side_by_side(corpus.sparkSession, [partial(fit, k) for k in topic_counts])
+    return side_by_side(corpus.sparkSession, [partial(fit, k) for k in topic_counts])
 
 
 def compare_models(features: PostFeatures, models: Sequence[LocalLDAModel | None]) -> DataFrame:
@@ -111,6 +110,10 @@ def topic_mixtures(features: PostFeatures, model: LocalLDAModel | None) -> DataF
     )
 
 
+def _count_vectors(posts: DataFrame) -> DataFrame:
+    return with_count_vectors(posts).select("counts")
+
+
 def _with_shares(features: PostFeatures, model: LocalLDAModel | None) -> DataFrame:
     posts = with_count_vectors(features.read())
     if model is None:

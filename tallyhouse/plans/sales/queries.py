@@ -30,13 +30,17 @@ def base_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
 
 
 def external_table(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    rows_per_file: int = base.ROWS_PER_FILE,
+    codec: str = base.CODEC,
 ) -> DataFrame:
     """Export the line items by month of shipping, and summarize the registered table."""
     warehouse = warehouse or Warehouse.scratch(spark, "sales")
-    line_items = load_table(spark, data_dir, "lineitem")
-    exported = base.export_by_month(warehouse, "lineitem", line_items, "l_shipdate")
-    return base.monthly_shipments(exported)
+    lines = load_table(spark, data_dir, "lineitem")
+    saved = base.export_by_month(warehouse, "lineitem", lines, "l_shipdate", rows_per_file, codec)
+    return base.monthly_shipments(saved)
 
 
 def customer_feature_table(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.features import FeatureStore
+from tallyhouse.functions.time import TimeRange
 from tallyhouse.plans.taxi.tables import DROPOFF_TABLE, PICKUP_TABLE, TripFeatureTable
 from tallyhouse.plans.taxi.windows import TRIP_SCHEMA
 from tallyhouse.sources.warehouse import Warehouse
@@ -32,6 +33,18 @@ def keep_dropoff_features(
     return _keep_current(DROPOFF_TABLE, warehouse, folder, every, files_per_batch)
 
 
+def backfill_features(warehouse: Warehouse, folder: str, time_range: TimeRange) -> DataFrame:
+    """Compute a time range of both saved feature tables again, to take in late trips.
+
+    Returns the pickup table. The streams need no backfill: they count late trips as these land.
+    """
+    store = FeatureStore(warehouse)
+    trips = warehouse.spark.read.schema(TRIP_SCHEMA).parquet(folder, recursiveFileLookup=True)
+    for table in (PICKUP_TABLE, DROPOFF_TABLE):
+        table.merge(store, trips, time_range)
+    return store.read(PICKUP_TABLE.name)
+
+
 def _keep_current(
     table: TripFeatureTable,
     warehouse: Warehouse,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -21,38 +22,46 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import load_table
 from tallyhouse.sources.warehouse import Warehouse
 
-FIRST_LOAD = TimeRange(datetime(2016, 1, 1), datetime(2016, 1, 31))
-SECOND_LOAD = TimeRange(datetime(2016, 2, 1), datetime(2016, 2, 29))
+LOADS = (
+    TimeRange(datetime(2016, 1, 1), datetime(2016, 1, 31)),
+    TimeRange(datetime(2016, 2, 1), datetime(2016, 2, 29)),
+)
 JANUARY = TimeRange(datetime(2016, 1, 1), datetime(2016, 2, 1))
 FEBRUARY = TimeRange(datetime(2016, 2, 1), datetime(2016, 3, 1))
 
 
 def pickup_feature_table(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    loads: Sequence[TimeRange] = LOADS,
 ) -> DataFrame:
-    """Create the pickup feature table from one month of trips and merge the next month in."""
-    return _loaded(spark, data_dir, warehouse, PICKUP_TABLE).read(PICKUP_TABLE.name)
+    """Create the pickup feature table from a first range of trips, and merge the later ones in."""
+    return _loaded(spark, data_dir, warehouse, [PICKUP_TABLE], loads).read(PICKUP_TABLE.name)
 
 
 def dropoff_feature_table(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    loads: Sequence[TimeRange] = LOADS,
 ) -> DataFrame:
-    """Create the drop-off feature table from one month of trips and merge the next month in."""
-    return _loaded(spark, data_dir, warehouse, DROPOFF_TABLE).read(DROPOFF_TABLE.name)
+    """Create the drop-off feature table from a first range of trips, and merge later ones in."""
+    return _loaded(spark, data_dir, warehouse, [DROPOFF_TABLE], loads).read(DROPOFF_TABLE.name)
 
 
 def weekend_rides_report(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Weekend and weekday ride totals from the saved drop-off feature table."""
-    return weekend_rides(_loaded(spark, data_dir, warehouse, DROPOFF_TABLE).warehouse)
+    return weekend_rides(_loaded(spark, data_dir, warehouse, [DROPOFF_TABLE]).warehouse)
 
 
 def fare_training_set(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Every trip with the features looked up from the two saved feature tables."""
-    store = _loaded(spark, data_dir, warehouse, PICKUP_TABLE, DROPOFF_TABLE)
+    store = _loaded(spark, data_dir, warehouse)
     return fares.training_set(store, _trips(spark, data_dir))
 
 
@@ -60,7 +69,7 @@ def fare_model_train(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Train and save the boosted fare model, and return its prediction for every priced trip."""
-    store = _loaded(spark, data_dir, warehouse, PICKUP_TABLE, DROPOFF_TABLE)
+    store = _loaded(spark, data_dir, warehouse)
     return fares.train_boosted_model(store, _trips(spark, data_dir, spread=True))
 
 
@@ -102,14 +111,19 @@ def _trips(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFram
 
 
 def _loaded(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None, *tables: TripFeatureTable
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None,
+    tables: Sequence[TripFeatureTable] = (PICKUP_TABLE, DROPOFF_TABLE),
+    loads: Sequence[TimeRange] = LOADS,
 ) -> FeatureStore:
     store = FeatureStore(warehouse or Warehouse.scratch(spark, "taxi"))
     trips = _trips(spark, data_dir)
 
     def load(table: TripFeatureTable) -> None:
-        table.create(store, trips, FIRST_LOAD)
-        table.merge(store, trips, SECOND_LOAD)
+        table.create(store, trips, loads[0])
+        for time_range in loads[1:]:
+            table.merge(store, trips, time_range)
 
     side_by_side(spark, [partial(load, table) for table in tables])
     return store

@@ -18,6 +18,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # For sessions that the library starts itself.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams and searches repeat their plans. These two keep the generated code compiled meanwhile.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -6,8 +6,8 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans.sales import base, expected_sql, queries, sketches
-from tests.support import assert_matches_sql, assert_rows, sql_rows
+from tallyhouse.plans.sales import base, expected_sql, feeds, queries, sketches
+from tests.support import assert_matches_sql, assert_rows, land, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -67,17 +67,17 @@ def test_saved_sales_are_ordered_by_date_and_category(spark, warehouse, tables):
     assert all(first <= second for first, second in pairwise(keys))
 
 
-def test_a_reload_touches_only_the_months_of_the_extract(spark, warehouse, odd_tables):
+def test_a_reload_touches_only_the_months_of_the_extract(spark, warehouse, odd_tables, tmp_path):
     def other_files(sales):
         return {path for path in sales.inputFiles() if "month_id=200011" not in path}
 
     before = other_files(queries.base_table(spark, odd_tables, warehouse))
     extract = queries.sales_lines(spark, odd_tables).where("month_id = 200011 AND net_paid > 0")
+    land(tmp_path, extract)
     for _ in range(2):
-        sales = base.reload_months(warehouse, extract)
-    assert other_files(sales) == before
-    wanted = [(199501, 1, 0, 9), (200011, 1, 0, 30), (200012, 5, 0, 239)]
-    assert_rows(base.monthly_sales(sales), wanted)
+        summary = feeds.reload_months(warehouse, str(tmp_path))
+    assert other_files(warehouse.table("sales")) == before
+    assert_rows(summary, [(199501, 1, 0, 9), (200011, 1, 0, 30), (200012, 5, 0, 239)])
 
 
 def test_merged_sketches_come_close_to_the_true_counts(spark, data_dir):

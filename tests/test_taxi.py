@@ -10,7 +10,7 @@ from tallyhouse.features import FeatureStore
 from tallyhouse.functions.time import TimeRange
 from tallyhouse.models.store import ModelStore
 from tallyhouse.plans.taxi import expected_sql, fares, feeds, queries, windows
-from tallyhouse.plans.taxi.tables import PICKUP_TABLE
+from tallyhouse.plans.taxi.tables import DROPOFF_TABLE, PICKUP_TABLE
 from tallyhouse.sources.tables import load_table
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import (
@@ -84,14 +84,16 @@ def test_a_ride_is_classed_by_the_local_end_of_its_window(frame):
     assert column(windows.dropoff_features(trips), "dropoff_is_weekend", order="ts") == [1, 0]
 
 
-def test_a_backfill_replaces_windows_and_never_adds_to_them(warehouse, frame):
-    store = FeatureStore(warehouse)
-    known, late = [trip(-30), trip(-30), trip(0)], [trip(-30), trip(0)]
-    PICKUP_TABLE.create(store, frame(known, windows.TRIP_SCHEMA))
+def test_a_backfill_replaces_windows_and_never_adds_to_them(warehouse, frame, tmp_path):
+    known, late = [trip(-30), trip(-30), trip(0)], [trip(-30), trip(0), trip(0)]
+    for table in (PICKUP_TABLE, DROPOFF_TABLE):
+        table.create(FeatureStore(warehouse), frame(known, windows.TRIP_SCHEMA))
+    land(tmp_path, frame(known + late, windows.TRIP_SCHEMA))
     for _ in range(2):
-        PICKUP_TABLE.merge(store, frame(known + late, windows.TRIP_SCHEMA), TimeRange(MIDNIGHT))
-    counts = column(store.read(PICKUP_TABLE.name), "count_trips_window_1h_pickup_zip", order="ts")
-    assert counts == [2, 2, 2, 2, 2, 2]
+        pickups = feeds.backfill_features(warehouse, str(tmp_path), TimeRange(MIDNIGHT))
+    dropoffs = warehouse.table(DROPOFF_TABLE.name)
+    assert column(pickups, "count_trips_window_1h_pickup_zip", order="ts") == [2, 2, 3, 3, 3, 3]
+    assert column(dropoffs, "count_trips_window_30m_dropoff_zip", order="ts") == [2, 3]
 
 
 @pytest.mark.parametrize(
