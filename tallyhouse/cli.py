@@ -29,6 +29,7 @@ JOB_MODULES = ("queries", "feeds")
 OPTION_TYPES = {
     "str": {"type": str},
     "str | None": {"type": lambda text: text or None},
+    "bool": {"action": argparse.BooleanOptionalAction},
     "int": {"type": int},
     "float": {"type": float},
     "date": {"type": date.fromisoformat},

@@ -8,16 +8,16 @@ from tallyhouse.plans.grocery import orders
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def load_orders(warehouse: Warehouse, export: str) -> DataFrame:
+def load_orders(warehouse: Warehouse, export: str, line_breaks: bool = False) -> DataFrame:
     """Replace the order headers from CSV files, adding the days to each user's last order."""
-    return orders.load_source(warehouse, "orders", export)
+    return orders.load_source(warehouse, "orders", export, line_breaks)
 
 
-def load_history(warehouse: Warehouse, folder: str) -> DataFrame:
+def load_history(warehouse: Warehouse, folder: str, line_breaks: bool = False) -> DataFrame:
     """Replace all five tables of the order history, and the view that flattens them.
 
     ``folder`` has the CSV files of each table in a subfolder of its name: ``orders``,
     ``order_products``, ``products``, ``aisles`` and ``departments``.
     """
     paths = {table: f"{folder.rstrip('/')}/{table}" for table in orders.SOURCE_SCHEMAS}
-    return orders.prepare_history(warehouse, paths)
+    return orders.prepare_history(warehouse, paths, line_breaks)

@@ -65,18 +65,25 @@ def order_details(orders: DataFrame, lines: DataFrame, products: DataFrame) -> D
     return purchases(with_days_to_last_order(orders), lines, products).select(*DETAIL_COLUMNS)
 
 
-def load_source(warehouse: Warehouse, table: str, csv_path: str) -> DataFrame:
-    """Replace one of the five tables with the content of its CSV files."""
-    schema = SOURCE_SCHEMAS[table]
-    rows = read_csv(warehouse.spark, csv_path, schema, line_breaks=table in CATALOG_SCHEMAS)
+def load_source(
+    warehouse: Warehouse, table: str, csv_path: str, line_breaks: bool = False
+) -> DataFrame:
+    """Replace one of the five tables with the content of its CSV files.
+
+    ``line_breaks`` allows them in the orders' text too, at the price of one task per file.
+    """
+    whole_files = table in CATALOG_SCHEMAS or (line_breaks and table == "orders")
+    rows = read_csv(warehouse.spark, csv_path, SOURCE_SCHEMAS[table], line_breaks=whole_files)
     if table == "orders":
         rows = with_days_to_last_order(rows)
     return warehouse.replace_table(table, rows)
 
 
-def prepare_history(warehouse: Warehouse, csv_paths: Mapping[str, str]) -> DataFrame:
+def prepare_history(
+    warehouse: Warehouse, csv_paths: Mapping[str, str], line_breaks: bool = False
+) -> DataFrame:
     """Load the tables named in ``csv_paths`` and replace the view ``order_details`` over them."""
-    loads = [partial(load_source, warehouse, table, path) for table, path in csv_paths.items()]
+    loads = [partial(load_source, warehouse, *source, line_breaks) for source in csv_paths.items()]
     side_by_side(warehouse.spark, loads)
     return warehouse.replace_view(
         DETAILS_VIEW,

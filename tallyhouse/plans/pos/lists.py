@@ -34,11 +34,11 @@ def change_types(spark: SparkSession) -> DataFrame:
 
 
 def load_lists(warehouse: Warehouse, csv_paths: Mapping[str, str]) -> None:
-    """Replace each named list's table with the content of its CSV files."""
+    """Replace each named list's table with its CSV files. An empty name counts as none."""
 
     def load(table: str) -> None:
         rows = read_csv(warehouse.spark, csv_paths[table], LIST_SCHEMAS[table], line_breaks=True)
-        warehouse.replace_table(table, rows)
+        warehouse.replace_table(table, rows.replace("", None))
 
     side_by_side(warehouse.spark, [partial(load, table) for table in csv_paths])
 

@@ -13,6 +13,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Naming another text for null keeps Spark from reading a quoted empty value as null too.
+KEEP_EMPTY_TEXT = {"nullValue": "\0null"}
 
 
 def read_csv(
@@ -23,12 +25,12 @@ def read_csv(
     ``line_breaks`` allows them inside quoted values. Such a file cannot be split among tasks, so
     leave it off for fact tables.
     """
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, multiLine=line_breaks)
-    return reader.csv(paths if isinstance(paths, str) else list(paths))
+    reader = spark.read.options(**CSV_DIALECT, **KEEP_EMPTY_TEXT, multiLine=line_breaks)
+    return reader.schema(schema).csv(paths if isinstance(paths, str) else list(paths))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder from which ``read_csv`` gets the same values; empty text becomes null."""
+    """Write a new folder from which ``read_csv`` gets the same values."""
     rows.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tallyhouse.operators.candidates import TILE, offer_candidates
 from tallyhouse.plans.grocery import metrics, orders
 from tallyhouse.plans.pos import counts, inventory, lists, messages
 from tallyhouse.plans.sales import base
@@ -77,6 +78,13 @@ def test_the_lines_of_a_best_selling_product_are_split_among_tasks(spark):
     assert re.search(r"Join\(skew=true\) \[product_id", plan)
 
 
+def test_offers_are_ranked_where_they_are_made(spark):
+    offers = offer_candidates(spark.range(1000).toDF("user"), "user", spark.range(3).toDF("item"))
+    ranked = offers.selectExpr(f"row_number() OVER (PARTITION BY {TILE}, user ORDER BY item)")
+    after_the_join, _ = final_plan(ranked).split("SortMergeJoin")
+    assert "Exchange" not in after_the_join
+
+
 def test_a_grid_of_features_is_one_aggregation(spark, tables):
     plan = final_plan(sales.customer_category_stats(spark, tables))
     assert plan.count("HashAggregate") == 2

@@ -152,7 +152,7 @@ def test_a_pick_up_counts_only_in_a_named_store(spark, frame):
 
 
 def test_lists_load_from_csv_and_a_second_run_replaces_them(warehouse, tmp_path):
-    land_text(tmp_path / "stores", ["id,name", '1," Shop, ""No. 1"" "', "2,"])
+    land_text(tmp_path / "stores", ["id,name", '1," Shop, ""No. 1"" "', "2,", '3,""'])
     land_text(tmp_path / "items", ["id,name,supplier,safety", '3,"two\nlines",,5'])
     land_text(tmp_path / "types", ["id,name", "1,sale"])
     paths = [str(tmp_path / name) for name in ("stores", "items", "types")]
@@ -162,6 +162,7 @@ def test_lists_load_from_csv_and_a_second_run_replaces_them(warehouse, tmp_path)
         [
             ("store", 1, ' Shop, "No. 1" ', None, None),
             ("store", 2, None, None, None),
+            ("store", 3, None, None, None),
             ("item", 3, "two\nlines", None, 5),
             ("change_type", 1, "sale", None, None),
         ],

@@ -25,10 +25,11 @@ def table(request, warehouse, frame):
 
 def test_text_survives_a_csv_file(spark, frame, tmp_path):
     names = ["a,b", 'say "hi"', "back\\slash\\", '\\"', " padded ", "two\nlines", "a\r\nb", "Ünï 🛒"]
-    rows = list(enumerate([*names, "x" * 5000, "null", "#", "\ttab\t", "a\rb\r", " ", None]))
-    write_csv(frame([*rows, (-1, "")], "id int, name string"), str(tmp_path / "names"))
+    names += ["x" * 5000, "null"]
+    rows = list(enumerate([*names, "#", "\ttab\t", "a\rb\r", " ", "", None]))
+    write_csv(frame(rows, "id int, name string"), str(tmp_path / "names"))
     read = read_csv(spark, str(tmp_path / "names"), "id int, name string", line_breaks=True)
-    assert_rows(read, [*rows, (-1, None)])
+    assert_rows(read, rows)
 
 
 def test_lines_sort_in_reading_order(spark, tmp_path):
