@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import resources
 from typing import TypeVar
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.storage import Location
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -33,6 +39,8 @@ PLAN_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+_contexts_with_library: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(
     app_name: str = "tallyhouse",
@@ -87,6 +95,25 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python import this package, whether or not it is installed there."""
+    if spark.sparkContext in _contexts_with_library:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        entries = [(__package__, resources.files(__package__))]
+        for name, entry in entries:
+            if entry.is_dir():
+                entries.extend((f"{name}/{child.name}", child) for child in entry.iterdir())
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    folder = (Location(spark, shared_folder(spark)) / "tallyhouse").new_child("library")
+    target = (folder / f"{folder.name}.zip").absolute()
+    target.create_bytes(content.getvalue())
+    spark.sparkContext.addPyFile(target.path)
+    _contexts_with_library.add(spark.sparkContext)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that every later use sees the same rows."""
     shared_folder(rows.sparkSession)
