@@ -77,7 +77,7 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that ``column`` holds about ``SLICE_BYTES``, or one long value."""
+    """Cut batches between rows, so that ``column`` holds about ``SLICE_BYTES`` in each."""
     for batch in batches:
         values = batch.column(column)
         if pa.types.is_list(values.type):

@@ -56,7 +56,10 @@ RULES = (
         "assign",
         is_secret=True,
         is_weak=False,
-        pattern=rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}(?P<value>[A-Za-z0-9+/_.=-]+)",
+        pattern=(
+            rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}"
+            r"(?P<value>[A-Za-z0-9+/_.=-]+)"
+        ),
         accepts=lambda value: len(value) >= 6,
     ),
     Rule("access", is_secret=False, is_weak=False, pattern=r"(?P<value>AKIA[A-Z0-9]{16,})"),
@@ -103,7 +106,10 @@ RULES = (
         "endpoint",
         is_secret=False,
         is_weak=True,
-        pattern=rf"{_WORD_START}(?i:host(?:_?name)?|server|endpoint){_ASSIGNED}(?![\w+.:-]{{1,32}}//){_HOST}",
+        pattern=(
+            rf"{_WORD_START}(?i:host(?:_?name)?|server|endpoint)"
+            rf"{_ASSIGNED}(?![\w+.:-]{{1,32}}//){_HOST}"
+        ),
     ),
 )
 _PATTERNS = [re.compile(rule.pattern, re.ASCII) for rule in RULES]
@@ -111,7 +117,8 @@ _PATTERNS = [re.compile(rule.pattern, re.ASCII) for rule in RULES]
 # Matches every text with a strong part or a secret. Arrow tests it in one pass without
 # backtracking.
 HINT = (
-    r"""(?i:pass[a-z]*|pwd|pin|secret|token|key)["']? *[:=]|AKIA|[0-9a-f]{24}|[A-Za-z0-9+/]{40}|://[^ /]*@"""
+    r"""(?i:pass[a-z]*|pwd|pin|secret|token|key)["']? *[:=]"""
+    r"|AKIA|[0-9a-f]{24}|[A-Za-z0-9+/]{40}|://[^ /]*@"
 )
 # A scope ends at an empty line, a ruler like ---, or the header of a [section].
 _SCOPE_END = re.compile(r"\n[ \t]*(?:-{3,}|={3,}|\[[^\]\n]{1,80}\])?[ \t\r]*(?=\n)")

@@ -51,15 +51,13 @@ def fit_dictionaries(
         f"{literal(lang)}, {literal(OVERDRAW * excerpts / n)}" for lang, n in counts.items()
     )
     middle = f"1 + greatest(0, int((length(text) - {excerpt_chars}) / 2))"
+    excerpt = f"substring(text, {middle}, {excerpt_chars}) AS excerpt"
     chosen = (
         rows.selectExpr("*", f"pmod(xxhash64(text), {DRAWS}) AS draw")
         .where(f"draw < {DRAWS} * map({shares})[lang]")
+        .selectExpr("lang", "draw", excerpt)
         .groupBy("lang", *named(place=f"draw % {excerpts}"))
-        .agg(
-            *named(
-                excerpt=f"min(struct(draw, substring(text, {middle}, {excerpt_chars}) AS part)).part"
-            )
-        )
+        .agg(*named(excerpt="min(struct(draw, excerpt)).excerpt"))
         .collect()
     )
     parts: dict[str, list[str]] = {

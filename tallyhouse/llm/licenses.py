@@ -19,7 +19,8 @@ from tallyhouse.llm.license_texts import TEMPLATES, Template
 from tallyhouse.llm.patience import align
 
 MATCHES_SCHEMA = (
-    "licenses array<struct<license: string, coverage: double, n_words: long, start: long, end: long>>"
+    "licenses array<struct<"
+    "license: string, coverage: double, n_words: long, start: long, end: long>>"
 )
 # A match may be this many times as long as its template, for names, numbering and comment marks.
 STRETCH = 1.3
@@ -31,7 +32,7 @@ _FOLDED = bytes(byte if bytes([byte]).isalnum() else 0 for byte in range(256)).l
 
 
 class Match(NamedTuple):
-    """``n_words`` of a template, the share ``coverage`` of it, lie from ``start`` to before ``end``."""
+    """``n_words`` of a template, the share ``coverage``, lie from ``start`` to before ``end``."""
 
     license: str
     coverage: float

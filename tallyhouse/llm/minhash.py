@@ -41,7 +41,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def signatures(sets: Sequence[np.ndarray], bins: int) -> np.ndarray:
-    """One row of ``bins`` values per non-empty set. Two rows agree in a bin as often as Jaccard says.
+    """Per non-empty set, ``bins`` values. Two sets agree in about their Jaccard share of them.
 
     The shingle hash is the one permutation. Its range is cut into equal bins, and each keeps its
     smallest hash. An empty bin tries other bins in an order of its own, which is the same for every

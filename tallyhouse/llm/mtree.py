@@ -25,7 +25,7 @@ SLACK = 1e-6
 
 @dataclass(frozen=True)
 class Sphere:
-    """The metric: rows scaled by ``longest``, the greatest length, and lifted to the unit sphere."""
+    """The metric: rows divided by the ``longest`` length, and lifted to the unit sphere."""
 
     longest: float
 

@@ -36,7 +36,7 @@ BROADCAST_IDS = 2_000_000
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are linked when ``percent`` of all their ``shingle_words``-word shingles are shared.
+    """Two texts are linked when they share ``percent`` of all the shingles that either has.
 
     With the defaults, a pair exactly at the threshold shares no band 5 times in a million, and one
     at 80 percent 5 times in a hundred million.
@@ -65,7 +65,7 @@ DEFAULT_SIMILARITY = Similarity()
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
 ) -> DataFrame:
-    """Per row of ``doc_id`` and ``text``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+    """Per row with a ``text``: its ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is the smallest ``doc_id`` that links lead to, and that document is the one kept.
     Texts of any length are compared whole. A text that is null or has no words, and a row with a
@@ -163,7 +163,7 @@ class _LinkSearch:
         return save(members.drop("others").join(save(centres), "bucket"))
 
     def _unsettled(self, members: DataFrame, components: DataFrame) -> DataFrame:
-        """The members that share a bucket with one of another group and were not compared with it."""
+        """The members that were not compared with a bucket mate from another group."""
         points = _with_component(members.where("doc_id != centre"), components)
         mixed = points.groupBy("bucket").agg(*named(mixed="min(component) < max(component)"))
         return points.join(self.scratch.save(mixed.where("mixed")), "bucket", "semi")
@@ -214,9 +214,8 @@ class _LinkSearch:
         groups = save(smaller.groupBy("shingle", "b_group").agg(*named(smallest="min(b_size)")))
         return (
             prefixes.join(groups, "shingle")
-            .where(
-                f"component != b_group AND smallest <= size AND {allows('rest', 'size', 'smallest')}"
-            )
+            .where("component != b_group AND smallest <= size")
+            .where(allows("rest", "size", "smallest"))
             .join(smaller, ["shingle", "b_group"])
             .where(f"b_size <= size AND {allows('least(rest, b_rest)', 'size', 'b_size')}")
             .selectExpr("doc_id AS a", "b")

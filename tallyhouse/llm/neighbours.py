@@ -41,7 +41,7 @@ class PartitionIndex:
     recall: float
 
     def search(self, queries: DataFrame, probes: int | None = None) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest rows found.
+        """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest found.
 
         Queries have the columns of the rows, and take part on the same terms. The score is the
         exact cosine in double precision, and ties go to the smaller id. A query never finds its own

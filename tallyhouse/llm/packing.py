@@ -101,7 +101,7 @@ class SumOfSquaresPacker:
         self._windows: list[list[Window]] = [[] for _ in range(capacity)]
 
     def add(self, document: Piece) -> Iterator[Window]:
-        """Place a document and yield the windows that this fills. A long one first fills its own."""
+        """Place a document, a long one first in windows of its own, and yield those it fills."""
         while len(document.ids) >= self.capacity:
             whole, document = document.cut(self.capacity)
             yield [whole]

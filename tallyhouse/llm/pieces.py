@@ -31,7 +31,7 @@ def encode_pieces(
     check_every_text: bool = False,
     text: str = "text",
 ) -> DataFrame:
-    """Replace ``text`` by ``piece_ids``, the ids that the sentencepiece library gives without sampling.
+    """Replace ``text`` by ``piece_ids``, as the sentencepiece library gives them without sampling.
 
     Each Arrow batch is checked against the library: every word when it is first merged, and one
     whole text, or all of them with ``check_every_text``, which about doubles the cost. A difference

@@ -137,15 +137,14 @@ def top_inner_products(
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licenses in each document, and the one with the longest match, if there is any."""
     longest = "array_min(transform(licenses, m -> struct(-m.n_words, m.start, m))).m"
+    spans = "transform(licenses, m -> concat_ws(':', m.license, m.start, m.end))"
     return scan_licenses(_texts(spark, data_dir)).select(
         "doc_id",
         *named(
             license=f"{longest}.license",
             coverage=f"{longest}.coverage",
             n_matches="bigint(size(licenses))",
-        ),
-        *named(
-            spans="array_join(transform(licenses, m -> concat_ws(':', m.license, m.start, m.end)), ',')"
+            spans=f"array_join({spans}, ',')",
         ),
     )
 

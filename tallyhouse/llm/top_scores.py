@@ -62,7 +62,7 @@ class MetricTree:
     shards_per_cell: list[int]
 
     def search(self, queries: DataFrame, k: int = 20) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest inner products.
+        """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best rows.
 
         A query first searches the cell nearest to it. The ``k``-th score found there then rules out
         other cells by their radii, and pages within those that remain.

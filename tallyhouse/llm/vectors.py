@@ -70,7 +70,7 @@ def search_tiles(
     search: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
 ) -> DataFrame:
-    """Call ``search`` for each shard with each block of the queries that list its cell in ``cells``.
+    """Call ``search`` for each shard with each block of the queries whose ``cells`` name its cell.
 
     Both sides of a tile are bounded, and neither the rows nor the queries are broadcast.
     """

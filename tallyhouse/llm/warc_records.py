@@ -24,7 +24,7 @@ class DamagedRecord(ValueError):
 
 @dataclass
 class Record:
-    """The gzip member at ``offset``. Header names are in lower case. A damaged one has a problem."""
+    """The gzip member at ``offset``, with header names in lower case or else with a problem."""
 
     offset: int
     length: int = 0
