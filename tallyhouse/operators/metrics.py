@@ -46,24 +46,29 @@ def classification_report(rows: DataFrame, label: str, predictors: Sequence[str]
 def binary_scores(rows: DataFrame, label: str, prediction: str, probability: str) -> DataFrame:
     """One row with precision, recall and F1 of class 1, accuracy, and the area under the ROC curve.
 
-    The curve is drawn through a fixed number of probability steps, so the rows need no sorting and
-    only that many counts meet in one task.
+    The area is exact. Distinct probabilities are put in order within narrow steps, and then the
+    steps among themselves, so the rows are never sorted as a whole.
     """
-    steps = (
-        rows.groupBy(*named(step=f"int({probability} * {ROC_STEPS})"))
+    # A positive outranks the negatives of lower probability, and half of those of its own.
+    lower_in_step = "sum(negatives) OVER (PARTITION BY step ORDER BY _probability) - negatives / 2"
+    in_lower_steps = "sum(negatives) OVER (ORDER BY step) - negatives"
+    summed = (*CONFUSION_CELLS, "negatives", "positives", "pairs_in_order")
+    sums = named(**{name: f"sum({name})" for name in summed})
+    totals = (
+        rows.groupBy(*named(_probability=probability))
         .agg(*named(**_cell_counts(label, prediction)))
         .withColumns(
             exprs(
+                step=f"int(_probability * {ROC_STEPS})",
                 negatives="double(true_negatives + false_positives)",
                 positives="double(true_positives + false_negatives)",
             )
         )
-    )
-    # A positive outranks the negatives of lower steps, and half of those in its own.
-    in_order = "positives * (sum(negatives) OVER (ORDER BY step) - negatives / 2)"
-    summed = (*CONFUSION_CELLS, "negatives", "positives", "pairs_in_order")
-    totals = steps.withColumns(exprs(pairs_in_order=in_order)).select(
-        *named(**{name: f"sum({name})" for name in summed})
+        .withColumns(exprs(pairs_in_order=f"positives * ({lower_in_step})"))
+        .groupBy("step")
+        .agg(*sums)
+        .withColumns(exprs(pairs_in_order=f"pairs_in_order + positives * ({in_lower_steps})"))
+        .select(*sums)
     )
     return totals.select(
         *named(

@@ -70,7 +70,7 @@ def fare_model_train(
 ) -> DataFrame:
     """Train and save the boosted fare model, and return its prediction for every priced trip."""
     store = _loaded(spark, data_dir, warehouse)
-    return fares.train_boosted_model(store, _trips(spark, data_dir, spread=True))
+    return fares.train_boosted_model(store, _trips(spark, data_dir))
 
 
 def fare_batch_scoring(
@@ -83,7 +83,7 @@ def fare_batch_scoring(
     warehouse = warehouse or Warehouse.scratch(spark, "taxi")
     if not ModelStore(warehouse).versions(fares.BOOSTED_MODEL):
         fare_model_train(spark, data_dir, warehouse)
-    return fares.score_trips(warehouse, _trips(spark, data_dir, spread=True)).selectExpr(
+    return fares.score_trips(warehouse, _trips(spark, data_dir)).selectExpr(
         "trip_id",
         "predicted_fare_amount",
         fares.LABEL,
@@ -102,12 +102,12 @@ def fare_model_date_holdout(
 ) -> DataFrame:
     """Fit a random forest to one month of fares and measure its squared error on the next."""
     warehouse = warehouse or Warehouse.scratch(spark, "taxi")
-    trips = _trips(spark, data_dir, spread=True)
+    trips = _trips(spark, data_dir)
     return fares.validate_forest_by_date(warehouse, trips, train, validate)
 
 
-def _trips(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return load_table(spark, data_dir, "taxi_trips", spread)
+def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "taxi_trips")
 
 
 def _loaded(

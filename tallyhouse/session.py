@@ -95,6 +95,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to occupy the cluster, for work that is dealt out evenly."""
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffled)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python import this package, whether or not it is installed there."""
     if spark.sparkContext in _contexts_with_library:

@@ -50,6 +50,10 @@ class Location:
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def set_modified(self, epoch_millis: int) -> None:
+        """Set a file's time stamp, by which streams order it."""
+        self._files.setTimes(self._handle, epoch_millis, -1)
+
     def read_text(self) -> str:
         return self.read_bytes().decode()
 

@@ -10,11 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import apply_defaults
-from tallyhouse.sources.storage import Location
-
-# Below this size a table is not worth a shuffle; above this size per core the scan is wide enough.
-SPREAD_FROM_BYTES = 256 * 1024
-SPREAD_UP_TO_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,20 +17,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read an input table.
-
-    ``spread`` is for jobs that work hard on every row: a table too small for its scan to occupy
-    all cores is dealt out over them first. A large table is never shuffled for this.
-    """
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table."""
     apply_defaults(spark)
-    path = table_path(data_dir, name)
-    rows = spark.read.parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if SPREAD_FROM_BYTES <= Location(spark, path).size() < cores * SPREAD_UP_TO_BYTES_PER_CORE:
-            return rows.repartition(cores)
-    return rows
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from tallyhouse.operators import metrics, ranking
 from tallyhouse.operators.candidates import TILE, offer_candidates
 from tallyhouse.operators.documents import with_json_object
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.series import with_daily_state, with_later_sum
 from tallyhouse.operators.splits import number_copies, with_split
 from tallyhouse.session import session_settings
@@ -144,3 +145,25 @@ def test_average_precision(frame):
         metrics.average_precisions(ranked, relevant, ["user"], "item", "place", k=3),
         [(1, (1 + 2 / 3) / 3, 1 / 3), (2, 0, 0)],
     )
+
+
+def test_the_roc_area_tells_the_closest_probabilities_apart(frame):
+    rows = frame(
+        [(0, 0.5), (1, 0.5 + 1e-12), (0, 0.5 + 2e-12), (1, 0.5 + 3e-12)], "y int, p double"
+    )
+    assert metrics.binary_scores(rows, "y", "y", "p").first().roc_auc == 0.75
+
+
+def test_a_salted_join_spreads_a_key_with_a_third_of_the_rows(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, nullif(id % 500, 7)) AS key")
+    details = spark.range(400).selectExpr("id AS key", "-id AS detail")
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "20",
+    }
+    with session_settings(spark, fixed_plan):
+        joined = salted_join(rows, details, ["key"], spread_by="id", rows_per_salt=100)
+        found = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:3] for row in found) == sorted(rows.join(details, "key").collect())
+    assert max(Counter(row.task for row in found).values()) < 0.1 * len(found)
