@@ -17,12 +17,12 @@ def build_features(warehouse: Warehouse, pattern: str) -> DataFrame:
 
 
 def learn_topics(warehouse: Warehouse, topic_count: int = topics.TOPIC_COUNT) -> DataFrame:
-    """Fit one topic model to the saved features, save what it says, and report its likelihood.
+    """Fit a topic model to the features, save it and what it says, and report its likelihood.
 
     The tables ``topic_terms`` and ``post_topics`` are replaced together, so their topics match.
     """
     features = PostFeatures(warehouse)
-    (model,) = topics.fit_topic_models(features, [topic_count])
+    model = topics.learn_topic_model(features, topic_count)
     warehouse.replace_table("topic_terms", topics.describe_topics(features, model))
     warehouse.replace_table("post_topics", topics.topic_mixtures(features, model))
     return topics.compare_models(features, [model])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # Executors get this module with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DIGAMMA_SHIFT = 8
+SERIES_SHIFT = 8
 
 
 def likelihood_bound(
@@ -51,10 +51,9 @@ def _expected_logs(dirichlets: np.ndarray) -> np.ndarray:
 
 def _divergences(dirichlets: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """The Kullback-Leibler divergence of each row's Dirichlet distribution from the prior."""
-    log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
     def log_beta(parameters: np.ndarray) -> np.ndarray:
-        return log_gamma(parameters).sum(axis=-1) - log_gamma(parameters.sum(axis=-1))
+        return _log_gamma(parameters).sum(axis=-1) - _log_gamma(parameters.sum(axis=-1))
 
     spread = ((dirichlets - prior) * _expected_logs(dirichlets)).sum(axis=1)
     return log_beta(prior) - log_beta(dirichlets) + spread
@@ -62,6 +61,14 @@ def _divergences(dirichlets: np.ndarray, prior: np.ndarray) -> np.ndarray:
 
 def _digamma(x: np.ndarray) -> np.ndarray:
     """By its asymptotic series, after stepping up to where that is accurate."""
-    steps = sum(1 / (x + step) for step in range(DIGAMMA_SHIFT))
-    r = 1 / (x + DIGAMMA_SHIFT)
+    steps = sum(1 / (x + step) for step in range(SERIES_SHIFT))
+    r = 1 / (x + SERIES_SHIFT)
     return -np.log(r) - r / 2 - r**2 / 12 + r**4 / 120 - r**6 / 252 - steps
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """By Stirling's series, after the same steps."""
+    steps = sum(np.log(x + step) for step in range(SERIES_SHIFT))
+    y = x + SERIES_SHIFT
+    tail = 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
+    return (y - 0.5) * np.log(y) - y + math.log(2 * math.pi) / 2 + tail - steps

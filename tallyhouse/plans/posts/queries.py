@@ -15,7 +15,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id, author and text of every post, once."""
-    lines = load_table(spark, data_dir, "post_lines", spread=True)
+    lines = load_table(spark, data_dir, "post_lines")
     return extract_posts(lines, "json_line", "line_id")
 
 
@@ -37,10 +37,10 @@ def topic_terms(
 ) -> DataFrame:
     """Ten topics of the saved features, each described by its heaviest words.
 
-    The model's likelihood and perplexity go to the table ``topic_models``.
+    The model is saved, and its likelihood and perplexity go to the table ``topic_models``.
     """
     features = _saved(spark, data_dir, warehouse)
-    (model,) = topics.fit_topic_models(features, [topics.TOPIC_COUNT])
+    model = topics.learn_topic_model(features)
     topics.compare_models(features, [model])
     return topics.describe_topics(features, model)
 
@@ -48,9 +48,12 @@ def topic_terms(
 def topic_mixtures(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Every post's mixture of the same ten topics, and its main topic."""
+    """Every post's mixture of the saved model's topics, and its main topic.
+
+    In a warehouse without a model for this vocabulary, one is fitted and saved first.
+    """
     features = _saved(spark, data_dir, warehouse)
-    (model,) = topics.fit_topic_models(features, [topics.TOPIC_COUNT])
+    model = topics.saved_topic_model(features) or topics.learn_topic_model(features)
     return topics.topic_mixtures(features, model)
 
 

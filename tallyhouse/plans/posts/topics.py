@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import named
 from tallyhouse.models.fitting import training_rows
+from tallyhouse.models.store import ModelStore
 from tallyhouse.plans.posts.features import PostFeatures
 from tallyhouse.plans.posts.likelihood import likelihood_bound
 from tallyhouse.plans.posts.terms import with_count_vectors
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import small_frame
 
+MODEL_NAME = "topics"
 REPORT_TABLE = "topic_models"
 REPORT_SCHEMA = """
     topic_count int, vocabulary_size int, token_count bigint,
@@ -32,10 +34,6 @@ ITERATIONS = 20
 SEED = 42
 # Spark's learning rates suit thousands of steps. With few, each has to move the topics far.
 LEARNING_RATES = {"learningOffset": 1.0, "learningDecay": 0.51}
-# Each step of the online learner draws a fresh mini-batch from all posts: Spark's usual twentieth,
-# or more where a twentieth would be too few posts to learn from.
-SMALLEST_BATCH_SHARE = 0.05
-FEWEST_POSTS_PER_BATCH = 4000
 # Inference iterates per post, so even a few posts are worth a task.
 FEWEST_POSTS_PER_TASK = 250
 
@@ -46,12 +44,11 @@ def fit_topic_models(
     iterations: int = ITERATIONS,
     seed: int = SEED,
 ) -> list[LocalLDAModel | None]:
-    """One model per topic count, fitted side by side."""
+    """One model per topic count, fitted side by side. Every step passes over the whole corpus."""
     if features.vocabulary().isEmpty():
         return [None for _ in topic_counts]
     corpus = training_rows(features.read(), ["post_id"], _count_vectors, FEWEST_POSTS_PER_TASK)
-    share = min(1.0, max(SMALLEST_BATCH_SHARE, FEWEST_POSTS_PER_BATCH / corpus.count()))
-    settings = {"maxIter": iterations, "seed": seed, "subsamplingRate": share, **LEARNING_RATES}
+    settings = {"maxIter": iterations, "seed": seed, "subsamplingRate": 1.0, **LEARNING_RATES}
 
     def fit(k: int) -> LocalLDAModel:
         return LDA(featuresCol="counts", k=k, topicConcentration=1 / k, **settings).fit(corpus)
@@ -59,6 +56,25 @@ def fit_topic_models(
     return side_by_side(corpus.sparkSession, [partial(fit, k) for k in topic_counts])
 
 
+def learn_topic_model(
+    features: PostFeatures, topic_count: int = TOPIC_COUNT
+) -> LocalLDAModel | None:
+    """Fit a model and save it as a new version, with the terms that its indexes stand for."""
+    (model,) = fit_topic_models(features, [topic_count])
+    if model is not None:
+        ModelStore(features.warehouse).save(MODEL_NAME, {"lda": model}, {"terms": features.terms()})
+    return model
+
+
+def saved_topic_model(features: PostFeatures) -> LocalLDAModel | None:
+    """The latest saved model, unless there is none or it was fitted on another vocabulary."""
+    models = ModelStore(features.warehouse)
+    if not models.versions(MODEL_NAME):
+        return None
+    saved = models.load(MODEL_NAME)
+    return saved.parts["lda"] if saved.details["terms"] == features.terms() else None
+
+
 def compare_models(features: PostFeatures, models: Sequence[LocalLDAModel | None]) -> DataFrame:
     """Replace the table ``topic_models``: each model's likelihood and perplexity on all posts.
 

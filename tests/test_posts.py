@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.models.store import ModelStore
 from tallyhouse.plans.posts import expected_sql, feeds, queries, terms, topics
 from tallyhouse.plans.posts.features import FEATURE_TABLE, PostFeatures
 from tallyhouse.sources.warehouse import Warehouse
@@ -24,10 +25,10 @@ def posts(frame):
 
 @pytest.fixture(scope="module")
 def odd_tables(frame, write_tables) -> str:
-    """More posts on ten themes than fit a mini-batch, with blank, edited and cut lines."""
+    """Thousands of posts on ten themes, with blank, edited and cut lines."""
     draw = random.Random(17)
     lines = []
-    for post_id in range(topics.FEWEST_POSTS_PER_BATCH + 1000):
+    for post_id in range(5000):
         theme = draw.choice("ABCDEFGHIÜ")
         words = [f"{theme}{draw.randrange(12)}" for _ in range(draw.randrange(7))]
         text = draw.choice([" ", "\t", " The  "]).join(words) if draw.random() < 0.98 else None
@@ -122,6 +123,9 @@ def fitted(request, spark):
 
 @pytest.mark.models
 class TestTopics:
+    def test_no_share_of_the_posts_is_left_out(self, fitted):
+        assert fitted[1].getSubsamplingRate() == 1
+
     def test_the_words_of_a_topic_occur_together(self, fitted):
         features, model, holders = fitted
         rows = sorted(topics.describe_topics(features, model).collect())
@@ -175,3 +179,16 @@ def test_the_search_marks_the_lowest_perplexity(spark, tables):
     assert [row[:3] for row in rows] == [(k, *sql_rows(tables, sizes)[0]) for k in (5, 10, 20)]
     assert all(row.log_perplexity == -row.log_likelihood / row.token_count > 0 for row in rows)
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda r: r.log_perplexity)]
+
+
+@pytest.mark.models
+def test_mixtures_come_from_the_saved_model_until_the_vocabulary_changes(
+    spark, tables, warehouse, posts, monkeypatch
+):
+    listed = queries.topic_terms(spark, tables, warehouse).collect()
+    monkeypatch.delattr(topics, "fit_topic_models")
+    assert queries.topic_mixtures(spark, tables, warehouse).where("top_topic IS NOT NULL").count()
+    assert ModelStore(warehouse).versions(topics.MODEL_NAME) == [1]
+    features = PostFeatures(warehouse)
+    assert_rows(topics.describe_topics(features, topics.saved_topic_model(features)), listed)
+    assert topics.saved_topic_model(features.build(posts(*["tea"] * 20))) is None
