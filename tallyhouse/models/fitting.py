@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from tallyhouse.session import checkpointed
 
 FEWEST_ROWS_PER_TASK = 20_000
 MOST_ROWS_PER_TASK = 1_000_000
+MOST_SMALL_TASKS = 8
 
 
 def training_rows(
@@ -23,23 +24,34 @@ def training_rows(
 ) -> DataFrame:
     """``rows`` dealt out evenly, ordered by their unique ``keys``, encoded and checkpointed.
 
-    Learners seed their sampling per partition, so a fixed layout makes a fit repeatable. The
-    checkpoint keeps the plan behind the rows out of every pass's tasks, and a lost executor from
-    running that plan again. Small inputs get few partitions, since every pass pays per task.
+    Learners seed their sampling per partition, so the layout depends on the rows alone, never on
+    the cluster. The checkpoint keeps the plan behind the rows out of every pass's tasks, and a lost
+    executor from running that plan again. Small inputs get few partitions, since every pass pays
+    per task.
     """
     count = rows.count()
     if count == 0:
         raise ValueError("There are no rows to fit a model to")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(math.ceil(count / fewest_per_task), cores), math.ceil(count / MOST_ROWS_PER_TASK)
-    )
+    small_tasks = min(math.ceil(count / fewest_per_task), MOST_SMALL_TASKS)
+    tasks = max(small_tasks, math.ceil(count / MOST_ROWS_PER_TASK))
     return checkpointed(encode(rows.repartition(tasks, *keys).sortWithinPartitions(*keys)))
 
 
-def dense_vector(values: Sequence[str], name: str) -> Column:
-    """SQL expressions as a vector."""
-    return as_vector(array_to_vector(F.expr(f"array({', '.join(values)})")), name, len(values))
+def dense_vector(
+    values: Sequence[str], name: str, categories: Mapping[str, int] | None = None
+) -> Column:
+    """SQL expressions as a vector: plain numbers, then ``categories`` with their sizes."""
+    sizes = categories or {}
+    kinds = {
+        "numeric": [{"idx": at} for at in range(len(values))],
+        "nominal": [{"idx": at, "num_vals": n} for at, n in enumerate(sizes.values(), len(values))],
+    }
+    vector = array_to_vector(F.expr(f"array({', '.join([*values, *sizes])})"))
+    declared = {
+        "attrs": {kind: own for kind, own in kinds.items() if own},
+        "num_attrs": len(values) + len(sizes),
+    }
+    return vector.alias(name, metadata={"ml_attr": declared})
 
 
 def as_vector(vector: Column, name: str, size: int) -> Column:

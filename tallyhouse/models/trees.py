@@ -1,115 +1,73 @@
-"""Regression trees fitted to a summary of the rows instead of the rows themselves.
-
-A tree learner cuts each input into bins and then passes over all rows once per tree level, hundreds
-of times in all. Rows that share all their bins look the same to it. So they are first summed into
-one weighted cell, which leaves every squared-error split as it was. The rows are then read only
-twice, and the cost of the fit stops growing with them once the cells are filled.
-"""
+"""Regression trees over numeric and categorical columns, either of which may be missing."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor, RegressionModel
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import exprs, identifier, is_finite, named
-from tallyhouse.models.fitting import FEWEST_ROWS_PER_TASK, dense_vector, training_rows
+from tallyhouse.functions.sql import identifier, is_finite, literal
+from tallyhouse.models.categories import Categories, learn_categories
+from tallyhouse.models.fitting import dense_vector
 from tallyhouse.models.store import ModelStore, SavedModel
-from tallyhouse.session import cached
 
-Edges = Mapping[str, Sequence[float]]
+# Stands for a missing number. It lies below all real ones, so one split sets those rows apart.
+MISSING = -1e30
+NUMBER_BINS = 128
+
+
+@dataclass(frozen=True)
+class TreeInputs:
+    """The numeric columns, and the values of the categorical ones."""
+
+    numbers: Sequence[str]
+    categories: Mapping[str, Categories]
 
-# Edges are placed among values cut to this many binary digits, which tells five-digit codes apart.
-EDGE_BITS = 17
-FEWEST_FOREST_CELLS_PER_TASK = 2000
+    @classmethod
+    def learn(
+        cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]
+    ) -> TreeInputs:
+        return cls(list(numbers), learn_categories(rows, categories))
+
+    @property
+    def bins(self) -> int:
+        """Enough for a tree to tell all categories apart."""
+        return max([NUMBER_BINS, *(own.size for own in self.categories.values())])
+
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Add the vector ``features``, marked so that trees split categories into sets."""
+        values = [
+            f"if({is_finite(name)}, {name}, {literal(MISSING)})"
+            for name in map(identifier, self.numbers)
+        ]
+        sizes = {own.number(name): max(2, own.size) for name, own in self.categories.items()}
+        return rows.select("*", dense_vector(values, "features", sizes))
 
 
 @dataclass(frozen=True)
-class BinnedTrees:
-    """Trees over bin numbers, and for each input the ``edges`` at which a new bin starts."""
+class TreeModel:
+    """Fitted trees together with the encoding of their inputs."""
 
-    edges: Edges
+    inputs: TreeInputs
     trees: RegressionModel
 
     @classmethod
     def fit(
-        cls,
-        learner: GBTRegressor | RandomForestRegressor,
-        rows: DataFrame,
-        inputs: Sequence[str],
-        label: str,
-    ) -> BinnedTrees:
-        """Fit to all ``rows``. A learner that resamples, as a forest does, draws whole cells."""
-        edges = bin_edges(rows, inputs, learner.getMaxBins() - 1)
-        cell = _bin_columns(edges)
-        # Single precision hides the order in which tasks added up the labels.
-        summary = named(label=f"double(float(avg({identifier(label)})))", weight="count(*)")
-        # A forest grows all its trees in the same passes, so far fewer cells fill a task.
-        is_forest = isinstance(learner, RandomForestRegressor)
-        per_task = FEWEST_FOREST_CELLS_PER_TASK if is_forest else FEWEST_ROWS_PER_TASK
-        with cached(_with_bins(rows, edges).groupBy(*cell).agg(*summary)) as cells:
-            laid_out = training_rows(cells, cell, partial(_with_vector, edges=edges), per_task)
-        return cls(edges, learner.fit(laid_out, {learner.weightCol: "weight"}))
+        cls, learner: GBTRegressor | RandomForestRegressor, inputs: TreeInputs, encoded: DataFrame
+    ) -> TreeModel:
+        """Fit to rows that have the ``features`` of ``inputs``."""
+        return cls(inputs, learner.fit(encoded, {learner.maxBins: inputs.bins}))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``. Missing inputs have a bin of their own, so every row gets one."""
-        scored = self.trees.transform(_with_vector(_with_bins(rows, self.edges), self.edges))
-        return scored.selectExpr(*map(identifier, rows.columns), "prediction")
+        """Add ``prediction``, also to rows with missing inputs or unseen categories."""
+        return self.trees.transform(self.inputs.with_features(rows)).drop("features")
 
     def save(self, models: ModelStore, name: str, **details: object) -> None:
-        models.save(name, {"trees": self.trees}, {"edges": self.edges, **details})
+        models.save(name, {"trees": self.trees}, {**asdict(self.inputs), **details})
 
     @classmethod
-    def from_saved(cls, saved: SavedModel) -> BinnedTrees:
-        return cls(saved.details["edges"], saved.parts["trees"])
-
-
-def bin_edges(rows: DataFrame, inputs: Sequence[str], bins: int) -> Edges:
-    """Cut each input's finite values into at most ``bins`` ranges with about equally many rows.
-
-    The edges come from exact counts per shortened value, not from a sample or a sketch, so they do
-    not depend on how the rows are partitioned. The digits bound these counts, whatever the rows.
-    """
-    unit = f"pow(2, floor(log2(greatest(abs(value), 1E-300))) - {EDGE_BITS - 1})"
-    shortened = f"floor(value / {unit}) * {unit}"
-    below = "sum(count) OVER (PARTITION BY input ORDER BY value) - count"
-    starts = (
-        rows.select(*named(**{name: f"double({identifier(name)})" for name in inputs}))
-        .unpivot([], list(inputs), "input", "value")
-        .where(is_finite("value"))
-        .groupBy("input", *named(value=shortened))
-        .count()
-        .withColumns(exprs(bin=f"({below}) * {bins} DIV sum(count) OVER (PARTITION BY input)"))
-        .where("bin > 0")
-        .groupBy("input", "bin")
-        .agg(*named(edge="min(value)"))
-        .collect()
-    )
-    return {name: sorted(row.edge for row in starts if row.input == name) for name in inputs}
-
-
-def _with_bins(rows: DataFrame, edges: Edges) -> DataFrame:
-    values = {
-        f"{name}_value": f"if({is_finite(identifier(name))}, {identifier(name)}, double('NaN'))"
-        for name in edges
-    }
-    binning = Bucketizer(
-        splitsArray=[[-math.inf, *(starts or [0.0]), math.inf] for starts in edges.values()],
-        inputCols=list(values),
-        outputCols=_bin_columns(edges),
-        handleInvalid="keep",
-    )
-    return binning.transform(rows.withColumns(exprs(**values)))
-
-
-def _with_vector(binned: DataFrame, edges: Edges) -> DataFrame:
-    return binned.select("*", dense_vector(_bin_columns(edges), "features"))
-
-
-def _bin_columns(edges: Edges) -> list[str]:
-    return [f"{name}_bin" for name in edges]
+    def from_saved(cls, saved: SavedModel) -> TreeModel:
+        categories = {name: Categories(**own) for name, own in saved.details["categories"].items()}
+        return cls(TreeInputs(saved.details["numbers"], categories), saved.parts["trees"])

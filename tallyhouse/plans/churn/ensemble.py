@@ -67,4 +67,4 @@ class Ensemble:
             column: VotingRule(tuple(rule["voters"]), rule["needed"])
             for column, rule in saved.details["rules"].items()
         }
-        return cls(Encoder(**saved.details["encoder"]), saved.parts, rules)
+        return cls(Encoder.from_dict(saved.details["encoder"]), saved.parts, rules)

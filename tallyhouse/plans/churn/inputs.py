@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import flag, is_finite, literal
+from tallyhouse.functions.sql import exprs, flag, is_finite, literal
+from tallyhouse.models.categories import Categories, learn_categories
 from tallyhouse.models.fitting import dense_vector
 from tallyhouse.operators.splits import with_split
 
@@ -25,8 +26,6 @@ CATEGORIES = (
     "paperless_billing",
     "payment_method",
 )
-# A value is rare below one in this many rows, so no column can have more categories than this.
-MOST_CATEGORIES = 1000
 
 SHARES = {"train": 0.9, "test": 0.1}
 SEED = 42
@@ -47,39 +46,39 @@ def labeled_split(subscribers: DataFrame, seed: int = SEED) -> DataFrame:
 class Encoder:
     """Turns any subscriber into numbers that every family of classifiers can take.
 
-    A missing number becomes its column's mean. Each of a column's ``categories`` gets a 0/1 flag,
-    and a missing, rare or unseen value sets none.
+    A missing number becomes its column's mean. Every value seen in training sets a 0/1 flag,
+    however rare it is. A missing value sets none.
     """
 
     means: Mapping[str, float]
-    categories: Mapping[str, Sequence[str]]
+    categories: Mapping[str, Categories]
 
     @classmethod
     def fit(cls, train: DataFrame) -> Encoder:
         """Learn the means and the categories."""
         averages = (f"avg({name}) FILTER (WHERE {is_finite(name)})" for name in NUMBERS)
-        rows, *means = train.selectExpr("count(*)", *averages).first()
-        common = (
-            train.unpivot([], list(CATEGORIES), "name", "value")
-            .groupBy("name", "value")
-            .count()
-            .where(f"value IS NOT NULL AND count * {MOST_CATEGORIES} >= {rows}")
-            .collect()
-        )
+        means = train.selectExpr(*averages).first()
         # Rounding hides the order in which tasks added up the values.
         return cls(
             {name: round(mean or 0.0, 6) for name, mean in zip(NUMBERS, means, strict=True)},
-            {name: sorted(row.value for row in common if row.name == name) for name in CATEGORIES},
+            learn_categories(train, CATEGORIES),
         )
 
+    @classmethod
+    def from_dict(cls, saved: Mapping) -> Encoder:
+        categories = {name: Categories(**own) for name, own in saved["categories"].items()}
+        return cls(saved["means"], categories)
+
     def transform(self, subscribers: DataFrame) -> DataFrame:
         """Add the vector ``features``."""
         numbers = [
             f"if({is_finite(name)}, {name}, {literal(mean)})" for name, mean in self.means.items()
         ]
+        numbered = {f"_{name}": own.number(name) for name, own in self.categories.items()}
         flags = [
-            flag(f"{name} = {literal(value)}")
-            for name, values in self.categories.items()
-            for value in values
+            flag(f"_{name} = {number}")
+            for name, own in self.categories.items()
+            for number in range(1, own.size)
         ]
-        return subscribers.select("*", dense_vector([*numbers, *flags], "features"))
+        features = dense_vector([*numbers, *flags], "features")
+        return subscribers.withColumns(exprs(**numbered)).select("*", features).drop(*numbered)

@@ -35,35 +35,47 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_search(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    trials: int = search.TRIALS_PER_FAMILY,
 ) -> DataFrame:
-    """Search five families of classifiers, save the best model of each, and list their scores."""
+    """Run ``trials`` for each of five families of classifiers; save and list the best of each."""
     warehouse = warehouse or Warehouse.scratch(spark, "churn")
-    _search(warehouse, data_dir)
+    _search(warehouse, data_dir, trials)
     return search.best_runs(warehouse.table(search.RUNS_TABLE)).drop("trial_no")
 
 
 def ensemble_votes(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    trials: int = search.TRIALS_PER_FAMILY,
 ) -> DataFrame:
     """Run the search, load its saved models, and score every subscriber by each model and rule."""
     warehouse = warehouse or Warehouse.scratch(spark, "churn")
-    _search(warehouse, data_dir)
+    _search(warehouse, data_dir, trials)
     ensemble = Ensemble.load(ModelStore(warehouse), search.BEST_MODELS)
-    scored = ensemble.predict(labeled_split(_subscribers(spark, data_dir, spread=True)))
+    scored = ensemble.predict(labeled_split(_subscribers(spark, data_dir)))
     return scored.selectExpr(KEY, LABEL, "split_name", *ALL_FAMILIES, *PREDICTORS)
 
 
 def ensemble_evaluation(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    trials: int = search.TRIALS_PER_FAMILY,
 ) -> DataFrame:
     """Compare the best single model with the four voting rules on the held-out subscribers."""
-    held_out = ensemble_votes(spark, data_dir, warehouse).where("split_name = 'test'")
+    held_out = ensemble_votes(spark, data_dir, warehouse, trials).where("split_name = 'test'")
     return classification_report(held_out, LABEL, PREDICTORS)
 
 
 def ensemble_inference(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    trials: int = search.TRIALS_PER_FAMILY,
 ) -> DataFrame:
     """Score every subscriber by the strict majority of the latest saved ensemble.
 
@@ -72,16 +84,17 @@ def ensemble_inference(
     warehouse = warehouse or Warehouse.scratch(spark, "churn")
     models = ModelStore(warehouse)
     if not models.versions(PACKAGED_ENSEMBLE):
-        _search(warehouse, data_dir).majority_of(TREE_FAMILIES).save(models, PACKAGED_ENSEMBLE)
-    unlabeled = _subscribers(spark, data_dir, spread=True).drop("churn_string")
+        best = _search(warehouse, data_dir, trials)
+        best.majority_of(TREE_FAMILIES).save(models, PACKAGED_ENSEMBLE)
+    unlabeled = _subscribers(spark, data_dir).drop("churn_string")
     scored = Ensemble.load(models, PACKAGED_ENSEMBLE).predict(unlabeled)
     return scored.selectExpr(KEY, *TREE_FAMILIES, "prediction")
 
 
-def _subscribers(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    return load_table(spark, data_dir, "subscribers", spread)
+def _subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "subscribers")
 
 
-def _search(warehouse: Warehouse, data_dir: str) -> Ensemble:
+def _search(warehouse: Warehouse, data_dir: str, trials: int) -> Ensemble:
     subscribers = labeled_split(_subscribers(warehouse.spark, data_dir))
-    return search.search_models(warehouse, subscribers.where("split_name = 'train'"))
+    return search.search_models(warehouse, subscribers.where("split_name = 'train'"), trials)

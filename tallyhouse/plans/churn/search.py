@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.voting import VotingRule
 from tallyhouse.models.fitting import as_category, positive_probability, training_rows
 from tallyhouse.models.store import ModelStore
+from tallyhouse.models.trials import Range, draw_trials
 from tallyhouse.operators.metrics import binary_scores
 from tallyhouse.operators.ranking import first_per_key, top_overall
 from tallyhouse.operators.splits import SPLIT_COLUMN, with_split
@@ -52,24 +53,30 @@ LEARNERS = {
 
 # ``cutoff`` is the probability from which a subscriber counts as leaving. Leavers are the minority,
 # so the best F1 lies below one half. All other settings are the learner's own.
+CUTOFF = Range(0.3, 0.44)
 SEARCH_SPACE = {
-    "boosted_a": [
-        {"maxDepth": 4, "maxIter": 10, "stepSize": 0.2, "cutoff": 0.35},
-        {"maxDepth": 4, "maxIter": 10, "stepSize": 0.3, "cutoff": 0.4},
-    ],
-    "boosted_b": [
-        {"maxDepth": 2, "maxIter": 15, "stepSize": 0.4, "cutoff": 0.35},
-        {"maxDepth": 3, "maxIter": 12, "stepSize": 0.3, "cutoff": 0.4},
-    ],
-    "random_forest": [
-        {"maxDepth": 6, "numTrees": 30, "cutoff": 0.35},
-        {"maxDepth": 8, "numTrees": 20, "cutoff": 0.4},
-    ],
-    "logistic_regression": [{"regParam": 0.001, "cutoff": 0.4}, {"regParam": 0.03, "cutoff": 0.35}],
-    "decision_tree": [{"maxDepth": 5, "cutoff": 0.35}, {"maxDepth": 7, "cutoff": 0.4}],
+    "boosted_a": {
+        "maxDepth": Range(3, 5),
+        "maxIter": Range(10, 40),
+        "stepSize": Range(0.08, 0.4, log=True),
+        "cutoff": CUTOFF,
+    },
+    "boosted_b": {
+        "maxDepth": Range(1, 3),
+        "maxIter": Range(15, 60),
+        "stepSize": Range(0.15, 0.6, log=True),
+        "cutoff": CUTOFF,
+    },
+    "random_forest": {"maxDepth": Range(5, 10), "numTrees": Range(20, 60), "cutoff": CUTOFF},
+    "logistic_regression": {
+        "regParam": Range(1e-4, 0.1, log=True), "elasticNetParam": Range(0.0, 1.0), "cutoff": CUTOFF
+    },
+    "decision_tree": {"maxDepth": Range(4, 9), "cutoff": CUTOFF},
 }
+TRIALS_PER_FAMILY = 4
+ALLOWED_TRIALS = range(2, 201)
 
-SearchSpace = Mapping[str, Sequence[Mapping[str, float]]]
+SearchSpace = Mapping[str, Mapping[str, Range]]
 
 
 @dataclass(frozen=True)
@@ -85,18 +92,26 @@ class Trial:
 def search_models(
     warehouse: Warehouse,
     train: DataFrame,
+    trials_per_family: int = TRIALS_PER_FAMILY,
     space: SearchSpace = SEARCH_SPACE,
     parallelism: int = 10,
     seed: int = SEED,
 ) -> Ensemble:
-    """Run all trials, record them in ``churn_runs``, and save the best model of each family.
+    """Draw and run trials, record them in ``churn_runs``, and save each family's best model.
 
     One random fifth of ``train`` validates all trials. The result's rule ``best_model`` follows the
     best family alone; it also has each standard voting rule whose families were searched.
     """
+    if trials_per_family not in ALLOWED_TRIALS:
+        raise ValueError(f"A family takes {ALLOWED_TRIALS[0]} to {ALLOWED_TRIALS[-1]} trials")
+    candidates = [
+        (family, settings)
+        for family, ranges in space.items()
+        for settings in draw_trials(ranges, trials_per_family, seed)
+    ]
     divided = with_split(train.drop(SPLIT_COLUMN), [KEY], VALIDATION_SHARES, seed + 1)
     encoder = Encoder.fit(divided.where(f"{SPLIT_COLUMN} = 'fit'"))
-    trials = _run_trials(divided, encoder, space, parallelism)
+    trials = _run_trials(divided, encoder, candidates, parallelism)
     rows = [
         (number, trial.family, json.dumps(trial.settings), *map(trial.scores.get, SCORES))
         for number, trial in enumerate(trials, start=1)
@@ -125,7 +140,10 @@ def best_runs(runs: DataFrame) -> DataFrame:
 
 
 def _run_trials(
-    divided: DataFrame, encoder: Encoder, space: SearchSpace, parallelism: int
+    divided: DataFrame,
+    encoder: Encoder,
+    candidates: Sequence[tuple[str, Mapping[str, float]]],
+    parallelism: int,
 ) -> list[Trial]:
     def encode(rows: DataFrame) -> DataFrame:
         return encoder.transform(rows).select(as_category(F.col(LABEL), LABEL, 2), "features")
@@ -144,5 +162,5 @@ def _run_trials(
         scores = binary_scores(scored, LABEL, "prediction", "probability").first()
         return Trial(family, settings, model, scores.asDict())
 
-    trials = [partial(run_trial, family, each) for family in space for each in space[family]]
+    trials = [partial(run_trial, family, each) for family, each in candidates]
     return side_by_side(divided.sparkSession, trials, parallelism)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from tallyhouse.features import FeatureLookup, FeatureStore, TrainingSet
 from tallyhouse.functions.sql import exprs, is_finite, literal
 from tallyhouse.functions.time import TimeRange, ceil_epoch
+from tallyhouse.models.fitting import FEWEST_ROWS_PER_TASK, training_rows
 from tallyhouse.models.store import ModelStore
-from tallyhouse.models.trees import BinnedTrees
+from tallyhouse.models.trees import TreeInputs, TreeModel
 from tallyhouse.operators.metrics import mean_squared_error
 from tallyhouse.operators.splits import with_split
 from tallyhouse.plans.taxi.tables import DROPOFF_TABLE, PICKUP_TABLE
@@ -19,14 +23,18 @@ from tallyhouse.plans.taxi.windows import (
     PICKUP_STEP_MINUTES,
     PICKUP_TIME,
 )
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.warehouse import Warehouse
 
 BOOSTED_MODEL = "fare_boosted_trees"
 FOREST_MODEL = "fare_random_forest"
+TRAINING_TABLE = "fare_training_rows"
 HOLDOUT_TABLE = "fare_holdout_predictions"
 
 LABEL = "fare_amount"
-TRIP_INPUTS = ("trip_distance", "pickup_zip", "dropoff_zip")
+DISTANCE = "trip_distance"
+ZIPS = ("pickup_zip", "dropoff_zip")
+TRIP_INPUTS = (DISTANCE, *ZIPS)
 LOOKUP_TIMES = ("rounded_pickup_datetime", "rounded_dropoff_datetime")
 
 TRAINING_SET = TrainingSet(
@@ -50,8 +58,14 @@ LOOKED_UP = tuple(name for lookup in TRAINING_SET.lookups for name in lookup.fea
 SHARES = {"train": 0.75, "test": 0.25}
 SEED = 123
 # A tree of depth 5 has at most 32 leaves.
-BOOSTING = {"maxIter": 100, "maxDepth": 5, "lossType": "squared", "maxBins": 64}
-FOREST = {"numTrees": 300, "maxDepth": 5, "featureSubsetStrategy": "all", "maxBins": 64}
+BOOSTING = {"maxIter": 100, "maxDepth": 5, "minInstancesPerNode": 20, "lossType": "squared"}
+FOREST = {"numTrees": 300, "minInstancesPerNode": 20, "featureSubsetStrategy": "all"}
+FOREST_DEPTHS = (4, 6, 8, 10)
+# Depths are compared on smaller forests. A deeper one must lower the error by this share.
+TRIAL_TREES = 15
+WORTHWHILE_GAIN = 0.02
+# A forest grows all its trees in the same passes, so far fewer trips fill a task.
+FEWEST_FOREST_TRIPS_PER_TASK = 2000
 
 
 def with_lookup_times(trips: DataFrame) -> DataFrame:
@@ -77,10 +91,12 @@ def train_boosted_model(
     """
     settings = BOOSTING | settings
     priced = training_set(store, trips.where(is_finite(LABEL)))
-    rows = with_split(priced, ["trip_id"], SHARES, seed)
-    learner = GBTRegressor(seed=seed, **settings)
-    inputs = [*TRIP_INPUTS, *LOOKED_UP]
-    model = BinnedTrees.fit(learner, rows.where("split_name = 'train'"), inputs, LABEL)
+    rows = store.warehouse.replace_table(
+        TRAINING_TABLE, with_split(priced, ["trip_id"], SHARES, seed)
+    )
+    train = rows.where("split_name = 'train'")
+    inputs = TreeInputs.learn(train, [DISTANCE, *LOOKED_UP], ZIPS)
+    model = TreeModel.fit(GBTRegressor(seed=seed, **settings), inputs, _encoded(train, inputs))
     lookups = TRAINING_SET.to_dict()
     model.save(ModelStore(store.warehouse), BOOSTED_MODEL, settings=settings, training_set=lookups)
     return model.predict(rows).select("trip_id", LABEL, "split_name", "prediction")
@@ -91,7 +107,7 @@ def score_trips(warehouse: Warehouse, trips: DataFrame, version: int | None = No
     saved = ModelStore(warehouse).load(BOOSTED_MODEL, version)
     lookups = TrainingSet.from_dict(saved.details["training_set"])
     rows = lookups.look_up(FeatureStore(warehouse), with_lookup_times(trips))
-    scored = BinnedTrees.from_saved(saved).predict(rows)
+    scored = TreeModel.from_saved(saved).predict(rows)
     return scored.selectExpr(*rows.columns, "round(prediction, 2) AS predicted_fare_amount")
 
 
@@ -100,18 +116,22 @@ def validate_forest_by_date(
     trips: DataFrame,
     train: TimeRange,
     validate: TimeRange,
+    depths: Sequence[int] = FOREST_DEPTHS,
     seed: int = SEED,
     **settings: int | float | str,
 ) -> DataFrame:
     """Fit a random forest to one range of pickup times and measure its error on another.
 
-    The model is saved with its settings and that error. Returns the validation trips' predictions.
+    Its depth is chosen among ``depths`` within the first range. The model is saved with its
+    settings and that error. Returns the validation trips' predictions.
     """
     settings = FOREST | settings
     priced = trips.where(is_finite(LABEL))
     earlier, later = (priced.where(part.holds(PICKUP_TIME)) for part in (train, validate))
-    learner = RandomForestRegressor(seed=seed, **settings)
-    forest = BinnedTrees.fit(learner, earlier, TRIP_INPUTS, LABEL)
+    inputs = TreeInputs.learn(earlier, [DISTANCE], ZIPS)
+    encoded = _encoded(earlier, inputs, FEWEST_FOREST_TRIPS_PER_TASK)
+    settings["maxDepth"] = _choose_depth(encoded, inputs, depths, {**settings, "seed": seed})
+    forest = TreeModel.fit(RandomForestRegressor(seed=seed, **settings), inputs, encoded)
     predictions = warehouse.replace_table(
         HOLDOUT_TABLE, forest.predict(later).select("trip_id", LABEL, "prediction")
     )
@@ -124,3 +144,31 @@ def validate_forest_by_date(
         "prediction",
         f"double({literal(error)}) AS validation_mse",
     )
+
+
+def _encoded(
+    trips: DataFrame, inputs: TreeInputs, fewest_per_task: int = FEWEST_ROWS_PER_TASK
+) -> DataFrame:
+    def encode(rows: DataFrame) -> DataFrame:
+        return inputs.with_features(rows).selectExpr("trip_id", f"{LABEL} AS label", "features")
+
+    return training_rows(trips, ["trip_id"], encode, fewest_per_task)
+
+
+def _choose_depth(
+    encoded: DataFrame, inputs: TreeInputs, depths: Sequence[int], settings: dict
+) -> int:
+    """The least depth that comes close to the best error on a quarter of the trips held back."""
+    divided = with_split(encoded, ["trip_id"], SHARES, settings["seed"])
+    fitted_on, judged_on = (divided.where(f"split_name = '{part}'") for part in SHARES)
+    if len(depths) == 1 or fitted_on.isEmpty() or judged_on.isEmpty():
+        return min(depths)
+
+    def error_at(depth: int) -> float:
+        learner = RandomForestRegressor(**settings | {"numTrees": TRIAL_TREES, "maxDepth": depth})
+        scored = TreeModel.fit(learner, inputs, fitted_on).trees.transform(judged_on)
+        return scored.selectExpr(mean_squared_error("label", "prediction")).first()[0]
+
+    errors = side_by_side(encoded.sparkSession, [partial(error_at, depth) for depth in depths])
+    good_enough = min(errors) * (1 + WORTHWHILE_GAIN)
+    return min(depth for depth, error in zip(depths, errors, strict=True) if error <= good_enough)

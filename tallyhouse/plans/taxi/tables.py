@@ -11,10 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.features import FeatureStore
 from tallyhouse.functions.time import TimeRange
 from tallyhouse.plans.taxi.windows import dropoff_features, pickup_features
+from tallyhouse.session import session_settings
 from tallyhouse.sources.warehouse import Warehouse
 
 KEYS = ("zip", "ts")
 MONTH = "yyyy_mm"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -49,12 +52,15 @@ class TripFeatureTable:
     ) -> StreamingQuery:
         """Keep the table current from a stream of trips.
 
-        Every trip counts, however late, so Spark keeps one small state row per zip and window.
-        That grows with the calendar, not with the trips.
+        Every trip counts, however late, so Spark keeps one small state row per zip and window. That
+        grows with the calendar, so it lies in RocksDB, off the heap, unless the session names
+        another state store.
         """
         rows = self.compute(trips, TimeRange())
         store.declare(self.name, rows.schema, KEYS, MONTH, self.description)
-        return store.start_merging(self.name, rows, every)
+        spark = store.warehouse.spark
+        with session_settings(spark, {STATE_STORE: spark.conf.get(STATE_STORE, ROCKS_DB)}):
+            return store.start_merging(self.name, rows, every)
 
 
 PICKUP_TABLE = TripFeatureTable(

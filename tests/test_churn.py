@@ -71,6 +71,20 @@ def test_missing_and_unseen_values_are_encoded(frame):
         assert list(row.features.toArray()) == [2] * 4 + [0] * 16
 
 
+def test_a_value_in_one_of_five_thousand_rows_differs_from_null(frame):
+    rows = [[1.0] * 4 + ["Yes"] * 8 + [method] for method in [None, "Voucher", *["Card"] * 4998]]
+    encoded = inputs.Encoder.fit(frame(rows, FEATURE_SCHEMA)).transform(
+        frame(rows[:3], FEATURE_SCHEMA)
+    )
+    assert [list(row.features[-2:]) for row in encoded.collect()] == [[0, 0], [0, 1], [1, 0]]
+
+
+@pytest.mark.parametrize("trials", [1, 201])
+def test_a_search_refuses_too_few_or_too_many_trials(spark, odd_tables, trials):
+    with pytest.raises(ValueError, match="2 to 200"):
+        queries.model_search(spark, odd_tables, trials=trials)
+
+
 @pytest.fixture(scope="module")
 def searched(spark, odd_tables):
     warehouse = Warehouse.scratch(spark, "test")
@@ -87,6 +101,7 @@ class TestSearch:
         for winner in winners:
             scores = [run.val_f1 for run in runs.collect() if run.family == winner.family]
             assert (winner.trial_count, winner.val_f1) == (len(scores), max(scores))
+            assert winner.trial_count == search.TRIALS_PER_FAMILY > 2
             assert winner.val_f1 > 0.55 and winner.val_roc_auc > 0.75
             assert isinstance(json.loads(winner.settings), dict)
         assert [run for run in winners if run.is_best] == [max(winners, key=lambda r: r.val_f1)]

@@ -1,55 +1,69 @@
-"""Trees on summed cells, and models saved by name."""
+"""Categories, trees, drawn trials, and models saved by name."""
 
 import math
-import random
 
 import pytest
-from pyspark.ml.feature import Binarizer, VectorAssembler
+from pyspark.ml.feature import Binarizer
 from pyspark.ml.regression import GBTRegressor
 
+from tallyhouse.models.categories import learn_categories
+from tallyhouse.models.fitting import training_rows
 from tallyhouse.models.store import ModelStore
-from tallyhouse.models.trees import BinnedTrees, bin_edges
-from tests.support import column
+from tallyhouse.models.trees import TreeInputs, TreeModel
+from tallyhouse.models.trials import Range, draw_trials
 
 
-def test_edges_cut_equal_shares_and_skip_unusable_values(spark):
-    rows = spark.range(1000).selectExpr(
-        "id + 99000 AS code",
-        "(id - 500) / 4 AS signed",
-        "if(id < 900, 0, id) AS mostly_zero",
-        "array(double('NaN'), double('inf'), NULL)[int(id % 3)] AS unusable",
-    )
-    assert bin_edges(rows.repartition(7), rows.columns, bins=4) == {
-        "code": [99250, 99500, 99750],
-        "signed": [-62.5, 0, 62.5],
-        "mostly_zero": [900],
-        "unusable": [],
-    }
-
-
-def test_the_smallest_and_largest_numbers_give_finite_edges(frame):
-    values = [-1.7976931348623157e308, -1e300, 5e-324, 1.0, 1.7976931348623157e308]
-    (edges,) = bin_edges(frame(zip(values), "x double"), ["x"], bins=8).values()
-    assert len(edges) == 4 and all(map(math.isfinite, edges))
+def test_values_beyond_the_listed_ones_share_numbers_but_never_that_of_null(spark):
+    rows = spark.range(300).selectExpr("if(id < 100, id % 2, nullif(id, 299)) AS code")
+    codes = learn_categories(rows, ["code"], own_numbers=2)["code"]
+    numbers = dict(rows.selectExpr("code", codes.number("code")).collect())
+    assert [numbers.pop(code) for code in (None, 0, 1)] == [0, 1, 2]
+    assert len(set(numbers.values())) > 50 and set(numbers.values()) <= set(range(3, codes.size))
 
 
 @pytest.mark.models
-def test_trees_on_cells_predict_like_trees_on_the_rows(frame):
-    draw = random.Random(3)
-    inputs = [(draw.randrange(6), draw.randrange(4)) for _ in range(500)]
-    data = [(n, a, b, a * a - 3 * b + draw.gauss(0, 2)) for n, (a, b) in enumerate(inputs)]
-    rows = frame(data, "n int, a int, b int, label double")
-    learner = GBTRegressor(maxIter=4, maxDepth=2)
+def test_trees_tell_two_rare_neighbours_among_ninety_zips_apart(spark):
+    rows = spark.range(4000).selectExpr(
+        "20000 + if(id < 900, id % 90, id % 3) AS zip",
+        "if(id % 7 = 0, double('NaN'), 1D) AS miles",
+        "CASE zip WHEN 20050 THEN 50D WHEN 20051 THEN 5D ELSE 10D END AS label",
+    )
+    inputs = TreeInputs.learn(rows, ["miles"], ["zip"])
+    model = TreeModel.fit(GBTRegressor(maxIter=1, maxDepth=2), inputs, inputs.with_features(rows))
+    fares = dict(model.predict(rows).select("zip", "prediction").collect())
+    assert [fares[code] for code in range(20049, 20053)] == pytest.approx([10, 50, 5, 10])
+
 
-    binned = BinnedTrees.fit(learner, rows, ["a", "b"], "label").predict(rows)
-    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
-    wanted = column(learner.fit(vectors).transform(vectors), "prediction", order="n")
-    assert column(binned, "prediction", order="n") == pytest.approx(wanted, abs=1e-4)
+def test_the_training_layout_follows_the_rows_and_not_the_cores(spark):
+    laid_out = training_rows(spark.range(70), ["id"], lambda rows: rows, fewest_per_task=10)
+    assert laid_out.rdd.getNumPartitions() == 7 > spark.sparkContext.defaultParallelism
 
 
 def test_a_fit_to_no_rows_is_refused(frame):
     with pytest.raises(ValueError, match="no rows"):
-        BinnedTrees.fit(GBTRegressor(), frame([], "a int, y double"), ["a"], "y")
+        training_rows(frame([], "a int"), ["a"], lambda rows: rows)
+
+
+def test_trials_cover_every_range_in_an_order_of_its_own():
+    ranges = {"depth": Range(1, 4), "share": Range(0.0, 1.0), "rate": Range(1e-8, 1.0, log=True)}
+    depths, shares, rates = zip(*map(dict.values, draw_trials(ranges, 8, seed=1)), strict=True)
+    assert sorted(depths) == [1, 1, 2, 2, 3, 3, 4, 4]
+    steps = [int(8 * share) for share in shares], [int(8 + math.log10(rate)) for rate in rates]
+    assert sorted(steps[0]) == sorted(steps[1]) == list(range(8)) and steps[0] != steps[1]
+
+
+def test_a_release_archives_the_one_before_and_can_be_rolled_back(warehouse):
+    models = ModelStore(warehouse)
+    for _ in range(3):
+        models.save("cut", {}, {})
+    assert models.production_version("cut") is None
+    models.release("cut", 1)
+    models.release("cut", 2)
+    assert models.stages("cut") == {1: "archived", 2: "production"}
+    models.release("cut", 1)
+    assert models.production_version("cut") == 1
+    with pytest.raises(LookupError):
+        models.release("cut", 4)
 
 
 def test_the_latest_version_is_loaded_unless_one_is_named(warehouse):

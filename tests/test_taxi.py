@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 
@@ -110,6 +111,7 @@ def test_streams_count_late_trips_once(spark, warehouse, tables, tmp_path, feed,
     forget_last_commits(warehouse)
     land(tmp_path, trips.where("hash(trip_id) >= 0"))
     assert_matches_sql(feed(warehouse, str(tmp_path)), tables, windows_sql("true"))
+    assert list(Path(warehouse.progress_path("").removeprefix("file:")).glob("*/state/**/*.zip"))
 
 
 @pytest.fixture(scope="module")
@@ -163,4 +165,5 @@ def test_the_forest_is_validated_on_the_next_month(spark, odd_tables, warehouse)
     assert_rows(rows.select("train_rows", "validation_mse").distinct(), [(trips[1], error)])
     saved = ModelStore(warehouse).load(fares.FOREST_MODEL)
     assert saved.parts["trees"].getNumTrees == 300
+    assert saved.parts["trees"].getMaxDepth() == saved.details["settings"]["maxDepth"] > 4
     assert saved.details["validation_mse"] == pytest.approx(error)
