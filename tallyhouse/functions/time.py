@@ -10,10 +10,12 @@ from tallyhouse.functions.sql import literal
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 MICROSECOND = "INTERVAL '0.000001' SECOND"
 
-# ISO 8601 times, with optional seconds: in UTC, or with an offset from it.
-WALL_CLOCK = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-IN_UTC = WALL_CLOCK + r"Z?\z"
-WITH_OFFSET = WALL_CLOCK + r"[+-]\d\d(?::?\d\d)?\z"
+# ISO 8601 times: the usual form in UTC, and any form down to minutes at least, in eight groups.
+USUAL_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?Z?\z"
+ANY_TIME = (
+    r"^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
+    r"(?:Z|([+-]\d\d(?::?\d\d)?))?\z"
+)
 
 
 @dataclass(frozen=True)
@@ -73,12 +75,12 @@ def whole_seconds(time: str) -> str:
 
 def parse_iso_time(text: str) -> str:
     """The UTC time that ISO 8601 text names, or null. Text without an offset is taken as UTC."""
-    # Spark reads a zone only behind the seconds.
-    with_seconds = f"if(substr({text}, 17, 1) = ':', {text}, overlay({text}, ':00', 17, 0))"
-    shifted = from_epoch_micros(f"unix_micros(try_cast({with_seconds} AS timestamp_ltz))")
+    # With all separators, a fraction that is never empty, and the offset behind the name UTC.
+    spelled_out = f"regexp_replace({text}, {literal(ANY_TIME)}, '$1-$2-$3 $4:$5:$6.$70UTC$8')"
+    instant = f"try_cast(replace({spelled_out}, ':.', ':00.') AS timestamp_ltz)"
     return f"""CASE
-        WHEN {text} RLIKE {literal(IN_UTC)} THEN try_cast(btrim({text}, 'Z') AS timestamp_ntz)
-        WHEN {text} RLIKE {literal(WITH_OFFSET)} THEN {shifted}
+        WHEN {text} RLIKE {literal(USUAL_TIME)} THEN try_cast(btrim({text}, 'Z') AS timestamp_ntz)
+        WHEN {text} RLIKE {literal(ANY_TIME)} THEN {from_epoch_micros(f"unix_micros({instant})")}
     END"""
 
 

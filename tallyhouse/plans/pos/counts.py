@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.hashing import hash_bucket
 from tallyhouse.functions.sql import exprs, named
 from tallyhouse.functions.time import parse_iso_time, whole_seconds
 from tallyhouse.operators.ranking import first_per_key
+from tallyhouse.plans.pos.by_store import STORE_GROUPS, STORE_ITEM, StoreTable
 from tallyhouse.sources.files import read_csv
-from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runs import start_batches, stream_writer
 from tallyhouse.streaming.sources import FILES_PER_BATCH, csv_stream
@@ -25,14 +24,15 @@ COUNT_FILE_SCHEMA = """
     row_no int, item_id bigint, employee_id bigint, store_id bigint,
     date_time string, quantity int, arrived_at string"""
 COUNT_COLUMNS = ("item_id", "employee_id", "store_id", "date_time", "quantity")
-STORE_ITEM = ("store_id", "item_id")
+LATEST_SCHEMA = """
+    item_id bigint, employee_id bigint, store_id bigint, date_time timestamp_ntz,
+    quantity int, arrived_at timestamp_ntz, row_no int"""
 
 # Of two counts with the same time, the one that arrived later is the correction.
 NEWEST_FIRST = [
     f"{column} DESC" for column in ("date_time", "arrived_at", "row_no", "quantity", "employee_id")
 ]
 IDENTIFIED = "store_id IS NOT NULL AND item_id IS NOT NULL AND date_time IS NOT NULL"
-STORE_GROUPS = 8
 
 
 def read_counts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -73,7 +73,7 @@ def count_times(counts: DataFrame) -> DataFrame:
 
 def latest_counts(counts: DataFrame) -> DataFrame:
     """The newest count of each store and item."""
-    return first_per_key(counts.where(IDENTIFIED), STORE_ITEM, NEWEST_FIRST).select(*COUNT_COLUMNS)
+    return _newest(counts.where(IDENTIFIED)).select(*COUNT_COLUMNS)
 
 
 def start_count_history(
@@ -99,35 +99,28 @@ class LatestCounts:
     """The table ``latest_inventory_snapshot``: the newest count of each store and item.
 
     Rows keep their arrival, so the newest wins in whatever order and however often batches come.
-    Stores are hashed into ``store_groups`` folders, and a batch rewrites only those of its stores.
-    The number is fixed when the table is created; choose it so that a folder holds a few gigabytes.
     """
 
     def __init__(self, warehouse: Warehouse, store_groups: int = STORE_GROUPS) -> None:
         self.warehouse = warehouse
-        self.table = VersionedTable(warehouse, LATEST_TABLE).create_if_missing(
-            f"""item_id bigint, employee_id bigint, store_id bigint, date_time timestamp_ntz,
-            quantity int, arrived_at timestamp_ntz, row_no int, group_of_{store_groups} int""",
-            STORE_ITEM,
-            partition_by=f"group_of_{store_groups}",
-        )
+        self.table = StoreTable(warehouse, LATEST_TABLE, LATEST_SCHEMA, store_groups)
 
     def start(self, counts: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(counts, self.add, self.warehouse.progress_path(LATEST_TABLE), every)
 
     def add(self, counts: DataFrame, batch_id: int | None = None) -> None:
         """Insert new store items and replace those for which ``counts`` has a newer count."""
-        group = self.table.version.partition_by
-        bucket = hash_bucket(int(group.removeprefix("group_of_")), "store_id")
-        rows = counts.where(IDENTIFIED).selectExpr(
-            *COUNT_COLUMNS, "arrived_at", "row_no", f"{bucket} AS {group}"
-        )
-        self.table.upsert(rows, prefer=NEWEST_FIRST)
+        rows = _newest(counts.where(IDENTIFIED).select(*COUNT_COLUMNS, "arrived_at", "row_no"))
+        self.table.upsert(rows, combine=_newest)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*COUNT_COLUMNS)
 
 
+def _newest(counts: DataFrame) -> DataFrame:
+    return first_per_key(counts, STORE_ITEM, NEWEST_FIRST)
+
+
 def _with_times(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         exprs(date_time=parse_iso_time("date_time"), arrived_at=parse_iso_time("arrived_at"))

@@ -104,3 +104,27 @@ SELECT date_time, bare_id AS trans_id, store_id, change_type_id, item_count,
         ',"change_type_id":' || change_type_id, ',"items":[', items, ']}}') AS document
 FROM grouped
 """
+
+COUNT_RECONCILIATION = f"""
+WITH moves AS (
+    SELECT * FROM ({CHANGE_LINES}) JOIN stores USING (store_id)
+    WHERE change_type_id IN (-1, 1, 2, 3) OR (change_type_id = 4 AND store_name <> 'online')),
+counts AS (
+    SELECT * FROM stock_counts
+    WHERE store_id IS NOT NULL AND item_id IS NOT NULL AND date_time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY store_id, item_id, date_time
+        ORDER BY arrived_at DESC, row_no DESC, quantity DESC NULLS LAST) = 1),
+stretches AS (
+    SELECT store_id, item_id, date_time, quantity AS counted_quantity,
+        lag(date_time) OVER item AS previous_date_time, lag(quantity) OVER item AS previous_quantity
+    FROM counts WINDOW item AS (PARTITION BY store_id, item_id ORDER BY date_time)
+    QUALIFY previous_date_time IS NOT NULL),
+summed AS (
+    SELECT s.*, coalesce(sum(m.quantity), 0)::BIGINT AS change_quantity
+    FROM stretches s LEFT JOIN moves m ON m.store_id = s.store_id AND m.item_id = s.item_id
+        AND m.date_time >= s.previous_date_time AND m.date_time < s.date_time
+    GROUP BY ALL)
+SELECT *, previous_quantity + change_quantity AS expected_quantity,
+    expected_quantity - counted_quantity AS unexplained_quantity
+FROM summed
+"""

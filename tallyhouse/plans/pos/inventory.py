@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import named
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.operators.ranking import top_overall
-from tallyhouse.plans.pos.counts import STORE_ITEM
+from tallyhouse.plans.pos.by_store import STORE_ITEM
 
 STOCK_SCHEMA = """
     store_id bigint, item_id bigint, snapshot_quantity int, change_quantity bigint,
@@ -46,6 +47,20 @@ def movements_since_count(stock: DataFrame, changes: DataFrame) -> DataFrame:
     return changes.join(counts, list(STORE_ITEM)).where("date_time >= counted_at")
 
 
+def changes_per_moment(changes: DataFrame) -> DataFrame:
+    """Physical changes added up per store, item and time."""
+    return changes.groupBy(*STORE_ITEM, "date_time").agg(
+        *named(change_quantity="sum(change_quantity)")
+    )
+
+
+def batch_totals(stock: DataFrame, changes: DataFrame) -> DataFrame:
+    """The total of ``movements_since_count`` per item, with best sellers spread over tasks."""
+    counts = stock.select(*STORE_ITEM, "snapshot_quantity", "counted_at")
+    joined = salted_join(changes, counts, STORE_ITEM, spread_by="date_time")
+    return total_stock(joined.where("date_time >= counted_at"))
+
+
 def total_stock(*parts: DataFrame) -> DataFrame:
     """Add up frames of stock and of movements to one row per store and item."""
     summed = (*STORE_ITEM, "snapshot_quantity", "change_quantity", "date_time", "counted_at")

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import math
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.sql import literal
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.functions.time import floor_epoch, from_epoch
 from tallyhouse.plans.pos.lists import MARKER_TYPE_ID
 from tallyhouse.plans.pos.messages import LINE_KEY, MAX_DELAY, change_lines
 from tallyhouse.session import cached
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.append import AppendTable
+from tallyhouse.streaming.append import AppendTable, batch_folder
 from tallyhouse.streaming.runs import start_batches
 from tallyhouse.streaming.sources import FILES_PER_BATCH
 
@@ -23,6 +26,10 @@ LEDGER_SCHEMA = """
 
 # Two lines with one transaction and item are the same line if their times are this close.
 REPEAT_MEMORY = timedelta(hours=1)
+HOUR = 3600
+
+# The first and the last hour since 1970 that the lines of a folder lie in.
+Hours = tuple[int, int]
 
 
 class ChangeLedger:
@@ -30,8 +37,9 @@ class ChangeLedger:
 
     Spark's streaming de-duplication keeps an arbitrary one of the repeats within a batch, and sends
     all of them to one task. Here each batch keeps its earliest line per key and then drops the keys
-    that the ledger's recent past already has. Batches are filed under the hour of their newest
-    line, so that look back opens only recent folders, however long the ledger grows.
+    that the ledger's recent past already has. A batch is filed under the hours that it spans, so
+    that look back opens only the folders next to it in time, however long the ledger grows. Lines
+    from a till whose clock runs ahead are filed apart, each under its own hour.
     """
 
     def __init__(
@@ -67,12 +75,13 @@ class ChangeLedger:
         Returns those lines, and the same ones again if the batch is retried.
         """
         with cached(change_lines(messages, self.max_delay)) as lines:
-            oldest, newest = lines.selectExpr("min(date_time)", "max(date_time)").first()
-            if oldest is None:
+            spans, folder = _filing(lines, messages)
+            if not spans:
                 return self.table.read(groups=[])
-            known = self.changes_since(oldest - self.repeat_memory)
-            fresh = lines.join(known, list(LINE_KEY), "left_anti")
-            return self.table.append(fresh, f"messages/{_hour(newest)}", batch_id)
+            fresh = lines.join(self.lines_near(spans), list(LINE_KEY), "left_anti")
+            self.table.append_grouped(fresh, folder, batch_id)
+        parts = (batch_folder(_folder(span), batch_id) for span in spans)
+        return self.table.read([part for part in parts if (self.table.root / part).exists()])
 
     def add_markers(self, counts: DataFrame, batch_id: int) -> None:
         """Append a line of quantity 0 per count, so that items that never move have a line too."""
@@ -86,11 +95,21 @@ class ChangeLedger:
         )
         self.table.append(markers, "markers", batch_id)
 
-    def changes_since(self, time: datetime) -> DataFrame:
-        """The lines of messages dated at or after ``time``, without markers."""
-        hours = [hour for hour in (self.table.root / "messages").names() if hour >= _hour(time)]
-        lines = self.table.read([f"messages/{hour}" for hour in hours])
-        return lines.where(f"date_time >= {literal(time)}")
+    def lines_near(self, spans: Sequence[Hours]) -> DataFrame:
+        """The lines of the folders that come within ``repeat_memory`` of any of these hours."""
+        reach = math.ceil(self.repeat_memory.total_seconds() / HOUR)
+        near = [
+            (first, last)
+            for first, last in self._filed_spans()
+            if any(first - reach <= end and start <= last + reach for start, end in spans)
+        ]
+        return self.table.read(list(map(_folder, near)))
+
+    def changes_since(self, epoch_second: int) -> DataFrame:
+        """The lines of messages dated at or after that second, without markers."""
+        later = [span for span in self._filed_spans() if span[1] >= epoch_second // HOUR]
+        lines = self.table.read(list(map(_folder, later)))
+        return lines.where(f"date_time >= {from_epoch(literal(epoch_second))}")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -98,6 +117,34 @@ class ChangeLedger:
     def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         return self.table.stream(files_per_batch)
 
+    def _filed_spans(self) -> list[Hours]:
+        names = (self.table.root / "messages").names()
+        return [(int(first), int(last)) for first, last in (name.split("_") for name in names)]
 
-def _hour(time: datetime) -> str:
-    return time.isoformat(timespec="hours")
+
+def _filing(lines: DataFrame, messages: DataFrame) -> tuple[list[Hours], str]:
+    """The spans that a batch's lines are filed under, and SQL for the folder of a line.
+
+    Times stay numbers here, since a message can name a year that Python's dates do not have.
+    """
+    hour = _hour("date_time")
+    (now,) = messages.selectExpr(f"max({_hour('enqueued_time')})").first()
+    is_ahead = f"coalesce({hour} > {literal(now)}, false)"
+    found = (
+        lines.groupBy(*named(ahead=f"if({is_ahead}, {hour}, NULL)"))
+        .agg(*named(first=f"min({hour})", last=f"max({hour})"))
+        .collect()
+    )
+    spans = {ahead: (first, last) for ahead, first, last in found}
+    usual = literal(_folder(spans[None]) if None in spans else None)
+    return (
+        list(spans.values()), f"if({is_ahead}, concat('messages/', {hour}, '_', {hour}), {usual})"
+    )
+
+
+def _folder(span: Hours) -> str:
+    return f"messages/{span[0]}_{span[1]}"
+
+
+def _hour(time: str) -> str:
+    return f"({floor_epoch(time, HOUR)} DIV {HOUR})"

@@ -2,23 +2,23 @@
 
 Both add each batch of changes to the published totals, judging it by the saved ``store`` and
 ``inventory_change_type`` lists of that moment. The table records the last batch that it holds and
-ignores a retry of it. Versions are published whole, so a reader never sees a half-written table.
+ignores a retry of it. A batch sums only its own items and rewrites only the folders of its stores.
+Versions are published whole, so a reader never sees a half-written table.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.time import floor_epoch
 from tallyhouse.plans.pos import inventory
-from tallyhouse.plans.pos.counts import STORE_GROUPS, STORE_ITEM, LatestCounts
+from tallyhouse.plans.pos.by_store import STORE_GROUPS, STORE_ITEM, StoreTable
+from tallyhouse.plans.pos.counts import LatestCounts
 from tallyhouse.plans.pos.ledger import ChangeLedger
 from tallyhouse.plans.pos.lists import CHANGE_TYPE_TABLE, STORE_TABLE
 from tallyhouse.session import cached, side_by_side
-from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runs import start_batches, wait_for
 
@@ -38,7 +38,7 @@ class LiveInventory:
         self.warehouse = warehouse
         self.ledger = ChangeLedger(warehouse)
         self.latest = LatestCounts(warehouse, store_groups)
-        self.table = _current_table(warehouse)
+        self.table = _current_table(warehouse, self.latest)
 
     def run_cycle(self, messages: DataFrame, counts: DataFrame) -> DataFrame:
         """Take in what both streams have received since the last cycle, and publish the stock."""
@@ -52,7 +52,9 @@ class LiveInventory:
 
     def _add_messages(self, messages: DataFrame, batch_id: int) -> None:
         changes = _physical(self.warehouse, self.ledger.add_messages(messages, batch_id))
-        self.table.replace(inventory.stock_after(self.table.read(), changes), batch_id)
+        with cached(inventory.changes_per_moment(changes)) as moments:
+            totals = inventory.batch_totals(self.table.read(stores_of=moments), moments)
+            self.table.upsert(totals, inventory.total_stock, batch_id)
 
     def _add_counts(self, counts: DataFrame, batch_id: int) -> None:
         writes = [
@@ -69,8 +71,8 @@ class LiveInventory:
         stock = self.table.read().alias("stock")
         recounted = latest.join(stock, F.expr(same_count), "left_anti")
         with cached(recounted):
-            others = stock.join(recounted, list(STORE_ITEM), "left_anti")
-            self.table.replace(others.unionByName(stock_from_ledger(self.ledger, recounted)))
+            if recounted.count():
+                self.table.upsert(stock_from_ledger(self.ledger, recounted))
 
 
 class RunningInventory:
@@ -82,10 +84,10 @@ class RunningInventory:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        self.table = _current_table(warehouse)
         latest = LatestCounts(warehouse)
+        self.table = _current_table(warehouse, latest)
         self._opening = inventory.opening_stock(latest.read())
-        self._stream_name = f"{CURRENT_TABLE}_on_counts_{latest.table.version.number}"
+        self._stream_name = f"{CURRENT_TABLE}_on_counts_{latest.table.versions.version.number}"
 
     def start(self, changes: DataFrame, every: str | None = REFRESH_INTERVAL) -> StreamingQuery:
         progress = self.warehouse.progress_path(self._stream_name)
@@ -93,12 +95,14 @@ class RunningInventory:
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Add a batch of changes to the totals. Batch 0 starts them."""
-        physical = _physical(self.warehouse, changes)
-        movements = inventory.movements_since_count(self._opening, physical)
-        if batch_id == 0:
-            self.table.create(inventory.total_stock(movements), STORE_ITEM)
-        else:
-            self.table.replace(inventory.total_stock(self.table.read(), movements), batch_id)
+        with cached(
+            inventory.changes_per_moment(_physical(self.warehouse, changes)), now=True
+        ) as moments:
+            totals = inventory.batch_totals(self._opening, moments)
+            if batch_id == 0:
+                self.table.replace(totals)
+            else:
+                self.table.upsert(totals, inventory.total_stock, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("counted_at")
@@ -106,8 +110,8 @@ class RunningInventory:
 
 def stock_from_ledger(ledger: ChangeLedger, opening: DataFrame) -> DataFrame:
     """Bring opening stock up to date, reading the saved ledger back to its oldest count only."""
-    (oldest_count,) = opening.selectExpr("min(counted_at)").first()
-    changes = ledger.changes_since(oldest_count or datetime.max)
+    (oldest_count,) = opening.selectExpr(floor_epoch("min(counted_at)")).first()
+    changes = ledger.table.read([]) if oldest_count is None else ledger.changes_since(oldest_count)
     return inventory.stock_after(opening, _physical(ledger.warehouse, changes))
 
 
@@ -116,6 +120,5 @@ def _physical(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     return inventory.physical_changes(changes, stores, change_types)
 
 
-def _current_table(warehouse: Warehouse) -> VersionedTable:
-    table = VersionedTable(warehouse, CURRENT_TABLE)
-    return table.create_if_missing(inventory.STOCK_SCHEMA, STORE_ITEM)
+def _current_table(warehouse: Warehouse, latest: LatestCounts) -> StoreTable:
+    return StoreTable(warehouse, CURRENT_TABLE, inventory.STOCK_SCHEMA, latest.table.store_groups)

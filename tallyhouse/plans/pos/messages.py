@@ -21,6 +21,7 @@ BODY_FIELDS = f"""
 LINE_KEY = ("trans_id", "item_id")
 LINE_COLUMNS = ("trans_id", "store_id", "date_time", "change_type_id", "item_id", "quantity")
 MOST_BUS_PARTITIONS = 65_536
+ESCAPED_QUOTE_OR_BACKSLASH = r'\\(["\\]|u0022)'
 
 # How long after its transaction a message may arrive and still count.
 MAX_DELAY = timedelta(hours=1)
@@ -52,7 +53,9 @@ def parse_messages(messages: DataFrame, max_delay: timedelta = MAX_DELAY) -> Dat
     depend on how a stream is cut into batches.
     """
     # One entry that is not an object makes the whole list null. Then entries are read one by one.
-    entries = parse_json("string(body)", "items array<string>") + ".items"
+    # Without its inner quotes, an entry that is a string cannot pass for an object.
+    unquoted = f"regexp_replace(string(body), {literal(ESCAPED_QUOTE_OR_BACKSLASH)}, '_')"
+    entries = parse_json(unquoted, "items array<string>") + ".items"
     one_by_one = f"transform({entries}, entry -> {parse_json('entry', ITEM_TYPE)})"
     items = f"coalesce(document.items, {one_by_one})"
     time = parse_iso_time("document.date_time")
@@ -63,7 +66,7 @@ def parse_messages(messages: DataFrame, max_delay: timedelta = MAX_DELAY) -> Dat
         WHEN enqueued_time > date_time + {literal(max_delay)} THEN 'late'
     END"""
     return (
-        with_json_object(messages, "string(body)", BODY_FIELDS, "document")
+        with_json_object(messages, "try_validate_utf8(string(body))", BODY_FIELDS, "document")
         .selectExpr(
             "message_id",
             "device_id",

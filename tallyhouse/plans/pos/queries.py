@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.pos import counts, inventory, lists, messages
 from tallyhouse.plans.pos.ledger import ChangeLedger
 from tallyhouse.plans.pos.live import stock_from_ledger
-from tallyhouse.session import side_by_side
+from tallyhouse.plans.pos.reconciliation import reconcile_counts
+from tallyhouse.session import checkpointed, side_by_side
 from tallyhouse.sources.tables import load_table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -15,7 +16,8 @@ from tallyhouse.sources.warehouse import Warehouse
 def current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all messages and counts into a new warehouse, and work out the stock from its tables."""
     warehouse = Warehouse.scratch(spark, "pos")
-    ledger, latest = ChangeLedger(warehouse), counts.LatestCounts(warehouse)
+    # No later batch will touch these counts, so they need no folders by store.
+    ledger, latest = ChangeLedger(warehouse), counts.LatestCounts(warehouse, store_groups=1)
     side_by_side(
         spark,
         [
@@ -38,6 +40,16 @@ def lowest_stock(spark: SparkSession, data_dir: str, top: int = 100) -> DataFram
     return inventory.lowest_stock(_stock(spark, data_dir), top)
 
 
+def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every count against the previous one and the changes between: the units unaccounted for."""
+    changes = inventory.physical_changes(
+        messages.change_lines(_messages(spark, data_dir)),
+        load_table(spark, data_dir, "stores"),
+        lists.change_types(spark),
+    )
+    return reconcile_counts(load_table(spark, data_dir, "stock_counts"), changes)
+
+
 def transaction_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned JSON document per accepted transaction."""
     return messages.transaction_documents(messages.change_lines(_messages(spark, data_dir)))
@@ -49,12 +61,12 @@ def message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "pos_messages", spread=True)
+    return load_table(spark, data_dir, "pos_messages")
 
 
 def _stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.current_stock(
-        counts.latest_counts(load_table(spark, data_dir, "stock_counts")),
+        checkpointed(counts.latest_counts(load_table(spark, data_dir, "stock_counts"))),
         messages.change_lines(_messages(spark, data_dir)),
         load_table(spark, data_dir, "stores"),
         lists.change_types(spark),

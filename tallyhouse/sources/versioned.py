@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import identifier
-from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.session import cached
 from tallyhouse.sources.catalog import (
     NULL_PARTITION,
@@ -31,6 +30,7 @@ from tallyhouse.sources.tables import small_frame
 from tallyhouse.sources.warehouse import Warehouse, ddl
 
 Check = Callable[[DataFrame], object]
+Combine = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -116,35 +116,45 @@ class VersionedTable:
         A ``batch_id`` that was already applied is skipped, so a stream may build the new rows from
         the old ones without counting a retried batch twice.
         """
-        version = self.version
-        if batch_id is not None:
-            if batch_id <= version.last_batch:
-                return
-            version = replace(version, last_batch=batch_id)
-        self._write(rows, replace(version, schema=ddl(rows.schema), folders={}), check)
-
-    def upsert(self, rows: DataFrame, prefer: Sequence[str] = ()) -> None:
+        if version := self._next_after(batch_id):
+            self._write(rows, replace(version, schema=ddl(rows.schema), folders={}), check)
+
+    def upsert(
+        self, rows: DataFrame, combine: Combine | None = None, batch_id: int | None = None
+    ) -> None:
         """Insert new keys and replace existing ones, rewriting only the partitions in ``rows``.
 
-        Without ``prefer``, ``rows`` has one row per key and wins. With it, the row that comes first
-        in that order wins, old or new. A key must always fall in the same partition.
+        Without ``combine``, ``rows`` has one row per key and wins. Otherwise it gets the new rows
+        and the old ones of just their keys, and makes one row per key of them. All other rows pass
+        through. A key must always fall in the same partition. ``batch_id`` is as for ``replace``.
         """
-        version = self.version
+        if not (version := self._next_after(batch_id)):
+            return
         columns = StructType.fromDDL(version.schema)
         if sorted(rows.dtypes) != sorted((f.name, f.dataType.simpleString()) for f in columns):
             raise ValueError(f"{self.name} has columns {version.schema}, not {ddl(rows.schema)}")
-        keys = list(version.keys)
-        if version.partition_by and version.folders:
-            with cached(rows):
-                current = self.read(_partitions_in(rows, version.partition_by))
-                self._write(_merged(current, rows, keys, prefer), version)
-        else:
-            self._write(_merged(self.read(), rows, keys, prefer), version)
+        if not version.folders:
+            self._write(combine(rows) if combine else rows, version)
+            return
+        with cached(rows):
+            column = version.partition_by
+            current = self.read(partitions_in(rows, column) if column else None)
+            self._write(_merged(current, rows, list(version.keys), combine), version)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The newest version, or some partitions of it. Later writes don't change the frame."""
         return self._read(self.version, partitions)
 
+    def _next_after(self, batch_id: int | None) -> Version | None:
+        """The version to build on, or ``None`` if the batch is already in."""
+        if batch_id is None:
+            return self.version
+        return (
+            replace(self.version, last_batch=batch_id)
+            if batch_id > self.version.last_batch
+            else None
+        )
+
     def _read(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
         paths_by_write = defaultdict(list)
         for value, folder in version.folders.items():
@@ -199,13 +209,15 @@ class VersionedTable:
         return self._root / "_versions" / f"{number:012d}.json"
 
 
-def _merged(old: DataFrame, new: DataFrame, keys: list[str], prefer: Sequence[str]) -> DataFrame:
-    if prefer:
-        return first_per_key(old.unionByName(new), keys, prefer)
-    return old.join(new.select(*keys), keys, "left_anti").unionByName(new)
+def _merged(old: DataFrame, new: DataFrame, keys: list[str], combine: Combine | None) -> DataFrame:
+    changed = new.select(*keys).distinct()
+    if combine:
+        new = combine(old.join(changed, keys, "left_semi").unionByName(new))
+    return old.join(changed, keys, "left_anti").unionByName(new)
 
 
-def _partitions_in(rows: DataFrame, column: str) -> set[str]:
+def partitions_in(rows: DataFrame, column: str) -> set[str]:
+    """The values of a partition column that occur in ``rows``, as ``read`` takes them."""
     values = rows.selectExpr(f"string({identifier(column)})").distinct()
     return {value or NULL_PARTITION for (value,) in values.collect()}
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.sql import literal
+from tallyhouse.sources.catalog import partition_value
 from tallyhouse.sources.tables import small_frame
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sources import FILES_PER_BATCH, parquet_stream
@@ -33,18 +35,26 @@ class AppendTable:
 
     def append(self, rows: DataFrame, group: str, batch_id: int) -> DataFrame:
         """Add a batch to the subfolder ``group`` unless it is there, and return its saved rows."""
-        batch = f"{group}/{batch_id:012d}"
-        target = self.root / batch
-        if not target.exists():
-            draft = self.root.new_child("_draft")
-            try:
-                rows.to(self._fields).write.parquet(draft.path)
-                draft.move_to(target)
-            except Exception:
-                draft.remove()
-                raise
+        return self.append_grouped(rows, literal(group), batch_id)
+
+    def append_grouped(self, rows: DataFrame, group: str, batch_id: int) -> DataFrame:
+        """Add a batch, each row to the subfolder that the SQL ``group`` names for it.
+
+        Parts that an earlier attempt added stay as they are. Returns the saved rows of those
+        groups.
+        """
+        draft, parts = self.root.new_child("_draft"), []
+        grouped = rows.to(self._fields).selectExpr("*", f"{group} AS subfolder")
+        try:
+            grouped.write.partitionBy("subfolder").parquet(draft.path)
+            for name in draft.names():
+                parts.append(batch_folder(partition_value(name), batch_id))
+                if not (self.root / parts[-1]).exists():
+                    (draft / name).move_to(self.root / parts[-1])
+        finally:
+            draft.remove()
         self.warehouse.spark.catalog.refreshTable(self.warehouse.qualified(self.name))
-        return self.read([batch])
+        return self.read(parts)
 
     def read(self, groups: Sequence[str] | None = None) -> DataFrame:
         """The rows appended so far, in all subfolders or only in ``groups``."""
@@ -57,3 +67,8 @@ class AppendTable:
     def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream, from its first row on."""
         return parquet_stream(self.warehouse.spark, self.root.path, self.schema, files_per_batch)
+
+
+def batch_folder(group: str, batch_id: int) -> str:
+    """Where the rows of a batch lie within a table."""
+    return f"{group}/{batch_id:012d}"

@@ -58,6 +58,11 @@ def test_iso_times_are_read_as_utc(evaluate):
         "2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30),
         "2021-01-01 00:05:00.000+01:00": datetime(2020, 12, 31, 23, 5),
         "2021-01-07T14:52-0530": datetime(2021, 1, 7, 20, 22),
+        "20210107T145206Z": datetime(2021, 1, 7, 14, 52, 6),
+        "20210107T1452": datetime(2021, 1, 7, 14, 52),
+        "20210107T145206,25+01": datetime(2021, 1, 7, 13, 52, 6, 250_000),
+        "2021-01-07T14:52:06,5Z": datetime(2021, 1, 7, 14, 52, 6, 500_000),
+        "20210230T100000Z": None,
         "2021-02-30T10:00:00Z": None,
         "2021-01-07T25:00:00Z": None,
         "2021-01-07T14:52:06Z ": None,

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.plans.pos import counts, expected_sql, feeds, inventory, lists, messages, queries
 from tallyhouse.plans.pos.ledger import LEDGER_SCHEMA, ChangeLedger
 from tallyhouse.plans.pos.live import RunningInventory
+from tallyhouse.plans.pos.reconciliation import reconcile_counts
 from tallyhouse.sources.tables import load_table
 from tests.support import assert_matches_sql, assert_rows, forget_last_commits, land, land_text
 
@@ -20,6 +21,10 @@ def at(minutes: float) -> datetime:
     return datetime(2021, 1, 7, 12) + timedelta(minutes=minutes)
 
 
+def epoch_second(minutes: float) -> int:
+    return int(at(minutes).replace(tzinfo=timezone.utc).timestamp())
+
+
 def body(trans_id="t", minutes=0, quantities=((3, -1),), **other) -> bytes:
     document = {
         "date_time": f"{at(minutes).isoformat()}.000Z",
@@ -68,6 +73,7 @@ def with_stores(warehouse, frame):
         (queries.lowest_stock, expected_sql.LOWEST_STOCK),
         (queries.transaction_documents, expected_sql.TRANSACTION_DOCUMENTS),
         (queries.message_audit, expected_sql.MESSAGE_AUDIT),
+        (queries.count_reconciliation, expected_sql.COUNT_RECONCILIATION),
     ],
 )
 def test_query_matches_sql(spark, tables, query, sql):
@@ -188,7 +194,7 @@ def test_the_look_back_for_repeats_opens_only_recent_batches(warehouse, sent):
     ledger = ChangeLedger(warehouse)
     for batch, minutes in enumerate([0, 600]):
         ledger.add_messages(sent((minutes, body(f"t{batch}", minutes))), batch)
-    recent = ledger.changes_since(at(500))
+    recent = ledger.changes_since(epoch_second(500))
     assert [row.trans_id for row in recent.collect()] == ["t1"]
     assert set(recent.inputFiles()) < set(ledger.read().inputFiles())
 
@@ -292,3 +298,80 @@ def test_the_running_stock_refreshes_on_its_timer(with_stores, sent, inbox):
     finally:
         query.stop()
     assert_rows(running.read(), [(1, 3, 100, -1, 99, at(10))])
+
+
+def test_rare_spellings_count_and_lookalikes_do_not(sent):
+    # Odd and damaged messages, made up for the test.
+    as_text = json.dumps({"item_id": 8})
+    arrivals = [
+        body("compact", date_time="20210107T120000Z"),
+        body("comma", date_time="2021-01-07T12:00:30,0Z"),
+        body("text", items=[as_text, {"item_id": 3, "note": 'a "b" \\'}]),
+        body("escaped", items=[as_text]).replace(b'\\"', b"\\u0022"),
+        body("bytes").replace(b"bytes", b"by\xfftes"),
+    ]
+    lines = messages.change_lines(sent(*((0, text) for text in arrivals)))
+    wanted = [("compact", at(0), 3), ("comma", at(0.5), 3), ("text", at(0), 3)]
+    assert_rows(lines.select("trans_id", "date_time", "item_id"), wanted)
+
+
+def test_a_clock_far_ahead_neither_stops_the_stream_nor_widens_the_look_back(
+    warehouse, sent, inbox
+):
+    ahead = body("ahead", date_time="9999-12-31T23:59:59-05:00")
+    land(inbox / "messages", sent((0, body("early", 0)), (0, ahead)))
+    land(inbox / "messages", sent((600, body("late", 600)), (600, ahead)))
+    for _ in range(2):
+        lines = feeds.ingest_messages(warehouse, str(inbox / "messages"), files_per_batch=1)
+        assert_rows(lines.select("trans_id"), [("early",), ("ahead",), ("late",)])
+        forget_last_commits(warehouse)
+    hour = epoch_second(600) // 3600
+    assert_rows(ChangeLedger(warehouse).lines_near([(hour, hour)]).select("trans_id"), [("late",)])
+
+
+def test_a_small_batch_leaves_most_files_alone(warehouse, frame, sent, inbox):
+    lists.save_stock_lists(
+        warehouse, frame([(n, "shop") for n in range(600)], lists.LIST_SCHEMAS[lists.STORE_TABLE])
+    )
+
+    def files_after_a_run():
+        feeds.refresh_inventory(warehouse, str(inbox / "messages"), str(inbox / "counts"))
+        tables = map(warehouse.table, (counts.LATEST_TABLE, "inventory_current"))
+        return [set(table.selectExpr("input_file_name()").distinct().collect()) for table in tables]
+
+    land_text(inbox / "counts", [COUNT_HEADER, *(count_line(3, 0, 9, store=n) for n in range(600))])
+    before = files_after_a_run()
+    land_text(inbox / "counts", [COUNT_HEADER, *(count_line(3, 5, 7, store=n) for n in range(30))])
+    land(inbox / "messages", sent(*((9, body(f"t{n}", 9, store_id=n)) for n in range(30))))
+    after = files_after_a_run()
+    assert all(
+        len(old) / 2 < len(old & new) < len(old) for old, new in zip(before, after, strict=True)
+    )
+    assert files_after_a_run() == after
+    totals = warehouse.table("inventory_current").groupBy("current_quantity").count()
+    assert_rows(totals, [(6, 30), (9, 570)])
+
+
+def test_changes_belong_to_the_stretch_that_starts_at_or_before_them(frame):
+    day = 24 * 60
+    counted = [(0, 10, 0), (30, 99, 0), (30, 8, 1), (2 * day, None, 0), (3 * day, 5, 0)]
+    moved = [(-1, -50), (0, -1), (29, None), (30, -2), (day, -4), (2 * day, 7), (3 * day, -50)]
+    keys = "store_id bigint, item_id bigint, date_time timestamp_ntz"
+    found = reconcile_counts(
+        frame(
+            [
+                (1, 3, at(minutes), quantity, at(arrived), 1)
+                for minutes, quantity, arrived in counted
+            ],
+            f"{keys}, quantity int, arrived_at timestamp_ntz, row_no int",
+        ),
+        frame([(1, 3, at(minutes), n) for minutes, n in moved], f"{keys}, change_quantity bigint"),
+    )
+    assert_rows(
+        found.drop("store_id", "item_id"),
+        [
+            (at(30), 8, at(0), 10, -1, 9, 1),
+            (at(2 * day), None, at(30), 8, -6, 2, None),
+            (at(3 * day), 5, at(2 * day), None, 7, None, None),
+        ],
+    )

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from tallyhouse.operators.ranking import first_per_key
 from tallyhouse.sources.files import read_csv, read_lines, write_csv
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.append import AppendTable
 from tests.support import assert_rows, column, land_text
@@ -74,7 +76,7 @@ def test_upsert_inserts_and_replaces_and_can_be_repeated(warehouse, table, frame
 
 def test_upsert_can_prefer_the_old_row(table, frame):
     rows = [(1, "z", "2021-01"), (1, "y", "2021-01"), (3, "a", None)]
-    table.upsert(frame(rows, SCHEMA), prefer=["value DESC"])
+    table.upsert(frame(rows, SCHEMA), lambda both: first_per_key(both, ["key"], ["value DESC"]))
     assert column(table.read(), "value", order="key") == ["z", "b", "c"]
 
 
@@ -134,3 +136,11 @@ def test_a_batch_is_appended_once_and_a_failed_one_not_at_all(warehouse, frame):
         table.append(failing(table.read()), "x", 2)
     assert_rows(warehouse.table("facts"), FIRST_ROWS * 3)
     assert_rows(table.read(["y"]), FIRST_ROWS)
+
+
+def test_scratch_tables_are_counted_on_the_way_and_removed_with_their_block(spark, frame):
+    with Scratch(spark, "test") as scratch:
+        saved, count = scratch.save_counted(frame(FIRST_ROWS, SCHEMA), "count(month)")
+        assert_rows(saved, FIRST_ROWS)
+        assert (count, scratch.save_counted(frame([], SCHEMA))[1]) == (2, 0)
+    assert not scratch.folder.exists()
