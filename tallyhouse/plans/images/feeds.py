@@ -16,5 +16,5 @@ def ingest_folder(
     files_per_batch: int = ingest.FILES_PER_BATCH,
 ) -> DataFrame:
     """Append the photos that no earlier run took to the photo table, and list all saved photos."""
-    files = ingest.photo_stream(warehouse.spark, folder, files_per_batch)
-    return ingest.photo_manifest(ingest.ingest_photos(warehouse, files, table_path, progress_path))
+    photos = ingest.ingest_photos(warehouse, folder, table_path, progress_path, files_per_batch)
+    return ingest.photo_manifest(photos)

@@ -21,13 +21,13 @@ BARE_MARKERS = frozenset([0x01, *range(0xD0, 0xD9)])
 FINAL_MARKERS = frozenset([0xD9, 0xDA])
 
 
-def image_size(content: bytes) -> tuple[int, int] | None:
+def image_size(content: bytes | memoryview) -> tuple[int, int] | None:
     """Width and height, or None for other content and for a file that ends before giving them."""
     try:
-        if content.startswith(PNG_SIGNATURE):
+        if content[: len(PNG_SIGNATURE)] == PNG_SIGNATURE:
             chunk, width, height = struct.unpack_from(">4sii", content, 12)
             return (width, height) if chunk == b"IHDR" and min(width, height) >= 0 else None
-        if content.startswith(JPEG_SIGNATURE):
+        if content[: len(JPEG_SIGNATURE)] == JPEG_SIGNATURE:
             return _jpeg_size(content)
     except struct.error:
         return None
@@ -38,13 +38,14 @@ def size_column(content: str) -> Column:
     """A struct of ``width`` and ``height`` for a binary column, null where the size is unknown."""
 
     def sizes(files: pa.Array) -> pa.Array:
-        found = [image_size(file.as_py() or b"") for file in files]
+        in_place = (memoryview(file.as_buffer() or b"").cast("B") for file in files)
+        found = list(map(image_size, in_place))
         return pa.array(found, pa.struct([("width", pa.int32()), ("height", pa.int32())]))
 
     return arrow_udf(sizes, "struct<width: int, height: int>")(content)
 
 
-def _jpeg_size(content: bytes) -> tuple[int, int] | None:
+def _jpeg_size(content: bytes | memoryview) -> tuple[int, int] | None:
     """Hop from segment to segment, which passes over any thumbnail embedded in one of them."""
     at = len(JPEG_SIGNATURE)
     while True:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import re
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import literal
 from tallyhouse.plans.images.headers import size_column
-from tallyhouse.session import session_settings
+from tallyhouse.sources.folder_trees import LISTING_SCHEMA, list_files, read_files
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.storage import Location
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runs import stream_writer, wait_for
-from tallyhouse.streaming.sources import binary_stream
+from tallyhouse.streaming.sources import parquet_stream
 
 PHOTO_TABLE = "photos"
 SIZE_VIEW = "photo_sizes"
@@ -27,16 +30,26 @@ CODEC = "uncompressed"
 
 
 def photo_stream(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+    folder: Location, listings: Location, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The photo files of a folder tree: ``file_path`` below the folder, and ``file_content``.
+    """A stream of the photos now in a tree, oldest first: ``file_path`` and ``file_content``.
 
-    Spark takes names that start with a dot or an underscore as hidden, and skips them.
+    The executors list the tree and add the photos that are new to the table in ``listings``, one
+    file per batch. The stream follows that table, so Spark remembers one name per batch, not per
+    photo. An empty file is left for a later run, as it may still be on its way.
     """
-    root = Location(spark, folder).absolute().path
-    return binary_stream(spark, root, f"*{SUFFIX}", files_per_batch).selectExpr(
-        f"substring(path, {len(root) + 2}) AS file_path", "content AS file_content"
-    )
+    spark, root = folder.spark, folder.absolute().path
+    listings.make_folder()
+    known = spark.read.schema(LISTING_SCHEMA).parquet(listings.path, recursiveFileLookup=True)
+    with Scratch(spark, "listing") as scratch:
+        photos = list_files(scratch, root).where(
+            f"endswith(file_path, {literal(SUFFIX)}) AND size > 0"
+        )
+        new, n_new = scratch.save_counted(photos.join(known, "file_path", "left_anti"))
+        if n_new:
+            batches = math.ceil(n_new / files_per_batch)
+            _add_in_order(new.repartitionByRange(batches, "modified_ms", "file_path"), listings)
+    return read_files(parquet_stream(spark, listings.path, LISTING_SCHEMA, files_per_batch=1), root)
 
 
 def describe_photos(files: DataFrame, label_parent: str = LABEL_PARENT) -> DataFrame:
@@ -53,28 +66,23 @@ def describe_photos(files: DataFrame, label_parent: str = LABEL_PARENT) -> DataF
 
 def ingest_photos(
     warehouse: Warehouse,
-    files: DataFrame,
+    tree: str,
     table_path: str | None = None,
     progress_path: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Append the photos of a stream that no earlier run took to the table ``photos``, then stop.
+    """Append the photos of a folder tree that no earlier run took to the table ``photos``.
 
     The table's files and the record of what was taken lie in the warehouse unless paths are given.
     """
     spark = warehouse.spark
     folder = Location(spark, table_path).absolute() if table_path else warehouse.folder(PHOTO_TABLE)
-    photos = describe_photos(files)
-    writer = stream_writer(photos, progress_path or warehouse.progress_path(PHOTO_TABLE), None)
-    # Spark's defaults suit large files: they would spend a task on looking up each photo, and
-    # write a Parquet file for every 32 photos.
-    many_small_files = {
-        "spark.sql.files.openCostInBytes": "128k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            2 * spark.sparkContext.defaultParallelism
-        ),
-    }
-    with session_settings(spark, many_small_files):
-        wait_for(writer.format("parquet").option("compression", CODEC).start(folder.path))
+    progress = Location(spark, progress_path or warehouse.progress_path(PHOTO_TABLE))
+    photos = describe_photos(
+        photo_stream(Location(spark, tree), progress / "listings", files_per_batch)
+    )
+    writer = stream_writer(photos, progress.path, None)
+    wait_for(writer.format("parquet").option("compression", CODEC).start(folder.path))
     warehouse.register_table(PHOTO_TABLE, folder, photos.schema)
     return warehouse.table(PHOTO_TABLE)
 
@@ -110,3 +118,12 @@ def label_counts(warehouse: Warehouse, large_pixels: int = LARGE_PIXELS) -> Data
         """,
         args={"pixels": large_pixels},
     )
+
+
+def _add_in_order(batches: DataFrame, listings: Location) -> None:
+    """Add one file per partition, all at once, stamped so that a stream keeps their order."""
+    draft = listings.new_child("_run")
+    batches.write.parquet(draft.path)
+    for millisecond, name in enumerate(draft.names(), int(time.time() * 1000)):
+        (draft / name).set_modified(millisecond)
+    draft.move_to(listings / draft.name.removeprefix("_"))

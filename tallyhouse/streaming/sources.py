@@ -9,8 +9,6 @@ from tallyhouse.sources.files import CSV_DIALECT
 FILES_PER_BATCH = 1000
 RECORDS_PER_BATCH = 10_000_000
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-
 
 def parquet_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH
@@ -28,20 +26,6 @@ def csv_stream(
     )
 
 
-def binary_stream(
-    spark: SparkSession, folder: str, name_pattern: str, files_per_batch: int
-) -> DataFrame:
-    """One row for each file of a folder tree whose name matches a glob pattern."""
-    return _folder_stream(
-        spark,
-        "binaryFile",
-        folder,
-        BINARY_FILE_SCHEMA,
-        maxFilesPerTrigger=files_per_batch,
-        pathGlobFilter=name_pattern,
-    )
-
-
 def kafka_stream(
     spark: SparkSession, brokers: str, topic: str, records_per_batch: int = RECORDS_PER_BATCH
 ) -> DataFrame:

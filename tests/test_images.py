@@ -1,6 +1,7 @@
 """Pixel sizes from file headers, and the photo ingest. All file contents here are made up."""
 
 import hashlib
+import os
 import struct
 from collections import Counter
 
@@ -11,6 +12,8 @@ from hypothesis import strategies as st
 
 from tallyhouse.plans.images import feeds, ingest, queries
 from tallyhouse.plans.images.headers import JPEG_SIGNATURE, PNG_SIGNATURE, image_size
+from tallyhouse.sources.storage import Location
+from tallyhouse.streaming.runs import start_batches, wait_for
 from tests.support import assert_rows, sql_rows
 
 
@@ -70,6 +73,8 @@ def test_each_run_takes_only_the_new_photos(warehouse, tmp_path):
     add("photos/Sea holly/a 100%.jpg", jpeg(400, 400), "Sea holly", 400, 400)
     add("photos/iris/photos/b.jpg", png(400, 399), "iris", 400, 399)
     add("loose/c.jpg", b"<html>", "", None, None)
+    add("photos/rose/_DSC0001.jpg", jpeg(2, 1), "rose", 2, 1)
+    add("photos/_new/.b[1]:*.jpg", jpeg(2, 1), "_new", 2, 1)
     add("photos/iris/empty.jpg", b"")
     add("photos/iris/d.JPG", jpeg(1, 1))
     assert_rows(run(), wanted)
@@ -77,7 +82,10 @@ def test_each_run_takes_only_the_new_photos(warehouse, tmp_path):
     for _ in range(2):
         assert_rows(run(), wanted)
 
-    assert_rows(ingest.label_counts(warehouse), [("Sea holly", 1, 1), ("iris", 2, 1), ("", 1, 0)])
+    assert_rows(
+        ingest.label_counts(warehouse),
+        [("Sea holly", 1, 1), ("iris", 2, 1), ("", 1, 0), ("rose", 1, 0), ("_new", 1, 0)],
+    )
     files = [pq.read_metadata(path) for path in table.glob("*.parquet")]
     codecs = {file.row_group(0).column(0).compression for file in files if file.num_rows}
     assert codecs == {"UNCOMPRESSED"}
@@ -92,3 +100,18 @@ def test_label_counts_match_counting_the_files(spark, tables):
             large[label] += min(image_size(content) or [0]) >= 400
     wanted = [(label, count, large[label]) for label, count in photos.items()]
     assert_rows(queries.label_counts(spark, tables), wanted)
+
+
+def test_photos_stream_in_oldest_first_from_one_listing_per_batch(spark, tmp_path):
+    (tmp_path / "tree").mkdir()
+    for name, second in zip("abcdef", [6, 1, 4, 2, 5, 3], strict=True):
+        (tmp_path / "tree" / f"{name}.jpg").write_bytes(b"x")
+        os.utime(tmp_path / "tree" / f"{name}.jpg", (second, second))
+    root, batches = Location(spark, str(tmp_path)), []
+
+    def note(files, _):
+        batches.append("".join(sorted(row.file_path[0] for row in files.collect())))
+
+    stream = ingest.photo_stream(root / "tree", root / "listings", files_per_batch=2)
+    wait_for(start_batches(stream, note, (root / "progress").path))
+    assert batches == ["bd", "cf", "ae"]
