@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import row_max, row_mean, row_min, row_stdev
@@ -26,23 +28,27 @@ ROW_STATS = {"min": row_min, "max": row_max, "avg": row_mean, "stdev": row_stdev
 class Feature:
     """A recipe for one column.
 
-    A row contributes the SQL expression ``value`` if it passes all ``filters``, else ``fallback``.
-    ``aggregate`` combines a group's rows: it is the name of a SQL aggregate, ``count_distinct``, or
-    a template such as ``"percentile({}, 0.9)"``. Without it, the feature is derived row by row
-    after the aggregation, and may use the features declared before it by name.
+    A row contributes ``value`` if it passes all ``filters``, else ``fallback``. Values and filters
+    are SQL text or columns, and a value may also be another feature.
+
+    ``aggregate`` combines a group's rows. It is the name of a SQL aggregate, ``count_distinct``, a
+    template over SQL text such as ``"percentile({}, 0.9)"``, or a Python function from a column to
+    an aggregate. That may be a grouped pandas or Arrow UDF, which holds a whole group in memory.
+    Without an aggregate, the feature is derived row by row after the aggregation, and may use the
+    features declared before it by name.
     """
 
     name: str
-    value: str
-    filters: Sequence[str] = ()
+    value: str | Column | Feature
+    filters: Sequence[str | Column] = ()
     fallback: Value = None
-    aggregate: str | None = None
+    aggregate: str | Callable[[Column], Column] | None = None
 
     def __post_init__(self) -> None:
-        filters = (self.filters,) if isinstance(self.filters, str) else tuple(self.filters)
+        filters = (self.filters,) if isinstance(self.filters, str | Column) else tuple(self.filters)
         object.__setattr__(self, "filters", filters)
 
-    def where(self, condition: str, name: str) -> Feature:
+    def where(self, condition: str | Column, name: str) -> Feature:
         """The same feature with one more filter, under a new name."""
         return replace(self, name=name, filters=(*self.filters, condition))
 
@@ -58,7 +64,9 @@ class Feature:
 
     @property
     def sql(self) -> str:
-        """The feature's expression, which can serve as the ``value`` of another feature."""
+        """The expression of a feature that is declared in SQL text alone, to use in more text."""
+        if not self._is_text:
+            raise TypeError(f"Feature {self.name} is not declared in SQL text alone")
         condition = " AND ".join(f"({test})" for test in self.filters)
         value = self.value
         if condition and self.aggregate == COUNT_DISTINCT and self.fallback is None:
@@ -75,9 +83,40 @@ class Feature:
         return f"{self.aggregate}({value})"
 
     @property
-    def column(self) -> str:
+    def expression(self) -> Column:
+        """The feature as a column without a name."""
+        if self._is_text:
+            return F.expr(self.sql)
+        value = _as_column(self.value)
+        if self.filters:
+            passes = reduce(and_, map(_as_column, self.filters))
+            value = F.when(passes, value).otherwise(F.expr(literal(self.fallback)))
+        if self.aggregate is None:
+            return value
+        if callable(self.aggregate):
+            return self.aggregate(value)
+        if self.aggregate == COUNT_DISTINCT:
+            return F.count_distinct(value)
+        if "{}" in self.aggregate:
+            raise TypeError(
+                f"Feature {self.name} has columns, so it needs a function, not a template"
+            )
+        return F.call_function(self.aggregate, value)
+
+    @property
+    def column(self) -> Column:
         """The expression together with its name."""
-        return f"{self.sql} AS {identifier(self.name)}"
+        return self.expression.alias(self.name)
+
+    @property
+    def aggregates_in_python(self) -> bool:
+        return hasattr(self.aggregate, "evalType")
+
+    @property
+    def _is_text(self) -> bool:
+        return all(
+            isinstance(part, str) for part in (self.value, *self.filters, self.aggregate or "")
+        )
 
 
 class FeatureSet:
@@ -135,23 +174,49 @@ class FeatureGroups:
 
 
 def compute_features(
-    rows: DataFrame, keys: Sequence[str | Feature], features: FeatureSet
+    rows: DataFrame, keys: Sequence[str | Column | Feature], features: FeatureSet
 ) -> DataFrame:
     """Aggregate by ``keys`` in one pass, then add the derived features.
 
-    If no feature aggregates, nothing is shuffled and all rows and columns stay. A key may itself be
-    a feature, to group by an expression under a new name.
+    If no feature aggregates, nothing is shuffled and all rows and columns stay. A key is a column's
+    name, a column, or a feature, to group by an expression under a new name.
     """
-    aggregated = [feature.column for feature in features if feature.aggregate]
+    aggregated = [feature for feature in features if feature.aggregate]
     derived = [feature for feature in features if not feature.aggregate]
     if aggregated:
-        groups = [key.column if isinstance(key, Feature) else identifier(key) for key in keys]
-        rows = rows.groupBy(*map(F.expr, groups)).agg(*map(F.expr, aggregated))
+        rows = _aggregate(rows, list(map(_key_column, keys)), aggregated)
     if not derived:
         return rows
     replaced = {feature.name for feature in derived}
     kept = [identifier(name) for name in rows.columns if name not in replaced]
-    return rows.selectExpr(*kept, *(feature.column for feature in derived))
+    return rows.select(*kept, *(feature.column for feature in derived))
+
+
+def _aggregate(rows: DataFrame, keys: list[Column], features: list[Feature]) -> DataFrame:
+    in_python = [feature.column for feature in features if feature.aggregates_in_python]
+    built_in = [feature.column for feature in features if not feature.aggregates_in_python]
+    if not (in_python and built_in):
+        return rows.groupBy(*keys).agg(*in_python, *built_in)
+    # Spark cannot run both kinds in one aggregation.
+    left = rows.groupBy(*keys).agg(*built_in).alias("built_in")
+    right = rows.groupBy(*keys).agg(*in_python).alias("in_python")
+    names = list(map(identifier, left.columns[: len(keys)]))
+    same_key = " AND ".join(f"built_in.{name} <=> in_python.{name}" for name in names) or "true"
+    return left.join(right, F.expr(same_key), "left").select(
+        *(f"built_in.{name}" for name in names), *(identifier(feature.name) for feature in features)
+    )
+
+
+def _key_column(key: str | Column | Feature) -> Column:
+    if isinstance(key, Feature):
+        return key.column
+    return F.col(identifier(key)) if isinstance(key, str) else key
+
+
+def _as_column(part: str | Column | Feature) -> Column:
+    if isinstance(part, Feature):
+        return part.expression
+    return F.expr(part) if isinstance(part, str) else part
 
 
 def _slug(value: Value) -> str:

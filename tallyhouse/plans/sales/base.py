@@ -101,10 +101,10 @@ def monthly_shipments(line_items: DataFrame) -> DataFrame:
 
 
 def _clustered(sales: DataFrame) -> DataFrame:
-    """Give each file a narrow range of dates and categories, so that readers can often skip it.
+    """Keep each day together and in order of category, so that readers can often skip a file.
 
-    The ticket and amount come last in the range key so that one busy day can span several tasks.
+    Rebalancing joins small days and splits a busy one. Unlike ranges it needs no sample, which
+    would run the joins behind ``sales`` a second time.
     """
-    order = (MONTH, "sale_date", "category")
-    ranges = sales.repartitionByRange(*order, "ticket_number", "net_paid")
-    return ranges.sortWithinPartitions(*order)
+    days = sales.hint("rebalance", MONTH, "sale_date")
+    return days.sortWithinPartitions(MONTH, "sale_date", "category")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.features import Feature, FeatureGroups, FeatureSet, FeatureStore, compute_features
 from tallyhouse.features.declare import COUNT_DISTINCT
@@ -62,3 +63,31 @@ def category_stats(sales: DataFrame, categories: Sequence[str], months: Sequence
     )
     stats = groups.stats().flatten()
     return per_customer(sales, groups.flatten() + stats).select(CUSTOMER, *stats.names)
+
+
+def median_gap_days(day: Column) -> Column:
+    """An aggregate: the median of the gaps between a group's distinct days, null below two days.
+
+    The calendar bounds the set of days, and each task merges its own before the shuffle.
+    """
+
+    def sorted_gaps(days: Column) -> Column:
+        gaps = F.transform(days, lambda this, at: F.datediff(this, F.get(days, at - 1)))
+        return F.sort_array(F.array_compact(gaps))
+
+    def middle(gaps: Column) -> Column:
+        lower, upper = (F.shiftright(F.size(gaps) - n, 1) for n in (1, 0))
+        return (F.get(gaps, lower) + F.get(gaps, upper)) / 2
+
+    # Passing an array through a lambda works it out once, however often the lambda uses it.
+    days = F.array(F.sort_array(F.collect_set(day)))
+    return F.transform(F.transform(days, sorted_gaps), middle)[0]
+
+
+def shopping_rhythm(sales: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Each customer's shopping days, and the typical gap between them overall and per category."""
+    shopping_day = Feature("shopping_day", F.col("sale_date"), F.col("net_paid") > 0)
+    days = Feature("shopping_days", shopping_day, aggregate=F.count_distinct)
+    gap = Feature("median_gap_days", shopping_day, aggregate=median_gap_days)
+    features = FeatureSet([days, gap]) + gap.multiply("category", categories)
+    return compute_features(sales.where(F.col(CUSTOMER).isNotNull()), [F.col(CUSTOMER)], features)

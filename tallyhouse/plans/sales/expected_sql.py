@@ -90,3 +90,25 @@ FROM sales GROUP BY 2
 UNION ALL
 SELECT 'all', 'all', count(*), count(DISTINCT ticket_number) FROM sales
 """
+
+
+def _median_gaps(condition: str, name: str) -> str:
+    return f"""LEFT JOIN (
+        SELECT customer_id, median(gap)::DOUBLE AS {name} FROM (
+            SELECT customer_id,
+                sale_date - lag(sale_date) OVER (PARTITION BY customer_id ORDER BY sale_date) AS gap
+            FROM (SELECT DISTINCT customer_id, sale_date FROM {_CUSTOMER_LINES}
+                WHERE net_paid > 0 AND {condition}))
+        GROUP BY ALL) USING (customer_id)"""
+
+
+_CATEGORY_GAPS = " ".join(
+    _median_gaps(f"category = '{name}'", f"median_gap_days_{name.lower()}") for name in _CATEGORIES
+)
+
+SHOPPING_RHYTHM = f"""
+SELECT * FROM (
+    SELECT customer_id, count(DISTINCT sale_date) FILTER (net_paid > 0) AS shopping_days
+    FROM {_CUSTOMER_LINES} GROUP BY ALL)
+{_median_gaps("true", "median_gap_days")} {_CATEGORY_GAPS}
+"""

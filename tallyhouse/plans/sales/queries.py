@@ -80,6 +80,13 @@ def customer_category_stats(
     return customers.category_stats(sales_lines(spark, data_dir), categories, months)
 
 
+def customer_shopping_rhythm(
+    spark: SparkSession, data_dir: str, categories: Sequence[str] = CATEGORIES
+) -> DataFrame:
+    """Each customer's median days between purchases, overall and per category."""
+    return customers.shopping_rhythm(sales_lines(spark, data_dir), categories)
+
+
 def customer_transaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's transactions on promotion and in one month, estimated from sketches."""
     return sketches.estimate_sizes(_customer_sketches(spark, data_dir))

@@ -46,16 +46,16 @@ def save_month_sketches(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
 
 def roll_up(month_sketches: DataFrame) -> DataFrame:
     """Lines and estimated transactions per month, per category and in all, by merging sketches."""
-    levels = month_sketches.groupingSets([["month_id"], ["category"], []], "month_id", "category")
-    return levels.agg(
-        *named(
-            line_count="sum(line_count)",
-            transactions="hll_sketch_estimate(hll_union_agg(sketch))",
-        )
-    ).selectExpr(
-        """CASE WHEN month_id IS NOT NULL THEN 'month' WHEN category IS NOT NULL THEN 'category'
-            ELSE 'all' END AS grain""",
-        "coalesce(string(month_id), category, 'all') AS group_name",
+    totals = named(
+        line_count="coalesce(sum(line_count), 0)",
+        transactions="hll_sketch_estimate(hll_union_agg(sketch))",
+    )
+    levels = month_sketches.groupingSets([["month_id"], ["category"]], "month_id", "category")
+    parts = levels.agg(*totals).selectExpr(
+        "if(month_id IS NULL, 'category', 'month') AS grain",
+        "coalesce(string(month_id), category) AS group_name",
         "line_count",
         "transactions",
     )
+    # Unlike an empty grouping set, a global aggregate gives its row even without any sales.
+    return parts.union(month_sketches.agg(*totals).selectExpr("'all'", "'all'", "*"))

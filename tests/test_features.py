@@ -2,7 +2,9 @@
 
 import json
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.features import (
     BadKeysError,
@@ -121,3 +123,25 @@ def test_a_training_set_needs_its_label_and_free_names(store, frame):
         training_set.load(store, frame([], "zip int, ts int"))
     with pytest.raises(ValueError, match="taken"):
         training_set.load(store, frame([], "zip int, ts int, fare double"))
+
+
+def test_features_from_columns_with_built_in_and_python_aggregates(lines):
+    @F.pandas_udf("double")
+    def largest(values: pd.Series) -> float:
+        return values.max()
+
+    doubled = Feature("doubled", F.col("paid") * 2, F.col("paid") > 0)
+    features = FeatureSet(
+        [
+            Feature("largest", doubled, aggregate=largest),
+            Feature("total", doubled, "ticket < 3", fallback=0, aggregate="sum"),
+            Feature("span", F.col("paid"), aggregate=lambda paid: F.max(paid) - F.min(paid)),
+            Feature("both", F.col("largest") + F.col("total")),
+        ]
+    )
+    found = compute_features(lines, [F.lower("category").alias("kind")], features)
+    assert found.columns == ["kind", *features.names]
+    assert_rows(
+        found, [("home", 20, 20, 14, 40), ("kid's toys", 12, 12, 0, 24), (None, 4, 0, 0, 4)]
+    )
+    assert_rows(compute_features(lines, [], features), [(20, 32, 14, 52)])

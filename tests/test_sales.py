@@ -38,6 +38,7 @@ def odd_tables(frame, write_tables) -> str:
         (queries.customer_monthly_stats, expected_sql.CUSTOMER_MONTHLY_STATS),
         (queries.customer_category_stats, expected_sql.CUSTOMER_CATEGORY_STATS),
         (queries.customer_transaction_counts, expected_sql.TRUE_CUSTOMER_TRANSACTIONS),
+        (queries.customer_shopping_rhythm, expected_sql.SHOPPING_RHYTHM),
         (queries.customer_overlap, expected_sql.TRUE_CUSTOMER_OVERLAP),
     ],
 )
@@ -97,3 +98,10 @@ def test_the_sketches_of_a_huge_customer_stay_small_and_close(spark):
     assert sketches.estimate_sizes(sketched).first().late == pytest.approx(200_000, rel=0.05)
     overlap = sketches.estimate_overlap(sketched, "early", "late", "both").first().both
     assert overlap == pytest.approx(100_000, rel=0.08)
+
+
+def test_the_total_has_its_row_without_any_sales(spark, warehouse, odd_tables):
+    nothing = queries.sales_lines(spark, odd_tables).limit(0)
+    assert_rows(
+        sketches.roll_up(sketches.save_month_sketches(warehouse, nothing)), [("all", "all", 0, 0)]
+    )
