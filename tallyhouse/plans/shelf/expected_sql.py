@@ -219,3 +219,22 @@ SELECT {_DAY_KEY}, used_fallback,
     predicted_sales_units, CASE WHEN is_past THEN total_sales_units END AS actual_sales_units
 FROM judged WHERE CASE WHEN used_fallback THEN from_end <= 10 ELSE near END
 """
+
+
+def _carried(column: str) -> str:
+    return f"last_value({column} IGNORE NULLS) OVER ({_SERIES}) AS {column}"
+
+
+PREPARED_PANEL = f"""
+WITH calendar AS (
+    SELECT store_id, sku, unnest(generate_series(first, last, INTERVAL 1 DAY))::DATE AS stock_date
+    FROM (SELECT store_id, sku, min(stock_date) AS first, max(stock_date) AS last
+        FROM shelf_days GROUP BY ALL))
+SELECT {_DAY_KEY}, {_carried("product_category")}, {_carried("on_hand_inventory_units")},
+    coalesce(d.total_sales_units, 0) AS total_sales_units,
+    coalesce(d.replenishment_units, 0) AS replenishment_units,
+    coalesce(d.replenishment_flag, (d.replenishment_units > 0)::INT, 0) AS replenishment_flag,
+    {_carried("units_on_order")}, {_carried("units_in_transit")}, {_carried("units_in_dc")},
+    given IS NULL AS is_added
+FROM calendar LEFT JOIN (SELECT *, true AS given FROM shelf_days) d USING ({_DAY_KEY})
+"""

@@ -1,10 +1,18 @@
 """The daily stock panel: one row per day, store and sku.
 
-A series is one store and sku in date order; missing days are not filled. A series has at most one
-row per calendar day, so a best-selling sku or a huge store adds series but never a large group. All
-steps work within a series, and a whole chain of them shuffles the panel once.
+A series is one store and sku in date order; only ``prepare_panel`` fills missing days. A series has
+at most one row per calendar day, so a best-selling sku or a huge store adds series but never a
+large group. All steps work within a series, and a whole chain of them shuffles the panel once.
 """
 
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from tallyhouse.functions.sql import exprs
+
+PREPARED_TABLE = "shelf_days_prepared"
 PANEL_SCHEMA = """
     stock_date date, store_id bigint, sku bigint, product_category string,
     on_hand_inventory_units int, total_sales_units int, replenishment_units int,
@@ -13,6 +21,13 @@ PANEL_SCHEMA = """
 DAY = "stock_date"
 SERIES = ("store_id", "sku")
 DAY_KEY = (DAY, *SERIES)
+LEVELS = (
+    "product_category",
+    "on_hand_inventory_units",
+    "units_on_order",
+    "units_in_transit",
+    "units_in_dc",
+)
 
 WHOLE_SERIES = "(PARTITION BY store_id, sku)"
 BY_DATE = "(PARTITION BY store_id, sku ORDER BY stock_date)"
@@ -24,3 +39,26 @@ BEFORE_DATE = """(PARTITION BY store_id, sku ORDER BY stock_date
 def last_rows(count: int) -> str:
     """The window of a row and up to ``count - 1`` earlier rows of its series."""
     return f"(PARTITION BY store_id, sku ORDER BY stock_date ROWS {count - 1} PRECEDING)"
+
+
+def prepare_panel(days: DataFrame) -> DataFrame:
+    """Every day from a series' first to its last, marked ``is_added`` if it was missing.
+
+    A missing level is the last one known, and stays null before the first. A missing movement is 0,
+    and a missing flag says whether units were delivered. Given values never change.
+    """
+    levels = {name: f"last({name}, true) OVER {TO_DATE}" for name in LEVELS}
+    stretch = f"coalesce(datediff(lead({DAY}) OVER {BY_DATE}, {DAY}), 1)"
+    movements = {
+        "total_sales_units": "coalesce(total_sales_units, 0)",
+        "replenishment_units": "coalesce(replenishment_units, 0)",
+        "replenishment_flag": "coalesce(replenishment_flag, if(replenishment_units > 0, 1, 0))",
+    }
+    on_the_day = {name: f"if(_later > 0, 0, {value})" for name, value in movements.items()}
+    return (
+        days.withColumns(exprs(**levels, _stretch=stretch))
+        .where("_stretch > 0")
+        .selectExpr("*", "explode(sequence(0, _stretch - 1)) AS _later")
+        .withColumns(exprs(**on_the_day, stock_date=f"date_add({DAY}, _later)"))
+        .selectExpr(*StructType.fromDDL(PANEL_SCHEMA).names, "_later > 0 AS is_added")
+    )

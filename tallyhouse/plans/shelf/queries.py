@@ -7,13 +7,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.shelf import availability, forecast, out_of_stock
-from tallyhouse.plans.shelf.panel import DAY_KEY
+from tallyhouse.plans.shelf.panel import DAY_KEY, PREPARED_TABLE, prepare_panel
 from tallyhouse.sources.tables import load_table
 from tallyhouse.sources.warehouse import Warehouse
 
 REPORT_DATE = date(2021, 6, 20)
 
 
+def prepared_panel(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Save the panel without missing days or movements, as an input for the alert jobs."""
+    warehouse = warehouse or Warehouse.scratch(spark, "shelf")
+    return warehouse.replace_table(PREPARED_TABLE, prepare_panel(_days(spark, data_dir)))
+
+
 def phantom_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which book stock moved far more than sales and deliveries explain."""
     return out_of_stock.with_phantom_stock(_days(spark, data_dir)).selectExpr(

@@ -15,7 +15,7 @@ from tallyhouse.plans.shelf import (
     out_of_stock,
     queries,
 )
-from tallyhouse.plans.shelf.panel import DAY, PANEL_SCHEMA
+from tallyhouse.plans.shelf.panel import DAY, PANEL_SCHEMA, prepare_panel
 from tallyhouse.sources.tables import load_table
 from tests.support import (
     assert_matches_sql,
@@ -73,6 +73,7 @@ def odd_tables(frame, write_tables) -> str:
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
+        (queries.prepared_panel, expected_sql.PREPARED_PANEL),
         (queries.phantom_inventory, expected_sql.PHANTOM_INVENTORY),
         (queries.estimated_on_hand, expected_sql.ESTIMATED_ON_HAND),
         (queries.replenishment_metrics, expected_sql.REPLENISHMENT_METRICS),
@@ -177,3 +178,10 @@ def test_streams_end_like_the_batch_jobs_despite_crashes(spark, warehouse, odd_t
             FROM shelf_days GROUP BY ALL)
         LEFT JOIN ({expected_sql.SALES_LEVELS}) USING (store_id, sku, n)"""
     assert_rows(levels, sql_rows(odd_tables, last_levels))
+
+
+def test_the_prepared_panel_is_complete_and_feeds_the_alert_jobs(spark, warehouse, odd_tables):
+    prepared = queries.prepared_panel(spark, odd_tables, warehouse)
+    assert_rows(prepare_panel(prepared).drop("is_added"), prepared.drop("is_added").collect())
+    terms = load_table(spark, odd_tables, "lead_times")
+    assert availability.run_availability_job(warehouse, prepared, terms).count() == prepared.count()
