@@ -9,7 +9,7 @@ from tallyhouse.models.store import ModelStore
 from tallyhouse.plans.grocery import queries as grocery
 from tallyhouse.plans.grocery.labels import PAIR
 from tallyhouse.plans.recommender import baseline, pages, training
-from tallyhouse.plans.recommender.model import MODEL_NAME, WIDE_INPUTS
+from tallyhouse.plans.recommender.model import MODEL_NAME, WIDE_INPUTS, Settings
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -34,44 +34,86 @@ def stratified_split(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Save the model input as training, validation and test splits, and list the assignment."""
-    saved = training.save_splits(_with_features(spark, data_dir, warehouse))
+    saved = _with_splits(spark, data_dir, warehouse).table(training.SPLIT_TABLE)
     return saved.selectExpr(*PAIR, "label", "split_name")
 
 
-def train(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Train, save and evaluate the purchase model, and return its score for every pair."""
+def train(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, tuned: bool = False
+) -> DataFrame:
+    """Train, save and evaluate the purchase model, and return its score for every pair.
+
+    ``tuned`` takes the settings that won the last search in the same warehouse.
+    """
     warehouse = warehouse or Warehouse.scratch(spark, "recommender")
-    evaluation(spark, data_dir, warehouse)
+    evaluation(spark, data_dir, warehouse, tuned)
     return warehouse.table(training.SCORE_TABLE)
 
 
-def evaluation(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def evaluation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, tuned: bool = False
+) -> DataFrame:
     """Train and save the purchase model, and return its quality on the two held-out splits."""
-    warehouse = _with_features(spark, data_dir, warehouse)
-    return training.evaluate(warehouse, training.train(warehouse))
+    warehouse = _with_splits(spark, data_dir, warehouse)
+    settings = training.best_trial(warehouse)[1] if tuned else Settings()
+    return training.evaluate(warehouse, training.train(warehouse, settings))
 
 
 def tuning(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, trials: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    trials: int = training.TRIALS,
 ) -> DataFrame:
-    """Try several settings of the purchase model; mark the one with the least validation loss."""
-    return training.tune(_with_features(spark, data_dir, warehouse), training.search_space(trials))
+    """Try and save several settings of the purchase model; mark the least validation loss."""
+    candidates = training.search_space(trials)
+    return training.tune(_with_splits(spark, data_dir, warehouse), candidates)
+
+
+def tuned_release(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    trials: int = training.TRIALS,
+) -> DataFrame:
+    """The whole job: build features, search, train with the winner, release it, and score."""
+    warehouse = warehouse or Warehouse.scratch(spark, "recommender")
+    tuning(spark, data_dir, warehouse, trials)
+    return training.release_best(warehouse)
 
 
 def aisle_ranking(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, aisle_id: int = 32
 ) -> DataFrame:
-    """Order one aisle's products for every user with the latest saved purchase model.
+    """Order one aisle's products for every user with the saved purchase model.
 
     A warehouse without one gets its features built and a model trained first.
     """
-    warehouse = warehouse or Warehouse.scratch(spark, "recommender")
-    if not ModelStore(warehouse).versions(MODEL_NAME):
-        training.train(_with_features(spark, data_dir, warehouse))
-    return pages.rank_aisle(warehouse, aisle_id)
+    return pages.rank_aisle(_with_model(spark, data_dir, warehouse), aisle_id)
 
 
-def _with_features(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
+def personal_top_products(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    top: int = baseline.LIST_LENGTH,
+) -> DataFrame:
+    """Each user's best products of the whole catalog, by the saved purchase model.
+
+    A warehouse without one gets its features built and a model trained first.
+    """
+    return pages.top_products(_with_model(spark, data_dir, warehouse), top)
+
+
+def _with_splits(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
     warehouse = warehouse or Warehouse.scratch(spark, "recommender")
     grocery.labeled_features(spark, data_dir, warehouse)
+    training.save_splits(warehouse)
+    return warehouse
+
+
+def _with_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> Warehouse:
+    warehouse = warehouse or Warehouse.scratch(spark, "recommender")
+    if not ModelStore(warehouse).versions(MODEL_NAME):
+        training.train(_with_splits(spark, data_dir, warehouse))
     return warehouse
