@@ -40,9 +40,9 @@ OPTION_TYPES = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, subject: ModuleType | None = None) -> None:
     """Run one job, and write its result to ``--output`` or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(subject).parse_args(arguments))
     job, output, database = options.pop("job"), options.pop("output"), options.pop("database", None)
     spark = build_session(f"tallyhouse {job.__name__}")
     if "spark" in inspect.signature(job).parameters:
@@ -56,22 +56,30 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per subject, and under it one per job."""
+def build_parser(subject: ModuleType | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per subject and under it one per job, or for one subject's jobs."""
+    if subject is not None:
+        parser = argparse.ArgumentParser(prog=subject.__name__, description=_summary(subject))
+        _add_jobs(parser, subject)
+        return parser
     parser = argparse.ArgumentParser(prog="tallyhouse", description=_summary(plans))
     subjects = parser.add_subparsers(metavar="SUBJECT", required=True)
-    for name, package in _submodules(plans):
-        subject = subjects.add_parser(name, help=_summary(package))
-        commands = subject.add_subparsers(metavar="JOB", required=True)
-        for job in _jobs_of(package):
-            command = commands.add_parser(
-                job.__name__.replace("_", "-"), help=_summary(job), description=job.__doc__
-            )
-            command.set_defaults(job=job)
-            _add_options(command, job, default_database=name)
+    for name in _submodule_names(plans):
+        package = importlib.import_module(f"{plans.__name__}.{name}")
+        _add_jobs(subjects.add_parser(name, help=_summary(package)), package)
     return parser
 
 
+def _add_jobs(parser: argparse.ArgumentParser, package: ModuleType) -> None:
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for job in _jobs_of(package):
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"), help=_summary(job), description=job.__doc__
+        )
+        command.set_defaults(job=job)
+        _add_options(command, job, default_database=package.__name__.rpartition(".")[2])
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job, default_database: str) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         required = parameter.default is inspect.Parameter.empty
@@ -90,16 +98,16 @@ def _add_options(command: argparse.ArgumentParser, job: Job, default_database: s
 
 
 def _jobs_of(package: ModuleType) -> Iterator[Job]:
-    for module_name, module in _submodules(package):
+    for module_name in _submodule_names(package):
         if module_name in JOB_MODULES:
+            module = importlib.import_module(f"{package.__name__}.{module_name}")
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 if function.__module__ == module.__name__ and not name.startswith("_"):
                     yield function
 
 
-def _submodules(package: ModuleType) -> Iterator[tuple[str, ModuleType]]:
-    for found in pkgutil.iter_modules(package.__path__):
-        yield found.name, importlib.import_module(f"{package.__name__}.{found.name}")
+def _submodule_names(package: ModuleType) -> list[str]:
+    return [found.name for found in pkgutil.iter_modules(package.__path__)]
 
 
 def _summary(documented: object) -> str:
