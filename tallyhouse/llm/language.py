@@ -20,6 +20,9 @@ UNDETERMINED = "und"
 # from the dictionary, and all languages would look alike.
 BLOCK_BYTES = 2048
 LEVEL = 5
+# A block that hardly shrinks is stored as it is, which would tie all languages on a short text.
+# Behind this run of zeros it is always worth compressing.
+TAIL = bytes(32)
 # With this many candidates per excerpt, hardly any of a language's places stays empty.
 OVERDRAW = 4
 DRAWS = 1 << 40
@@ -109,7 +112,7 @@ class CompressionClassifier:
         """The language that compresses ``text`` best, if any can be named, and its margin."""
         if not self._languages or not any(map(str.isalpha, text)):
             return None, 0.0
-        data = _comparable(text)
+        data = _comparable(text) + TAIL
         blocks = [data[start : start + BLOCK_BYTES] for start in range(0, len(data), BLOCK_BYTES)]
         sizes = [sum(map(len, map(coder.compress, blocks))) for coder in self._compressors]
         best = min(range(len(self._languages)), key=sizes.__getitem__)

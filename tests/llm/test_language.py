@@ -79,3 +79,9 @@ def test_a_tie_goes_to_the_first_and_one_language_must_beat_none(dictionaries):
     assert CompressionClassifier({"aa": dictionaries["aa"]}).classify(text)[1] > 0.1
     assert CompressionClassifier({"cc": dictionaries["cc"]}).classify(text)[1] < 0.01
     assert CompressionClassifier({}).classify(text) == (None, 0)
+
+
+def test_a_few_words_are_enough(dictionaries):
+    draw, classifier = random.Random(2), CompressionClassifier(dictionaries)
+    found = [classifier.classify(prose(draw, 2, "bb")) for _ in range(200)]
+    assert sum(lang == "bb" and margin >= 0.01 for lang, margin in found) >= 190
