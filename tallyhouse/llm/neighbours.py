@@ -33,6 +33,7 @@ class PartitionIndex:
     """
 
     rows: DataFrame
+    rows_per_partition: list[int]
     shards_per_partition: list[int]
     router: Router
     dimension: int
@@ -47,7 +48,13 @@ class PartitionIndex:
         exact cosine in double precision, and ties go to the smaller id. A query never finds its own
         id, and queries that repeat an id count once.
         """
-        route = partial(_route, router=self.router, probes=probes or self.probes)
+        route = partial(
+            _route,
+            router=self.router,
+            probes=probes or self.probes,
+            sizes=np.array(self.rows_per_partition),
+            k=self.k,
+        )
         asked = vectors.distinct_queries(_directed(queries), self.dimension)
         routed = checkpointed(with_computed(asked, "embedding", route, "cells array<int>"))
         rerank = partial(_rerank, dimension=self.dimension, k=self.k)
@@ -79,7 +86,7 @@ def build_partition_index(
         raise ValueError("k must be positive, and target_recall above 0 and at most 1")
     dimension, n_rows = vectors.usual_dimension(_directed(rows))
     usable = _directed(rows).where(f"size(embedding) = {dimension}")
-    ids, sample = vectors.sample_vectors(usable, training_rows + held_out_rows, dimension)
+    ids, sample = vectors.sample_vectors(usable, training_rows + held_out_rows, dimension, n_rows)
     n_held = min(held_out_rows, len(ids) // 4)
     training = np.unique(_units(sample[n_held:][:training_rows]), axis=0)
     supported = len(training) // max(SAMPLE_ROWS_PER_PARTITION, 4 * k)
@@ -92,8 +99,9 @@ def build_partition_index(
         found_by = _recall_by_probes(indexed, router, ids[:n_held], sample[:n_held], k)
         probes = 1 + int(found_by.searchsorted(target_recall))
         recall = float(found_by[probes - 1])
-    sharded, shards = vectors.with_shards(indexed, router.n_partitions)
-    return PartitionIndex(sharded.drop("slot"), shards, router, dimension, k, probes, recall)
+    sizes = vectors.cell_sizes(indexed, router.n_partitions)
+    sharded, shards = vectors.with_shards(indexed, sizes)
+    return PartitionIndex(sharded.drop("slot"), sizes, shards, router, dimension, k, probes, recall)
 
 
 def _recall_by_probes(
@@ -128,9 +136,11 @@ def _assign(lists: pa.Array, router: Router) -> Columns:
     return [router.partition_of(_units(vectors.matrix(lists, len(router.weights))))]
 
 
-def _route(lists: pa.Array, router: Router, probes: int) -> Columns:
+def _route(lists: pa.Array, router: Router, probes: int, sizes: np.ndarray, k: int) -> Columns:
+    """Each query's most probable partitions, and more of them until they hold ``k`` other rows."""
     order = router.most_probable(_units(vectors.matrix(lists, len(router.weights))))
-    return [order[:, :probes].tolist()]
+    enough = 1 + (sizes[order].cumsum(axis=1) <= k).sum(axis=1)
+    return [[own[: max(probes, n)] for own, n in zip(order.tolist(), enough, strict=True)]]
 
 
 def _rerank(rows: pa.Table, queries: pa.Table, dimension: int, k: int) -> Columns:

@@ -113,7 +113,7 @@ def build_metric_tree(rows: DataFrame, max_cells: int = 1024) -> MetricTree:
         math.sqrt(usable.selectExpr(f"greatest(max({SQUARED_LENGTH}), 1D)").first()[0])
     )
     n_cells = min(max_cells, max(MIN_CELLS, math.ceil(n_rows / vectors.SHARD_ROWS)))
-    _, sample = vectors.sample_vectors(usable, n_cells * SAMPLE_ROWS_PER_CELL, dimension)
+    _, sample = vectors.sample_vectors(usable, n_cells * SAMPLE_ROWS_PER_CELL, dimension, n_rows)
     routers = sample[mtree.spread_out(sphere.points(sample), n_cells)]
 
     assign = partial(_assign, routers=routers, sphere=sphere)
@@ -122,7 +122,7 @@ def build_metric_tree(rows: DataFrame, max_cells: int = 1024) -> MetricTree:
     radii = dict(placed.groupBy("cell").max("distance").collect())
     root = RootPage(sphere, routers, np.array([radii.get(cell, 0) for cell in range(len(routers))]))
 
-    sharded, shards_per_cell = vectors.with_shards(placed, len(routers))
+    sharded, shards_per_cell = vectors.with_shards(placed, vectors.cell_sizes(placed, len(routers)))
     fields = arrow_schema(PAGE_SCHEMA)
     pages = sharded.groupBy("cell", "shard").applyInArrow(
         lambda shard: pa.Table.from_batches([record_batch(_load_subtree(shard, root), fields)]),

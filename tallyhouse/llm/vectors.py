@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import exprs, is_finite, named
+from tallyhouse.functions.hashing import uniform_draw
+from tallyhouse.functions.sql import exprs, is_finite, literal, named
 from tallyhouse.llm.batches import Columns, arrow_schema, record_batch, run_starts
 from tallyhouse.operators.ranking import first_per_key, top_per_key
 from tallyhouse.session import ship_library
@@ -36,12 +37,16 @@ def distinct_queries(vectors: DataFrame, dimension: int) -> DataFrame:
     return first_per_key(vectors.where(f"size(embedding) = {dimension}"), ["vec_id"], ["embedding"])
 
 
-def sample_vectors(vectors: DataFrame, size: int, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors of ``size`` rows, chosen by a hash and so the same on any cluster."""
-    drawn = (
-        vectors.withColumns(exprs(draw="xxhash64(vec_id, embedding)")).orderBy("draw").limit(size)
-    )
-    sample = drawn.toArrow()
+def sample_vectors(
+    vectors: DataFrame, size: int, dimension: int, n_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors of ``size`` of the ``n_rows``, chosen by a hash and so the same anywhere.
+
+    Only a few more rows than are wanted leave their tasks.
+    """
+    share = (2 * size + 100) / max(1, n_rows)
+    drawn = vectors.withColumns(exprs(draw=uniform_draw(0, "vec_id", "embedding")))
+    sample = drawn.where(f"draw < {literal(share)}").orderBy("draw").limit(size).toArrow()
     return sample["vec_id"].to_numpy(), matrix(sample["embedding"], dimension)
 
 
@@ -51,14 +56,13 @@ def matrix(lists: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(len(whole), dimension)
 
 
-def with_shards(rows: DataFrame, n_cells: int) -> tuple[DataFrame, list[int]]:
+def with_shards(rows: DataFrame, sizes: Sequence[int]) -> tuple[DataFrame, list[int]]:
     """Split each ``cell`` of saved rows evenly by their ``slot``, and say into how many shards.
 
     No shard is much larger than ``SHARD_ROWS`` or than the average cell, so copies of one vector
     cannot overload a task.
     """
-    sizes = _cell_sizes(rows, n_cells)
-    most = max(1, min(SHARD_ROWS, 1.5 * sum(sizes) / max(1, n_cells)))
+    most = max(1, min(SHARD_ROWS, 1.5 * sum(sizes) / max(1, len(sizes))))
     shards = [math.ceil(size / most) for size in sizes]
     return rows.withColumns(exprs(shard=f"int(pmod(xxhash64(slot), {_of_cell(shards)}))")), shards
 
@@ -76,7 +80,7 @@ def search_tiles(
     """
     ship_library(shards.sparkSession)
     visits = queries.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
-    blocks = [math.ceil(n / BLOCK_QUERIES) for n in _cell_sizes(visits, len(shards_per_cell))]
+    blocks = [math.ceil(n / BLOCK_QUERIES) for n in cell_sizes(visits, len(shards_per_cell))]
     in_blocks = visits.withColumns(exprs(block=f"int(pmod(xxhash64(vec_id), {_of_cell(blocks)}))"))
     tile, fields = ["cell", "shard", "block"], arrow_schema(schema)
 
@@ -108,7 +112,8 @@ def ranked(hits: DataFrame, k: int) -> DataFrame:
     return best.selectExpr("query_id", "rank", "* EXCEPT (query_id, rank)")
 
 
-def _cell_sizes(rows: DataFrame, n_cells: int) -> list[int]:
+def cell_sizes(rows: DataFrame, n_cells: int) -> list[int]:
+    """The number of rows in each ``cell``."""
     sizes = dict(rows.groupBy("cell").count().collect())
     return [sizes.get(cell, 0) for cell in range(n_cells)]
 

@@ -1,6 +1,7 @@
 """The approximate and the exact vector search, against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -160,3 +161,9 @@ class TestTree:
             assert sorted(scores)[-5:] == sorted(np.delete(self.rows @ self.rows[at], at))[-5:]
             scored += search.n_scored
         assert scored < 0.15 * 20 * len(self.rows)
+
+
+def test_a_query_probes_on_until_it_has_enough_candidates(frame):
+    table = frame(enumerate(clustered(600).tolist()), DOUBLES)
+    greedy = replace(build_partition_index(table), k=200)
+    assert greedy.search(table.where("vec_id < 3"), probes=1).count() == 3 * 200
