@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
+from tallyhouse.sources.folder_trees import file_system
 from tallyhouse.sources.storage import Location
 
-_HADOOP_PATH = re.compile(r"(?:(?P<scheme>[\w+.-]+):)?(?://(?P<host>[^/]*))?(?P<path>.*)", re.S)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 def new_folder(spark: SparkSession, path: str) -> Location:
     """Make an output folder. One that already holds files is refused, never cleared."""
@@ -35,7 +30,7 @@ def part_name(suffix: str) -> str:
 
 def open_file(path: str) -> pa.NativeFile:
     """Open a file, named as Spark names it, for reading and seeking."""
-    files, inner = _resolve(path)
+    files, inner = file_system(path)
     return files.open_input_file(inner)
 
 
@@ -45,15 +40,8 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
 
     A lost executor leaves no visible half of a file, and a repeated task replaces its own output.
     """
-    files, inner = _resolve(path)
+    files, inner = file_system(path)
     draft = f"{inner.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     files.move(draft, inner)
-
-
-def _resolve(path: str) -> tuple[FileSystem, str]:
-    scheme, host, inner = _HADOOP_PATH.fullmatch(path).groups()
-    if scheme in (None, "file"):
-        return LocalFileSystem(), inner
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host or ''}{quote(inner)}")

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 
 import corpus_pipeline
+from tallyhouse import cli, llm
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import load_table
 from tests.llm.conftest import SCHEMAS
@@ -59,3 +60,14 @@ def test_without_any_label_all_texts_with_a_letter_stay(spark, frame):
     )
     kept = corpus_pipeline.keep_clear_languages(spark, docs, "")
     assert Counter(row.doc_id for row in kept.collect()) == {0: 1}
+
+
+def test_a_job_runs_from_the_command_line(spark, tables, tmp_path):
+    places = [f"--folder={tmp_path}/archives", f"--output={tmp_path}/result"]
+    cli.main(["archived-pages", f"--data-dir={tables}", *places], subject=llm)
+    assert list(tmp_path.glob("archives/*.warc.gz"))
+    assert (
+        spark.read.parquet(f"{tmp_path}/result")
+        .count() == load_table(spark, tables, "pages")
+        .count()
+    )
