@@ -1,4 +1,4 @@
-"""SentencePiece encoding and decoding for merge-type (BPE) models."""
+"""SentencePiece encoding and decoding for merge-type (BPE) models with byte fallback."""
 
 from __future__ import annotations
 
@@ -10,14 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.batches import binaries, bounds_of, flat_bytes, strings, with_computed
-from tallyhouse.llm.words import TOKEN_ID, VocabularyFile, WordMemory, with_end_id
+from tallyhouse.llm.batches import Columns, bounds_of, flat_bytes, strings, with_computed
+from tallyhouse.llm.words import TOKEN_ID, VocabularyFile, WordMemory, byte_pairs, with_end_id
 
 # How a model writes a space. Inside this module it is a plain space again.
 SPACE_MARK = "\u2581"
+# A private-use character, which no piece holds. It keeps words apart when the library checks them.
+_SEPARATOR = "\U0010fffd"
 # Two bytes that UTF-8 never uses. While decoding, the first stands for a control piece.
 _CONTROL, _INVALID = b"\xff", b"\xfe"
 _REPLACE_INVALID = {0xDC00 + byte: "\ufffd" for byte in range(0x80, 0xFF)} | {0xDCFF: None}
+WORDS_PER_CHECK = 16
 
 
 class LibraryMismatch(ValueError):
@@ -28,11 +31,14 @@ def encode_pieces(
     docs: DataFrame,
     model_path: str,
     add_end: bool = True,
+    with_decoded: bool = False,
     check_every_text: bool = False,
     text: str = "text",
 ) -> DataFrame:
     """Replace ``text`` by ``piece_ids``, as the sentencepiece library gives them without sampling.
 
+    ``with_decoded`` also adds what ``decode_pieces`` would, in the same pass.
+
     Each Arrow batch is checked against the library: every word when it is first merged, and one
     whole text, or all of them with ``check_every_text``, which about doubles the cost. A difference
     fails the job with ``LibraryMismatch``.
@@ -43,14 +49,16 @@ def encode_pieces(
     """
     vocabulary = VocabularyFile(docs.sparkSession, model_path, PieceModel)
 
-    def encode(texts: pa.Array) -> list[pa.Array]:
+    def encode(texts: pa.Array) -> Columns:
         model = vocabulary.load()
         ids, bounds = model.encode(strings(texts), check_every_text)
         if add_end:
             ids, bounds = with_end_id(ids, bounds, model.end_id)
-        return [pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))]
+        lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))
+        return [lists, model.decode(lists, check_every_text)] if with_decoded else [lists]
 
-    return with_computed(docs, text, encode, "piece_ids array<int>", keep_source=False)
+    schema = "piece_ids array<int>" + ", decoded string" * with_decoded
+    return with_computed(docs, text, encode, schema, keep_source=False)
 
 
 def decode_pieces(
@@ -122,20 +130,25 @@ class PieceModel:
             else:
                 self._ids[piece] = piece_id
                 surfaces.append(piece.encode())
-        if any(" " in piece.lstrip(" ") for piece in self._ids):
-            raise ValueError("Models whose pieces span several words are not supported")
+        if len(self._byte_ids) < 256:
+            raise ValueError("Only models with byte fallback are supported")
         self._costs = {piece: -library.get_score(piece_id) for piece, piece_id in self._ids.items()}
         self._controls = {at for at, surface in enumerate(surfaces) if surface == _CONTROL}
         self._word_starts = {piece_id for piece, piece_id in self._ids.items() if piece[0] == " "}
         self._surfaces = pa.array(surfaces, pa.large_binary())
+        # No merge joins two bytes that no piece has side by side. Bytes of one character stay
+        # joined.
+        self._can_cut = np.tile(np.arange(256) & 0xC0 != 0x80, 256)
+        for piece in self._ids:
+            self._can_cut[byte_pairs(np.frombuffer(piece.encode(), np.uint8))] = False
         self._memory = WordMemory(self._encode_words)
 
     def encode(self, texts: list[str], check_all: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each."""
         normal = [self._library.normalize(text).replace(SPACE_MARK, " ") for text in texts]
         data, bounds = flat_bytes(pa.array(normal, pa.large_string()))
-        starts_word = data == ord(" ")
-        starts_word[1:] &= data[:-1] != ord(" ")
+        starts_word = np.zeros(len(data), bool)
+        starts_word[1:] = self._can_cut.take(byte_pairs(data))
         ids, bounds = self._memory.encode(data, bounds, starts_word)
         for text, (start, end) in zip(
             texts if check_all else texts[:1], pairwise(bounds), strict=False
@@ -162,34 +175,27 @@ class PieceModel:
                 raise LibraryMismatch("A decoded text differs from the library's")
         return texts
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         spelled = [word.decode() for word in words]
         merged = [self._ids_of(merge_symbols(word, self._costs)) for word in spelled]
-        if self._adds_space:
-            expected = self._library.encode([word[1:] for word in spelled], num_threads=1)
-        else:
-            expected = self._library.encode(spelled, num_threads=1)
-        # The library cannot be asked for a space alone: without its added space the text is empty.
-        if any(theirs and ours != theirs for ours, theirs in zip(merged, expected, strict=True)):
-            raise LibraryMismatch("The ids of a word differ from the library's")
-        ids = np.fromiter(chain.from_iterable(merged), TOKEN_ID)
-        bounds = bounds_of(list(map(len, merged))) * TOKEN_ID.itemsize
-        return binaries(ids, bounds).to_numpy(zero_copy_only=False).tolist()
+        opening, separator = self._library.encode(_SEPARATOR), self._ids_of([_SEPARATOR])
+        for start in range(0, len(words), WORDS_PER_CHECK):
+            some = slice(start, start + WORDS_PER_CHECK)
+            ours = [*opening, *chain.from_iterable(ids + separator for ids in merged[some])]
+            if ours != self._library.encode(_SEPARATOR.join(["", *spelled[some], ""])):
+                raise LibraryMismatch("The ids of a word differ from the library's")
+        return np.fromiter(chain.from_iterable(merged), TOKEN_ID), bounds_of(list(map(len, merged)))
 
     def _ids_of(self, symbols: list[str]) -> list[int]:
         ids = list(map(self._ids.get, symbols))
         if None not in ids:
             return ids
-        unknown, ids = self._library.unk_id(), []
+        ids = []
         for symbol in symbols:
             if symbol in self._ids:
                 ids.append(self._ids[symbol])
-            elif self._byte_ids:
-                ids.extend(
-                    self._byte_ids[byte] for byte in symbol.replace(" ", SPACE_MARK).encode()
-                )
-            elif ids[-1:] != [unknown]:
-                ids.append(unknown)
+            else:
+                ids.extend(map(self._byte_ids.get, symbol.replace(" ", SPACE_MARK).encode()))
         return ids
 
     def _text_of(self, surface: bytes, ids: np.ndarray) -> str:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import string
+from collections.abc import Iterable
 from itertools import chain, pairwise
 
 import numpy as np
@@ -11,12 +13,14 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import binaries, bounds_of, flat_bytes, strings, with_computed
-from tallyhouse.llm.words import TOKEN_ID, VocabularyFile, WordMemory, with_end_id
+from tallyhouse.llm.words import TOKEN_ID, VocabularyFile, WordMemory, byte_pairs, with_end_id
 
 SPACE = 0x20
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 WORDS_PER_CALL = 256
+# Where a text may be cut, relative to a pair of bytes.
+CUT_BEFORE, CUT_BETWEEN = 1, 2
 
 
 def with_token_ids(
@@ -49,8 +53,9 @@ def flat_ids(token_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class TextEncoder:
     """Gives the library's ids for batches of texts.
 
-    A byte-level tokenizer never merges across the space before a word. For such a one, the library
-    sees only the words that have not been met before, which is several times faster.
+    A byte-level tokenizer splits texts at white space and punctuation before it merges anything.
+    For such a one, the library sees only the words that have not been met before, which is several
+    times faster.
     """
 
     def __init__(self, definition: bytes) -> None:
@@ -61,8 +66,9 @@ class TextEncoder:
         self._memory = WordMemory(self._encode_words) if _keeps_words_apart(settings) else None
         added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
 
-        self._follows_cut = np.arange(256) > SPACE
-        self._follows_cut[[*WIDE_SPACE_LEADS, *(content[0] for content in added.values())]] = False
+        self._is_visible = np.arange(256) > SPACE
+        self._is_visible[[*WIDE_SPACE_LEADS, *(content[0] for content in added.values())]] = False
+        self._cuts = _cut_table(self._is_visible, added.values())
         tokens = (
             {token_id: token for token, token_id in self._tokenizer.get_vocab().items()} | added
         )
@@ -74,10 +80,12 @@ class TextEncoder:
         if self._memory is None:
             return self._encode_whole(strings(texts))
         data, bounds = flat_bytes(texts)
-        starts_word = data == SPACE
-        starts_word[:-1] &= self._follows_cut[data[1:]]
-        # What follows the last byte of a text belongs to the next text.
-        starts_word[bounds[bounds > 0] - 1] = False
+        cuts = self._cuts.take(byte_pairs(data))
+        # The last byte of a text and the first of the next are no pair.
+        cuts[bounds[(bounds > 0) & (bounds < len(data))] - 1] = 0
+        starts_word = np.zeros(len(data), bool)
+        starts_word[:-1] = cuts & CUT_BEFORE
+        starts_word[1:] |= cuts >= CUT_BETWEEN
         return self._memory.encode(data, bounds, starts_word)
 
     def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,19 +95,39 @@ class TextEncoder:
         bounds = bounds_of(list(map(len, ids)))
         return np.fromiter(chain.from_iterable(ids), TOKEN_ID, bounds[-1]), bounds
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Encode many words per call, and tell their ids apart by the bytes that they stand for."""
-        follows_cut = self._follows_cut.tolist()
-        firsts = [
-            at
-            for at, word in enumerate(words)
-            if at % WORDS_PER_CALL == 0
-            or not (len(word) > 1 and word[0] == SPACE and follows_cut[word[1]])
-        ]
-        runs = [b"".join(words[start:end]).decode() for start, end in pairwise([*firsts, None])]
-        ids, _ = self._encode_whole(runs)
-        bounds = bounds_of(self._token_bytes[ids]).searchsorted(bounds_of(list(map(len, words))))
-        return binaries(ids, bounds * TOKEN_ID.itemsize).to_numpy(zero_copy_only=False).tolist()
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words per call, and tell their ids apart by the bytes that they stand for.
+
+        A word can follow any other if it starts with a visible character, behind a line break, or
+        with one space and a visible character. All others begin a call of their own.
+        """
+        data, bounds = flat_bytes(pa.array(words, pa.large_binary()))
+        starts = bounds[:-1]
+        second = np.where(np.diff(bounds) > 1, data.take(starts + 1, mode="clip"), 0)
+        needs_break = self._is_visible[data[starts]]
+        can_follow = needs_break | (data[starts] == SPACE) & self._is_visible[second]
+        can_follow[::WORDS_PER_CALL] = False
+
+        joined = np.insert(data, starts[needs_break], ord("\n")).tobytes()
+        bounds = bounds + bounds_of(needs_break)
+        calls = pairwise([*bounds[:-1][~can_follow].tolist(), None])
+        ids, _ = self._encode_whole([joined[start:end].decode() for start, end in calls])
+        places = bounds_of(self._token_bytes[ids]).searchsorted(bounds)
+        return np.delete(ids, places[:-1][needs_break]), places - bounds_of(needs_break)
+
+
+def _cut_table(is_visible: np.ndarray, added_tokens: Iterable[bytes]) -> np.ndarray:
+    """By pair of bytes, where a byte-level tokenizer splits whatever else the text holds."""
+    spaces = list(string.whitespace.encode())
+    punctuation = list(string.punctuation.encode())
+    alphanumeric = list((string.ascii_letters + string.digits).encode())
+    table = np.zeros((256, 256), np.uint8)
+    table[np.ix_(spaces, np.flatnonzero(is_visible))] = CUT_BEFORE | CUT_BETWEEN
+    table[SPACE] &= CUT_BEFORE
+    table[np.ix_(alphanumeric, punctuation)] = CUT_BETWEEN
+    for token in added_tokens:
+        table[list(token[:-1]), list(token[1:])] = 0
+    return table.ravel()
 
 
 def _keeps_words_apart(settings: dict) -> bool:
@@ -112,7 +140,10 @@ def _keeps_words_apart(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
+            token["lstrip"]
+            or token["rstrip"]
+            or token["single_word"]
+            or any(map(str.isspace, token["content"]))
             for token in settings["added_tokens"]
         )
     )

@@ -5,12 +5,12 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
 from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from tallyhouse.llm.batches import binaries, flat_bytes
@@ -19,9 +19,7 @@ from tallyhouse.sources.storage import Location
 T = TypeVar("T")
 
 TOKEN_ID = np.dtype("<u4")
-# About 70 MB per Python worker.
-REMEMBERED_WORDS = 400_000
-LONGEST_REMEMBERED_WORD = 48
+MEMORY_BYTES = 48 << 20
 
 _loaded: dict[tuple, object] = {}
 
@@ -51,17 +49,21 @@ class VocabularyFile(Generic[T]):
 
 
 class WordMemory:
-    """Remembers the ids of a bounded number of words. Results never depend on what it holds.
+    """Remembers the ids of words in ``capacity`` bytes. Results never depend on what it holds.
 
-    ``encode_words`` gives, for words in UTF-8, the bytes of their ids as ``TOKEN_ID``.
+    ``encode_words`` gives the ids of words end to end, and the bounds of each. Only words that it
+    has to be asked for ever become Python objects.
     """
 
     def __init__(
-        self, encode_words: Callable[[list[bytes]], list[bytes]], capacity: int = REMEMBERED_WORDS
+        self,
+        encode_words: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
+        capacity: int = MEMORY_BYTES,
     ) -> None:
         self._encode_words = encode_words
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int32)
 
     def encode(
         self, data: np.ndarray, bounds: np.ndarray, starts_word: np.ndarray
@@ -71,22 +73,39 @@ class WordMemory:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = flat_bytes(pa.array(distinct, pa.large_binary()).take(words.indices))
+        ids, word_bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(TOKEN_ID), word_bounds[cuts.searchsorted(bounds)] // TOKEN_ID.itemsize
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > self._capacity:
-            # Frequent words turn up early, so the older half is the more useful one.
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        for at, ids in zip(missing, self._encode_words([words[at] for at in missing]), strict=True):
-            found[at] = ids
-            if len(words[at]) <= LONGEST_REMEMBERED_WORD:
-                self._known[words[at]] = ids
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        # The memory is looked up in the batch, whose hash table is the much smaller one to build.
+        in_batch = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(in_batch >= 0)
+        self._uses[known] += 1
+        places = np.full(len(distinct), -1)
+        places[in_batch[known]] = known
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        ids, bounds = self._encode_words(new.to_numpy(zero_copy_only=False).tolist())
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, binaries(ids, bounds * TOKEN_ID.itemsize)])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        found = self._ids.take(places)
+        self._forget_least_used()
         return found
 
+    def _forget_least_used(self) -> None:
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._capacity:
+            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 2 // 3]
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            # Old uses fade, so that the memory follows a corpus that changes its language.
+            self._uses = self._uses[kept] // 2
+
+
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each byte together with the next, as a position in a flat table of 256 by 256."""
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
 
 def with_end_id(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Append ``end_id`` to every text of a batch."""

@@ -21,7 +21,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, library_ids
 from tests.support import assert_rows
 
 repeatable = settings(database=None, derandomize=True, deadline=None, max_examples=300)
-FRAGMENTS = [*" \n\t  　\x85\x1c'é€1.", " ", "s", "ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t  　\x85\x1c'é€1.|<\r", " ", "s", "ll", "the", "<|endoftext|>"]
 ID_SCHEMA = "doc_id long, token_ids binary"
 
 
@@ -53,18 +53,18 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert encoded(TextEncoder(json.dumps(definition).encode()), ODD_TEXTS) == wanted
 
 
-def test_a_full_memory_keeps_its_early_words_and_changes_no_result():
+def test_a_full_memory_keeps_its_most_used_words_and_changes_no_result():
     asked = []
 
     def numbers(words):
         asked.extend(words)
-        return [as_bytes([int(word)]) for word in words]
+        return np.array(list(map(int, words)), "<u4"), np.arange(len(words) + 1)
 
-    memory = WordMemory(numbers, capacity=8)
-    for n in [*range(1, 30), 20]:
+    memory = WordMemory(numbers, capacity=200)
+    for n in [*range(1, 40), *range(1, 40)]:
         data, bounds = flat_bytes(pa.array([f" 0 {n} {n}"]))
         assert memory.encode(data, bounds, data == ord(" "))[0].tolist() == [0, n, n]
-    assert (asked.count(b" 0"), asked.count(b" 20")) == (1, 2)
+    assert asked.count(b" 0") == 1 and len(asked) > 60
 
 
 def test_lengths_lie_in_the_control_byte_and_values_in_the_data():
