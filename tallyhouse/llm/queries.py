@@ -11,7 +11,7 @@ from tallyhouse.llm.language import fit_dictionaries, identify_language
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.neighbours import build_partition_index
 from tallyhouse.llm.packing import pack_documents
-from tallyhouse.llm.pieces import decode_pieces, encode_pieces
+from tallyhouse.llm.pieces import encode_pieces
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.tokens import with_token_ids
 from tallyhouse.llm.top_scores import build_metric_tree, quantized
@@ -49,7 +49,7 @@ def piece_round_trip(
 ) -> DataFrame:
     """Encode every document into sentence pieces, decode it again, and give digests of both."""
     model = tokenizer_file(PIECE_VOCABULARY, tokenizer_dir)
-    return decode_pieces(encode_pieces(_texts(spark, data_dir), model), model).select(
+    return encode_pieces(_texts(spark, data_dir), model, with_decoded=True).select(
         "doc_id",
         *named(
             n_tokens="bigint(size(piece_ids))",
