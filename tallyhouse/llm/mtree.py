@@ -15,12 +15,16 @@ from heapq import heappop, heappush
 
 import numpy as np
 
+from tallyhouse.llm.vectors import best_per_query
+
 PAGE_ENTRIES = 128
 FANOUT = 16
 NO_CHILD = -1
 NO_SCORE = np.iinfo(np.int64).min
 # Bounds are loosened by far more than their rounding, so a tie is never lost.
 SLACK = 1e-6
+# Ties can make every row a hit. From this many on, those that cannot win are thrown out.
+MOST_HITS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -78,9 +82,8 @@ def bulk_load(ids: np.ndarray, rows: np.ndarray, top: np.ndarray, sphere: Sphere
     queue = [(np.arange(len(ids)), sphere.points(top[None])[0])]
     for members, parent in queue:
         if len(members) <= PAGE_ENTRIES:
-            entries, radii, children = (
-                members, np.zeros(len(members)), np.full(len(members), NO_CHILD)
-            )
+            entries, radii = members, np.zeros(len(members))
+            children = np.full(len(members), NO_CHILD)
         else:
             groups = [members[group] for group in _split(points[members])]
             entries = np.array(
@@ -126,12 +129,13 @@ class BestFirstSearch:
         # Each query's best k scores so far, the lowest first, and the distance that matches it.
         self._best = np.repeat(floors[:, None], k, axis=1)
         self._reach = sphere.query_distances(floors, self._lengths) + SLACK
-        self._hits = [np.empty((3, 0), np.int64)]
+        # Columns of query position, row id and score.
+        self._hits = np.empty((3, 0), np.int64)
 
     def run(
         self, pages: Sequence[Page], top: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query ids, row ids and scores of all rows that reach a query's ``k``-th best score."""
+        """Query ids, row ids and scores of each query's best ``k`` rows at or above its floor."""
         everyone = np.arange(len(self._ids))
         to_top = self._sphere.query_distances(
             self._scores(everyone, top[None])[:, 0], self._lengths
@@ -158,9 +162,13 @@ class BestFirstSearch:
                 if (near := bounds <= self._reach[asking]).any():
                     visit = asking[near], to_entry[near], bounds[near]
                     heappush(queue, (bounds[near].min(), page.children[entry], *visit))
-        asked, row_ids, scores = np.hstack(self._hits)
-        final = scores >= self._best[asked, 0]
-        return self._ids[asked[final]], row_ids[final], scores[final]
+        asked, row_ids, scores = self._winners()
+        return self._ids[asked], row_ids, scores
+
+    def _winners(self) -> np.ndarray:
+        asked, _, scores = self._hits
+        good = self._hits[:, scores >= self._best[asked, 0]]
+        return good[:, best_per_query(*good, k=self._best.shape[1])]
 
     def _scores(self, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
         self.n_scored += len(asking) * len(rows)
@@ -171,9 +179,10 @@ class BestFirstSearch:
         improves = counts.any(axis=1)
         asking, scores, counts = asking[improves], scores[improves], counts[improves]
         asked, found = np.nonzero(counts)
-        self._hits.append(np.array([asking[asked], row_ids[found], scores[asked, found]]))
+        self._hits = np.hstack([self._hits, [asking[asked], row_ids[found], scores[asked, found]]])
         merged = np.hstack([self._best[asking], np.where(counts, scores, NO_SCORE)])
         self._best[asking] = np.partition(merged, len(row_ids), axis=1)[:, len(row_ids) :]
-        self._reach[asking] = (
-            self._sphere.query_distances(self._best[asking, 0], self._lengths[asking]) + SLACK
-        )
+        floors = self._best[asking, 0]
+        self._reach[asking] = self._sphere.query_distances(floors, self._lengths[asking]) + SLACK
+        if self._hits.shape[1] > MOST_HITS:
+            self._hits = self._winners()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -118,9 +119,8 @@ def _recall_by_probes(
             asked, found, scores = _nearest(ids, queries, row_ids, rows, k)
             yield ids[asked], row_ids[found], scores, batch["cell"].take(found)
 
-    truth = (
-        vectors.ranked(map_batches(indexed, brute_force, f"{HIT_SCHEMA}, cell int"), k).toArrow()
-    )
+    contenders = map_batches(indexed, brute_force, f"{HIT_SCHEMA}, cell int")
+    truth = vectors.ranked(contenders, k).toArrow()
     turns = router.most_probable(_units(queries)).argsort(axis=1)
     needed = turns[ids.searchsorted(truth["query_id"].to_numpy()), truth["cell"].to_numpy()]
     if not len(needed):
@@ -158,13 +158,14 @@ def _nearest(
     A matrix product picks the contenders. Their cosines are then summed pair by pair, so that equal
     vectors get equal scores wherever they lie.
     """
+    kept = _without_surplus_copies(row_ids, rows, k)
+    row_ids, rows = row_ids[kept], rows[kept]
     rough = _units(queries) @ _units(rows).T
     is_other = query_ids[:, None] != row_ids
     rough[~is_other] = -np.inf
     place = max(0, len(rows) - k)
-    asked, found = np.nonzero(
-        is_other & (rough >= np.partition(rough, place, axis=1)[:, [place]] - ROUNDING)
-    )
+    floors = np.partition(rough, place, axis=1)[:, [place]] - ROUNDING
+    asked, found = np.nonzero(is_other & (rough >= floors))
     queries, rows = _scaled(queries), _scaled(rows)
     scores = np.empty(len(asked))
     for start in range(0, len(asked), PAIRS_PER_STEP):
@@ -172,7 +173,18 @@ def _nearest(
         scores[step] = (queries[asked[step]] * rows[found[step]]).sum(axis=1)
     scores /= _lengths(queries)[asked] * _lengths(rows)[found]
     best = vectors.best_per_query(asked, row_ids[found], scores, k)
-    return asked[best], found[best], scores[best]
+    return asked[best], kept[found[best]], scores[best]
+
+
+def _without_surplus_copies(ids: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the rows that can win: of each vector, the ``k + 1`` smallest ids."""
+    holders, kept = defaultdict(set), []
+    for at in ids.argsort().tolist():
+        same_vector = holders[rows[at].tobytes()]
+        same_vector.add(ids.item(at))
+        if len(same_vector) <= k + 1:
+            kept.append(at)
+    return np.array(kept)
 
 
 def _scaled(rows: np.ndarray) -> np.ndarray:

@@ -106,9 +106,8 @@ def _refine(
     parts: np.ndarray, edges: np.ndarray, n_parts: int, random: np.random.Generator
 ) -> None:
     size = len(parts)
-    pulls = np.bincount(edges[0] * n_parts + parts[edges[1]], minlength=size * n_parts).reshape(
-        size, n_parts
-    )
+    node_and_part = edges[0] * n_parts + parts[edges[1]]
+    pulls = np.bincount(node_and_part, minlength=size * n_parts).reshape(size, n_parts)
     own = np.arange(size), parts
     held = pulls[own]
     pulls[own] = -1
@@ -116,18 +115,17 @@ def _refine(
     # Only half may move at once. Otherwise two neighbours would swap places for ever.
     movers = np.flatnonzero((gains >= 0) & (random.random(size) < 0.5))
     sizes = np.bincount(parts, minlength=n_parts).tolist()
-    least, most = (
-        math.floor((1 - IMBALANCE) * size / n_parts), math.ceil((1 + IMBALANCE) * size / n_parts)
-    )
+    least = math.floor((1 - IMBALANCE) * size / n_parts)
+    most = math.ceil((1 + IMBALANCE) * size / n_parts)
     waiting = movers[np.argsort(-gains[movers], kind="stable")].tolist()
     while waiting:
         blocked = []
         for node in waiting:
             source, target = parts.item(node), targets.item(node)
             if sizes[source] > least and sizes[target] < most:
-                parts[node], sizes[source], sizes[target] = (
-                    target, sizes[source] - 1, sizes[target] + 1
-                )
+                parts[node] = target
+                sizes[source] -= 1
+                sizes[target] += 1
             else:
                 blocked.append(node)
         waiting = blocked if len(blocked) < len(waiting) else []
@@ -152,10 +150,7 @@ def _train(
         gradient = inputs[batch].T @ errors / TRAINING_BATCH
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
-        rate = (
-            LEARNING_RATE * (1 - step / TRAINING_STEPS) * math.sqrt(1 - 0.99**step) / (
-                1 - 0.9**step
-            )
-        )
-        weights -= rate * mean / (np.sqrt(square) + 1e-8)
+        rate = LEARNING_RATE * (1 - step / TRAINING_STEPS)
+        unbiased = math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        weights -= rate * unbiased * mean / (np.sqrt(square) + 1e-8)
     return Router(weights[:-1] / scale, weights[-1] - centre @ weights[:-1] / scale)

@@ -7,7 +7,7 @@ one subtree per shard in a table of pages.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 
 import numpy as np
@@ -123,11 +123,8 @@ def build_metric_tree(rows: DataFrame, max_cells: int = 1024) -> MetricTree:
     root = RootPage(sphere, routers, np.array([radii.get(cell, 0) for cell in range(len(routers))]))
 
     sharded, shards_per_cell = vectors.with_shards(placed, vectors.cell_sizes(placed, len(routers)))
-    fields = arrow_schema(PAGE_SCHEMA)
-    pages = sharded.groupBy("cell", "shard").applyInArrow(
-        lambda shard: pa.Table.from_batches([record_batch(_load_subtree(shard, root), fields)]),
-        PAGE_SCHEMA,
-    )
+    shards, schema = sharded.groupBy("cell", "shard"), arrow_schema(PAGE_SCHEMA)
+    pages = shards.applyInArrow(lambda shard: _load_subtree(shard, root, schema), PAGE_SCHEMA)
     return MetricTree(root, checkpointed(pages), shards_per_cell)
 
 
@@ -150,7 +147,7 @@ def _locate(lists: pa.Array, root: RootPage) -> Columns:
     return distances.argmin(axis=1), list(scale * (1 + mtree.SLACK - at_least**2 / 2))
 
 
-def _load_subtree(shard: pa.Table, root: RootPage) -> Columns:
+def _load_subtree(shard: pa.Table, root: RootPage, schema: pa.Schema) -> pa.Table:
     shard = shard.sort_by("slot")
     cell, number = shard["cell"][0].as_py(), shard["shard"][0].as_py()
     rows = vectors.matrix(shard["embedding"], root.rows.shape[1])
@@ -168,14 +165,12 @@ def _load_subtree(shard: pa.Table, root: RootPage) -> Columns:
         )
         for at, page in enumerate(pages)
     ]
-    return list(zip(*stored, strict=True))
+    return pa.table(record_batch(list(zip(*stored, strict=True)), schema))
 
 
 def _search_subtree(stored: pa.Table, queries: pa.Table, root: RootPage, k: int) -> Columns:
     dimension = root.rows.shape[1]
-    columns = stored.sort_by("page").select(
-        ["ids", "rows", "parent_distances", "radii", "children"]
-    )
+    columns = stored.sort_by("page").select([field.name for field in fields(mtree.Page)])
     pages = []
     for page in zip(*columns.columns, strict=True):
         ids, rows, *bounds = (values.values.to_numpy() for values in page)
@@ -187,6 +182,4 @@ def _search_subtree(stored: pa.Table, queries: pa.Table, root: RootPage, k: int)
         k,
         root.sphere,
     )
-    hits = search.run(pages, root.rows[stored["cell"][0].as_py()])
-    best = vectors.best_per_query(*hits, k)
-    return [column[best] for column in hits]
+    return search.run(pages, root.rows[stored["cell"][0].as_py()])

@@ -167,3 +167,11 @@ def test_a_query_probes_on_until_it_has_enough_candidates(frame):
     table = frame(enumerate(clustered(600).tolist()), DOUBLES)
     greedy = replace(build_partition_index(table), k=200)
     assert greedy.search(table.where("vec_id < 3"), probes=1).count() == 3 * 200
+
+
+def test_ties_among_thousands_of_copies_go_to_the_smallest_ids_in_bounded_space(monkeypatch):
+    monkeypatch.setattr(mtree, "MOST_HITS", 300)
+    ids, rows, sphere = np.arange(3000)[::-1], np.ones((3000, 4), np.int64), mtree.Sphere(2)
+    search = mtree.BestFirstSearch(np.array([1]), rows[:1], np.array([mtree.NO_SCORE]), 3, sphere)
+    _, found, _ = search.run(mtree.bulk_load(ids, rows, rows[0], sphere), rows[0])
+    assert found.tolist() == [0, 2, 3]
