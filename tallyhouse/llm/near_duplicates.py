@@ -32,6 +32,7 @@ from tallyhouse.sources.scratch import Scratch
 
 # A counted list of ids up to this long, 16 MB of them, is broadcast. A longer one is shuffled.
 BROADCAST_IDS = 2_000_000
+SPANS_GROUPS = "min(component) < max(component)"
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,8 @@ class Similarity:
     rows_per_band: int = 4
 
     def __post_init__(self) -> None:
-        if (
-            min(self.shingle_words, self.bands, self.rows_per_band) < 1
-            or not 0 < self.percent <= 100
-        ):
+        sizes = self.shingle_words, self.bands, self.rows_per_band
+        if min(sizes) < 1 or not 0 < self.percent <= 100:
             raise ValueError(f"Not a usable similarity: {self}")
 
     def allows(self, shared: str, size: str, other_size: str) -> str:
@@ -128,16 +127,13 @@ class _LinkSearch:
 
         members = self._bucket_members(marked.where("first IS NULL OR doc_id = first"))
         texts = self.scratch.save(self._texts_of(self.texts, members), compression="zstd")
-        stars = members.where("doc_id != centre").where(
-            self.similarity.allows("least(size, centre_size)", "size", "centre_size")
-        )
+        sizes_fit = self.similarity.allows("least(size, centre_size)", "size", "centre_size")
+        stars = members.where(f"doc_id != centre AND {sizes_fit}")
         links = self._confirmed(stars.select(*named(a="doc_id", b="centre")), texts)
         components = connected_components(links, self.scratch)
 
-        rest = self._prefix_candidates(
-            self._texts_of(texts, self._unsettled(members, components)), components
-        )
-        more_links = self._confirmed(rest, texts)
+        unsettled = self._texts_of(texts, self._unsettled(members, components))
+        more_links = self._confirmed(self._prefix_candidates(unsettled, components), unsettled)
         everything = self.scratch.save(components.toDF("a", "b").union(more_links).union(copies))
         return connected_components(everything, self.scratch)
 
@@ -165,7 +161,7 @@ class _LinkSearch:
     def _unsettled(self, members: DataFrame, components: DataFrame) -> DataFrame:
         """The members that were not compared with a bucket mate from another group."""
         points = _with_component(members.where("doc_id != centre"), components)
-        mixed = points.groupBy("bucket").agg(*named(mixed="min(component) < max(component)"))
+        mixed = points.groupBy("bucket").agg(*named(mixed=SPANS_GROUPS))
         return points.join(self.scratch.save(mixed.where("mixed")), "bucket", "semi")
 
     def _prefix_candidates(self, texts: DataFrame, components: DataFrame) -> DataFrame:
@@ -190,9 +186,7 @@ class _LinkSearch:
             "bigint(size(shingles)) AS size",
             "explode(shingles) AS shingle",
         )
-        spread = entries.groupBy("shingle").agg(
-            *named(n="count(*)", mixed="min(component) < max(component)")
-        )
+        spread = entries.groupBy("shingle").agg(*named(n="count(*)", mixed=SPANS_GROUPS))
         prefixes = save(
             entries.join(save(spread.where("mixed")), "shingle")
             .groupBy("doc_id", "version", "component", "size")
@@ -231,9 +225,8 @@ class _LinkSearch:
         return self.scratch.save(map_batches(both, confirm, "a long, b long"))
 
     def _texts_of(self, texts: DataFrame, members: DataFrame) -> DataFrame:
-        return _by_ids(
-            texts, *self.scratch.save_counted(members.select("doc_id").distinct()), "semi"
-        )
+        ids, n_ids = self.scratch.save_counted(members.select("doc_id").distinct())
+        return _by_ids(texts, ids, n_ids, "semi")
 
 
 def _by_ids(docs: DataFrame, ids: DataFrame, n_ids: int, how: str) -> DataFrame:

@@ -13,6 +13,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import exprs, named
 from tallyhouse.llm.batches import SLICE_BYTES, Columns, map_batches, slices
@@ -65,13 +66,8 @@ def write_warc(
     with Scratch(spark, "warc") as scratch:
         revisits = _revisits(rows.where(f"length(payload) >= {revisit_from_bytes}"), scratch)
         # Keyed by page too, so that the copies of one payload spread over all tasks.
-        same_page = (
-            rows["page_id"].eqNullSafe(revisits["copy_id"])
-            & (rows["content"] == revisits["copied"])
-        )
-        marked = rows.join(revisits, same_page, "left").select(
-            "page_id", "url", "payload", "refers_to"
-        )
+        is_copy = F.expr("page_id <=> copy_id AND content = copied")
+        marked = rows.join(revisits, is_copy, "left").drop("content", "copy_id", "copied")
         write = partial(_write_part, folder=target.path, date=f"{date:%Y-%m-%dT%H:%M:%SZ}")
         map_batches(marked, write, "file string, n_records long").write.parquet(
             (target / "manifest").path
@@ -182,9 +178,8 @@ def _record_row(path: str, record: Record) -> tuple:
     if record.is_revisit or record.problem:
         payload = whole_number(record.http_headers.get("content-length")), digest, None
     else:
-        payload = (
-            len(record.payload), digest or hashlib.sha1(record.payload).hexdigest(), record.payload
-        )
+        digest = digest or hashlib.sha1(record.payload).hexdigest()
+        payload = len(record.payload), digest, record.payload
     return (
         *(path, record.offset, record.length, record.problem),
         *map(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -15,6 +16,7 @@ BLANK_LINE = b"\r\n\r\n"
 CHUNK_BYTES = 1 << 16
 MAX_HEADER_BYTES = 1 << 20
 MAX_BLOCK_BYTES = 1 << 30
+PARTIAL_PAYLOAD_HEADERS = {"warc-truncated", "warc-segment-number"}
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -148,22 +150,14 @@ def _read_record(member: _Member, offset: int, max_block_bytes: int) -> Record:
         http_head, _, record.payload = block.partition(BLANK_LINE)
         record.http_headers = _fields(http_head)
     _verify(record, "block", block)
-    is_elsewhere = (
-        record.is_revisit or record.headers.keys() & {"warc-truncated", "warc-segment-number"}
-    )
+    is_elsewhere = record.is_revisit or record.headers.keys() & PARTIAL_PAYLOAD_HEADERS
     _verify(record, "payload", None if is_elsewhere else record.payload)
     return record
 
 
 def whole_number(value: str | None) -> int | None:
     """A header's value as a 64-bit integer, if it is one."""
-    digits = (value or "").removeprefix("-")
-    fits = (
-        digits.isascii()
-        and digits.isdigit()
-        and len(digits) < 20
-        and -(2**63) <= int(value) < 2**63
-    )
+    fits = re.fullmatch("-?[0-9]{1,19}", value or "") and -(2**63) <= int(value) < 2**63
     return int(value) if fits else None
 
 
