@@ -137,9 +137,8 @@ def _filing(lines: DataFrame, messages: DataFrame) -> tuple[list[Hours], str]:
     )
     spans = {ahead: (first, last) for ahead, first, last in found}
     usual = literal(_folder(spans[None]) if None in spans else None)
-    return (
-        list(spans.values()), f"if({is_ahead}, concat('messages/', {hour}, '_', {hour}), {usual})"
-    )
+    own_hour = f"concat('messages/', {hour}, '_', {hour})"
+    return list(spans.values()), f"if({is_ahead}, {own_hour}, {usual})"
 
 
 def _folder(span: Hours) -> str:

@@ -95,9 +95,8 @@ class RunningInventory:
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Add a batch of changes to the totals. Batch 0 starts them."""
-        with cached(
-            inventory.changes_per_moment(_physical(self.warehouse, changes)), now=True
-        ) as moments:
+        physical = _physical(self.warehouse, changes)
+        with cached(inventory.changes_per_moment(physical), now=True) as moments:
             totals = inventory.batch_totals(self._opening, moments)
             if batch_id == 0:
                 self.table.replace(totals)

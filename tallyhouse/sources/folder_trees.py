@@ -56,9 +56,8 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     """``file_path`` and ``file_content`` of listed files. One that is gone by now has null."""
     spark = listing.sparkSession
     ship_library(spark)
-    paths = listing.select("file_path").repartition(
-        spark.sparkContext.defaultParallelism, "file_path"
-    )
+    cores = spark.sparkContext.defaultParallelism
+    paths = listing.select("file_path").repartition(cores, "file_path")
     return paths.mapInArrow(partial(_contents, root=root), "file_path string, file_content binary")
 
 

@@ -149,11 +149,8 @@ class VersionedTable:
         """The version to build on, or ``None`` if the batch is already in."""
         if batch_id is None:
             return self.version
-        return (
-            replace(self.version, last_batch=batch_id)
-            if batch_id > self.version.last_batch
-            else None
-        )
+        is_new = batch_id > self.version.last_batch
+        return replace(self.version, last_batch=batch_id) if is_new else None
 
     def _read(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
         paths_by_write = defaultdict(list)
