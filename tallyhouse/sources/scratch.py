@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.sql import named
 from tallyhouse.session import apply_defaults, shared_folder
 from tallyhouse.sources.storage import Location
 
@@ -33,10 +32,9 @@ class Scratch:
         rows.write.options(**options).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def save_counted(
-        self, rows: DataFrame, count: str = "count(*)", **options: str
-    ) -> tuple[DataFrame, int]:
-        """Save ``rows``, and take a count or another whole-number aggregate on the way."""
-        seen = Observation()
-        table = self.save(rows.observe(seen, *named(count=count)), **options)
-        return table, seen.get.get("count") or 0
+    def save_counted(self, rows: DataFrame, count: str = "count(*)") -> tuple[DataFrame, int]:
+        """Save ``rows``, and also return a count or another aggregate of them."""
+        # An Observation would spare this job, but in Spark 4.1 it leaves the session unable to
+        # apply freshly fitted classifiers.
+        table = self.save(rows)
+        return table, table.selectExpr(count).first()[0]

@@ -3,14 +3,16 @@
 import math
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Binarizer
 from pyspark.ml.regression import GBTRegressor
 
 from tallyhouse.models.categories import learn_categories
-from tallyhouse.models.fitting import training_rows
+from tallyhouse.models.fitting import dense_vector, training_rows
 from tallyhouse.models.store import ModelStore
 from tallyhouse.models.trees import TreeInputs, TreeModel
 from tallyhouse.models.trials import Range, draw_trials
+from tallyhouse.sources.scratch import Scratch
 
 
 def test_values_beyond_the_listed_ones_share_numbers_but_never_that_of_null(spark):
@@ -84,3 +86,11 @@ def test_a_save_that_fails_adds_no_version(warehouse):
     with pytest.raises(TypeError):
         models.save("cut", {"step": Binarizer(inputCol="x")}, {"not JSON": {1, 2}})
     assert models.versions("cut") == []
+
+
+@pytest.mark.models
+def test_a_classifier_can_be_applied_in_a_session_that_counted_scratch_tables(spark):
+    with Scratch(spark, "test") as scratch:
+        numbers, _ = scratch.save_counted(spark.range(10))
+        rows = numbers.select(dense_vector(["id"], "features"), (numbers.id % 2).alias("label"))
+        assert len(LogisticRegression(maxIter=1).fit(rows).transform(rows).collect()) == 10

@@ -138,7 +138,7 @@ def test_a_batch_is_appended_once_and_a_failed_one_not_at_all(warehouse, frame):
     assert_rows(table.read(["y"]), FIRST_ROWS)
 
 
-def test_scratch_tables_are_counted_on_the_way_and_removed_with_their_block(spark, frame):
+def test_scratch_tables_are_counted_and_removed_with_their_block(spark, frame):
     with Scratch(spark, "test") as scratch:
         saved, count = scratch.save_counted(frame(FIRST_ROWS, SCHEMA), "count(month)")
         assert_rows(saved, FIRST_ROWS)
