@@ -14,9 +14,8 @@ from tallyhouse.functions.sql import identifier
 from tallyhouse.llm.credentials import redact_secrets
 from tallyhouse.llm.language import fit_dictionaries, identify_language
 from tallyhouse.llm.near_duplicates import drop_near_duplicates
-from tallyhouse.llm.packing import pack_documents
+from tallyhouse.llm.packing import pack_texts
 from tallyhouse.llm.queries import BYTE_VOCABULARY
-from tallyhouse.llm.tokens import with_token_ids
 from tallyhouse.llm.words import tokenizer_file
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import load_table
@@ -66,8 +65,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Returns each piece with its place, its ids, and their checksum.
     """
     vocabulary = tokenizer_file(BYTE_VOCABULARY)
-    tokens = with_token_ids(docs.select("doc_id", "text"), vocabulary, END_OF_DOCUMENT)
-    return pack_documents(tokens, SEQUENCE_TOKENS).selectExpr(
+    return pack_texts(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS).selectExpr(
         "doc_id",
         "start",
         "length",

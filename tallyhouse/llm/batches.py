@@ -88,6 +88,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.
         for start, end in zip(starts, [*starts[1:], len(batch)], strict=False):
             # A copy, not a view: some Arrow kernels misread a view that was cast to a large type.
             yield batch.take(np.arange(start, end))
+    # Python workers are kept between tasks, and Arrow would keep what they have freed.
+    pa.default_memory_pool().release_unused()
 
 
 def strings(texts: pa.Array) -> list[str]:

@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import named
 from tallyhouse.llm.batches import Columns, map_batches, slices
-from tallyhouse.llm.tokens import flat_ids
+from tallyhouse.llm.tokens import IdSource, flat_ids, text_tokenizer
 from tallyhouse.llm.words import TOKEN_ID
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, token_ids binary"
 )
+CAPACITY = 2048
+MAX_OPEN = 4096
 SEQUENCES_PER_PARTITION = 1 << 32
 
 
@@ -46,7 +48,7 @@ Window = list[Piece]
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = 2048, max_open: int = 4096, top_up: bool = True
+    docs: DataFrame, capacity: int = CAPACITY, max_open: int = MAX_OPEN, top_up: bool = True
 ) -> DataFrame:
     """Pack the ``token_ids`` of documents into sequences of at most ``capacity`` ids.
 
@@ -62,13 +64,26 @@ def pack_documents(
     A document with null or no ids has no piece. One with a null or repeated ``doc_id`` is packed
     like any other. Other columns are ignored, and an empty table gives no rows.
     """
-    if capacity < 1 or max_open < 1:
-        raise ValueError("capacity and max_open must be positive")
-    pack = partial(_pack_partition, capacity=capacity, max_open=max_open, top_up=top_up)
-    return map_batches(docs.select("doc_id", "token_ids"), pack, PIECE_SCHEMA)
+    return _pack(docs.select("doc_id", "token_ids"), flat_ids, capacity, max_open, top_up)
+
+
+def pack_texts(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = CAPACITY,
+    max_open: int = MAX_OPEN,
+    top_up: bool = True,
+) -> DataFrame:
+    """Tokenize each ``text``, a null one as empty, and pack the ids as ``pack_documents`` does.
+
+    Both happen in one pass, so a task needs one Python worker instead of two.
+    """
+    ids_of = text_tokenizer(docs.sparkSession, tokenizer_path, end_id)
+    return _pack(docs.select("doc_id", "text"), ids_of, capacity, max_open, top_up)
 
 
-def padded_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
+def padded_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
     """Join pieces into ``sequence_id``, ``n_tokens``, ``piece_offsets`` and padded ``token_ids``.
 
     A sequence is padded to ``capacity`` unless its length is a power of two.
@@ -152,17 +167,27 @@ class SumOfSquaresPacker:
         self._windows[level].append(window)
 
 
+def _pack(
+    docs: DataFrame, ids_of: IdSource, capacity: int, max_open: int, top_up: bool
+) -> DataFrame:
+    if capacity < 1 or max_open < 1:
+        raise ValueError("capacity and max_open must be positive")
+    pack = partial(
+        _pack_partition, ids_of=ids_of, capacity=capacity, max_open=max_open, top_up=top_up
+    )
+    return map_batches(docs.toDF("doc_id", "content"), pack, PIECE_SCHEMA)
+
+
 def _pack_partition(
-    batches: Iterator[pa.RecordBatch], capacity: int, max_open: int, top_up: bool
+    batches: Iterator[pa.RecordBatch], ids_of: IdSource, capacity: int, max_open: int, top_up: bool
 ) -> Iterator[Columns]:
     packer = SumOfSquaresPacker(capacity)
     sequence_ids = count(TaskContext.get().partitionId() * SEQUENCES_PER_PARTITION)
-    for batch in slices(batches, "token_ids"):
-        ids, bounds = flat_ids(batch["token_ids"])
+    for batch in slices(batches, "content"):
+        ids, bounds = ids_of(batch["content"])
         closed: list[Window] = []
-        for doc_id, (start, end) in zip(
-            batch["doc_id"].to_pylist(), pairwise(bounds.tolist()), strict=True
-        ):
+        spans = pairwise(bounds.tolist())
+        for doc_id, (start, end) in zip(batch["doc_id"].to_pylist(), spans, strict=True):
             closed.extend(packer.add(Piece(doc_id, end - start, 0, ids[start:end])))
             if packer.n_open >= max_open:
                 closed.extend(packer.close_all(top_up))

@@ -10,7 +10,7 @@ from tallyhouse.llm.credentials import RULES, scan_secrets
 from tallyhouse.llm.language import fit_dictionaries, identify_language
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.neighbours import build_partition_index
-from tallyhouse.llm.packing import pack_documents
+from tallyhouse.llm.packing import pack_texts
 from tallyhouse.llm.pieces import encode_pieces
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.tokens import with_token_ids
@@ -114,7 +114,7 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack the documents into training sequences, and say where each piece of them lies."""
     vocabulary = tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)
-    pieces = pack_documents(with_token_ids(_texts(spark, data_dir), vocabulary, end_id=1), capacity)
+    pieces = pack_texts(_texts(spark, data_dir), vocabulary, end_id=1, capacity=capacity)
     return pieces.selectExpr(
         "doc_id",
         "start",

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import string
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import binaries, bounds_of, flat_bytes, strings, with_computed
@@ -22,6 +22,9 @@ WORDS_PER_CALL = 256
 # Where a text may be cut, relative to a pair of bytes.
 CUT_BEFORE, CUT_BETWEEN = 1, 2
 
+# Gives the ids of a column's rows end to end, and the bounds of each row's.
+IdSource = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 def with_token_ids(
     docs: DataFrame, tokenizer_path: str, end_id: int | None = None, text: str = "text"
@@ -31,17 +34,26 @@ def with_token_ids(
     No special tokens are added but ``end_id``. A null text counts as empty, and a text of any
     length is encoded whole. Other columns and repeated rows pass through.
     """
-    vocabulary = VocabularyFile(docs.sparkSession, tokenizer_path, TextEncoder)
+    ids_of = text_tokenizer(docs.sparkSession, tokenizer_path, end_id)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        ids, bounds = vocabulary.load().encode(texts)
-        if end_id is not None:
-            ids, bounds = with_end_id(ids, bounds, end_id)
+        ids, bounds = ids_of(texts)
         return [binaries(ids, bounds * TOKEN_ID.itemsize)]
 
     return with_computed(docs, text, encode, "token_ids binary", keep_source=False)
 
 
+def text_tokenizer(spark: SparkSession, tokenizer_path: str, end_id: int | None) -> IdSource:
+    """A function for tasks, from a batch of texts to their ids."""
+    vocabulary = VocabularyFile(spark, tokenizer_path, TextEncoder)
+
+    def ids_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = vocabulary.load().encode(texts)
+        return encoded if end_id is None else with_end_id(*encoded, end_id)
+
+    return ids_of
+
+
 def flat_ids(token_ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a ``token_ids`` column end to end, and the bounds of each row's."""
     data, bounds = flat_bytes(token_ids)
