@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import ship_library
 
 # Working arrays are several times the size of their texts, so tasks take this much at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -25,10 +26,9 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """Apply ``work`` to the batches of each partition. It yields the columns of ``schema``."""
-    ship_library(rows.sparkSession)
     fields = arrow_schema(schema)
-    return rows.mapInArrow(
-        lambda batches: (record_batch(columns, fields) for columns in work(batches)), schema
+    return _map_in_arrow(
+        rows, lambda batches: (record_batch(columns, fields) for columns in work(batches)), schema
     )
 
 
@@ -43,7 +43,6 @@ def with_computed(
 
     Other columns pass through whatever they are called. Those named like a new one are replaced.
     """
-    ship_library(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
     names = [name.lower() for name in rows.columns]
@@ -59,7 +58,7 @@ def with_computed(
             new = record_batch(compute(batch.column(at)), fields)
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *new.columns], result.names)
 
-    computed = numbered.mapInArrow(add_columns, result)
+    computed = _map_in_arrow(numbered, add_columns, result)
     return computed.toDF(*(rows.columns[i] for i in kept), *added.names)
 
 
@@ -84,12 +83,10 @@ def slices(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.
             sizes = 4 * pc.list_value_length(values).fill_null(0).to_numpy()
         else:
             sizes = pc.binary_length(values.cast(pa.large_binary())).fill_null(0).to_numpy()
-        starts = run_starts(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES).tolist()
+        starts = run_starts(bounds_of(sizes)[:-1] // SLICE_BYTES).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)], strict=False):
             # A copy, not a view: some Arrow kernels misread a view that was cast to a large type.
             yield batch.take(np.arange(start, end))
-    # Python workers are kept between tasks, and Arrow would keep what they have freed.
-    pa.default_memory_pool().release_unused()
 
 
 def strings(texts: pa.Array) -> list[str]:
@@ -121,3 +118,23 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     begins = np.ones(len(values), bool)
     begins[1:] = values[1:] != values[:-1]
     return np.flatnonzero(begins)
+
+
+def _map_in_arrow(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: str | StructType,
+) -> DataFrame:
+    """``mapInArrow`` that keeps the memory outside the JVM's heap small."""
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow and NumPy then reuse each other's freed memory, and a waiting worker gives it back.
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from work(batches)
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(task, schema)

@@ -19,7 +19,7 @@ from tallyhouse.sources.storage import Location
 T = TypeVar("T")
 
 TOKEN_ID = np.dtype("<u4")
-MEMORY_BYTES = 48 << 20
+MEMORY_BYTES = 32 << 20
 
 _loaded: dict[tuple, object] = {}
 
