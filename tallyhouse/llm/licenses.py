@@ -161,19 +161,18 @@ class _Pattern:
 
         Counting rules out the rest exactly. Stretches that start close together share one window.
         """
-        if (
-            not words.occurs[list(self._required)].all()
-            or words.occurs[self._words].sum() < self._needed
-        ):
+        if not words.occurs[list(self._required)].all():
             return
         own = words.positions_of(self._words)
         lasts = own[self._needed - 1 :]
         firsts = own[: len(lasts)]
         dense = firsts[lasts - firsts < self._window]
+        for word in self._required:
+            places = own[words.numbers[own] == word]
+            dense = dense[places.searchsorted(dense) < places.searchsorted(dense + self._window)]
         step, covered = len(self._words) // 8, -1
-        for start, row in zip(
-            dense.tolist(), (words.bounds.searchsorted(dense, "right") - 1).tolist(), strict=True
-        ):
+        rows = words.bounds.searchsorted(dense, "right") - 1
+        for start, row in zip(dense.tolist(), rows.tolist(), strict=True):
             if start > covered:
                 text_end = words.bounds.item(row + 1)
                 covered = min(start + step, text_end - 1)
