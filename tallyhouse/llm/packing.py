@@ -59,7 +59,8 @@ def pack_documents(
     it gets its rows in the same order, as it does from a table.
 
     With ``top_up``, the windows left open are filled with cuts from the emptiest ones, so that only
-    one sequence per partition is padded. Without it, no document that fits a window is ever cut.
+    one sequence is padded per partition, or per ``max_open`` windows. Without it, no document that
+    fits a window is ever cut.
 
     A document with null or no ids has no piece. One with a null or repeated ``doc_id`` is packed
     like any other. Other columns are ignored, and an empty table gives no rows.
