@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.plans.shelf.forecast import ALPHA
 from tallyhouse.plans.shelf.panel import PANEL_SCHEMA
-from tallyhouse.plans.shelf.streams import PhantomAlerts, SalesLevels
+from tallyhouse.plans.shelf.streams import LateDays, PhantomAlerts, SalesLevels
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.runs import wait_for
 from tallyhouse.streaming.sources import FILES_PER_BATCH, parquet_stream
@@ -37,3 +37,8 @@ def keep_sales_levels(
     days = parquet_stream(warehouse.spark, folder, PANEL_SCHEMA, files_per_batch)
     wait_for(levels.start(days, every))
     return levels.read()
+
+
+def late_days(warehouse: Warehouse) -> DataFrame:
+    """List the rows that the two streams passed over, to show which series need the batch jobs."""
+    return LateDays(warehouse).read()

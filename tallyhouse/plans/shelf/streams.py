@@ -2,7 +2,8 @@
 
 What a series must remember is one row of a keyed table, not a state-store entry handled in Python:
 a day touches nearly every series, so joining the two in the JVM is the cheap way. That row holds
-the series' last day, and older days are ignored, which makes a retried batch harmless.
+the series' last day. A row that lands for that day or an earlier one is not applied, since it would
+revise what is published; it is kept in the table ``shelf_late_days`` instead.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.sql import exprs, named
+from tallyhouse.functions.sql import exprs, literal, named
 from tallyhouse.operators.series import gather_days
 from tallyhouse.plans.shelf.forecast import (
     ALPHA,
@@ -20,7 +21,7 @@ from tallyhouse.plans.shelf.forecast import (
     whole_units,
 )
 from tallyhouse.plans.shelf.out_of_stock import STOCK_COLUMNS, with_phantom_stock
-from tallyhouse.plans.shelf.panel import BY_DATE, DAY, DAY_KEY, SERIES, TO_DATE
+from tallyhouse.plans.shelf.panel import BY_DATE, DAY, DAY_KEY, PANEL_SCHEMA, SERIES, TO_DATE
 from tallyhouse.session import cached
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.warehouse import Warehouse
@@ -28,6 +29,27 @@ from tallyhouse.streaming.append import AppendTable
 from tallyhouse.streaming.runs import start_batches
 
 
+class LateDays:
+    """The table ``shelf_late_days``: panel rows that landed out of order or a second time.
+
+    Each has the ``stream`` that passed it over, and the ``last_date`` that its series had reached.
+    """
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.table = AppendTable(
+            warehouse, "shelf_late_days", f"stream string, last_date date, {PANEL_SCHEMA}"
+        )
+
+    def set_aside(self, stream: str, days: DataFrame, memory: DataFrame, batch_id: int) -> None:
+        """Keep the rows of a batch whose series has already reached their day in ``memory``."""
+        reached = memory.selectExpr(*SERIES, "last_date", f"{literal(stream)} AS stream")
+        late = days.join(reached, list(SERIES)).where("stock_date <= last_date")
+        self.table.append(late, stream, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
 class PhantomAlerts:
     """The table ``phantom_alerts``. An alert is written once and never revised."""
 
@@ -44,6 +66,7 @@ class PhantomAlerts:
             last_date date, last_stock int, sales_total bigint, sales_days bigint""",
             SERIES,
         )
+        self.late = LateDays(warehouse)
 
     def start(self, days: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(days, self.add, self.warehouse.progress_path("phantom_alerts"), every)
@@ -53,6 +76,7 @@ class PhantomAlerts:
         if batch_id <= self.memory.version.last_batch:
             return
         memory = self.memory.read()
+        self.late.set_aside(self.alerts.name, days, memory, batch_id)
         with cached(days.select(*STOCK_COLUMNS)) as batch:
             fresh = batch.join(memory, list(SERIES), "left").where(
                 "last_date IS NULL OR stock_date > last_date"
@@ -114,19 +138,23 @@ class SalesLevels:
             early_sales array<int>, level double, next_sales_units float""",
             SERIES,
         )
+        self.late = LateDays(warehouse)
 
     def start(self, days: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(days, self.add, self.warehouse.progress_path("sales_levels"), every)
 
     def add(self, days: DataFrame, batch_id: int) -> None:
         """Insert new series, advance known ones, and keep those that are silent."""
+        if batch_id <= self.table.version.last_batch:
+            return
+        levels = self.table.read()
+        self.late.set_aside(self.table.name, days, levels, batch_id)
         new = gather_days(days.select(*DAY_KEY, "total_sales_units"), SERIES, DAY)
         is_fresh = "day -> last_date IS NULL OR day.stock_date > last_date"
         start = f"if(observations >= {START_OBSERVATIONS}, level, {start_level('sales')})"
         smooth = f"(state, y) -> {next_level('state', 'y', self.alpha)}"
         advanced = (
-            self.table.read()
-            .join(new, list(SERIES), "full")
+            levels.join(new, list(SERIES), "full")
             .withColumns(
                 exprs(
                     fresh=f"filter(coalesce(series, array()), {is_fresh})",

@@ -180,6 +180,25 @@ def test_streams_end_like_the_batch_jobs_despite_crashes(spark, warehouse, odd_t
     assert_rows(levels, sql_rows(odd_tables, last_levels))
 
 
+def test_days_that_land_late_are_set_aside_once(frame, warehouse, tmp_path):
+    def day(number, sku, sales):
+        return (FIRST_DAY + timedelta(number), 1, sku, "fruit", 50, sales, 0, 0, 0, 0, 0)
+
+    missed, resent, of_new_series = day(1, 7, 900), day(2, 7, 4), day(0, 8, 6)
+    for rows in ([day(0, 7, 4), day(2, 7, 4)], [missed, resent, of_new_series], [day(3, 7, 4)]):
+        land(tmp_path, frame(rows, PANEL_SCHEMA))
+        feeds.raise_phantom_alerts(warehouse, str(tmp_path))
+        levels = feeds.keep_sales_levels(warehouse, str(tmp_path))
+        forget_last_commits(warehouse)
+
+    assert_rows(levels.select("sku", "observations", "next_sales_units"), [(7, 3, 4), (8, 1, 6)])
+    streams = ("phantom_alerts", "sales_levels")
+    assert_rows(
+        feeds.late_days(warehouse),
+        [(stream, resent[0], *row) for stream in streams for row in (missed, resent)],
+    )
+
+
 def test_the_prepared_panel_is_complete_and_feeds_the_alert_jobs(spark, warehouse, odd_tables):
     prepared = queries.prepared_panel(spark, odd_tables, warehouse)
     assert_rows(prepare_panel(prepared).drop("is_added"), prepared.drop("is_added").collect())
