@@ -7,6 +7,7 @@ start with a dot or an underscore. These functions do none of that.
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -22,9 +23,20 @@ from tallyhouse.sources.tables import small_frame
 
 LISTING_SCHEMA = "file_path string, modified_ms bigint, size bigint"
 CONTENT_BATCH_BYTES = 16 << 20
+ENTRIES_PER_TASK = 20_000
+# Asking a file system for a folder takes about as long as receiving this many entries.
+ENTRIES_PER_REQUEST = 100
 
 _HADOOP_PATH = re.compile(r"(?:(?P<scheme>[\w+.-]+):)?(?://(?P<host>[^/]*))?(?P<path>.*)", re.S)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_ENTRY = pa.struct(
+    {
+        "file_path": pa.string(),
+        "modified_ms": pa.int64(),
+        "size": pa.int64(),
+        "is_folder": pa.bool_(),
+    }
+)
 
 
 def file_system(path: str) -> tuple[FileSystem, str]:
@@ -35,20 +47,23 @@ def file_system(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host or ''}{quote(inner)}")
 
 
-def list_files(scratch: Scratch, root: str) -> DataFrame:
-    """Every file beneath ``root``, as in ``LISTING_SCHEMA``. Each level of folders is one job."""
+def list_files(scratch: Scratch, root: str, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    """Every file beneath ``root``, as in ``LISTING_SCHEMA``.
+
+    A task goes on into the folders that it finds until it has seen ``entries_per_task`` entries.
+    Those that remain are dealt out to all tasks in the next round, so depth alone costs no rounds.
+    """
     spark = scratch.spark
     ship_library(spark)
     files = small_frame(spark, [], LISTING_SCHEMA)
     folders, n_folders = small_frame(spark, [("",)], "folder string"), 1
+    walk = partial(_entries, root=root, allowance=entries_per_task)
     while n_folders:
         dealt = folders.repartition(min(n_folders, task_count(spark)))
-        listed = dealt.mapInArrow(
-            partial(_entries, root=root), f"{LISTING_SCHEMA}, is_folder boolean"
-        )
+        listed = dealt.mapInArrow(walk, f"{LISTING_SCHEMA}, is_folder boolean")
         entries, n_folders = scratch.save_counted(listed, "count_if(is_folder)")
         files = files.union(entries.where("NOT is_folder").drop("is_folder"))
-        folders = entries.where("is_folder").selectExpr("concat(file_path, '/') AS folder")
+        folders = entries.where("is_folder").selectExpr("file_path AS folder")
     return files
 
 
@@ -61,22 +76,27 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
     return paths.mapInArrow(partial(_contents, root=root), "file_path string, file_content binary")
 
 
-def _entries(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+def _entries(
+    batches: Iterator[pa.RecordBatch], root: str, allowance: int
+) -> Iterator[pa.RecordBatch]:
+    """The files beneath the given folders, and the folders that were left for other tasks."""
     files, base = file_system(root)
-    for folder in chain.from_iterable(batch["folder"].to_pylist() for batch in batches):
-        found = files.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=bool(folder)))
-        yield pa.record_batch(
-            {
-                "file_path": pa.array([folder + entry.base_name for entry in found], pa.string()),
-                "modified_ms": pa.array(
-                    [(entry.mtime_ns or 0) // 10**6 for entry in found], pa.int64()
-                ),
-                "size": pa.array([entry.size for entry in found], pa.int64()),
-                "is_folder": pa.array(
-                    [entry.type == FileType.Directory for entry in found], pa.bool_()
-                ),
-            }
-        )
+    for top in chain.from_iterable(batch["folder"].to_pylist() for batch in batches):
+        waiting = deque([top])
+        while waiting and (allowance > 0 or waiting[0] == top):
+            folder, rows = waiting.popleft(), []
+            selector = FileSelector(f"{base}/{folder}", allow_not_found=bool(folder))
+            found = files.get_file_info(selector)
+            allowance -= ENTRIES_PER_REQUEST + len(found)
+            for entry in found:
+                path = folder + entry.base_name
+                if entry.type == FileType.Directory:
+                    waiting.append(f"{path}/")
+                else:
+                    rows.append((path, (entry.mtime_ns or 0) // 10**6, entry.size, False))
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, _ENTRY))
+        left = [(folder, None, None, True) for folder in waiting]
+        yield pa.RecordBatch.from_struct_array(pa.array(left, _ENTRY))
 
 
 def _contents(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:

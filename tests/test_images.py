@@ -12,6 +12,8 @@ from hypothesis import strategies as st
 
 from tallyhouse.plans.images import feeds, ingest, queries
 from tallyhouse.plans.images.headers import JPEG_SIGNATURE, PNG_SIGNATURE, image_size
+from tallyhouse.sources.folder_trees import ENTRIES_PER_TASK, list_files
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.storage import Location
 from tallyhouse.streaming.runs import start_batches, wait_for
 from tests.support import assert_rows, sql_rows
@@ -91,6 +93,21 @@ def test_each_run_takes_only_the_new_photos(warehouse, tmp_path):
     assert codecs == {"UNCOMPRESSED"}
 
 
+@pytest.mark.parametrize(("entries_per_task", "rounds"), [(ENTRIES_PER_TASK, 1), (0, 4)])
+def test_a_tree_is_listed_whole_however_far_each_task_goes(
+    spark, tmp_path, entries_per_task, rounds
+):
+    paths = ["top", "a/one", "a/b/c/deep", "_d/.two", "_d/e/three"]
+    for path in paths:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(path)
+    (tmp_path / "empty").mkdir()
+    with Scratch(spark, "listing") as scratch:
+        listed = list_files(scratch, str(tmp_path), entries_per_task)
+        assert_rows(listed.select("file_path", "size"), [(path, len(path)) for path in paths])
+        assert len(scratch.folder.names()) == rounds
+
+
 def test_label_counts_match_counting_the_files(spark, tables):
     photos, large = Counter(), Counter()
     for path, content in sql_rows(tables, "SELECT file_path, file_content FROM image_files"):
