@@ -15,6 +15,7 @@ CSV_DIALECT = {
 }
 # Naming another text for null keeps Spark from reading a quoted empty value as null too.
 KEEP_EMPTY_TEXT = {"nullValue": "\0null"}
+ROWS_PER_FILE = 2_000_000
 
 
 def read_csv(
@@ -23,15 +24,19 @@ def read_csv(
     """Read files, folders or patterns as one table with a declared schema.
 
     ``line_breaks`` allows them inside quoted values. Such a file cannot be split among tasks, so
-    leave it off for fact tables.
+    leave it off for fact tables unless they come in many files, as from ``write_csv``.
     """
     reader = spark.read.options(**CSV_DIALECT, **KEEP_EMPTY_TEXT, multiLine=line_breaks)
     return reader.schema(schema).csv(paths if isinstance(paths, str) else list(paths))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder from which ``read_csv`` gets the same values."""
-    rows.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write a new folder from which ``read_csv`` gets the same values.
+
+    ``rows_per_file`` bounds the work of a task that has to read a file whole.
+    """
+    writer = rows.write.options(**CSV_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+    writer.option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:

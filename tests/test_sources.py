@@ -29,9 +29,10 @@ def test_text_survives_a_csv_file(spark, frame, tmp_path):
     names = ["a,b", 'say "hi"', "back\\slash\\", '\\"', " padded ", "two\nlines", "a\r\nb", "Ünï 🛒"]
     names += ["x" * 5000, "null"]
     rows = list(enumerate([*names, "#", "\ttab\t", "a\rb\r", " ", "", None]))
-    write_csv(frame(rows, "id int, name string"), str(tmp_path / "names"))
+    write_csv(frame(rows, "id int, name string"), str(tmp_path / "names"), rows_per_file=2)
     read = read_csv(spark, str(tmp_path / "names"), "id int, name string", line_breaks=True)
     assert_rows(read, rows)
+    assert max(n for _, n in read.groupBy("_metadata.file_name").count().collect()) == 2
 
 
 def test_lines_sort_in_reading_order(spark, tmp_path):
