@@ -120,8 +120,9 @@ HINT = (
     r"""(?i:pass[a-z]*|pwd|pin|secret|token|key)["']? *[:=]"""
     r"|AKIA|[0-9a-f]{24}|[A-Za-z0-9+/]{40}|://[^ /]*@"
 )
-# A scope ends at an empty line, a ruler like ---, or the header of a [section].
-_SCOPE_END = re.compile(r"\n[ \t]*(?:-{3,}|={3,}|\[[^\]\n]{1,80}\])?[ \t\r]*(?=\n)")
+# A scope ends at an empty line, a ruler like ---, or the header of a [section]. The two runs of
+# blanks must never meet, or a long indent would be tried in every way of dividing it between them.
+_SCOPE_END = re.compile(r"\n(?:[ \t]*(?:-{3,}|={3,}|\[[^\]\n]{1,80}\]))?[ \t\r]*(?=\n)")
 
 
 class Part(NamedTuple):

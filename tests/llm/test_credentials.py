@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -92,6 +93,8 @@ def test_the_sweep_links_what_comparing_all_pairs_would(jumbles):
         (f"id {ACCESS}\nand {KEY}", [f"access {ACCESS}", f"key {KEY}"]),
         (f"{ACCESS}\n\n{KEY}", [f"access {ACCESS}"]),
         (f"{ACCESS}\r\n[other]\r\n{KEY}", [f"access {ACCESS}"]),
+        (f"{ACCESS}\n \t \r\n{KEY}", [f"access {ACCESS}"]),
+        (f"{ACCESS}\n  ---- \n{KEY}", [f"access {ACCESS}"]),
         (f"{ACCESS}{' ' * 200}{KEY}", [f"access {ACCESS}", f"key {KEY}"]),
         (f"{ACCESS}{' ' * 201}{KEY}", [f"access {ACCESS}"]),
         ("Server=db.example;Uid=ann;Pwd=x!9", ["endpoint db.example", "user ann", "password x!9"]),
@@ -110,6 +113,13 @@ def test_a_text_full_of_parts_is_scanned_to_its_end():
     assert len(spans) == 60_000 and spans[-1].linked_to == spans[-2].start
 
 
+@pytest.mark.parametrize("run", [" ", "\t ", "-", "=", "[", "a.", "://a:", "pin ", "Ab3"])
+def test_a_long_run_of_anything_costs_no_more_than_its_length(run):
+    started = time.process_time()
+    assert reported(f"token=abcdef\n\n{run * 100_000}!") == ["assign abcdef"]
+    assert time.process_time() - started < 10
+
+
 def test_redaction_masks_the_spans_and_nothing_else(frame):
     texts = [None, "", "plain é", f'😀 user=ann token="{HEX}" end', "db://ann:x!9@db.example/a"]
     docs = frame([(text, n) for n, text in enumerate(texts)], "text string, secrets int")
