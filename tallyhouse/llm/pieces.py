@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from heapq import heapify, heappop, heappush
 from itertools import chain, pairwise
+from operator import concat
 
 import numpy as np
 import pyarrow as pa
@@ -78,32 +79,37 @@ def decode_pieces(
     )
 
 
-def merge_symbols(word: str, costs: dict[str, float]) -> list[str]:
-    """Merge the characters of ``word`` into pieces, the adjacent pair of lowest cost first.
+def merge_symbols(word: str, ranks: dict[str, int]) -> list[str]:
+    """Merge the characters of ``word`` into pieces, the adjacent pair of lowest rank first.
 
-    The agenda is a heap of (cost, start, middle, end), so ties go to the left. A merge leaves the
-    entries of its two symbols in the heap, and they are skipped when they come up.
+    Ranks count from 1. The agenda is a heap of plain integers, ``rank * size + start``, so ties go
+    to the left. A merge leaves outdated entries in the heap, which are skipped when they come up.
     """
     size = len(word)
-    cost_of = costs.get
+    rank_of = ranks.get
     # Symbols are named by their first position. A symbol that was merged away ends at 0.
-    ends = list(range(1, size + 1))
-    previous = list(range(-1, size))
-    agenda = [
-        (cost, start, start + 1, start + 2)
-        for start in range(size - 1)
-        if (cost := cost_of(word[start : start + 2])) is not None
-    ]
+    previous = list(range(-1, size + 1))
+    ends = previous[2:]
+    # The rank of each symbol joined with the next, if that makes a piece.
+    offers = [*map(rank_of, map(concat, word, word[1:])), None]
+    agenda = [rank * size + start for start, rank in enumerate(offers) if rank]
     heapify(agenda)
     while agenda:
-        _, start, middle, end = heappop(agenda)
-        if ends[start] != middle or ends[middle] != end:
+        rank, start = divmod(heappop(agenda), size)
+        if offers[start] != rank:
             continue
+        middle = ends[start]
+        end = ends[middle]
         ends[start], ends[middle], previous[end] = end, 0, start
-        if start and (cost := cost_of(word[previous[start] : end])) is not None:
-            heappush(agenda, (cost, previous[start], start, end))
-        if end < size and (cost := cost_of(word[start : ends[end]])) is not None:
-            heappush(agenda, (cost, start, end, ends[end]))
+        offers[start] = offers[middle] = None
+        if start:
+            left = previous[start]
+            offers[left] = rank = rank_of(word[left:end])
+            if rank:
+                heappush(agenda, rank * size + left)
+        if end < size and (rank := rank_of(word[start : ends[end]])):
+            offers[start] = rank
+            heappush(agenda, rank * size + start)
     return [word[start:end] for start, end in enumerate(ends) if end]
 
 
@@ -132,7 +138,9 @@ class PieceModel:
                 surfaces.append(piece.encode())
         if len(self._byte_ids) < 256:
             raise ValueError("Only models with byte fallback are supported")
-        self._costs = {piece: -library.get_score(piece_id) for piece, piece_id in self._ids.items()}
+        costs = [-library.get_score(piece_id) for piece_id in self._ids.values()]
+        ranks = 1 + np.unique(costs, return_inverse=True)[1]
+        self._ranks = dict(zip(self._ids, ranks.tolist(), strict=True))
         self._controls = {at for at, surface in enumerate(surfaces) if surface == _CONTROL}
         self._word_starts = {piece_id for piece, piece_id in self._ids.items() if piece[0] == " "}
         self._surfaces = pa.array(surfaces, pa.large_binary())
@@ -177,7 +185,7 @@ class PieceModel:
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         spelled = [word.decode() for word in words]
-        merged = [self._ids_of(merge_symbols(word, self._costs)) for word in spelled]
+        merged = [self._ids_of(merge_symbols(word, self._ranks)) for word in spelled]
         opening, separator = self._library.encode(_SEPARATOR), self._ids_of([_SEPARATOR])
         for start in range(0, len(words), WORDS_PER_CHECK):
             some = slice(start, start + WORDS_PER_CHECK)

@@ -58,6 +58,12 @@ def test_any_text_encodes_as_in_the_library(model, library, texts):
     assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == list(map(library.encode, texts))
 
 
+@pytest.mark.parametrize("run", ["a", " ", "-", "=-", "the", "漢"])
+def test_a_long_text_without_a_break_encodes_as_in_the_library(model, library, run):
+    text = run * 20_001
+    assert model.encode(["", text])[0].tolist() == library.encode(text)
+
+
 @repeatable
 @given(st.lists(st.lists(st.integers(0, 270) | st.sampled_from([1, 2, 28705, 229, 153, 132]))))
 def test_any_ids_decode_as_in_the_library(model, library, lists):
