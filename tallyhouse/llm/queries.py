@@ -12,8 +12,7 @@ from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.neighbours import build_partition_index
 from tallyhouse.llm.packing import pack_texts
 from tallyhouse.llm.pieces import encode_pieces
-from tallyhouse.llm.token_files import read_token_files, write_token_files
-from tallyhouse.llm.tokens import with_token_ids
+from tallyhouse.llm.token_files import read_token_files, tokenize_to_files
 from tallyhouse.llm.top_scores import build_metric_tree, quantized
 from tallyhouse.llm.warc import read_warc, write_warc
 from tallyhouse.llm.words import tokenizer_file
@@ -103,7 +102,7 @@ def stored_token_ids(
     """
     folder = folder or Scratch(spark, "token-files").folder.path
     vocabulary = tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)
-    write_token_files(with_token_ids(_texts(spark, data_dir), vocabulary, end_id=0), folder)
+    tokenize_to_files(_texts(spark, data_dir), folder, vocabulary, end_id=0)
     return read_token_files(spark, folder).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32"
     )

@@ -19,25 +19,18 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.sql import named
+from tallyhouse.functions.sql import exprs, named
 from tallyhouse.llm import varbyte
-from tallyhouse.llm.batches import (
-    Columns,
-    binaries,
-    bounds_of,
-    flat_bytes,
-    map_batches,
-    slices,
-    with_computed,
-)
+from tallyhouse.llm.batches import Columns, binaries, bounds_of, flat_bytes, map_batches, slices
 from tallyhouse.llm.files import create_file, new_folder, open_file, part_name
-from tallyhouse.llm.tokens import flat_ids
+from tallyhouse.llm.tokens import IdSource, flat_ids, text_tokenizer
 from tallyhouse.llm.words import TOKEN_ID
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.storage import Location
@@ -46,42 +39,45 @@ MAGIC = b"TOK1"
 # The magic, the documents, the control bytes, the data bytes, and the CRC-32 of those three parts.
 BLOCK_HEADER = struct.Struct("<4sIIII")
 DOCUMENT_ENTRY = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("has_id", "?")])
+TOKENS_PER_FILE = 32_000_000
 # Bounds the count and rank tables, which every task holds.
 LARGEST_ID = (1 << 22) - 1
 
+# Until their ranks are known, ids wait as two halves of 16 bits. Most vocabularies need no upper
+# one. Each task ends with a row that holds nothing but its ``counts``.
+_STAGED_SCHEMA = (
+    "doc_id long, tie long, lower binary, upper binary, counts array<struct<id: long, n: long>>"
+)
+_HALF = np.dtype("<u2")
+
 
-def write_token_files(docs: DataFrame, folder: str, tokens_per_file: int = 32_000_000) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, folder: str, tokens_per_file: int = TOKENS_PER_FILE
+) -> DataFrame:
     """Write the ``token_ids`` of documents into a new folder, and return its manifest.
 
-    Ids are counted over all documents, and equally frequent ones rank by id. Only the coded bytes
-    are shuffled, into ranges of ``doc_id``. Null ids count as none, and a null ``doc_id`` comes
-    first. Rows that repeat a ``doc_id`` are all written, ordered by a hash of their ids. Other
-    columns are ignored, and an empty table gives a folder without parts.
+    Ids are counted over all documents, and equally frequent ones rank by id. They are shuffled
+    once, into ranges of ``doc_id``, and a document of any length stays whole. Null ids count as
+    none, and a null ``doc_id`` comes first. Rows that repeat a ``doc_id`` are all written, ordered
+    by a hash of their ids. Other columns are ignored, and an empty table gives a folder without
+    parts.
     """
-    spark = docs.sparkSession
-    target = new_folder(spark, folder)
-    with Scratch(spark, "tokens") as scratch:
-        staged = scratch.save(docs.selectExpr("bigint(doc_id)", "token_ids"), compression="zstd")
-        ranked, n_tokens = ids_by_frequency(staged)
-        (target / "ranks.bin").create_bytes(ranked.tobytes())
-        rank_of = np.zeros(ranked.max(initial=0) + 1, TOKEN_ID)
-        rank_of[ranked] = np.arange(len(ranked))
-        coded = with_computed(
-            staged,
-            "token_ids",
-            partial(_code_documents, rank_of=rank_of),
-            "n_tokens long, control binary, data binary",
-            keep_source=False,
-        ).selectExpr("*", "xxhash64(n_tokens, control, data) AS tie")
-        n_files = max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / tokens_per_file))
-        ordered = coded.repartitionByRange(n_files, "doc_id", "tie").sortWithinPartitions(
-            "doc_id", "tie"
-        )
-        write = partial(_write_part, folder=target.path)
-        files = scratch.save(map_batches(ordered, write, "file string, n_docs long, n_tokens long"))
-        manifest = files.selectExpr("*", "sum(n_tokens) OVER (ORDER BY file) - n_tokens AS start")
-        manifest.write.parquet((target / "manifest").path)
-    return spark.read.parquet((target / "manifest").path)
+    return _write(docs.selectExpr("bigint(doc_id)", "token_ids"), flat_ids, folder, tokens_per_file)
+
+
+def tokenize_to_files(
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int | None = None,
+    tokens_per_file: int = TOKENS_PER_FILE,
+) -> DataFrame:
+    """Tokenize each ``text``, a null one as empty, and write the ids as ``write_token_files`` does.
+
+    The pass that tokenizes also counts, so a task needs one Python worker instead of two.
+    """
+    ids_of = text_tokenizer(docs.sparkSession, tokenizer_path, end_id)
+    return _write(docs.selectExpr("bigint(doc_id)", "text"), ids_of, folder, tokens_per_file)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,69 +96,109 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ids_by_frequency(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """The ids that occur in ``token_ids``, most frequent first, and the number of all tokens."""
-    counts = (
-        map_batches(docs.select("token_ids"), _count_ids, "id long, n long")
-        .groupBy("id")
-        .agg(*named(n="sum(n)"))
-        .toArrow()
-        .sort_by([("n", "descending"), ("id", "ascending")])
-    )
-    return counts["id"].to_numpy().astype(TOKEN_ID), int(counts["n"].to_numpy().sum())
+def _write(docs: DataFrame, ids_of: IdSource, folder: str, tokens_per_file: int) -> DataFrame:
+    spark = docs.sparkSession
+    target = new_folder(spark, folder)
+    rows = map_batches(docs.toDF("doc_id", "content"), partial(_stage, ids_of), _STAGED_SCHEMA)
+    with Scratch(spark, "tokens") as scratch:
+        # The slot lets a range end among equal rows, however many there are.
+        slotted = rows.withColumns(exprs(slot="monotonically_increasing_id()"))
+        staged = scratch.save(slotted, compression="zstd")
+        ranked, n_tokens = _ids_by_frequency(staged)
+        (target / "ranks.bin").create_bytes(ranked.tobytes())
+
+        n_files = max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / tokens_per_file))
+        order = ["doc_id", "tie", "slot"]
+        ordered = (
+            staged.where("lower IS NOT NULL")
+            .drop("counts")
+            .repartitionByRange(n_files, *order)
+            .sortWithinPartitions(order)
+        )
+        write = partial(_write_part, folder=target.path, ranked=ranked)
+        files = scratch.save(map_batches(ordered, write, "file string, n_docs long, n_tokens long"))
+        manifest = files.selectExpr("*", "sum(n_tokens) OVER (ORDER BY file) - n_tokens AS start")
+        manifest.write.parquet((target / "manifest").path)
+    return spark.read.parquet((target / "manifest").path)
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _stage(ids_of: IdSource, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     totals = np.zeros(LARGEST_ID + 1, np.int64)
-    for batch in slices(batches, "token_ids"):
-        ids, _ = flat_ids(batch["token_ids"])
-        if ids.max(initial=0) > LARGEST_ID:
+    for batch in slices(batches, "content"):
+        ids, bounds = ids_of(batch["content"])
+        if (largest := ids.max(initial=0)) > LARGEST_ID:
             raise ValueError(f"Token ids above {LARGEST_ID} are not supported")
         counts = np.bincount(ids)
         totals[: len(counts)] += counts
+        ties = [xxhash.xxh32_intdigest(ids[start:end]) for start, end in pairwise(bounds.tolist())]
+        lower, upper = binaries(ids.astype(_HALF), bounds * _HALF.itemsize), pa.nulls(len(batch))
+        if largest >> 16:
+            upper = binaries((ids >> 16).astype(_HALF), bounds * _HALF.itemsize)
+        yield batch["doc_id"], ties, lower, upper, pa.nulls(len(batch))
     seen = np.flatnonzero(totals)
-    yield seen, totals[seen]
+    counted = list(zip(seen.tolist(), totals[seen].tolist(), strict=True))
+    yield [None], [None], [None], [None], [counted]
+
 
+def _staged_ids(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of staged documents end to end, and how many each has."""
+    lower, bounds = flat_bytes(block["lower"])
+    upper, upper_bounds = flat_bytes(block["upper"])
+    ids, sizes = lower.view(_HALF).astype(np.intp), np.diff(bounds) // _HALF.itemsize
+    if len(upper):
+        ids[np.repeat(np.diff(upper_bounds) > 0, sizes)] += upper.view(_HALF).astype(np.intp) << 16
+    return ids, sizes
 
-def _code_documents(token_ids: pa.Array, rank_of: np.ndarray) -> Columns:
-    ids, bounds = flat_ids(token_ids)
-    sizes = np.diff(bounds)
-    is_token, groups = _group_layout(sizes)
-    ranks = np.zeros(len(is_token), TOKEN_ID)
-    ranks[is_token] = rank_of.take(ids)
-    control, data = varbyte.encode(ranks)
-    data_bounds = bounds_of(varbyte.GROUP_BYTES.take(control))[groups]
-    return sizes, binaries(control, groups), binaries(data, data_bounds)
+
+def _ids_by_frequency(staged: DataFrame) -> tuple[np.ndarray, int]:
+    """The ids that occur, most frequent first, and the number of all tokens."""
+    counts = (
+        staged.selectExpr("inline(counts)")
+        .groupBy("id")
+        .agg(*named(n="sum(n)"))
+        .toArrow()
+        .sort_by([("n", "descending"), ("id", "ascending")])
+    )
+    return counts["id"].to_numpy().astype(TOKEN_ID), int(counts["n"].to_numpy().sum())
 
 
-def _group_layout(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values of the filled-up documents are tokens, and the bounds of each in groups."""
-    filling = -sizes % varbyte.GROUP
-    runs = np.column_stack([sizes, filling]).ravel()
-    is_token = np.repeat(np.tile([True, False], len(sizes)), runs)
-    return is_token, bounds_of((sizes + filling) // varbyte.GROUP)
+def _token_places(sizes: np.ndarray) -> np.ndarray:
+    """Which values are tokens, once documents of these sizes are filled up to whole groups."""
+    runs = np.column_stack([sizes, -sizes % varbyte.GROUP]).ravel()
+    return np.repeat(np.tile([True, False], len(sizes)), runs)
 
 
-def _write_part(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[Columns]:
-    blocks = slices(batches, "data")
+def _write_part(
+    batches: Iterator[pa.RecordBatch], folder: str, ranked: np.ndarray
+) -> Iterator[Columns]:
+    blocks = slices(batches, "lower")
     if (first := next(blocks, None)) is None:
         return
+    rank_of = np.zeros(ranked.max(initial=0) + 1, TOKEN_ID)
+    rank_of[ranked] = np.arange(len(ranked))
     name, n_docs, n_tokens = part_name(".tok"), 0, 0
     with create_file(f"{folder}/{name}") as stream:
         for block in chain([first], blocks):
-            entries = np.empty(len(block), DOCUMENT_ENTRY)
-            entries["doc_id"] = block["doc_id"].fill_null(0).to_numpy()
-            entries["n_tokens"] = block["n_tokens"].to_numpy()
-            entries["has_id"] = block["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-            control, data = flat_bytes(block["control"])[0], flat_bytes(block["data"])[0]
-            body = entries.tobytes() + control.tobytes() + data.tobytes()
-            sizes = len(entries), len(control), len(data)
-            stream.write(BLOCK_HEADER.pack(MAGIC, *sizes, zlib.crc32(body)) + body)
-            n_docs += len(entries)
-            n_tokens += int(entries["n_tokens"].sum())
+            ids, sizes = _staged_ids(block)
+            stream.write(_coded_block(block["doc_id"], rank_of.take(ids), sizes))
+            n_docs += len(sizes)
+            n_tokens += len(ids)
     yield [name], [n_docs], [n_tokens]
 
 
+def _coded_block(doc_ids: pa.Array, ranks: np.ndarray, sizes: np.ndarray) -> bytes:
+    entries = np.empty(len(sizes), DOCUMENT_ENTRY)
+    entries["doc_id"] = doc_ids.fill_null(0).to_numpy()
+    entries["n_tokens"] = sizes
+    entries["has_id"] = doc_ids.is_valid().to_numpy(zero_copy_only=False)
+    is_token = _token_places(sizes)
+    values = np.zeros(len(is_token), TOKEN_ID)
+    values[is_token] = ranks
+    control, data = varbyte.encode(values)
+    body = b"".join([entries.tobytes(), control, data])
+    return BLOCK_HEADER.pack(MAGIC, len(entries), len(control), len(data), zlib.crc32(body)) + body
+
+
 def _read_parts(
     batches: Iterator[pa.RecordBatch], folder: str, ranked: np.ndarray
 ) -> Iterator[Columns]:
@@ -171,7 +207,7 @@ def _read_parts(
         for entries, control, data in _blocks(path):
             sizes = entries["n_tokens"].astype(np.int64)
             bounds = bounds_of(sizes)
-            ids = ranked.take(varbyte.decode(control, data)[_group_layout(sizes)[0]])
+            ids = ranked.take(varbyte.decode(control, data)[_token_places(sizes)])
             doc_ids = pa.array(entries["doc_id"].copy(), mask=~entries["has_id"])
             yield doc_ids, start + bounds[:-1], sizes, binaries(ids, bounds * TOKEN_ID.itemsize)
             start += len(ids)

@@ -112,6 +112,19 @@ def test_starts_run_on_across_blocks_and_files(spark, tmp_path):
     assert_rows(stored, [(n, n * size, zlib.crc32(as_bytes([97]) * size)) for n in range(16)])
 
 
+def test_small_and_large_ids_from_different_tasks_share_a_block(spark, frame, tmp_path):
+    docs = [(n, as_bytes([n, 7] if n % 2 else [n + 65_536, 7, 2**21])) for n in range(40)]
+    table = frame(docs[::2], ID_SCHEMA).union(frame(docs[1::2], ID_SCHEMA))
+    write_token_files(table, str(tmp_path))
+    assert_rows(read_token_files(spark, str(tmp_path)).select("doc_id", "token_ids"), docs)
+
+
+def test_equal_rows_spread_over_all_files(spark, tmp_path):
+    docs = spark.range(4000).selectExpr("7 AS doc_id", "X'01000000' AS token_ids")
+    sizes = [part.n_docs for part in write_token_files(docs, str(tmp_path), 500).collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
 # The damage is made up for the test.
 @pytest.mark.parametrize("damage", [lambda b: b[:-1] + b"\x07", lambda b: b[:-1], lambda b: b""])
 def test_a_damaged_file_fails_the_read(spark, frame, tmp_path, damage):
