@@ -22,6 +22,7 @@ HIT_SCHEMA = "query_id long, vec_id long, score double"
 SAMPLE_ROWS_PER_PARTITION = 32
 # Far more than the rounding of a matrix product, which differs from row to row.
 ROUNDING = 1e-9
+COSINES_PER_STEP = 1 << 22
 PAIRS_PER_STEP = 8192
 
 
@@ -60,7 +61,7 @@ class PartitionIndex:
         routed = checkpointed(with_computed(asked, "embedding", route, "cells array<int>"))
         rerank = partial(_rerank, dimension=self.dimension, k=self.k)
         hits = vectors.search_tiles(
-            self.rows, self.shards_per_partition, routed, rerank, HIT_SCHEMA
+            self.rows, self.shards_per_partition, routed, rerank, HIT_SCHEMA, self.dimension, self.k
         )
         return vectors.ranked(hits, self.k)
 
@@ -101,7 +102,7 @@ def build_partition_index(
         probes = 1 + int(found_by.searchsorted(target_recall))
         recall = float(found_by[probes - 1])
     sizes = vectors.cell_sizes(indexed, router.n_partitions)
-    sharded, shards = vectors.with_shards(indexed, sizes)
+    sharded, shards = vectors.with_shards(indexed, sizes, dimension)
     return PartitionIndex(sharded.drop("slot"), sizes, shards, router, dimension, k, probes, recall)
 
 
@@ -116,8 +117,8 @@ def _recall_by_probes(
         for batch in filter(len, batches):
             row_ids = batch["vec_id"].to_numpy()
             rows = vectors.matrix(batch["embedding"], queries.shape[1])
-            asked, found, scores = _nearest(ids, queries, row_ids, rows, k)
-            yield ids[asked], row_ids[found], scores, batch["cell"].take(found)
+            for asked, found, scores in _nearest(ids, queries, row_ids, rows, k):
+                yield ids[asked], row_ids[found], scores, batch["cell"].take(found)
 
     contenders = map_batches(indexed, brute_force, f"{HIT_SCHEMA}, cell int")
     truth = vectors.ranked(contenders, k).toArrow()
@@ -143,37 +144,38 @@ def _route(lists: pa.Array, router: Router, probes: int, sizes: np.ndarray, k: i
     return [[own[: max(probes, n)] for own, n in zip(order.tolist(), enough, strict=True)]]
 
 
-def _rerank(rows: pa.Table, queries: pa.Table, dimension: int, k: int) -> Columns:
+def _rerank(rows: pa.Table, queries: pa.Table, dimension: int, k: int) -> Iterator[Columns]:
     query_ids, row_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
     asking, candidates = (vectors.matrix(side["embedding"], dimension) for side in (queries, rows))
-    asked, found, scores = _nearest(query_ids, asking, row_ids, candidates, k)
-    return query_ids[asked], row_ids[found], scores
+    for asked, found, scores in _nearest(query_ids, asking, row_ids, candidates, k):
+        yield query_ids[asked], row_ids[found], scores
 
 
 def _nearest(
     query_ids: np.ndarray, queries: np.ndarray, row_ids: np.ndarray, rows: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The positions of query and row, and the cosine, of each query's ``k`` nearest rows.
 
-    A matrix product picks the contenders. Their cosines are then summed pair by pair, so that equal
-    vectors get equal scores wherever they lie.
+    A matrix product picks the contenders, for a few queries at a time. Their cosines are then
+    summed pair by pair, so that equal vectors get equal scores wherever they lie.
     """
     kept = _without_surplus_copies(row_ids, rows, k)
-    row_ids, rows = row_ids[kept], rows[kept]
-    rough = _units(queries) @ _units(rows).T
-    is_other = query_ids[:, None] != row_ids
-    rough[~is_other] = -np.inf
-    place = max(0, len(rows) - k)
-    floors = np.partition(rough, place, axis=1)[:, [place]] - ROUNDING
-    asked, found = np.nonzero(is_other & (rough >= floors))
-    queries, rows = _scaled(queries), _scaled(rows)
-    scores = np.empty(len(asked))
-    for start in range(0, len(asked), PAIRS_PER_STEP):
-        step = slice(start, start + PAIRS_PER_STEP)
-        scores[step] = (queries[asked[step]] * rows[found[step]]).sum(axis=1)
-    scores /= _lengths(queries)[asked] * _lengths(rows)[found]
-    best = vectors.best_per_query(asked, row_ids[found], scores, k)
-    return asked[best], kept[found[best]], scores[best]
+    row_ids, rows = row_ids[kept], _scaled(rows[kept])
+    row_lengths, place = _lengths(rows), max(0, len(rows) - k)
+    row_units = rows / row_lengths[:, None]
+    for some in vectors.steps(len(queries), COSINES_PER_STEP // len(rows)):
+        asking = _scaled(queries[some])
+        rough = _units(asking) @ row_units.T
+        is_other = query_ids[some, None] != row_ids
+        rough[~is_other] = -np.inf
+        floors = np.partition(rough, place, axis=1)[:, [place]] - ROUNDING
+        asked, found = np.nonzero(is_other & (rough >= floors))
+        scores = np.empty(len(asked))
+        for pairs in vectors.steps(len(asked), PAIRS_PER_STEP):
+            scores[pairs] = (asking[asked[pairs]] * rows[found[pairs]]).sum(axis=1)
+        scores /= _lengths(asking)[asked] * row_lengths[found]
+        best = vectors.best_per_query(asked, row_ids[found], scores, k)
+        yield some.start + asked[best], kept[found[best]], scores[best]
 
 
 def _without_surplus_copies(ids: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:

@@ -7,6 +7,7 @@ one subtree per shard in a table of pages.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from functools import partial
 
@@ -29,6 +30,8 @@ SQUARED_LENGTH = "aggregate(embedding, 0D, (sum, x) -> sum + double(x) * x)"
 MAX_SQUARED_LENGTH = 2**62
 MIN_CELLS = 16
 SAMPLE_ROWS_PER_CELL = 8
+# This many queries walk a subtree together.
+QUERIES_PER_WALK = 1024
 
 
 def quantized(rows: DataFrame, scale: int = 64) -> DataFrame:
@@ -48,6 +51,10 @@ class RootPage:
     rows: np.ndarray
     radii: np.ndarray
 
+    @property
+    def dimension(self) -> int:
+        return self.rows.shape[1]
+
     def query_distances(self, queries: np.ndarray) -> np.ndarray:
         scores = queries.astype(np.float64) @ self.rows.astype(np.float64).T
         return self.sphere.query_distances(scores, mtree.lengths(queries)[:, None])
@@ -72,7 +79,7 @@ class MetricTree:
         """
         if k < 1:
             raise ValueError("k must be positive")
-        asked = vectors.distinct_queries(_within_range(queries), self.root.rows.shape[1])
+        asked = vectors.distinct_queries(_within_range(queries), self.root.dimension)
         locate = partial(_locate, root=self.root)
         located = checkpointed(
             with_computed(asked, "embedding", locate, "home int, ceilings array<double>")
@@ -94,7 +101,9 @@ class MetricTree:
 
     def _visit(self, queries: DataFrame, k: int) -> DataFrame:
         search = partial(_search_subtree, root=self.root, k=k)
-        return vectors.search_tiles(self.pages, self.shards_per_cell, queries, search, HIT_SCHEMA)
+        return vectors.search_tiles(
+            self.pages, self.shards_per_cell, queries, search, HIT_SCHEMA, self.root.dimension, k
+        )
 
 
 def build_metric_tree(rows: DataFrame, max_cells: int = 1024) -> MetricTree:
@@ -112,7 +121,7 @@ def build_metric_tree(rows: DataFrame, max_cells: int = 1024) -> MetricTree:
     sphere = mtree.Sphere(
         math.sqrt(usable.selectExpr(f"greatest(max({SQUARED_LENGTH}), 1D)").first()[0])
     )
-    n_cells = min(max_cells, max(MIN_CELLS, math.ceil(n_rows / vectors.SHARD_ROWS)))
+    n_cells = min(max_cells, max(MIN_CELLS, math.ceil(n_rows / vectors.tile_rows(dimension))))
     _, sample = vectors.sample_vectors(usable, n_cells * SAMPLE_ROWS_PER_CELL, dimension, n_rows)
     routers = sample[mtree.spread_out(sphere.points(sample), n_cells)]
 
@@ -122,7 +131,8 @@ def build_metric_tree(rows: DataFrame, max_cells: int = 1024) -> MetricTree:
     radii = dict(placed.groupBy("cell").max("distance").collect())
     root = RootPage(sphere, routers, np.array([radii.get(cell, 0) for cell in range(len(routers))]))
 
-    sharded, shards_per_cell = vectors.with_shards(placed, vectors.cell_sizes(placed, len(routers)))
+    sizes = vectors.cell_sizes(placed, len(routers))
+    sharded, shards_per_cell = vectors.with_shards(placed, sizes, dimension)
     shards, schema = sharded.groupBy("cell", "shard"), arrow_schema(PAGE_SCHEMA)
     pages = shards.applyInArrow(lambda shard: _load_subtree(shard, root, schema), PAGE_SCHEMA)
     return MetricTree(root, checkpointed(pages), shards_per_cell)
@@ -140,7 +150,7 @@ def _assign(lists: pa.Array, routers: np.ndarray, sphere: mtree.Sphere) -> Colum
 
 def _locate(lists: pa.Array, root: RootPage) -> Columns:
     """Each query's nearest cell, and the highest score that each cell's ball could hold."""
-    queries = vectors.matrix(lists, root.rows.shape[1])
+    queries = vectors.matrix(lists, root.dimension)
     distances = root.query_distances(queries)
     at_least = np.maximum(0, distances - root.radii - mtree.SLACK)
     scale = np.maximum(mtree.lengths(queries), 1)[:, None] * root.sphere.longest
@@ -150,7 +160,7 @@ def _locate(lists: pa.Array, root: RootPage) -> Columns:
 def _load_subtree(shard: pa.Table, root: RootPage, schema: pa.Schema) -> pa.Table:
     shard = shard.sort_by("slot")
     cell, number = shard["cell"][0].as_py(), shard["shard"][0].as_py()
-    rows = vectors.matrix(shard["embedding"], root.rows.shape[1])
+    rows = vectors.matrix(shard["embedding"], root.dimension)
     pages = mtree.bulk_load(shard["vec_id"].to_numpy(), rows, root.rows[cell], root.sphere)
     stored = [
         (
@@ -168,18 +178,17 @@ def _load_subtree(shard: pa.Table, root: RootPage, schema: pa.Schema) -> pa.Tabl
     return pa.table(record_batch(list(zip(*stored, strict=True)), schema))
 
 
-def _search_subtree(stored: pa.Table, queries: pa.Table, root: RootPage, k: int) -> Columns:
-    dimension = root.rows.shape[1]
+def _search_subtree(
+    stored: pa.Table, queries: pa.Table, root: RootPage, k: int
+) -> Iterator[Columns]:
     columns = stored.sort_by("page").select([field.name for field in fields(mtree.Page)])
     pages = []
     for page in zip(*columns.columns, strict=True):
         ids, rows, *bounds = (values.values.to_numpy() for values in page)
-        pages.append(mtree.Page(ids, rows.reshape(len(ids), dimension), *bounds))
-    search = mtree.BestFirstSearch(
-        queries["vec_id"].to_numpy(),
-        vectors.matrix(queries["embedding"], dimension),
-        queries["floor"].fill_null(mtree.NO_SCORE).to_numpy(),
-        k,
-        root.sphere,
-    )
-    return search.run(pages, root.rows[stored["cell"][0].as_py()])
+        pages.append(mtree.Page(ids, rows.reshape(len(ids), root.dimension), *bounds))
+    top = root.rows[stored["cell"][0].as_py()]
+    ids, asking = queries["vec_id"].to_numpy(), vectors.matrix(queries["embedding"], root.dimension)
+    floors = queries["floor"].fill_null(mtree.NO_SCORE).to_numpy()
+    for some in vectors.steps(len(ids), QUERIES_PER_WALK):
+        search = mtree.BestFirstSearch(ids[some], asking[some], floors[some], k, root.sphere)
+        yield search.run(pages, top)

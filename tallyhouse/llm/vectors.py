@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,13 @@ from tallyhouse.llm.batches import Columns, arrow_schema, record_batch, run_star
 from tallyhouse.operators.ranking import first_per_key, top_per_key
 from tallyhouse.session import ship_library
 
-# A task compares at most about this many rows with this many queries at a time.
-SHARD_ROWS = 8192
-BLOCK_QUERIES = 1024
+# Either side of a tile holds about this many numbers, 32 MB as doubles. Each side is copied once
+# per tile that it is part of, so the larger the tiles, the less is shuffled.
+TILE_NUMBERS = 1 << 22
+# What a row costs beside its components, in numbers.
+ROW_OVERHEAD = 16
+# Blocks of queries shrink down to this size, where the cluster would otherwise stand idle.
+FEWEST_BLOCK_QUERIES = 1024
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
@@ -56,13 +60,26 @@ def matrix(lists: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(len(whole), dimension)
 
 
-def with_shards(rows: DataFrame, sizes: Sequence[int]) -> tuple[DataFrame, list[int]]:
+def steps(count: int, size: int) -> Iterator[slice]:
+    """Consecutive slices that cover ``count`` items, each of ``size`` but at least one."""
+    size = max(1, size)
+    return (slice(start, start + size) for start in range(0, count, size))
+
+
+def tile_rows(numbers_per_row: int) -> int:
+    """How many rows of this width fit one side of a tile."""
+    return max(1, TILE_NUMBERS // (numbers_per_row + ROW_OVERHEAD))
+
+
+def with_shards(
+    rows: DataFrame, sizes: Sequence[int], dimension: int
+) -> tuple[DataFrame, list[int]]:
     """Split each ``cell`` of saved rows evenly by their ``slot``, and say into how many shards.
 
-    No shard is much larger than ``SHARD_ROWS`` or than the average cell, so copies of one vector
+    No shard is much larger than a tile's side or than the average cell, so copies of one vector
     cannot overload a task.
     """
-    most = max(1, min(SHARD_ROWS, 1.5 * sum(sizes) / max(1, len(sizes))))
+    most = max(1, min(tile_rows(dimension), 1.5 * sum(sizes) / max(1, len(sizes))))
     shards = [math.ceil(size / most) for size in sizes]
     return rows.withColumns(exprs(shard=f"int(pmod(xxhash64(slot), {_of_cell(shards)}))")), shards
 
@@ -71,22 +88,31 @@ def search_tiles(
     shards: DataFrame,
     shards_per_cell: Sequence[int],
     queries: DataFrame,
-    search: Callable[[pa.Table, pa.Table], Columns],
+    search: Callable[[pa.Table, pa.Table], Iterable[Columns]],
     schema: str,
+    dimension: int,
+    k: int,
 ) -> DataFrame:
     """Call ``search`` for each shard with each block of the queries whose ``cells`` name its cell.
 
-    Both sides of a tile are bounded, and neither the rows nor the queries are broadcast.
+    It yields hits as in ``schema``, up to ``k`` per query. Both sides of a tile and its hits
+    are bounded, and neither the rows nor the queries are broadcast.
     """
-    ship_library(shards.sparkSession)
+    spark = shards.sparkSession
+    ship_library(spark)
+    tile, fields = ["cell", "shard", "block"], arrow_schema(schema)
     visits = queries.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
-    blocks = [math.ceil(n / BLOCK_QUERIES) for n in cell_sizes(visits, len(shards_per_cell))]
+    blocks = blocks_per_cell(
+        cell_sizes(visits, len(shards_per_cell)),
+        shards_per_cell,
+        most_queries=tile_rows(dimension + k * len(fields)),
+        cores=spark.sparkContext.defaultParallelism,
+    )
     in_blocks = visits.withColumns(exprs(block=f"int(pmod(xxhash64(vec_id), {_of_cell(blocks)}))"))
-    tile, fields = ["cell", "shard", "block"], arrow_schema(schema)
 
     def search_tile(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [record_batch(search(rows, asked), fields)] if len(rows) and len(asked) else []
-        return pa.Table.from_batches(found, fields)
+        found = search(rows, asked) if len(rows) and len(asked) else []
+        return pa.Table.from_batches([record_batch(hits, fields) for hits in found], fields)
 
     return (
         _copied(shards, blocks, "block")
@@ -96,6 +122,15 @@ def search_tiles(
     )
 
 
+def blocks_per_cell(
+    visits: Sequence[int], shards: Sequence[int], most_queries: int, cores: int
+) -> list[int]:
+    """Into how few blocks each cell's ``visits`` can go while every core still gets a tile."""
+    per_core = sum(n * copies for n, copies in zip(visits, shards, strict=True)) / cores
+    size = min(most_queries, max(FEWEST_BLOCK_QUERIES, per_core))
+    return [math.ceil(n / size) for n in visits]
+
+
 def best_per_query(
     query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int
 ) -> np.ndarray:

@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tallyhouse.llm import expected_sql, mtree, queries, routing, vectors
+from tallyhouse.llm import expected_sql, mtree, neighbours, queries, routing, vectors
 from tallyhouse.llm.neighbours import build_partition_index
 from tallyhouse.llm.top_scores import build_metric_tree, quantized
 from tests.llm.corpus import table_rows
@@ -106,7 +106,7 @@ def test_the_top_inner_products_match_sql(spark, data_dir):
 
 
 def test_small_tiles_unequal_lengths_and_ties_change_nothing(frame, monkeypatch):
-    monkeypatch.setattr(vectors, "BLOCK_QUERIES", 16)
+    monkeypatch.setattr(vectors, "TILE_NUMBERS", 16 * (16 + 3 * 7 + vectors.ROW_OVERHEAD))
     random = np.random.default_rng(3)
     points = np.floor(clustered(2400) * random.choice([0, 1, 3, 20], size=(2400, 1))).astype(int)
     points[::3] = points[1]
@@ -175,3 +175,30 @@ def test_ties_among_thousands_of_copies_go_to_the_smallest_ids_in_bounded_space(
     search = mtree.BestFirstSearch(np.array([1]), rows[:1], np.array([mtree.NO_SCORE]), 3, sphere)
     _, found, _ = search.run(mtree.bulk_load(ids, rows, rows[0], sphere), rows[0])
     assert found.tolist() == [0, 2, 3]
+
+
+def test_blocks_are_as_large_as_memory_and_a_busy_cluster_allow():
+    visits, shards = [40_000, 0, 500], [4, 9, 1]
+    assert vectors.blocks_per_cell(visits, shards, most_queries=50_000, cores=4) == [1, 0, 1]
+    assert vectors.blocks_per_cell(visits, shards, most_queries=10_000, cores=4) == [4, 0, 1]
+    assert vectors.blocks_per_cell(visits, shards, most_queries=50_000, cores=32) == [8, 0, 1]
+    assert vectors.tile_rows(4096) * 4096 <= vectors.TILE_NUMBERS
+
+
+def test_reranking_in_small_steps_changes_nothing(monkeypatch):
+    monkeypatch.setattr(neighbours, "COSINES_PER_STEP", 1000)
+    ids, points = np.arange(300), clustered(300)
+    steps = list(neighbours._nearest(ids[::10], points[::10], ids, points, 5))
+    asked, found, _ = map(np.concatenate, zip(*steps, strict=True))
+    wanted = brute_force(list(enumerate(points.tolist())), 10, 5, cosine)
+    assert len(steps) == 10
+    assert list(zip(10 * asked, found, strict=True)) == [(row[0], row[2]) for row in wanted]
+
+
+def test_more_queries_than_walk_together_all_get_their_rows(frame):
+    points = np.floor(64 * clustered(2500)).astype(int)
+    table = frame(enumerate(points.tolist()), INTEGERS)
+    scores = points @ points.T
+    np.fill_diagonal(scores, mtree.NO_SCORE)
+    wanted = [(at, 1, int(own.argmax()), int(own.max())) for at, own in enumerate(scores)]
+    assert_rows(build_metric_tree(table, max_cells=4).search(table, k=1), wanted)
