@@ -1,14 +1,16 @@
-"""Streaming access to shared files from inside tasks."""
+"""Output folders, saved indexes, and streaming access to shared files from inside tasks."""
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.folder_trees import file_system
 from tallyhouse.sources.storage import Location
@@ -23,6 +25,22 @@ def new_folder(spark: SparkSession, path: str) -> Location:
     return folder
 
 
+def save_index(folder: str, kind: str, table: DataFrame, details: Mapping[str, object]) -> None:
+    """Write an index's large table and then its small ``details`` into a new folder."""
+    target = new_folder(table.sparkSession, folder)
+    table.write.parquet((target / "table").path)
+    (target / f"{kind}.json").create_text(json.dumps(details, default=np.ndarray.tolist))
+
+
+def load_index(spark: SparkSession, folder: str, kind: str) -> tuple[DataFrame, dict]:
+    """The table and the details of an index of this kind that was saved to the end."""
+    source = Location(spark, folder)
+    details = source / f"{kind}.json"
+    if not details.exists():
+        raise FileNotFoundError(f"{folder} holds no whole {kind}")
+    return spark.read.parquet((source / "table").path), json.loads(details.read_text())
+
+
 def part_name(suffix: str) -> str:
     """The file name of the running task's partition, which is the same for every attempt."""
     return f"part-{TaskContext.get().partitionId():07d}{suffix}"

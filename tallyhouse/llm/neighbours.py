@@ -10,14 +10,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import exprs
 from tallyhouse.llm import vectors
 from tallyhouse.llm.batches import Columns, map_batches, with_computed
+from tallyhouse.llm.files import load_index, save_index
 from tallyhouse.llm.routing import Router, learn_router
 from tallyhouse.session import checkpointed
 
+INDEX_KIND = "partition-index"
 HIT_SCHEMA = "query_id long, vec_id long, score double"
 SAMPLE_ROWS_PER_PARTITION = 32
 # Far more than the rounding of a matrix product, which differs from row to row.
@@ -65,6 +67,20 @@ class PartitionIndex:
         )
         return vectors.ranked(hits, self.k)
 
+    def save(self, folder: str) -> None:
+        """Write the index into a new folder, so that later sessions can search it."""
+        details = {**vars(self), "router": vars(self.router)}
+        save_index(folder, INDEX_KIND, details.pop("rows"), details)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PartitionIndex:
+        """The index that ``save`` wrote. It gives the same results."""
+        rows, details = load_index(spark, folder, INDEX_KIND)
+        learned = details.pop("router")
+        biases = np.array(learned["biases"])
+        weights = np.array(learned["weights"]).reshape(details["dimension"], len(biases))
+        return cls(rows=rows, router=Router(weights, biases), **details)
+
 
 def build_partition_index(
     rows: DataFrame,

@@ -13,13 +13,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import exprs, named
 from tallyhouse.llm import mtree, vectors
 from tallyhouse.llm.batches import Columns, arrow_schema, record_batch, with_computed
+from tallyhouse.llm.files import load_index, save_index
 from tallyhouse.session import checkpointed
 
+INDEX_KIND = "metric-tree"
 PAGE_SCHEMA = (
     "cell int, shard int, page int, ids array<long>, rows array<long>, "
     "parent_distances array<double>, radii array<double>, children array<long>"
@@ -99,6 +101,26 @@ class MetricTree:
             first_hits.drop("rank").union(self._visit(checkpointed(elsewhere), k)), k
         )
 
+    def save(self, folder: str) -> None:
+        """Write the tree into a new folder, so that later sessions can search it."""
+        details = {
+            "longest": self.root.sphere.longest,
+            "dimension": self.root.dimension,
+            "routers": self.root.rows,
+            "radii": self.root.radii,
+            "shards_per_cell": self.shards_per_cell,
+        }
+        save_index(folder, INDEX_KIND, self.pages, details)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> MetricTree:
+        """The tree that ``save`` wrote. It gives the same results."""
+        pages, details = load_index(spark, folder, INDEX_KIND)
+        radii = np.array(details["radii"])
+        routers = np.array(details["routers"], np.int64).reshape(len(radii), details["dimension"])
+        root = RootPage(mtree.Sphere(details["longest"]), routers, radii)
+        return cls(root, pages, details["shards_per_cell"])
+
     def _visit(self, queries: DataFrame, k: int) -> DataFrame:
         search = partial(_search_subtree, root=self.root, k=k)
         return vectors.search_tiles(

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm import expected_sql, mtree, neighbours, queries, routing, vectors
-from tallyhouse.llm.neighbours import build_partition_index
-from tallyhouse.llm.top_scores import build_metric_tree, quantized
+from tallyhouse.llm.neighbours import PartitionIndex, build_partition_index
+from tallyhouse.llm.top_scores import MetricTree, build_metric_tree, quantized
 from tests.llm.corpus import table_rows
 from tests.support import assert_matches_sql, assert_rows
 
@@ -49,10 +49,8 @@ def test_most_true_neighbours_are_found_with_their_exact_cosine(spark, data_dir)
         for at, vector in table_rows(data_dir, "embeddings", "vec_id", "embedding")
         if at is not None and vector and None not in vector and 0 < dot(vector, vector) < math.inf
     ]
-    found, wanted = (
-        sorted(queries.nearest_neighbours(spark, data_dir).collect()),
-        brute_force(rows, 50, 5, cosine),
-    )
+    found = sorted(queries.nearest_neighbours(spark, data_dir).collect())
+    wanted = brute_force(rows, 50, 5, cosine)
     assert [row[:2] for row in found] == sorted(row[:2] for row in wanted)
     assert found == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
     assert recall(found, wanted) >= 0.9
@@ -202,3 +200,22 @@ def test_more_queries_than_walk_together_all_get_their_rows(frame):
     np.fill_diagonal(scores, mtree.NO_SCORE)
     wanted = [(at, 1, int(own.argmax()), int(own.max())) for at, own in enumerate(scores)]
     assert_rows(build_metric_tree(table, max_cells=4).search(table, k=1), wanted)
+
+
+@pytest.mark.parametrize("n_rows", [0, 400])
+@pytest.mark.parametrize(
+    ("build", "kind", "other_kind"),
+    [
+        (build_partition_index, PartitionIndex, MetricTree),
+        (build_metric_tree, MetricTree, PartitionIndex),
+    ],
+)
+def test_a_saved_index_finds_the_same(spark, frame, tmp_path, n_rows, build, kind, other_kind):
+    table = frame(enumerate(np.floor(64 * clustered(n_rows)).astype(int).tolist()), INTEGERS)
+    index, asked = build(table), table.where("vec_id % 50 = 0")
+    index.save(str(tmp_path))
+    assert_rows(kind.load(spark, str(tmp_path)).search(asked), index.search(asked).collect())
+    with pytest.raises(FileExistsError):
+        index.save(str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="holds no whole"):
+        other_kind.load(spark, str(tmp_path))
