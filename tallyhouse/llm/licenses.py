@@ -12,11 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.batches import binaries, bounds_of, flat_bytes, with_computed
 from tallyhouse.llm.license_texts import TEMPLATES, Template
 from tallyhouse.llm.patience import align
+from tallyhouse.sources.storage import Location
 
 MATCHES_SCHEMA = (
     "licenses array<struct<"
@@ -25,6 +26,8 @@ MATCHES_SCHEMA = (
 # A match may be this many times as long as its template, for names, numbering and comment marks.
 STRETCH = 1.3
 OTHER_WORD = -1
+# Every task holds all templates.
+MAX_TEMPLATE_BYTES = 16 << 20
 
 _WORD = re.compile(rb"[a-z0-9]+")
 # Each byte in lower case, or 0 if it is no ASCII letter or digit.
@@ -61,6 +64,15 @@ def scan_licenses(
     return with_computed(docs, text, lambda texts: [scanner.scan(texts)], MATCHES_SCHEMA)
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[Template]:
+    """One template per file ``IDENTIFIER.txt`` of a folder, as the SPDX license list names them."""
+    source = Location(spark, folder)
+    files = {name: source / name for name in source.names() if name.endswith(".txt")}
+    if not 0 < sum(file.size() for file in files.values()) <= MAX_TEMPLATE_BYTES:
+        raise ValueError(f"{folder} must hold 1 to {MAX_TEMPLATE_BYTES} bytes of .txt files")
+    return [Template(name.removesuffix(".txt"), file.read_text()) for name, file in files.items()]
+
+
 class LicenseScanner:
     """Templates as word numbers, ready for batches of texts."""
 
@@ -149,10 +161,8 @@ class _Pattern:
     def matches(self, words: _Words) -> Iterator[tuple[int, Match]]:
         for row, start, end in self._windows(words):
             pairs = align(words.numbers[start:end].tolist(), self._words)
-            if (
-                len(pairs) >= self._needed
-                and self._required <= {self._words[at] for _, at in pairs}
-            ):
+            aligned = {self._words[at] for _, at in pairs}
+            if len(pairs) >= self._needed and self._required <= aligned:
                 span = start + pairs[0][0], start + pairs[-1][0] + 1
                 yield row, Match(self._name, len(pairs) / len(self._words), len(pairs), *span)
 
@@ -161,7 +171,8 @@ class _Pattern:
 
         Counting rules out the rest exactly. Stretches that start close together share one window.
         """
-        if not words.occurs[list(self._required)].all():
+        enough_occur = words.occurs[self._words].sum() >= self._needed
+        if not enough_occur or not words.occurs[list(self._required)].all():
             return
         own = words.positions_of(self._words)
         lasts = own[self._needed - 1 :]
