@@ -7,6 +7,8 @@ called. Texts of any length are handled whole, and an empty table passes through
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ from tallyhouse.llm.packing import pack_texts
 from tallyhouse.llm.queries import BYTE_VOCABULARY
 from tallyhouse.llm.words import tokenizer_file
 from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.storage import Location
 from tallyhouse.sources.tables import load_table
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 
@@ -82,18 +87,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of a folder.
 
-    Each result is written as Parquet to the shared folder and read again, so a lost executor costs
-    part of one stage. The tables between the stages are removed at the end.
+    Each result is written as Parquet and read again, so a lost executor costs part of one stage. By
+    default they go to the shared folder, and those between the stages are removed at the end.
+
+    In a given ``folder`` they all stay, each under its stage's name, and a later run goes on after
+    the last stage that finished. Other documents therefore need another folder.
     """
     docs = load_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
-    with Scratch(spark, "corpus-stages") as scratch:
-        for _, stage in cleaning:
-            docs = scratch.save(stage(spark, docs, sf_dir))
-        return Scratch(spark, "corpus").save(last(spark, docs, sf_dir))
+    if folder:
+        return _apply(STAGES, docs, sf_dir, Location(spark, folder))
+    with Scratch(spark, "corpus-stages") as between:
+        clean = _apply(STAGES[:-1], docs, sf_dir, between.folder)
+        return _apply(STAGES[-1:], clean, sf_dir, Scratch(spark, "corpus").folder)
+
+
+def _apply(stages: Sequence[Stage], docs: DataFrame, sf_dir: str, folder: Location) -> DataFrame:
+    """Run the stages that have no result in ``folder`` yet. Every attempt gets its own place."""
+    spark = folder.spark
+    for name, stage in stages:
+        attempts = folder / name
+        result = _finished(attempts)
+        if result is None:
+            result = attempts.new_child("attempt")
+            stage(spark, docs, sf_dir).write.parquet(result.path)
+        docs = spark.read.parquet(result.path)
+    return docs
+
+
+def _finished(attempts: Location) -> Location | None:
+    tables = (attempts / name for name in attempts.names())
+    return next((table for table in tables if (table / "_SUCCESS").exists()), None)
 
 
 def _boxed(docs: DataFrame) -> DataFrame:

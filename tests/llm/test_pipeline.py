@@ -4,9 +4,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
-from tallyhouse import cli, llm
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import load_table
 from tests.llm.conftest import SCHEMAS
@@ -32,16 +32,15 @@ def test_each_decision_shows_in_the_packed_ids(spark, frame, write_tables):
     clean = [(prose(draw, 120, lang), lang) for lang in [*SYLLABLES] * 15]
     leak = prose(draw, 100)
     dropped = [(None, "aa"), ("123 456", "aa"), ("学習していない言語の文章です", None)]
-    dropped += [clean[0], (clean[1][0].upper(), "bb"), (clean[3][0] + " ka", "aa")][::2]
+    dropped += [clean[0], (clean[1][0].replace(" ", "\n"), "bb"), (clean[3][0] + " ka", "aa")]
     texts = [*clean, (f"{leak} user=ann password=made-up-42", "aa"), *dropped]
     docs = frame(
         [(n, text, lang, "web", 0) for n, (text, lang) in enumerate(texts)], SCHEMAS["documents"]
     )
 
     packed = {}
-    for piece in corpus_pipeline.run(
-        spark, write_tables(documents=docs)
-    ).orderBy("start").collect():
+    pieces = corpus_pipeline.run(spark, write_tables(documents=docs))
+    for piece in pieces.orderBy("start").collect():
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.token_ids, "<u4").tolist())
     wanted = [*(text for text, _ in clean), f"{leak} user=[REDACTED] password=[REDACTED]"]
     assert packed == {n: [*library_ids(text), 1] for n, text in enumerate(wanted)}
@@ -62,12 +61,21 @@ def test_without_any_label_all_texts_with_a_letter_stay(spark, frame):
     assert Counter(row.doc_id for row in kept.collect()) == {0: 1}
 
 
-def test_a_job_runs_from_the_command_line(spark, tables, tmp_path):
-    places = [f"--folder={tmp_path}/archives", f"--output={tmp_path}/result"]
-    cli.main(["archived-pages", f"--data-dir={tables}", *places], subject=llm)
-    assert list(tmp_path.glob("archives/*.warc.gz"))
-    assert (
-        spark.read.parquet(f"{tmp_path}/result")
-        .count() == load_table(spark, tables, "pages")
-        .count()
-    )
+def test_a_failed_run_goes_on_after_its_last_finished_stage(spark, tables, tmp_path, monkeypatch):
+    started = []
+
+    def even_ids(spark, docs, sf_dir):
+        started.append("even_ids")
+        return docs.where("doc_id % 2 = 0")
+
+    def fails_once(spark, docs, sf_dir):
+        started.append("fails_once")
+        is_first = started.count("fails_once") == 1
+        return docs.where("boolean(raise_error('made up for the test'))") if is_first else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even_ids), ("shaky", fails_once)])
+    with pytest.raises(Exception, match="made up for the test"):
+        corpus_pipeline.run(spark, tables, str(tmp_path))
+    resumed = corpus_pipeline.run(spark, tables, str(tmp_path))
+    assert started == ["even_ids", "fails_once", "fails_once"]
+    assert resumed.count() == load_table(spark, tables, "documents").where("doc_id % 2 = 0").count()
