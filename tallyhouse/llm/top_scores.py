@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,15 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import exprs, named
 from tallyhouse.llm import mtree, vectors
-from tallyhouse.llm.batches import Columns, arrow_schema, record_batch, with_computed
+from tallyhouse.llm.batches import (
+    Columns,
+    arrow_schema,
+    bounds_of,
+    map_batches,
+    record_batch,
+    with_computed,
+)
 from tallyhouse.llm.files import load_index, save_index
 from tallyhouse.session import checkpointed
 
 INDEX_KIND = "metric-tree"
 PAGE_SCHEMA = (
-    "cell int, shard int, page int, ids array<long>, rows array<long>, "
+    "cell int, shard int, page int, ids array<long>, rows binary, "
     "parent_distances array<double>, radii array<double>, children array<long>"
 )
+VISIT_SCHEMA = "vec_id long, embedding array<long>, floor long, cells array<int>"
 HIT_SCHEMA = "query_id long, vec_id long, score long"
 SQUARED_LENGTH = "aggregate(embedding, 0D, (sum, x) -> sum + double(x) * x)"
 # Below this squared length, no inner product overflows 64 bits.
@@ -57,10 +65,21 @@ class RootPage:
     def dimension(self) -> int:
         return self.rows.shape[1]
 
+    @property
+    def component_type(self) -> np.dtype:
+        """How pages store components: the narrowest integers that hold the longest row's length."""
+        return np.min_scalar_type(-1 - math.ceil(self.sphere.longest)).newbyteorder("<")
+
     def query_distances(self, queries: np.ndarray) -> np.ndarray:
         scores = queries.astype(np.float64) @ self.rows.astype(np.float64).T
         return self.sphere.query_distances(scores, mtree.lengths(queries)[:, None])
 
+    def ceilings(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, the highest score that each cell's ball could hold."""
+        at_least = np.maximum(0, self.query_distances(queries) - self.radii - mtree.SLACK)
+        scale = np.maximum(mtree.lengths(queries), 1)[:, None] * self.sphere.longest
+        return scale * (1 + mtree.SLACK - at_least**2 / 2)
+
 
 @dataclass(frozen=True)
 class MetricTree:
@@ -82,24 +101,18 @@ class MetricTree:
         if k < 1:
             raise ValueError("k must be positive")
         asked = vectors.distinct_queries(_within_range(queries), self.root.dimension)
-        locate = partial(_locate, root=self.root)
-        located = checkpointed(
-            with_computed(asked, "embedding", locate, "home int, ceilings array<double>")
-        )
+        locate = partial(_nearest_cell, root=self.root)
+        located = checkpointed(with_computed(asked, "embedding", locate, "home int"))
         at_home = located.selectExpr(
             "vec_id", "embedding", "bigint(NULL) AS floor", "array(home) AS cells"
         )
         first_hits = checkpointed(vectors.ranked(self._visit(at_home, k), k))
 
         floors = first_hits.where(f"rank = {k}").select(*named(vec_id="query_id", floor="score"))
-        promising = "cell != home AND (floor IS NULL OR ceilings[cell] >= floor)"
-        cells = f"filter(transform(ceilings, (ceiling, cell) -> cell), cell -> {promising})"
-        elsewhere = located.join(floors, "vec_id", "left").select(
-            "vec_id", "embedding", "floor", *named(cells=cells)
-        )
-        return vectors.ranked(
-            first_hits.drop("rank").union(self._visit(checkpointed(elsewhere), k)), k
-        )
+        route = partial(_further_visits, root=self.root)
+        elsewhere = map_batches(located.join(floors, "vec_id", "left"), route, VISIT_SCHEMA)
+        further_hits = self._visit(checkpointed(elsewhere), k)
+        return vectors.ranked(first_hits.drop("rank").union(further_hits), k)
 
     def save(self, folder: str) -> None:
         """Write the tree into a new folder, so that later sessions can search it."""
@@ -170,13 +183,19 @@ def _assign(lists: pa.Array, routers: np.ndarray, sphere: mtree.Sphere) -> Colum
     return cosines.argmax(axis=1), mtree.chords(cosines.max(axis=1))
 
 
-def _locate(lists: pa.Array, root: RootPage) -> Columns:
-    """Each query's nearest cell, and the highest score that each cell's ball could hold."""
-    queries = vectors.matrix(lists, root.dimension)
-    distances = root.query_distances(queries)
-    at_least = np.maximum(0, distances - root.radii - mtree.SLACK)
-    scale = np.maximum(mtree.lengths(queries), 1)[:, None] * root.sphere.longest
-    return distances.argmin(axis=1), list(scale * (1 + mtree.SLACK - at_least**2 / 2))
+def _nearest_cell(lists: pa.Array, root: RootPage) -> Columns:
+    return [root.query_distances(vectors.matrix(lists, root.dimension)).argmin(axis=1)]
+
+
+def _further_visits(batches: Iterator[pa.RecordBatch], root: RootPage) -> Iterator[Columns]:
+    """Each query with the cells, other than its ``home``, that could still reach its ``floor``."""
+    for batch in filter(len, batches):
+        ceilings = root.ceilings(vectors.matrix(batch["embedding"], root.dimension))
+        promising = ceilings >= batch["floor"].fill_null(mtree.NO_SCORE).to_numpy()[:, None]
+        promising[np.arange(len(batch)), batch["home"].to_numpy()] = False
+        bounds, cells = bounds_of(promising.sum(axis=1)), np.nonzero(promising)[1]
+        visits = pa.LargeListArray.from_arrays(bounds, cells)
+        yield batch["vec_id"], batch["embedding"], batch["floor"], visits
 
 
 def _load_subtree(shard: pa.Table, root: RootPage, schema: pa.Schema) -> pa.Table:
@@ -184,30 +203,27 @@ def _load_subtree(shard: pa.Table, root: RootPage, schema: pa.Schema) -> pa.Tabl
     cell, number = shard["cell"][0].as_py(), shard["shard"][0].as_py()
     rows = vectors.matrix(shard["embedding"], root.dimension)
     pages = mtree.bulk_load(shard["vec_id"].to_numpy(), rows, root.rows[cell], root.sphere)
-    stored = [
-        (
-            cell,
-            number,
-            at,
-            page.ids,
-            page.rows.ravel(),
-            page.parent_distances,
-            page.radii,
-            page.children,
-        )
-        for at, page in enumerate(pages)
-    ]
+    stored = [(cell, number, at, *_page_columns(page, root)) for at, page in enumerate(pages)]
     return pa.table(record_batch(list(zip(*stored, strict=True)), schema))
 
 
+def _page_columns(page: mtree.Page, root: RootPage) -> tuple:
+    rows = page.rows.astype(root.component_type).tobytes()
+    return page.ids, rows, page.parent_distances, page.radii, page.children
+
+
+def _stored_pages(stored: pa.Table, root: RootPage) -> Iterator[mtree.Page]:
+    columns = ["rows", "ids", "parent_distances", "radii", "children"]
+    for content, *lists in zip(*stored.sort_by("page").select(columns).columns, strict=True):
+        ids, *bounds = (own.values.to_numpy() for own in lists)
+        rows = np.frombuffer(content.as_py(), root.component_type)
+        yield mtree.Page(ids, rows.reshape(len(ids), root.dimension), *bounds)
+
+
 def _search_subtree(
     stored: pa.Table, queries: pa.Table, root: RootPage, k: int
 ) -> Iterator[Columns]:
-    columns = stored.sort_by("page").select([field.name for field in fields(mtree.Page)])
-    pages = []
-    for page in zip(*columns.columns, strict=True):
-        ids, rows, *bounds = (values.values.to_numpy() for values in page)
-        pages.append(mtree.Page(ids, rows.reshape(len(ids), root.dimension), *bounds))
+    pages = list(_stored_pages(stored, root))
     top = root.rows[stored["cell"][0].as_py()]
     ids, asking = queries["vec_id"].to_numpy(), vectors.matrix(queries["embedding"], root.dimension)
     floors = queries["floor"].fill_null(mtree.NO_SCORE).to_numpy()

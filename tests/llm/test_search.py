@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.llm import expected_sql, mtree, neighbours, queries, routing, vectors
 from tallyhouse.llm.neighbours import PartitionIndex, build_partition_index
-from tallyhouse.llm.top_scores import MetricTree, build_metric_tree, quantized
+from tallyhouse.llm.top_scores import MetricTree, RootPage, build_metric_tree, quantized
 from tests.llm.corpus import table_rows
 from tests.support import assert_matches_sql, assert_rows
 
@@ -120,6 +120,14 @@ def test_scores_beyond_double_precision_stay_exact(frame):
     assert_rows(build_metric_tree(table).search(table), brute_force(rows, 1, 20, dot))
 
 
+@pytest.mark.parametrize(("largest", "n_bytes"), [(127, 1), (128, 2), (32_767, 2), (32_768, 4)])
+def test_pages_store_the_largest_component_without_loss(largest, n_bytes):
+    rows = np.array([[largest], [-largest]])
+    stored = rows.astype(RootPage(mtree.Sphere(largest), rows, np.zeros(2)).component_type)
+    assert stored.tolist() == rows.tolist()
+    assert stored.itemsize == n_bytes
+
+
 def test_components_are_rounded_down(frame):
     assert_rows(quantized(frame([(1, [-0.001, 0.999, 1.0])], DOUBLES)), [(1, [-1, 63, 64])])
 
