@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import identifier
 from tallyhouse.llm.batches import Columns, with_computed
 
-SPANS_SCHEMA = "secrets array<struct<kind: string, start: long, end: long, linked_to: long>>"
+SPANS_SCHEMA = """secrets array<struct<
+    kind: string, start: long, end: long, linked_to: long, match_start: long>>"""
 REACH = 200
 PLACEHOLDER = "[REDACTED]"
 
@@ -132,15 +133,20 @@ class Part(NamedTuple):
     rule: int
     end: int
     scope: int
+    match_start: int
 
 
 class Span(NamedTuple):
-    """A reported part. ``linked_to`` is the start of the nearest complementary one, if any."""
+    """A reported part. ``linked_to`` is the start of the nearest complementary one, if any.
+
+    ``match_start`` takes in what announces the value, like the name that it is assigned to.
+    """
 
     kind: str
     start: int
     end: int
     linked_to: int | None
+    match_start: int
 
 
 def scan_secrets(docs: DataFrame, reach: int = REACH, text: str = "text") -> DataFrame:
@@ -187,7 +193,7 @@ def find_secrets(text: str, reach: int = REACH) -> list[Span]:
     others = [part for part in parts if not RULES[part.rule].is_secret]
     partners = _interval_join(secrets, others, reach) | _interval_join(others, secrets, reach)
     return [
-        Span(RULES[part.rule].kind, part.start, part.end, partners.get(part))
+        Span(RULES[part.rule].kind, part.start, part.end, partners.get(part), part.match_start)
         for part in parts
         if part in partners or not RULES[part.rule].is_weak
     ]
@@ -208,7 +214,8 @@ def _parts(text: str) -> list[Part]:
             start, end = match.span("value")
             taken = rule.is_weak and (start in starts or match["value"] == PLACEHOLDER)
             if not taken and rule.accepts(match["value"]):
-                parts.append(Part(start, number, end, bisect_right(scope_ends, start)))
+                scope = bisect_right(scope_ends, start)
+                parts.append(Part(start, number, end, scope, match.start()))
                 starts.add(start)
     return sorted(parts)
 

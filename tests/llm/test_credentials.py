@@ -31,9 +31,9 @@ FRAGMENTS = [
 ]
 
 
-def base_spans(text: str) -> list[tuple[str, int, int]]:
+def base_spans(text: str, whole: bool = False) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in BASE
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -53,7 +53,7 @@ def jumbles() -> list[str]:
 
 def test_the_base_spans_are_those_of_the_plain_patterns(spark, data_dir):
     def described(text):
-        spans = base_spans(text)
+        spans = base_spans(text, whole=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in BASE]
         return *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
@@ -62,6 +62,14 @@ def test_the_base_spans_are_those_of_the_plain_patterns(spark, data_dir):
     assert_rows(queries.secret_spans(spark, data_dir), wanted)
 
 
+def test_an_assignment_is_listed_from_its_name(spark, frame, write_tables):
+    docs = frame([(1, f'😀 Token = "{HEX}" user=ann')], TEXT_SCHEMA)
+    listed = queries.secret_spans(spark, write_tables(documents=docs))
+    base = "assign:2:43,hex:11:43"
+    digest = hashlib.sha256(base.encode()).hexdigest()
+    assert_rows(listed, [(1, 1, 0, 1, digest, f"{base},user:50:53")])
+
+
 def test_linking_keeps_every_base_span_and_the_quick_test_loses_none(frame, jumbles):
     scanned = column(scan_secrets(frame(enumerate(jumbles), TEXT_SCHEMA)), "secrets", "doc_id")
     for text, spans in zip(jumbles, scanned, strict=True):
