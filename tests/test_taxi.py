@@ -10,6 +10,7 @@ import pytest
 from tallyhouse.features import FeatureStore
 from tallyhouse.functions.time import TimeRange
 from tallyhouse.models.store import ModelStore
+from tallyhouse.models.trees import TreeModel, pooled
 from tallyhouse.plans.taxi import expected_sql, fares, feeds, queries, windows
 from tallyhouse.plans.taxi.tables import DROPOFF_TABLE, PICKUP_TABLE
 from tallyhouse.sources.tables import load_table
@@ -167,3 +168,26 @@ def test_the_forest_is_validated_on_the_next_month(spark, odd_tables, warehouse)
     assert saved.parts["trees"].getNumTrees == 300
     assert saved.parts["trees"].getMaxDepth() == saved.details["settings"]["maxDepth"] > 4
     assert saved.details["validation_mse"] == pytest.approx(error)
+
+
+@pytest.mark.models
+def test_a_forest_learns_from_many_like_trips_as_a_few_weighted_lots(spark, warehouse):
+    trips = spark.range(24_000).selectExpr(
+        "id AS trip_id",
+        f"make_timestamp_ntz(2016, 1 + int(id % 2), 5, 0, 0, 0) AS {windows.PICKUP_TIME}",
+        "nullif(id % 3, 0) * 1.5D AS trip_distance",
+        "int(id % 5 = 0) AS pickup_zip",
+        "int(NULL) AS dropoff_zip",
+        "5D + 10 * (id % 3) + 3 * pickup_zip AS fare_amount",
+    )
+    rows = fares.validate_forest_by_date(
+        warehouse, trips, queries.JANUARY, queries.FEBRUARY, (1, 4), pool_above=100, numTrees=5
+    )
+    assert_rows(rows.select("train_rows", "validation_mse").distinct(), [(12_000, 0.0)])
+    forest = TreeModel.from_saved(ModelStore(warehouse).load(fares.FOREST_MODEL))
+    again = forest.predict(trips.where("trip_id % 2 = 1")).select("trip_id", "prediction")
+    assert_rows(rows.select("trip_id", "prediction"), again.collect())
+    encoded = forest.inputs.with_features(trips).withColumnRenamed("fare_amount", "label")
+    lots = pooled(encoded, "trip_id", 2000)
+    totals = lots.selectExpr("count(*)", "sum(weight)", "sum(weight * label)")
+    assert_rows(totals, [(15, 24_000, 374_400)])
