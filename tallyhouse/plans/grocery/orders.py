@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import partial
 
@@ -14,6 +15,8 @@ from tallyhouse.sources.files import read_csv
 from tallyhouse.sources.warehouse import Warehouse
 
 DETAILS_VIEW = "order_details"
+# Lines compress so well that a task sized by bytes gets more of them than it can group in memory.
+LINES_PER_TASK = 400_000
 
 # Order tables hold no free text, so their files can be split. Catalog names may hold line breaks.
 ORDER_SCHEMAS = {
@@ -54,8 +57,16 @@ def with_days_to_last_order(orders: DataFrame) -> DataFrame:
     return summed.withColumns(exprs(days_prior_to_last_order=days)).drop("_later")
 
 
-def purchases(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Every line that has a known order and product, with its order and its product's place."""
+def purchases(
+    orders: DataFrame, lines: DataFrame, products: DataFrame, lines_per_task: int = LINES_PER_TASK
+) -> DataFrame:
+    """Every line that has a known order and product, with its order and its product's place.
+
+    The lines are counted first, so that the number of tasks grows with them and their size doesn't.
+    """
+    tasks = math.ceil(lines.count() / lines_per_task)
+    if tasks > 1:
+        lines, orders = (rows.repartition(tasks, "order_id") for rows in (lines, orders))
     placed = products.select("product_id", "aisle_id", "department_id")
     return lines.join(orders, "order_id").join(placed, "product_id")
 

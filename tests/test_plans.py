@@ -78,6 +78,16 @@ def test_the_lines_of_a_best_selling_product_are_split_among_tasks(spark):
     assert re.search(r"Join\(skew=true\) \[product_id", plan)
 
 
+def test_more_order_lines_get_more_tasks_however_well_they_compress(spark):
+    lines = spark.range(8000).selectExpr("id DIV 20 AS order_id", "id % 2 AS product_id")
+    headers = spark.range(400).selectExpr("id AS order_id")
+    products = spark.range(2).selectExpr("id AS product_id", "1 AS aisle_id", "1 department_id")
+    bought = orders.purchases(headers, lines, products.hint("broadcast"), lines_per_task=1000)
+    tasks = bought.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(size for _, size in tasks) == 8000
+    assert max(size for _, size in tasks) < 1500
+
+
 def test_offers_are_ranked_where_they_are_made(spark):
     offers = offer_candidates(spark.range(1000).toDF("user"), "user", spark.range(3).toDF("item"))
     ranked = offers.selectExpr(f"row_number() OVER (PARTITION BY {TILE}, user ORDER BY item)")
