@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.hashing import hash_bucket
 from tallyhouse.functions.sql import named
 
 HORIZONS = (30, 180, 360)
@@ -19,7 +21,10 @@ HISTORY = "eval_set = 'prior'"
 
 GLOBAL_COUNTS = ("order_id", "user_id", "product_id", "department_id", "aisle_id")
 PRODUCT_COUNTS = ("order_id", "user_id")
-USER_COUNTS = ("order_id", "product_id", "department_id", "aisle_id")
+CATALOG_COUNTS = ("product_id", "department_id", "aisle_id")
+USER_COUNTS = ("order_id", *CATALOG_COUNTS)
+# A user's orders, which nothing bounds, are shared among this many tasks.
+ORDER_SHARES = 8
 
 # 2**13 registers: a standard error of about 1%.
 REACH_SKETCH_BITS = 13
@@ -50,15 +55,29 @@ def user_metrics(details: DataFrame, horizons: Sequence[int] = HORIZONS) -> Data
 
     The medians are exact, the lower middle value of an even number. Spark keeps a count per
     distinct value for them, and there are few distinct order sizes and gaps.
+
+    Aisles and departments are counted from the user's distinct products, so a line is shuffled once
+    and not once for each of the three. The catalog bounds those products and the sets made of them.
     """
 
     def median_of_orders(value: str) -> str:
         return f"percentile_disc(0.5) WITHIN GROUP (ORDER BY nvl2(order_id, {value}, NULL))"
 
-    recent = _recency(details, [["user_id"]], USER_COUNTS, gap="max(days_since_prior_order)")
-    return recent.groupBy("user_id").agg(
+    breadth = {
+        f"user_cnt_distinct_{column}_last_{days}_days": (
+            f"bigint(size(collect_set(if(recency <= {days}, {column}, NULL))))"
+        )
+        for column in CATALOG_COUNTS
+        for days in horizons
+    }
+    sets = [["user_id", "order_id"], ["user_id", *CATALOG_COUNTS]]
+    recent = _recency_of_sets(details, sets, gap="max(days_since_prior_order)")
+    # Scattered rows would make every task emit a wide partial result for nearly every user.
+    gathered = recent.repartition("user_id", F.expr(hash_bucket(ORDER_SHARES, "order_id")))
+    return gathered.groupBy("user_id").agg(
         *named(
-            **_distinct_counts("user", USER_COUNTS, horizons),
+            **_distinct_counts("user", ["order_id"], horizons),
+            **breadth,
             **_sums("user", horizons),
             user_med_lines_per_order=f"bigint({median_of_orders('line_count')})",
             user_med_days_since_prior_order=f"float({median_of_orders('gap')})",
@@ -95,15 +114,21 @@ def _recency(
     details: DataFrame, key_sets: Sequence[Sequence[str]], counted: Sequence[str], **carried: str
 ) -> DataFrame:
     """One row per key and value of each ``counted`` column; the other counted columns are null."""
-    keys = dict.fromkeys(key for keys in key_sets for key in keys)
     sets = [[*keys, column] for keys in key_sets for column in counted]
+    return _recency_of_sets(details, sets, **carried)
+
+
+def _recency_of_sets(
+    details: DataFrame, sets: Sequence[Sequence[str]], **carried: str
+) -> DataFrame:
+    columns = dict.fromkeys(column for own in sets for column in own)
     measures = named(
         recency="min(days_prior_to_last_order)",
         line_count="count(*)",
         reorders="sum(reordered)",
         **carried,
     )
-    return details.where(HISTORY).groupingSets(sets, *keys, *counted).agg(*measures)
+    return details.where(HISTORY).groupingSets(sets, *columns).agg(*measures)
 
 
 def _distinct_counts(

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse.operators.candidates import TILE, offer_candidates
 from tallyhouse.plans.grocery import metrics, orders
+from tallyhouse.plans.grocery import queries as grocery
 from tallyhouse.plans.pos import counts, inventory, lists, messages
 from tallyhouse.plans.sales import base
 from tallyhouse.plans.sales import queries as sales
@@ -95,6 +96,12 @@ def test_offers_are_ranked_where_they_are_made(spark):
     assert "Exchange" not in after_the_join
 
 
+def test_user_metrics_take_a_line_once_for_its_order_and_once_for_its_product(spark, tables):
+    plan = final_plan(grocery.user_metrics(spark, tables))
+    (copies,) = re.findall(r"Expand \[(\[.*?\])\]", plan)
+    assert copies.count("[") == 2
+
+
 def test_a_grid_of_features_is_one_aggregation(spark, tables):
     plan = final_plan(sales.customer_category_stats(spark, tables))
     assert plan.count("HashAggregate") == 2
