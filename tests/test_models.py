@@ -41,6 +41,13 @@ def test_the_training_layout_follows_the_rows_and_not_the_cores(spark):
     assert laid_out.rdd.getNumPartitions() == 7 > spark.sparkContext.defaultParallelism
 
 
+def test_training_tasks_stay_small_when_the_rows_grow(spark):
+    laid_out = training_rows(spark.range(3_000_000), ["id"], lambda rows: rows)
+    tasks = laid_out.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(size for _, size in tasks) == 3_000_000
+    assert max(size for _, size in tasks) < 260_000
+
+
 def test_a_fit_to_no_rows_is_refused(frame):
     with pytest.raises(ValueError, match="no rows"):
         training_rows(frame([], "a int"), ["a"], lambda rows: rows)
