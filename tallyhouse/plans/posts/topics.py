@@ -36,6 +36,7 @@ SEED = 42
 LEARNING_RATES = {"learningOffset": 1.0, "learningDecay": 0.51}
 # Inference iterates per post, so even a few posts are worth a task.
 FEWEST_POSTS_PER_TASK = 250
+MOST_POSTS_PER_TASK = 25_000
 
 
 def fit_topic_models(
@@ -47,7 +48,7 @@ def fit_topic_models(
     """One model per topic count, fitted side by side. Every step passes over the whole corpus."""
     if features.vocabulary().isEmpty():
         return [None for _ in topic_counts]
-    corpus = training_rows(features.read(), ["post_id"], _count_vectors, FEWEST_POSTS_PER_TASK)
+    corpus = training_corpus(features.read())
     settings = {"maxIter": iterations, "seed": seed, "subsamplingRate": 1.0, **LEARNING_RATES}
 
     def fit(k: int) -> LocalLDAModel:
@@ -56,6 +57,12 @@ def fit_topic_models(
     return side_by_side(corpus.sparkSession, [partial(fit, k) for k in topic_counts])
 
 
+def training_corpus(posts: DataFrame) -> DataFrame:
+    """The count vectors of all posts, in tasks small enough to keep a whole cluster busy."""
+    sizes = FEWEST_POSTS_PER_TASK, MOST_POSTS_PER_TASK
+    return training_rows(posts, ["post_id"], _count_vectors, *sizes)
+
+
 def learn_topic_model(
     features: PostFeatures, topic_count: int = TOPIC_COUNT
 ) -> LocalLDAModel | None:

@@ -109,6 +109,12 @@ def test_two_plain_themes_become_two_topics(warehouse, posts):
     assert [heads.get(topic) for topic in main_topics] == ["tea", "goal"] * 20 + [None]
 
 
+def test_a_larger_corpus_is_fitted_in_more_tasks(spark):
+    many = spark.range(300_000).selectExpr("id AS post_id", "'(2,[1],[1.0])' AS string_features")
+    corpus = topics.training_corpus(many)
+    assert (corpus.count(), corpus.rdd.getNumPartitions()) == (300_000, 12)
+
+
 @pytest.fixture(scope="module", params=["tables", "odd_tables"])
 def fitted(request, spark):
     """The saved features, their ten-topic model, and the posts that hold each term."""
