@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -67,6 +68,18 @@ def final_plan(rows: DataFrame) -> str:
     return plan.rpartition("+- == Initial Plan ==")[0] or plan
 
 
+def job_count(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs ``work`` starts."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def land(folder: Path, rows: DataFrame) -> None:
     """Add the rows to a folder as one Parquet file, newer than those already there."""
     pq.write_table(rows.toArrow(), _next_file(folder, "parquet"))
