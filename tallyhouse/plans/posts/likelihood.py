@@ -4,19 +4,13 @@ Spark's own ``logLikelihood`` gives the same bound, but works through the whole
 for every post. Here a post costs only as much as it has terms.
 """
 
-import math
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Executors get this module with the task, so they need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SERIES_SHIFT = 8
+from tallyhouse.plans.posts.dirichlet import divergences, expected_logs
+from tallyhouse.session import ship_library
 
 
 def likelihood_bound(
@@ -26,7 +20,8 @@ def likelihood_bound(
 
     ``topics`` has one row of Dirichlet parameters per topic; the vocabulary's size bounds it.
     """
-    term_chances = np.exp(_expected_logs(topics)).T
+    ship_library(posts.sparkSession)
+    term_chances = np.exp(expected_logs(topics)).T
 
     def post_bounds(indexes: pa.Array, counts: pa.Array, shares: pa.Array) -> pa.Array:
         post = np.repeat(np.arange(len(counts)), counts.value_lengths().to_numpy())
@@ -34,41 +29,11 @@ def likelihood_bound(
         # Shares add up to 1; the parameters behind them add up to the prior plus the post's tokens.
         totals = share_prior.sum() + np.bincount(post, times)
         mixtures = shares.flatten().to_numpy().reshape(len(shares), -1) * totals[:, None]
-        chances = np.einsum("ij,ij->i", np.exp(_expected_logs(mixtures))[post], term_chances[term])
+        chances = np.einsum("ij,ij->i", np.exp(expected_logs(mixtures))[post], term_chances[term])
         of_terms = np.bincount(post, times * np.log(chances))
-        return pa.array(of_terms - _divergences(mixtures, share_prior))
+        return pa.array(of_terms - divergences(mixtures, share_prior))
 
     bound = F.arrow_udf(post_bounds, "double")("term_indexes", "term_counts", "shares")
     (of_posts,) = posts.where("size(term_indexes) > 0").select(F.sum(bound)).first()
-    of_topics = -_divergences(topics, np.full(topics.shape[1], term_prior)).sum()
+    of_topics = -divergences(topics, np.full(topics.shape[1], term_prior)).sum()
     return float((of_posts or 0.0) + of_topics)
-
-
-def _expected_logs(dirichlets: np.ndarray) -> np.ndarray:
-    """The expected logarithm of each share under each row's Dirichlet distribution."""
-    return _digamma(dirichlets) - _digamma(dirichlets.sum(axis=1, keepdims=True))
-
-
-def _divergences(dirichlets: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """The Kullback-Leibler divergence of each row's Dirichlet distribution from the prior."""
-
-    def log_beta(parameters: np.ndarray) -> np.ndarray:
-        return _log_gamma(parameters).sum(axis=-1) - _log_gamma(parameters.sum(axis=-1))
-
-    spread = ((dirichlets - prior) * _expected_logs(dirichlets)).sum(axis=1)
-    return log_beta(prior) - log_beta(dirichlets) + spread
-
-
-def _digamma(x: np.ndarray) -> np.ndarray:
-    """By its asymptotic series, after stepping up to where that is accurate."""
-    steps = sum(1 / (x + step) for step in range(SERIES_SHIFT))
-    r = 1 / (x + SERIES_SHIFT)
-    return -np.log(r) - r / 2 - r**2 / 12 + r**4 / 120 - r**6 / 252 - steps
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """By Stirling's series, after the same steps."""
-    steps = sum(np.log(x + step) for step in range(SERIES_SHIFT))
-    y = x + SERIES_SHIFT
-    tail = 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
-    return (y - 0.5) * np.log(y) - y + math.log(2 * math.pi) / 2 + tail - steps

@@ -18,7 +18,8 @@ from tallyhouse.models.fitting import training_rows
 from tallyhouse.models.store import ModelStore
 from tallyhouse.plans.posts.features import PostFeatures
 from tallyhouse.plans.posts.likelihood import likelihood_bound
-from tallyhouse.plans.posts.terms import with_count_vectors
+from tallyhouse.plans.posts.terms import with_count_arrays, with_count_vectors
+from tallyhouse.plans.posts.variational import as_corpus, fit_together
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import small_frame
 
@@ -46,21 +47,18 @@ def fit_topic_models(
     seed: int = SEED,
 ) -> list[LocalLDAModel | None]:
     """One model per topic count, fitted side by side. Every step passes over the whole corpus."""
-    if features.vocabulary().isEmpty():
+    term_count = features.vocabulary().count()
+    if not term_count or not topic_counts:
         return [None for _ in topic_counts]
-    corpus = training_corpus(features.read())
     settings = {"maxIter": iterations, "seed": seed, "subsamplingRate": 1.0, **LEARNING_RATES}
-
-    def fit(k: int) -> LocalLDAModel:
-        return LDA(featuresCol="counts", k=k, topicConcentration=1 / k, **settings).fit(corpus)
-
-    return side_by_side(corpus.sparkSession, [partial(fit, k) for k in topic_counts])
+    learner = LDA(featuresCol="counts", **settings)
+    return fit_together(training_corpus(features.read()), term_count, topic_counts, learner)
 
 
 def training_corpus(posts: DataFrame) -> DataFrame:
-    """The count vectors of all posts, in tasks small enough to keep a whole cluster busy."""
+    """The term counts of all posts, in tasks small enough to keep a whole cluster busy."""
     sizes = FEWEST_POSTS_PER_TASK, MOST_POSTS_PER_TASK
-    return training_rows(posts, ["post_id"], _count_vectors, *sizes)
+    return training_rows(posts, ["post_id"], _term_counts, *sizes)
 
 
 def learn_topic_model(
@@ -133,8 +131,8 @@ def topic_mixtures(features: PostFeatures, model: LocalLDAModel | None) -> DataF
     )
 
 
-def _count_vectors(posts: DataFrame) -> DataFrame:
-    return with_count_vectors(posts).select("counts")
+def _term_counts(posts: DataFrame) -> DataFrame:
+    return as_corpus(with_count_arrays(posts))
 
 
 def _with_shares(features: PostFeatures, model: LocalLDAModel | None) -> DataFrame:

@@ -6,14 +6,17 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
+from tallyhouse.models.fitting import training_rows
 from tallyhouse.models.store import ModelStore
 from tallyhouse.plans.posts import expected_sql, feeds, queries, terms, topics
 from tallyhouse.plans.posts.features import FEATURE_TABLE, PostFeatures
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, column, land_text, sql_rows
+from tests.support import assert_matches_sql, assert_rows, column, job_count, land_text, sql_rows
 
 POST_SCHEMA = "post_id bigint, screen_name string, post_text string"
 
@@ -132,6 +135,23 @@ class TestTopics:
     def test_no_share_of_the_posts_is_left_out(self, fitted):
         assert fitted[1].getSubsamplingRate() == 1
 
+    def test_models_fitted_together_are_those_that_spark_fits_alone(self, fitted):
+        features, _, _ = fitted
+        posts = terms.with_count_vectors(features.read()).select("post_id", "counts")
+        corpus = training_rows(posts, ["post_id"], lambda rows: rows, topics.FEWEST_POSTS_PER_TASK)
+        settings = {"seed": topics.SEED, "subsamplingRate": 1.0, **topics.LEARNING_RATES}
+        for model in topics.fit_topic_models(features, [3, 7], iterations=4):
+            wanted = LDA(featuresCol="counts", k=model.getK(), maxIter=4, **settings).fit(corpus)
+            for part in ("topicsMatrix", "estimatedDocConcentration"):
+                both = (getattr(each, part)().toArray() for each in (model, wanted))
+                np.testing.assert_allclose(*both, rtol=1e-6)
+
+    def test_a_step_is_one_job_for_any_number_of_models(self, spark, fitted):
+        def jobs(steps):
+            return job_count(spark, lambda: topics.fit_topic_models(fitted[0], [2, 3], steps))
+
+        assert jobs(3) - jobs(1) == 2
+
     def test_the_words_of_a_topic_occur_together(self, fitted):
         features, model, holders = fitted
         rows = sorted(topics.describe_topics(features, model).collect())
