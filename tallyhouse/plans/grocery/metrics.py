@@ -41,12 +41,16 @@ def product_metrics(
 ) -> DataFrame:
     """Each product's distinct orders and users, reorders and lines per horizon.
 
-    ``with_total`` adds, from the same pass, a row for all products together. Its id is null.
+    ``with_total`` adds a row for all products together. Its id is null.
     """
     key_sets = [["product_id"], []] if with_total else [["product_id"]]
     place = {"aisle_id": "max(aisle_id)", "department_id": "max(department_id)"}
     counts = _distinct_counts("product", PRODUCT_COUNTS, horizons)
-    recent = _recency(details, key_sets, PRODUCT_COUNTS, **place)
+    recent = _recency(details, key_sets, ["user_id"], **place)
+    # An order's lines already lie together. Grouping sets would shuffle every one of them again.
+    for keys in key_sets:
+        of_orders = _recency(details, [keys], ["order_id"], **place)
+        recent = recent.unionByName(of_orders, allowMissingColumns=True)
     return recent.groupBy("product_id").agg(*named(**counts, **_sums("product", horizons), **place))
 
 
@@ -128,7 +132,9 @@ def _recency_of_sets(
         reorders="sum(reordered)",
         **carried,
     )
-    return details.where(HISTORY).groupingSets(sets, *columns).agg(*measures)
+    history = details.where(HISTORY)
+    groups = history.groupingSets(sets, *columns) if len(sets) > 1 else history.groupBy(*columns)
+    return groups.agg(*measures)
 
 
 def _distinct_counts(

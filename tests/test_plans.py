@@ -102,6 +102,18 @@ def test_user_metrics_take_a_line_once_for_its_order_and_once_for_its_product(sp
     assert copies.count("[") == 2
 
 
+def test_the_orders_of_a_product_are_counted_where_their_lines_lie(spark):
+    lines = spark.range(8000).selectExpr("id DIV 20 order_id", "id % 2 product_id", "1 reordered")
+    headers = spark.range(400).selectExpr(
+        "id AS order_id", "id % 7 AS user_id", "'prior' AS eval_set", "9 days_prior_to_last_order"
+    )
+    products = spark.range(2).selectExpr("id AS product_id", "1 AS aisle_id", "1 department_id")
+    bought = orders.purchases(headers, lines, products.hint("broadcast"), lines_per_task=1000)
+    counted = metrics.product_metrics(bought, [30], with_total=True)
+    assert not re.search(r"Exchange .*order_id.*ENSURE_REQUIREMENTS", final_plan(counted))
+    assert {row[:3] for row in counted.collect()} == {(key, 400, 7) for key in (0, 1, None)}
+
+
 def test_a_grid_of_features_is_one_aggregation(spark, tables):
     plan = final_plan(sales.customer_category_stats(spark, tables))
     assert plan.count("HashAggregate") == 2
