@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyhouse.operators.candidates import TILE, offer_candidates
-from tallyhouse.plans.grocery import metrics, orders
+from tallyhouse.plans.grocery import features, metrics, orders
 from tallyhouse.plans.grocery import queries as grocery
 from tallyhouse.plans.pos import counts, inventory, lists, messages
 from tallyhouse.plans.sales import base
@@ -89,6 +89,19 @@ def test_more_order_lines_get_more_tasks_however_well_they_compress(spark):
     assert max(size for _, size in tasks) < 1500
 
 
+def test_more_labeled_pairs_get_more_tasks_and_each_user_stays_in_one(spark, warehouse):
+    pairs = spark.range(0, 8000, 1, 1).selectExpr("id DIV 2 user_id", "id % 2 product_id", "1 label")
+    warehouse.replace_table(features.LABEL_TABLE, pairs)
+    warehouse.replace_table(features.USER_TABLE, spark.range(4000).toDF("user_id"))
+    warehouse.replace_table(features.PRODUCT_TABLE, spark.range(2).toDF("product_id"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        rows = features.labeled_features(warehouse, pairs_per_task=1000)
+        placed = rows.selectExpr("user_id", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert len(placed) == 8000
+    assert placed.task.value_counts().max() < 1500
+    assert placed.groupby("user_id").task.nunique().max() == 1
+
+
 def test_offers_are_ranked_where_they_are_made(spark):
     offers = offer_candidates(spark.range(1000).toDF("user"), "user", spark.range(3).toDF("item"))
     ranked = offers.selectExpr(f"row_number() OVER (PARTITION BY {TILE}, user ORDER BY item)")
