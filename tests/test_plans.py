@@ -90,8 +90,8 @@ def test_more_order_lines_get_more_tasks_however_well_they_compress(spark):
 
 
 def test_more_labeled_pairs_get_more_tasks_and_each_user_stays_in_one(spark, warehouse):
-    pairs = spark.range(0, 8000, 1, 1).selectExpr("id DIV 2 user_id", "id % 2 product_id", "1 label")
-    warehouse.replace_table(features.LABEL_TABLE, pairs)
+    pairs = spark.range(8000).selectExpr("id DIV 2 AS user_id", "id % 2 AS product_id", "1 label")
+    warehouse.replace_table(features.LABEL_TABLE, pairs.coalesce(1))
     warehouse.replace_table(features.USER_TABLE, spark.range(4000).toDF("user_id"))
     warehouse.replace_table(features.PRODUCT_TABLE, spark.range(2).toDF("product_id"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
