@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +17,8 @@ from tallyhouse.models.fitting import training_rows
 from tallyhouse.models.store import ModelStore
 from tallyhouse.plans.posts.features import PostFeatures
 from tallyhouse.plans.posts.likelihood import likelihood_bound
-from tallyhouse.plans.posts.terms import with_count_arrays, with_count_vectors
-from tallyhouse.plans.posts.variational import as_corpus, fit_together
+from tallyhouse.plans.posts.terms import with_count_arrays
+from tallyhouse.plans.posts.variational import as_corpus, fit_together, inferred_shares
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import small_frame
 
@@ -136,7 +135,7 @@ def _term_counts(posts: DataFrame) -> DataFrame:
 
 
 def _with_shares(features: PostFeatures, model: LocalLDAModel | None) -> DataFrame:
-    posts = with_count_vectors(features.read())
+    posts = with_count_arrays(features.read())
     if model is None:
         return posts.withColumn("shares", F.lit(None).cast("array<double>"))
-    return model.transform(posts).withColumn("shares", vector_to_array("topicDistribution"))
+    return posts.withColumn("shares", inferred_shares(posts.sparkSession, model))

@@ -2,11 +2,12 @@
 
 Each step is one Spark job that infers the topic shares of whole batches of posts, for all models at
 once, and sums them by term. Spark ML infers post by post and model by model. Its random draws and
-step rules are kept, so that both arrive at the same topics.
+step rules are kept, so that both arrive at the same topics and the same shares of them.
 """
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -17,7 +18,7 @@ from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.ml.wrapper import JavaWrapper
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.posts.dirichlet import expected_logs, newton_step, typical_shares
@@ -41,7 +42,11 @@ class _Posts:
     terms: np.ndarray
     counts: np.ndarray
     draws: np.ndarray
-    partitions: np.ndarray
+    places: np.ndarray
+
+    @property
+    def partitions(self) -> np.ndarray:
+        return self.places >> ROW_BITS
 
 
 def as_corpus(posts: DataFrame) -> DataFrame:
@@ -78,6 +83,26 @@ def fit_together(
     return [_model(spark, *each) for each in zip(learners, topics, priors, strict=True)]
 
 
+def inferred_shares(spark: SparkSession, model: LocalLDAModel) -> Column:
+    """The shares that ``model.transform`` gives, from ``term_indexes`` and ``term_counts``."""
+    ship_library(spark)
+    chances = np.exp(expected_logs(model.topicsMatrix().toArray().T)).T.copy()
+    prior = model.estimatedDocConcentration().toArray()
+    start = _random_shares(spark, model._java_obj.oldLocalModel().seed(), 1, len(prior))
+
+    def inferred(terms: pa.Array, counts: pa.Array) -> pa.Array:
+        batch = {"place": np.arange(len(terms)), "term_indexes": terms, "term_counts": counts}
+        shares = np.zeros((len(terms), len(prior)))
+        for posts in _by_length(pa.table(batch)):
+            of_terms = chances.take(posts.terms, axis=0)
+            mixtures = _settled(of_terms, posts.counts, prior, start[posts.partitions])
+            shares[posts.places] = mixtures / mixtures.sum(axis=1, keepdims=True)
+        ends = np.arange(0, shares.size + 1, len(prior), np.int32)
+        return pa.ListArray.from_arrays(ends, shares.ravel())
+
+    return F.arrow_udf(inferred, "array<double>")("term_indexes", "term_counts")
+
+
 def _summed_shares(
     drawn: DataFrame,
     chances: Sequence[np.ndarray],
@@ -120,7 +145,7 @@ def _by_length(drawn: pa.Table) -> Iterator[_Posts]:
         group, waiting = np.split(waiting, [max(1, TERMS_PER_GROUP // len(columns))])
         filled = columns < lengths[group, None]
         cells = firsts[group, None] + columns * filled
-        yield _Posts(terms[cells], counts[cells] * filled, draws[group], places[group] >> ROW_BITS)
+        yield _Posts(terms[cells], counts[cells] * filled, draws[group], places[group])
 
 
 def _share_sums(
@@ -173,11 +198,20 @@ def _random_shares(spark: SparkSession, seed: int, partitions: int, topics: int)
     distributions = spark._jvm.breeze.stats.distributions
     gamma, basis = distributions.Gamma, distributions.RandBasis
     twister = spark._jvm.org.apache.commons.math3.random.MersenneTwister
-    sources = (basis(twister(seed + partition)) for partition in range(partitions))
+    sources = (basis(twister(_long_seed(spark, seed + at))) for at in range(partitions))
     draws = (gamma(START_SHAPE, 1 / START_SHAPE, source).sample(topics) for source in sources)
     return np.array([each.mkString(" ").split() for each in draws], float)
 
 
+def _long_seed(spark: SparkSession, seed: int) -> int | Sequence[int]:
+    """A small seed as its two halves. Whole, it would reach Java as an int and seed other draws."""
+    if not -(2**31) <= seed < 2**31:
+        return seed
+    halves = spark.sparkContext._gateway.new_array(spark._jvm.int, 2)
+    halves[0], halves[1] = struct.unpack(">2i", struct.pack(">q", seed))
+    return halves
+
+
 def _model(
     spark: SparkSession, learner: LDA, topics: np.ndarray, prior: np.ndarray
 ) -> LocalLDAModel:

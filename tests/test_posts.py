@@ -177,6 +177,14 @@ class TestTopics:
         # Spark seeds each post by its position, so its own bound moves this much with row order.
         assert topics.log_likelihood(features, model) == pytest.approx(slow_bound, rel=2e-4)
 
+    def test_mixtures_are_those_of_spark_but_not_inferred_post_by_post(self, fitted, monkeypatch):
+        features, model, _ = fitted
+        singly = model.transform(terms.with_count_vectors(features.read()))
+        wanted = [shares.toArray() for shares in column(singly, "topicDistribution", "post_id")]
+        monkeypatch.setattr(type(model), "transform", None)
+        found = column(topics.topic_mixtures(features, model), "topic_distribution", "post_id")
+        np.testing.assert_allclose([shares or [0] * 10 for shares in found], wanted, atol=1e-7)
+
     def test_posts_with_one_main_topic_share_more_terms(self, fitted):
         features, model, holders = fitted
         main_topic = {}
