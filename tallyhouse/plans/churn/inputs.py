@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import exprs, flag, is_finite, literal
 from tallyhouse.models.categories import Categories, learn_categories
-from tallyhouse.models.fitting import dense_vector
+from tallyhouse.models.fitting import as_vector
 from tallyhouse.operators.splits import with_split
 
 KEY = "customer_id"
@@ -70,15 +72,21 @@ class Encoder:
         return cls(saved["means"], categories)
 
     def transform(self, subscribers: DataFrame) -> DataFrame:
-        """Add the vector ``features``."""
+        """Add the vector ``features``.
+
+        Flags come from a loop. Written out one by one, they would join the models' calls in one
+        generated method, too long for the JVM to compile.
+        """
         numbers = [
             f"if({is_finite(name)}, {name}, {literal(mean)})" for name, mean in self.means.items()
         ]
         numbered = {f"_{name}": own.number(name) for name, own in self.categories.items()}
         flags = [
-            flag(f"_{name} = {number}")
+            f"transform(sequence(1, {own.size - 1}), number -> double(_{name} = number))"
             for name, own in self.categories.items()
-            for number in range(1, own.size)
+            if own.size > 1
         ]
-        features = dense_vector([*numbers, *flags], "features")
+        values = F.concat(*map(F.expr, [f"array({', '.join(numbers)})", *flags]))
+        size = len(numbers) + sum(own.size - 1 for own in self.categories.values())
+        features = as_vector(array_to_vector(values), "features", size)
         return subscribers.withColumns(exprs(**numbered)).select("*", features).drop(*numbered)

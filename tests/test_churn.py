@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import re
 
 import pytest
 
@@ -123,6 +124,14 @@ class TestSearch:
         report = classification_report(held_out, "churn", [*ALL_FAMILIES, *queries.PREDICTORS])
         assert min(row.macro_f1 for row in report.collect()) > 0.65
 
+    def test_the_code_that_scores_is_short_enough_to_compile(
+        self, spark, searched, odd_tables, capsys
+    ):
+        ensemble = Ensemble.load(ModelStore(searched[0]), search.BEST_MODELS)
+        ensemble.predict(load_table(spark, odd_tables, "subscribers")).explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert max(map(int, sizes)) < 8000
+
     def test_a_packaged_ensemble_predicts_as_its_members_did(self, spark, searched, odd_tables):
         warehouse, votes = searched
         models = ModelStore(warehouse)
