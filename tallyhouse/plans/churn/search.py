@@ -75,6 +75,9 @@ SEARCH_SPACE = {
 }
 TRIALS_PER_FAMILY = 4
 ALLOWED_TRIALS = range(2, 201)
+# Each running trial caches its own copy of the rows, at some 500 bytes a row. What doesn't fit in
+# memory is read from disk again in each of its passes.
+CACHED_ROWS_PER_CORE = 1_000_000
 
 SearchSpace = Mapping[str, Mapping[str, Range]]
 
@@ -101,6 +104,7 @@ def search_models(
 
     One random fifth of ``train`` validates all trials. The result's rule ``best_model`` follows the
     best family alone; it also has each standard voting rule whose families were searched.
+    Up to ``parallelism`` trials run at once, and fewer where their rows would crowd the executors.
     """
     if trials_per_family not in ALLOWED_TRIALS:
         raise ValueError(f"A family takes {ALLOWED_TRIALS[0]} to {ALLOWED_TRIALS[-1]} trials")
@@ -163,4 +167,7 @@ def _run_trials(
         return Trial(family, settings, model, scores.asDict())
 
     trials = [partial(run_trial, family, each) for family, each in candidates]
-    return side_by_side(divided.sparkSession, trials, parallelism)
+    spark = divided.sparkSession
+    copies = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // fitted_on.count()
+    # A second trial keeps the cores busy between the passes of the first.
+    return side_by_side(spark, trials, min(parallelism, max(2, copies)))

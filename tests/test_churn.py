@@ -80,6 +80,20 @@ def test_a_value_in_one_of_five_thousand_rows_differs_from_null(frame):
     assert [list(row.features[-2:]) for row in encoded.collect()] == [[0, 0], [0, 1], [1, 0]]
 
 
+@pytest.mark.parametrize("room, at_once", [(1_000_000, 10), (6_500, 4), (100, 2)])
+def test_fewer_trials_run_at_once_where_their_rows_fill_the_memory(
+    spark, odd_tables, monkeypatch, room, at_once
+):
+    def stop(spark, jobs, parallelism):
+        raise InterruptedError(parallelism)
+
+    monkeypatch.setattr(search, "side_by_side", stop)
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(search, "CACHED_ROWS_PER_CORE", room // cores)
+    with pytest.raises(InterruptedError, match=f"^{at_once}$"):
+        queries.model_search(spark, odd_tables)
+
+
 @pytest.mark.parametrize("trials", [1, 201])
 def test_a_search_refuses_too_few_or_too_many_trials(spark, odd_tables, trials):
     with pytest.raises(ValueError, match="2 to 200"):
