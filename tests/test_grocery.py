@@ -4,9 +4,10 @@ from statistics import mean
 
 import pytest
 
-from tallyhouse.plans.grocery import expected_sql, feeds, orders, queries
+from tallyhouse.plans.grocery import expected_sql, features, feeds, orders, queries
 from tallyhouse.plans.recommender import expected_sql as baseline_sql
 from tallyhouse.plans.recommender import queries as recommender
+from tallyhouse.session import session_settings
 from tallyhouse.sources.files import write_csv
 from tests.support import assert_matches_sql, assert_rows, sql_rows
 
@@ -81,6 +82,20 @@ def test_labels_match_sql_and_have_unique_ids(spark, data_dir):
     assert labels.select("id").dropna().distinct().count() == labels.count()
 
 
+def test_the_feature_job_groups_more_lines_in_more_tasks(spark, tables, warehouse):
+    details = queries.order_details(spark, tables)
+    unmerged = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "2",
+    }
+    with session_settings(spark, unmerged):
+        features.run_feature_job(warehouse, details, lines_per_task=details.count() // 6 + 1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    labels = warehouse.table(features.LABEL_TABLE)
+    assert len(labels.inputFiles()) == 6
+    assert_matches_sql(labels.drop("id"), tables, expected_sql.PURCHASE_LABELS)
+
+
 def test_days_to_the_last_order_add_up_the_later_gaps(warehouse, odd_tables):
     loaded = feeds.load_orders(warehouse, f"{odd_tables}/csv/orders")
     days = dict(loaded.select("order_id", "days_prior_to_last_order").collect())
